@@ -60,8 +60,7 @@ def approx_top_followed(edges: DataFrame, share: float = 0.001) -> DataFrame:
     account. A second pass counts only those suspects, and drops the false alarms.
     """
     suspects = edges.stat.freqItems(["followee"], support=share / 2).first()[0]
-    bounded = edges.sparkSession.sql("SELECT explode(:ids) AS followee", {"ids": suspects or [None]})
-    counts = follower_counts(edges.join(F.broadcast(bounded), "followee", "left_semi"))
+    counts = follower_counts(edges.where(f"followee IN ({', '.join(map(str, suspects)) or 'NULL'})"))
     return counts.where(F.col("count") > share * edges.count())
 
 

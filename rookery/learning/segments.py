@@ -50,7 +50,7 @@ def _fit_centres(
     laid_out = points.repartition(partitions, "user_id").sortWithinPartitions("user_id")
     vectors = VectorAssembler(inputCols=list(topics), outputCol="features").transform(laid_out)
     models = [
-        KMeans(k=segments, seed=seed, initSteps=3, tol=0.01, solver="block").fit(vectors)
+        KMeans(k=segments, seed=seed, initSteps=3, tol=0.01).fit(vectors)
         for seed in range(restarts)
     ]
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))

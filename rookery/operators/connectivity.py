@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.model import PAIR
+from rookery.operators.structure import simple_edges
 from rookery.plans.checkpoints import State, pin
 from rookery.plans.graph import Graph, attach, open_graph
+from rookery.plans.seeds import SeedSets, seed_sets
 from rookery.plans.settings import HOT_KEY_ROWS, partitions_for, setting
 from rookery.plans.skew import HotKeys, join_both_ends, skew_join
 
@@ -29,10 +33,10 @@ def weak_components(edges: DataFrame) -> DataFrame:
         leaders, hot = _elect_leaders(pairs, len(levels), State(spark, partitions))
         levels.append((leaders, hot))
         for end in PAIR:
-            pairs = _replace_by_leader(pairs.where("follower != followee"), end, leaders, hot)
-            pairs = pairs.distinct() if hot or end == "followee" else pairs
+            # Equal rows share a salt, so copies have to go before a hot user can be spread.
+            pairs = _replace_by_leader(pairs.distinct() if hot else pairs, end, leaders, hot)
         contracted = State(spark, partitions)
-        totals = contracted.advance(pairs.where("follower != followee"), F.expr("count(*) AS n"))
+        totals = contracted.advance(simple_edges(pairs), F.expr("count(*) AS n"))
         pairs, remaining = contracted.frame, totals["n"]
 
     roots = levels.pop()[0]
@@ -180,19 +184,33 @@ def hops_to_watch_lists(edges: DataFrame | Graph, watch_lists: DataFrame) -> Dat
 
     Ties go to the lower id. Members outside the graph are ignored.
     """
-    keys = ["user_id", "list_name"]
-    nearest = [F.expr("min(hops) + 1 AS hops"), F.expr("min(nearest_member) AS nearest_member")]
-    news = F.expr("count_if(is_new) AS news")
+    nobody = watch_lists.selectExpr("list_name", "user_id", "0 AS hops", "user_id AS nearest_member")
     with open_graph(edges) as graph:
-        members = watch_lists.select(*keys).distinct().join(graph.users, "user_id", "left_semi")
-        reached = members.repartition(*keys).selectExpr(
-            *keys, "0 AS hops", "user_id AS nearest_member", "true AS is_new"
-        )
-        state = graph.new_state()
-        while state.advance(reached, news)["news"]:
-            sent = graph.to_followers.send(state.frame.where("is_new"))
-            offers = sent.groupBy(*keys).agg(*nearest)
-            known = state.frame.withColumn("is_new", F.lit(False))
-            fresh = offers.join(known.hint("shuffle_hash"), keys, "left_anti")
-            reached = known.unionByName(fresh.withColumn("is_new", F.lit(True)))
-    return state.frame.select("list_name", "user_id", "hops", "nearest_member")
+        found = [_nearest_members(graph, sets) for sets in seed_sets(graph, watch_lists, "list_name")]
+    return reduce(DataFrame.unionByName, found, nobody.limit(0))
+
+
+def _nearest_members(graph: Graph, sets: SeedSets) -> DataFrame:
+    """Breadth-first search against the edges, from all members of each set at once."""
+
+    def per_set(template: str) -> list[str]:
+        return [template.format(i=i) for i in sets.lanes]
+
+    offers = [F.expr(sql) for sql in per_set("min(nearest_member_{i}) AS offer_{i}")]
+    update = [
+        *per_set("coalesce(hops_{i}, if(offer_{i} IS NULL, NULL, steps + 1)) AS hops_{i}"),
+        *per_set("coalesce(nearest_member_{i}, offer_{i}) AS nearest_member_{i}"),
+    ]
+    is_new = " OR ".join(per_set("hops_{i} = steps"))
+    news = F.expr(f"count_if({is_new}) AS news")
+    users = sets.users.selectExpr(
+        "user_id",
+        *per_set("if(in_set_{i}, 0, NULL) AS hops_{i}"),
+        *per_set("if(in_set_{i}, user_id, NULL) AS nearest_member_{i}"),
+        "0 AS steps",
+    )
+    state = graph.new_state()
+    while state.advance(users, news)["news"]:
+        offered = graph.to_followers.send(state.frame.where(is_new)).groupBy("user_id").agg(*offers)
+        users = attach(state.frame, offered).selectExpr("user_id", *update, "steps + 1 AS steps")
+    return sets.one_row_each(state.frame, "hops", "nearest_member").where("hops IS NOT NULL")

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from itertools import count
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.model import PAIR
-from rookery.plans.checkpoints import pin
 from rookery.plans.graph import Graph, attach, open_graph
-from rookery.plans.skew import join_both_ends
+from rookery.plans.settings import MAX_TASK_ROWS, setting
 
-# The graph is laid out afresh once no more than this share of its users can still change.
-_SHRINK_AT = 0.2
+_ROUNDS_PER_SHORTCUT = 4
 
 # The largest h such that h neighbours have an estimate of at least h, from a map of their counts.
 _H_INDEX = """aggregate(
@@ -28,68 +27,80 @@ _UPDATED_TALLY = """map_filter(
     map_zip_with(tally, moves, (level, held, moved) -> coalesce(held, 0L) + coalesce(moved, 0L)),
     (level, held) -> held > 0)"""
 
+# How many neighbours at or above their last announced estimate a user could lose and still keep it.
+_SLACK = """aggregate(
+    map_entries(tally), -previous, (slack, level) -> slack + if(level.key >= previous, level.value, 0))"""
+
 
 def core_numbers(edges: DataFrame | Graph) -> DataFrame:
-    """`(user_id, core_number)`: the largest k for which the user is in a group whose members all
-    have k neighbours inside it. Direction, repeats and self-follows are ignored.
+    """`(user_id, core_number)`, ignoring direction, repeats and self-follows.
 
-    Estimates start at the number of neighbours and fall to the h-index of the neighbours' estimates
-    until none moves (Montresor, De Pellegrini and Miorandi, 2013). Each user keeps a tally of those
-    estimates, which has at most about sqrt(E) entries, and only changes are sent. A fall affects
-    no estimate outside the range it crosses, so users outside all such ranges are set aside.
+    The core number is the largest k for which the user is in a group whose members all have k
+    neighbours inside it. Estimates start at the number of neighbours and fall to the h-index of the
+    neighbours' estimates until none moves (Montresor, De Pellegrini and Miorandi, 2013). Each user
+    keeps a tally of those estimates, which has about sqrt(E) entries at most, so only changes travel.
     """
+    fell = "estimate < previous"
+    falls = F.expr(f"count_if({fell}) AS falls")
     with open_graph(edges) as graph:
-        links = graph.to_neighbours.pairs
-        sizes = links.groupBy(F.col("sender").alias("user_id")).count()
+        sizes = graph.to_neighbours.pairs.groupBy(F.col("sender").alias("user_id")).count()
         users = attach(graph.users, sizes).selectExpr(
             "user_id",
             "coalesce(count, 0L) AS estimate",
             f"{graph.num_users}L AS previous",
             "cast(map() AS map<bigint, bigint>) AS tally",
         )
-        final, users = _lower_estimates(graph, users)
-    results, pairs = [final], graph.edges
-    while users is not None:
-        pairs = pin(join_both_ends(pairs.distinct(), users.select("user_id"), skewed_like=pairs))
-        with open_graph(pairs.select(*PAIR)) as graph:
-            final, users = _lower_estimates(graph, users.repartition("user_id"))
-        results.append(final)
-    return reduce(DataFrame.unionByName, results).selectExpr("user_id", "int(estimate) AS core_number")
-
-
-def _lower_estimates(graph: Graph, users: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Run rounds on one layout. Returns the users who are done and, if any, those who are not."""
-    fell = "estimate < previous"
-    moved = F.expr("sum(moved) AS moved")
-    moves = F.expr("map_from_entries(collect_list(struct(level, moved))) AS moves")
-    falls = [
-        F.expr(f"min(if({fell}, estimate, NULL)) AS low"),
-        F.expr(f"max(if({fell}, previous, NULL)) AS high"),
-        F.expr("count(*) AS users"),
-    ]
-    state = graph.new_state()
-    is_open = "true"
-    while True:
-        totals = state.advance(users, *falls, F.expr(f"count_if({is_open}) AS open"))
-        if totals["low"] is None:
-            return state.frame, None
-        is_open = f"({fell} OR (estimate > {totals['low']} AND estimate <= {totals['high']}))"
-        if graph.partitions > 1 and totals["open"] <= _SHRINK_AT * totals["users"]:
-            return state.frame.where(f"NOT {is_open}"), state.frame.where(is_open)
-        sent = graph.to_neighbours.send(state.frame.where(fell))
-        news = (
-            sent.selectExpr("user_id", "stack(2, previous, -1, estimate, 1) AS (level, moved)")
-            .groupBy("user_id", "level")
-            .agg(moved)
-            .groupBy("user_id")
-            .agg(moves)
-        )
-        tallied = attach(state.frame, news).selectExpr(
-            "user_id", "estimate", "moves", f"if(moves IS NULL, tally, {_UPDATED_TALLY}) AS tally"
-        )
-        users = tallied.selectExpr(
-            "user_id",
-            f"if(moves IS NULL, estimate, {_H_INDEX}) AS estimate",
-            "estimate AS previous",
-            "tally",
-        )
+        state = graph.new_state()
+        for round_no in count(1):
+            if not state.advance(users, falls)["falls"]:
+                break
+            if round_no % _ROUNDS_PER_SHORTCUT == 0:
+                state.advance(_finish_cascades(graph, state.frame))
+            users = _lower_estimates(state.frame, graph.to_neighbours.send(state.frame.where(fell)))
+    return state.frame.selectExpr("user_id", "int(estimate) AS core_number")
+
+
+def _lower_estimates(users: DataFrame, falls: DataFrame) -> DataFrame:
+    moves = (
+        falls.selectExpr("user_id", "stack(2, previous, -1, estimate, 1) AS (level, moved)")
+        .groupBy("user_id", "level")
+        .agg(F.expr("sum(moved) AS moved"))
+        .groupBy("user_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(level, moved))) AS moves"))
+    )
+    tallied = attach(users, moves).selectExpr(
+        "user_id", "estimate", "moves", f"if(moves IS NULL, tally, {_UPDATED_TALLY}) AS tally"
+    )
+    lowered = f"if(moves IS NULL, estimate, {_H_INDEX})"
+    return tallied.selectExpr("user_id", f"{lowered} AS estimate", "estimate AS previous", "tally")
+
+
+def _finish_cascades(graph: Graph, users: DataFrame) -> DataFrame:
+    """Lower everybody whom the current falls will drag down from the same estimate.
+
+    Such a cascade advances one link per round and can take hundreds. It stays among users with one
+    estimate, so a task can follow it to its end. Levels with too many links are left to the rounds.
+    """
+    limit = setting(graph.spark, MAX_TASK_ROWS)
+    levels = users.groupBy("previous").agg(
+        F.expr(f"any(estimate < previous) AND sum(try_element_at(tally, previous)) <= {limit} AS due")
+    )
+    due = [row.previous for row in levels.where("due").collect()]
+    members = users.where(F.col("previous").isin(due))
+    sent = graph.to_neighbours.send(members.selectExpr("user_id", "previous AS level"))
+    slack = members.selectExpr("user_id", "previous", f"{_SLACK} AS slack").hint("shuffle_hash")
+    links = graph.hot_users("in_degree", "out_degree").join(sent, slack).where("level = previous")
+
+    def cascade(level: pd.DataFrame) -> pd.DataFrame:
+        ids, first, receiver = np.unique(level["user_id"], return_index=True, return_inverse=True)
+        sender = np.searchsorted(ids, level["sender"])
+        left = level["slack"].to_numpy()[first]
+        falling = fallen = left < 0
+        while falling.any():
+            left = left - np.bincount(receiver[falling[sender]], minlength=len(ids))
+            falling, fallen = (left < 0) & ~fallen, left < 0
+        return pd.DataFrame({"user_id": ids[fallen], "ceiling": level["level"].iloc[0] - 1})
+
+    by_level = links.select("level", "sender", "user_id", "slack").groupBy("level")
+    ceilings = by_level.applyInPandas(cascade, "user_id bigint, ceiling bigint")
+    return attach(users, ceilings).withColumn("estimate", F.least("estimate", "ceiling")).drop("ceiling")

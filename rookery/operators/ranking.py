@@ -14,7 +14,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,13 +23,11 @@ from rookery.operators.profiles import profile_interests
 from rookery.operators.structure import vertices
 from rookery.plans.checkpoints import pin
 from rookery.plans.graph import Graph, attach, degrees, open_graph
+from rookery.plans.seeds import seed_sets
 from rookery.plans.skew import skew_join
 
 logger = logging.getLogger(__name__)
 
-# Seeded rankings that share one pass over the edges. More are done in further passes.
-RANKINGS_PER_PASS = 16
-
 
 def uniform_ranks(edges: DataFrame) -> DataFrame:
     """Rank 1/N for each of the N users."""
@@ -200,39 +197,15 @@ def seeded_pagerank(
     `seeds` has `user_id` and the text column `label`. Seeds outside the graph are ignored, and a
     label left without any gives no rows.
     """
+    results = [seeds.selectExpr("user_id", label, "0D AS rank").limit(0)]
     with open_graph(edges) as graph:
-        members = seeds.select("user_id", label).dropna().distinct()
-        members = pin(members.join(graph.users, "user_id", "left_semi"))
-        results = [members.withColumn("rank", F.lit(0.0)).limit(0)]
-        sizes = members.groupBy(label).count().toLocalIterator()
-        while batch := dict(islice(sizes, RANKINGS_PER_PASS)):
-            results.append(_rank_from_seeds(graph, members, label, batch, iterations, damping))
+        for sets in seed_sets(graph, seeds, label):
+            rankings = [Ranking(f"rank_{i}", f"int(in_set_{i}) / {sets.sizes[i]}") for i in sets.lanes]
+            ranks = PowerIteration(graph, damping, rankings, sets.users).run(iterations)
+            results.append(sets.one_row_each(ranks, "rank"))
     return reduce(DataFrame.unionByName, results)
 
 
-def _rank_from_seeds(
-    graph: Graph,
-    members: DataFrame,
-    label: str,
-    sizes: dict[str, int],
-    iterations: int,
-    damping: float,
-) -> DataFrame:
-    weights = [
-        F.max(F.when(F.col(label) == name, 1 / size)).alias(f"weight_{i}")
-        for i, (name, size) in enumerate(sizes.items())
-    ]
-    users = graph.new_state()
-    users.advance(attach(graph.users, members.groupBy("user_id").agg(*weights)))
-    rankings = [Ranking(f"rank_{i}", f"coalesce(weight_{i}, 0D)") for i in range(len(sizes))]
-    ranks = PowerIteration(graph, damping, rankings, users.frame).run(iterations)
-    labelled = [
-        F.struct(F.lit(name).alias(label), F.col(ranking.column).alias("rank"))
-        for name, ranking in zip(sizes, rankings)
-    ]
-    return ranks.select("user_id", F.inline(F.array(*labelled)))
-
-
 def topic_pagerank(
     edges: DataFrame | Graph,
     profiles: DataFrame,
@@ -283,11 +256,13 @@ def pagerank_converged(
     _check_damping(damping)
     if not tolerance > 0:
         raise ValueError("the tolerance must be above 0")
-    is_active = f"abs(residual) > {tolerance / (2 + tolerance)}D"
+    allowed = tolerance / (2 + tolerance)
+    # Residuals just below the limit would add up and cross it later, so they are passed on too.
+    is_active = f"abs(residual) > {allowed / 4}D"
     pushed = f"if({is_active}, residual, 0D)"
     flow = F.expr(f"{damping}D * sum(share * weight) AS flow")
     totals = [
-        F.expr(f"count_if({is_active}) AS active"),
+        F.expr(f"count_if(abs(residual) > {allowed}D) AS unsettled"),
         F.expr("coalesce(sum(score + residual), 1D) AS total"),
         F.expr("coalesce(sum(abs(residual)), 0D) AS change"),
     ]
@@ -303,9 +278,9 @@ def pagerank_converged(
             "user_id", "out_degree", "score", "1 + coalesce(flow, 0D) - score AS residual"
         )
         progress, rounds = state.advance(first, *totals), 1
-        while progress["active"]:
+        while progress["unsettled"]:
             if rounds >= max_rounds:
-                raise NotSettledError(f"{progress['active']} ranks unsettled after {rounds} rounds")
+                raise NotSettledError(f"{progress['unsettled']} ranks unsettled after {rounds} rounds")
             advanced = with_flow_from(state.frame.where(is_active), "residual").selectExpr(
                 "user_id",
                 "out_degree",
@@ -321,8 +296,9 @@ def pagerank_converged(
 
 def _starting_scores(graph: Graph, start: DataFrame | None, damping: float) -> DataFrame:
     if start is None:
-        return graph.users.selectExpr("user_id", "out_degree", f"{1 / (1 - damping)}D AS score")
-    known = attach(graph.users, start.select("user_id", "rank"))
+        known = PowerIteration(graph).ranks
+    else:
+        known = attach(graph.users, start.select("user_id", "rank"))
     dangling = known.where("out_degree = 0").selectExpr("coalesce(sum(rank), 0D)").first()[0]
     scale = graph.num_users / (1 - damping + damping * dangling)
     return known.selectExpr("user_id", "out_degree", f"coalesce(rank * {scale}D, 1D) AS score")

@@ -81,7 +81,7 @@ class State:
     def __init__(self, spark: SparkSession, partitions: int, keep_rounds: bool = False):
         shared_folder(spark)
         self._files = Files(spark)
-        self._partitions = partitions
+        self.partitions = partitions
         self._keep_rounds = keep_rounds
         self._estimate_ran_away = False
         self._folder: str | None = None
@@ -89,7 +89,7 @@ class State:
     def advance(self, frame: DataFrame, *totals: Column) -> dict[str, Any]:
         """Make `frame` the state. Returns the named aggregates `totals`, taken in the same pass."""
         observation = Observation()
-        with fixed_partitions(frame.sparkSession, self._partitions):
+        with fixed_partitions(frame.sparkSession, self.partitions):
             if self._estimate_ran_away:
                 frame.persist()
             try:

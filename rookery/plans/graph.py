@@ -32,14 +32,18 @@ class Links:
 
     def __init__(self, pairs: DataFrame, hot_senders: HotKeys, partitions: int):
         self._hot = hot_senders
-        by_pair = pairs.toDF("user_id", "receiver", "weight").groupBy("user_id", "receiver")
+        rows = pairs.toDF("user_id", "receiver", "weight")
+
+        def merged(frame: DataFrame) -> DataFrame:
+            return frame.groupBy("user_id", "receiver").agg(F.expr("sum(weight) AS weight"))
+
+        if hot_senders:
+            table = hot_senders.scatter(merged(rows)).repartition(partitions, *hot_senders.salted_keys)
+        else:
+            # No pair can have many copies either, so one shuffle both places and merges them.
+            table = merged(rows.repartition(partitions, "user_id"))
         with fixed_partitions(pairs.sparkSession, partitions):
-            self._table = (
-                hot_senders.scatter(by_pair.agg(F.expr("sum(weight) AS weight")))
-                .repartition(partitions, *hot_senders.salted_keys)
-                .sortWithinPartitions("receiver")
-                .persist()
-            )
+            self._table = table.sortWithinPartitions("receiver").persist()
 
     @property
     def pairs(self) -> DataFrame:

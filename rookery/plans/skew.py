@@ -32,13 +32,15 @@ class HotKeys:
     salt: str = "_salt"
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], salt: str = "_salt") -> HotKeys:
+    def find(
+        cls, rows: DataFrame, keys: Sequence[str], salt: str = "_salt", largest: int | None = None
+    ) -> HotKeys:
         """Look for hot keys in a sample. The sample decides how work is spread, never a result."""
         limit = setting(rows.sparkSession, HOT_KEY_ROWS)
         fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
         sample = rows.select(*keys).sample(fraction, seed=0)
         sizes = sample.groupBy(*keys).agg(F.expr(f"count(*) / {fraction}D AS n_rows"))
-        return cls.from_sizes(sizes, keys, salt)
+        return cls.from_sizes(sizes, keys, salt, largest)
 
     @classmethod
     def from_sizes(

@@ -16,7 +16,7 @@ def decimal(text: str) -> str:
 
 
 def or_zero(value: str) -> str:
-    return f"if({value} IS NULL OR isnan({value}), 0, {value})"
+    return f"if({value} IS NULL OR {value}::VARCHAR LIKE '%nan', 0, {value})"
 
 
 def nine_digits(value: str) -> str:
