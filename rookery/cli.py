@@ -27,7 +27,7 @@ _OPTIONS = {
 def run_query(spark: SparkSession, query: Query, folder: str, output_path: str) -> None:
     """Run a ready-made query on a data folder and write its result as Parquet."""
     Files(spark).require_new(output_path)
-    with scratch_scope(spark):
+    with scratch_scope():
         query(spark, folder).write.parquet(output_path)
 
 

@@ -44,6 +44,6 @@ def top_followed_to_text(
     """
     Files(spark).require_new(output_path, quarantine_path)
     policy = "fail" if quarantine_path is None else "drop"
-    with scratch_scope(spark):
+    with scratch_scope():
         top = pin(top_followed(read_edges(spark, input_path, policy, quarantine_path), k))
         sinks.write_top_tsv(top, output_path)

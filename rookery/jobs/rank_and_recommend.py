@@ -39,7 +39,7 @@ def rank_and_recommend(
     """
     Files(spark).require_new(ranks_path, recommendations_path, quarantine_path)
     profiles = read_topics(spark, topics_path)
-    with scratch_scope(spark):
+    with scratch_scope():
         with open_graph(pin(read_typed_edges(spark, graph_path, quarantine_path))) as graph:
             ranks = pagerank(graph, iterations)
             recommendations = recommend(graph, profiles, iterations)
@@ -73,7 +73,7 @@ def resumable_rank_and_recommend(
     rounds = range(done + 1, last + 1)
     logger.info("%d of %d rounds are saved already", done, iterations)
 
-    with scratch_scope(spark), open_graph(edges) as graph:
+    with scratch_scope(), open_graph(edges) as graph:
         ranking, propagation = saved.resume(graph, profiles, done)
         for round_no in rounds:
             ranking.step()

@@ -22,7 +22,7 @@ from rookery.model import DAMPING, INTEREST_THRESHOLD, ITERATIONS, TOPICS
 from rookery.operators.profiles import profile_interests
 from rookery.operators.structure import vertices
 from rookery.plans.checkpoints import pin
-from rookery.plans.graph import Graph, attach, degrees, open_graph
+from rookery.plans.graph import Graph, Links, attach, degrees, open_graph
 from rookery.plans.seeds import seed_sets
 from rookery.plans.skew import skew_join
 
@@ -103,9 +103,10 @@ class PowerIteration:
         users: DataFrame | None = None,
         resume_from: DataFrame | None = None,
         keep_rounds: bool = False,
+        links: Links | None = None,
     ):
         _check_damping(damping)
-        self._graph = graph
+        self._links = links or graph.to_followees
         self._damping = damping
         self._rankings = rankings = rankings or [Ranking.uniform(graph)]
         self._users = graph.users if users is None else users
@@ -120,7 +121,7 @@ class PowerIteration:
         self.ranks = self._users.selectExpr("*", *start) if resume_from is None else resume_from
 
     def step(self) -> DataFrame:
-        sent = self._graph.to_followees.send(self.ranks.selectExpr("user_id", *self._shares))
+        sent = self._links.send(self.ranks.selectExpr("user_id", *self._shares))
         flows = sent.groupBy("user_id").agg(*self._flows)
         flowed = self._state.advance(attach(self._users, flows), *self._totals)
         # Ranks sum to 1, so whatever did not flow along a link is the amount that restarts.
@@ -169,7 +170,8 @@ def repeated_edge_rank_impact(
 ) -> DataFrame:
     """Each user's `raw_rank`, their `clean_rank` without repeats or self-follows, and the ratio."""
     with open_graph(edges) as graph:
-        others = graph.to_followees.pairs.where("sender != receiver")
+        links = graph.to_distinct_followees
+        others = links.pairs.where("sender != receiver")
         clean_degrees = others.groupBy(F.col("sender").alias("user_id")).agg(
             F.count("*").alias("clean_degree")
         )
@@ -179,7 +181,7 @@ def repeated_edge_rank_impact(
             graph, "clean_rank", out_degree="clean_degree", link_weight="int(sender != user_id)"
         )
         rankings = [Ranking.uniform(graph, "raw_rank"), clean]
-        ranks = PowerIteration(graph, damping, rankings, users.frame).run(iterations)
+        ranks = PowerIteration(graph, damping, rankings, users.frame, links=links).run(iterations)
     return ranks.selectExpr(
         "user_id", "raw_rank", "clean_rank", "try_divide(raw_rank, clean_rank) AS inflation"
     )

@@ -20,7 +20,7 @@ from rookery.sources.files import Files
 # Once it has a thousand digits, one pass through the cache replaces it with the measured size.
 _RUNAWAY_ESTIMATE = re.compile(r"E\+\d{4}")
 
-_made_here: ContextVar[set[str] | None] = ContextVar("made_here", default=None)
+_scope: ContextVar[set[_Scratch] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,36 +29,50 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if configured:
+        if current is None or not current.startswith(Files(spark).qualified(configured)):
+            context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="rookery-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="rookery-"))
     return context.getCheckpointDir()
 
 
+class _Scratch:
+    """A folder that this run has just named or written itself. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._context = spark.sparkContext
+        self.path = path
+        if (scope := _scope.get()) is not None:
+            scope.add(self)
+
+    def remove(self) -> None:
+        location = getattr(self._context._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        location.getFileSystem(self._context._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    _note(path)
-    return path
+    return _Scratch(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}").path
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
+def scratch_scope() -> Iterator[None]:
     """Remove the checkpoints and scratch tables made inside the block when it ends.
 
     Write results out inside the block: DataFrames computed in it cannot be read afterwards.
     """
-    made: set[str] = set()
-    token = _made_here.set(made)
+    made: set[_Scratch] = set()
+    token = _scope.set(made)
     try:
         yield
     finally:
-        _made_here.reset(token)
-        files = Files(spark)
-        for path in made:
-            files.remove(path)
+        _scope.reset(token)
+        for scratch in made:
+            scratch.remove()
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -80,11 +94,10 @@ class State:
 
     def __init__(self, spark: SparkSession, partitions: int, keep_rounds: bool = False):
         shared_folder(spark)
-        self._files = Files(spark)
         self.partitions = partitions
         self._keep_rounds = keep_rounds
         self._estimate_ran_away = False
-        self._folder: str | None = None
+        self._checkpoint: _Scratch | None = None
 
     def advance(self, frame: DataFrame, *totals: Column) -> dict[str, Any]:
         """Make `frame` the state. Returns the named aggregates `totals`, taken in the same pass."""
@@ -99,14 +112,7 @@ class State:
                     frame.unpersist()
         plan = self.frame._jdf.queryExecution().logical()
         self._estimate_ran_away = bool(_RUNAWAY_ESTIMATE.search(plan.stats().toString()))
-        superseded, self._folder = self._folder, plan.rdd().getCheckpointFile().get()
-        _note(self._folder)
-        if superseded is not None and not self._keep_rounds:
-            self._files.remove(superseded)
+        if self._checkpoint is not None and not self._keep_rounds:
+            self._checkpoint.remove()
+        self._checkpoint = _Scratch(frame.sparkSession, plan.rdd().getCheckpointFile().get())
         return observation.get if totals else {}
-
-
-def _note(path: str) -> None:
-    made = _made_here.get()
-    if made is not None:
-        made.add(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -13,6 +13,10 @@ from rookery.plans.checkpoints import State
 from rookery.plans.settings import fixed_partitions, partitions_for
 from rookery.plans.skew import HotKeys
 
+# A task sends each user one combined message at most. So in a graph with few users for its edges,
+# tasks may be up to this many times larger, and the shuffle is as many times smaller.
+_DENSE_TASK_FACTOR = 4
+
 
 def degrees(edges: DataFrame) -> DataFrame:
     """`(user_id, out_degree, in_degree)`: every user's rows as follower and as followee."""
@@ -23,27 +27,34 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 class Links:
-    """Distinct `(sender, receiver, weight)` pairs, cached and partitioned by sender.
+    """Rows of sender, receiver and an optional `weight`, cached and partitioned by sender.
 
-    The weights of a repeated pair add up. No list of neighbours is ever built, and the links of a
-    sender with too many for one task are spread over several. Each partition is sorted by receiver,
-    so the messages for one user arrive together.
+    No list of neighbours is ever built, and the links of a sender with too many for one task are
+    spread over several. Each partition is sorted by receiver, so the messages for one user arrive
+    together. With `distinct`, the rows of a pair become one link with the sum of their weights.
     """
 
-    def __init__(self, pairs: DataFrame, hot_senders: HotKeys, partitions: int):
-        self._hot = hot_senders
-        rows = pairs.toDF("user_id", "receiver", "weight")
+    def __init__(
+        self, pairs: DataFrame, hot_senders: HotKeys, partitions: int, distinct: bool = False
+    ):
+        def weighted(rows: DataFrame) -> DataFrame:
+            return rows if "weight" in rows.columns else rows.selectExpr("*", "1L AS weight")
 
-        def merged(frame: DataFrame) -> DataFrame:
-            return frame.groupBy("user_id", "receiver").agg(F.expr("sum(weight) AS weight"))
+        def merged(rows: DataFrame) -> DataFrame:
+            by_pair = weighted(rows).groupBy("user_id", "receiver")
+            return by_pair.agg(F.expr("sum(weight) AS weight"))
 
+        self._hot = hot_senders
+        table = pairs.toDF("user_id", "receiver", *pairs.columns[2:])
         if hot_senders:
-            table = hot_senders.scatter(merged(rows)).repartition(partitions, *hot_senders.salted_keys)
-        else:
-            # No pair can have many copies either, so one shuffle both places and merges them.
-            table = merged(rows.repartition(partitions, "user_id"))
+            # Copies of one pair would all get the same salt, so they are merged beforehand.
+            table = hot_senders.scatter(merged(table))
+        table = table.repartition(partitions, *hot_senders.salted_keys)
+        if distinct and not hot_senders:
+            table = merged(table)
         with fixed_partitions(pairs.sparkSession, partitions):
-            self._table = table.sortWithinPartitions("receiver").persist()
+            self._cached = table.sortWithinPartitions("receiver").persist()
+        self._table = weighted(self._cached)
 
     @property
     def pairs(self) -> DataFrame:
@@ -63,7 +74,7 @@ class Links:
         return sent.withColumnsRenamed({"user_id": "sender", "receiver": "user_id"})
 
     def release(self) -> None:
-        self._table.unpersist()
+        self._cached.unpersist()
 
 
 class Graph:
@@ -76,39 +87,56 @@ class Graph:
 
     def __init__(self, edges: DataFrame, message_width: int = 1):
         self.spark = edges.sparkSession
-        self.edges = edges.select("follower", "followee")
-        self.num_rows = self.edges.count()
-        self.partitions = partitions_for(self.spark, self.num_rows * message_width)
+        self._edges = edges.select("follower", "followee")
+        self._reversed = edges.select("followee", "follower")
         self._links: list[Links] = []
+        num_rows = self._edges.count()
+        self.partitions = partitions_for(self.spark, num_rows * message_width)
         users = self.new_state()
         totals = users.advance(
-            degrees(self.edges),
+            degrees(edges),
             F.expr("count(*) AS num_users"),
             F.expr("coalesce(max(out_degree), 0) AS out_degree"),
             F.expr("coalesce(max(in_degree), 0) AS in_degree"),
         )
-        self.users = users.frame
         self.num_users: int = totals.pop("num_users")
         self._largest: dict[str, int] = totals
 
+        combined = self.num_users * self.spark.sparkContext.defaultParallelism
+        load = max(combined, num_rows // _DENSE_TASK_FACTOR) * message_width
+        if (fewer := partitions_for(self.spark, load)) < self.partitions:
+            self.partitions = users.partitions = fewer
+            users.advance(users.frame.repartition("user_id"))
+        self.users = users.frame
+
     def new_state(self, keep_rounds: bool = False) -> State:
         return State(self.spark, self.partitions, keep_rounds)
 
     @cached_property
     def to_followees(self) -> Links:
-        return self._lay_out(self.edges, "out_degree")
+        """Links along the edges. A pair's weights add up to its number of rows."""
+        return self._lay_out(self._edges, ["out_degree"])
 
     @cached_property
     def to_followers(self) -> Links:
-        return self._lay_out(self.edges.select("followee", "follower"), "in_degree")
+        return self._lay_out(self._reversed, ["in_degree"])
+
+    @cached_property
+    def to_distinct_followees(self) -> Links:
+        """Like `to_followees`, with exactly one link per pair."""
+        return self._lay_out(self._edges, ["out_degree"], distinct=True)
+
+    @cached_property
+    def to_distinct_followers(self) -> Links:
+        return self._lay_out(self._reversed, ["in_degree"], distinct=True)
 
     @cached_property
     def to_neighbours(self) -> Links:
-        """Links both ways between two different users of whom either follows the other."""
-        both_ways = self.edges.where("follower != followee").selectExpr(
+        """One link each way between two different users of whom either follows the other."""
+        both_ways = self._edges.where("follower != followee").selectExpr(
             "stack(2, follower, followee, followee, follower)"
         )
-        return self._lay_out(both_ways, "out_degree", "in_degree")
+        return self._lay_out(both_ways, ["out_degree", "in_degree"], distinct=True)
 
     def hot_users(self, *degree_columns: str) -> HotKeys:
         """The users whose given degrees add up to more rows than one task should take."""
@@ -120,9 +148,10 @@ class Graph:
         for links in self._links:
             links.release()
 
-    def _lay_out(self, pairs: DataFrame, *degree_columns: str) -> Links:
-        weighted = pairs.selectExpr("*", "1L AS weight")
-        links = Links(weighted, self.hot_users(*degree_columns), self.partitions)
+    def _lay_out(
+        self, pairs: DataFrame, degree_columns: Sequence[str], distinct: bool = False
+    ) -> Links:
+        links = Links(pairs, self.hot_users(*degree_columns), self.partitions, distinct)
         self._links.append(links)
         return links
 

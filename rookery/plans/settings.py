@@ -14,7 +14,7 @@ MIN_TASK_ROWS = "spark.rookery.minTaskRows"
 MAX_TASK_ROWS = "spark.rookery.maxTaskRows"
 HOT_KEY_ROWS = "spark.rookery.hotKeyRows"
 
-_DEFAULTS = {MIN_TASK_ROWS: 20_000, MAX_TASK_ROWS: 4_000_000, HOT_KEY_ROWS: 250_000}
+_DEFAULTS = {MIN_TASK_ROWS: 20_000, MAX_TASK_ROWS: 4_000_000, HOT_KEY_ROWS: 100_000}
 _LOCKS: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
 
 

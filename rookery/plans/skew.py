@@ -18,6 +18,9 @@ from rookery.plans.settings import HOT_KEY_ROWS, setting
 MAX_HOT_KEYS = 100_000
 # Rows that a key at the limit is expected to have in the sample that looks for hot keys.
 _SAMPLED_ROWS_AT_LIMIT = 200
+# Parts are well below the limit, because hashing may put several of them into one task.
+_PARTS_AT_LIMIT = 4
+_MAX_PARTS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -51,9 +54,10 @@ class HotKeys:
         limit = setting(spark, HOT_KEY_ROWS)
         if largest is not None and largest <= limit:
             return cls(tuple(keys), None, salt)
+        wanted = f"ceil(n_rows * {_PARTS_AT_LIMIT} / {limit})"
         hot = (
             sizes.where(f"n_rows > {limit}")
-            .selectExpr(*keys, f"int(ceil(n_rows / {limit})) AS _parts")
+            .selectExpr(*keys, f"int(least({wanted}, {_MAX_PARTS})) AS _parts")
             .orderBy(F.desc("_parts"))
             .limit(MAX_HOT_KEYS)
             .toArrow()

@@ -111,7 +111,7 @@ def refresh_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's published rank before and after it is recomputed for the follow log."""
     edges, events = read_tables(spark, folder, "follow_edges", "follow_events")
     published = refreshing.published_table(spark, scratch_path(spark, "ranks"))
-    with scratch_scope(spark):
+    with scratch_scope():
         published.replace(pagerank(edges))
         new_edges = pin(history.apply_follow_events(edges, events))
         return refreshing.refresh_ranks(published, pagerank(new_edges))
@@ -133,7 +133,7 @@ def refresh_recommendations(spark: SparkSession, folder: str) -> DataFrame:
         spark, folder, "follow_edges", "user_topics", "topic_updates"
     )
     published = refreshing.published_table(spark, scratch_path(spark, "recommendations"))
-    with scratch_scope(spark), open_graph(edges) as graph:
+    with scratch_scope(), open_graph(edges) as graph:
         published.replace(recommend(graph, profiles))
         fresh = recommend(graph, history.apply_profile_updates(profiles, updates))
         return refreshing.refresh_recommendations(published, fresh)

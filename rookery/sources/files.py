@@ -58,10 +58,9 @@ class Files:
         context = self._class("org.apache.hadoop.fs.FileContext")
         context.getFileContext(system.getUri(), self._conf).rename(draft, location, options)
 
-    def remove(self, folder: str) -> None:
-        """Remove a scratch folder. Callers pass only folders that they made in the same run."""
-        system, location = self._resolve(folder)
-        system.delete(location, True)
+    def qualified(self, path: str) -> str:
+        """The path in full, with its scheme."""
+        return self._resolve(path)[1].toString()
 
     def _class(self, name: str):
         return getattr(self._gateway.jvm, name)

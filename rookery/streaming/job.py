@@ -99,7 +99,7 @@ class StreamJob(ABC):
         """
 
         def run(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope(self.spark):
+            with scratch_scope():
                 # Stored first, so that stateful operators run once however often it is read.
                 folder = scratch_path(self.spark, "batch")
                 batch.write.parquet(folder)

@@ -61,9 +61,8 @@ def query_runs(request, spark, all_datasets):
         for item in request.session.items
         if "result" in item.fixturenames
     )
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(query, name): pool.submit(run, query, all_datasets[name]) for query, name in wanted}
-    pool.shutdown(cancel_futures=True)
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {(q, name): pool.submit(run, q, all_datasets[name]) for q, name in wanted}
 
 
 @pytest.fixture

@@ -75,7 +75,7 @@ def test_counting_scans_the_edges_once(spark, plan_of):
 
 
 def test_leaderboards_are_cut_before_the_shuffle(spark, plan_of):
-    assert "TakeOrderedAndProject" in plan_of(structure.top_followed(ring(spark)))
+    assert "TakeOrderedAndProject" in plan_of(structure.top_followed(ring(spark), k=5))
     per_group = top_k_per_group(ring(spark), ["followee"], 3, "follower")
     assert re.search("WindowGroupLimit.*Partial", plan_of(per_group))
 
@@ -154,7 +154,7 @@ def test_a_long_loop_of_self_joins_stays_quick_and_keeps_one_checkpoint(spark):
 def test_a_scratch_scope_removes_only_what_was_made_inside(spark):
     kept = pin(spark.range(3))
     before = scratch_entries(spark)
-    with scratch_scope(spark):
+    with scratch_scope():
         assert pin(ranking.pagerank(ring(spark), iterations=2)).count() == 60
     assert scratch_entries(spark) == before and kept.count() == 3
 
