@@ -1 +1,75 @@
-"""Analytics for large follower graphs, on Spark."""
+"""Analytics for large follower graphs, on Spark.
+
+The core operators are importable from here. The README lists the modules that hold the others.
+"""
+
+from rookery.jobs.rank_and_recommend import rank_and_recommend
+from rookery.operators.profiles import profile_interests, topic_interests, vertex_topics
+from rookery.operators.propagation import (
+    best_follower_candidates,
+    merge_candidates,
+    propagate_topics,
+)
+from rookery.operators.ranking import (
+    dangling_mass,
+    pagerank,
+    pagerank_converged,
+    pagerank_step,
+    received_rank,
+    uniform_ranks,
+)
+from rookery.operators.recommendation import pick_recommendation, recommend
+from rookery.operators.structure import (
+    adjacency,
+    dangling_vertices,
+    distinct_edges,
+    follower_counts,
+    graph_counts,
+    top_followed,
+    vertices,
+)
+from rookery.plans.checkpoints import scratch_scope
+from rookery.plans.graph import open_graph
+from rookery.sources.readers import read_edges, read_topics, read_typed_edges
+from rookery.sources.sinks import (
+    write_graph_counts,
+    write_ranks,
+    write_recommendations,
+    write_top_parquet,
+    write_top_tsv,
+)
+
+__all__ = [
+    "adjacency",
+    "best_follower_candidates",
+    "dangling_mass",
+    "dangling_vertices",
+    "distinct_edges",
+    "follower_counts",
+    "graph_counts",
+    "merge_candidates",
+    "open_graph",
+    "pagerank",
+    "pagerank_converged",
+    "pagerank_step",
+    "pick_recommendation",
+    "profile_interests",
+    "propagate_topics",
+    "rank_and_recommend",
+    "read_edges",
+    "read_topics",
+    "read_typed_edges",
+    "received_rank",
+    "recommend",
+    "scratch_scope",
+    "top_followed",
+    "topic_interests",
+    "uniform_ranks",
+    "vertex_topics",
+    "vertices",
+    "write_graph_counts",
+    "write_ranks",
+    "write_recommendations",
+    "write_top_parquet",
+    "write_top_tsv",
+]

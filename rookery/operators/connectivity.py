@@ -16,6 +16,9 @@ from rookery.plans.seeds import SeedSets, seed_sets
 from rookery.plans.settings import HOT_KEY_ROWS, partitions_for, setting
 from rookery.plans.skew import HotKeys, join_both_ends, skew_join
 
+# Under an unchanged random order a large group keeps winning, and absorbs all its neighbours at once.
+_LEVELS_PER_DRAW = 3
+
 
 def weak_components(edges: DataFrame) -> DataFrame:
     """`(user_id, component_id, component_size)`, ignoring direction; the id is the smallest member.
@@ -30,7 +33,8 @@ def weak_components(edges: DataFrame) -> DataFrame:
     levels: list[tuple[DataFrame, HotKeys]] = []
     while remaining or not levels:
         partitions = partitions_for(spark, 2 * remaining)
-        leaders, hot = _elect_leaders(pairs, len(levels), State(spark, partitions))
+        seed = len(levels) // _LEVELS_PER_DRAW
+        leaders, hot = _elect_leaders(pairs, seed, State(spark, partitions))
         levels.append((leaders, hot))
         for end in PAIR:
             # Equal rows share a salt, so copies have to go before a hot user can be spread.

@@ -96,23 +96,26 @@ class State:
         shared_folder(spark)
         self.partitions = partitions
         self._keep_rounds = keep_rounds
-        self._estimate_ran_away = False
         self._checkpoint: _Scratch | None = None
 
     def advance(self, frame: DataFrame, *totals: Column) -> dict[str, Any]:
         """Make `frame` the state. Returns the named aggregates `totals`, taken in the same pass."""
         observation = Observation()
+        superseded = [] if self._keep_rounds or self._checkpoint is None else [self._checkpoint]
         with fixed_partitions(frame.sparkSession, self.partitions):
-            if self._estimate_ran_away:
-                frame.persist()
-            try:
-                self.frame = (frame.observe(observation, *totals) if totals else frame).checkpoint()
-            finally:
-                if self._estimate_ran_away:
-                    frame.unpersist()
+            estimate = self._save(frame.observe(observation, *totals) if totals else frame)
+            if _RUNAWAY_ESTIMATE.search(estimate):
+                superseded.append(self._checkpoint)
+                measured = self.frame.persist()
+                self._save(measured.select("*"))
+                measured.unpersist()
+        for checkpoint in superseded:
+            checkpoint.remove()
+        return observation.get if totals else {}
+
+    def _save(self, frame: DataFrame) -> str:
+        """Checkpoint a DataFrame as the state, and return Spark's estimate of its size."""
+        self.frame = frame.checkpoint()
         plan = self.frame._jdf.queryExecution().logical()
-        self._estimate_ran_away = bool(_RUNAWAY_ESTIMATE.search(plan.stats().toString()))
-        if self._checkpoint is not None and not self._keep_rounds:
-            self._checkpoint.remove()
         self._checkpoint = _Scratch(frame.sparkSession, plan.rdd().getCheckpointFile().get())
-        return observation.get if totals else {}
+        return plan.stats().toString()

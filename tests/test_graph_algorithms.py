@@ -27,9 +27,9 @@ def test_weak_components(dataset, result):
 
 
 def test_a_long_chain_is_contracted_rather_than_walked(spark):
-    edges = spark.range(3000).selectExpr("id AS follower", "id + 1 AS followee")
+    edges = spark.range(100_000).selectExpr("id AS follower", "id + 1 AS followee")
     found = connectivity.weak_components(edges).drop("user_id").distinct()
-    assert rows_of(found) == [(0, 3001)]
+    assert rows_of(found) == [(0, 100_001)]
 
 
 @checks(structure.strong_components)
