@@ -35,7 +35,7 @@ def edge_file_sketches(lines: DataFrame, bits: int = FILE_SKETCH_BITS) -> DataFr
 
 def approx_graph_counts(sketches: DataFrame) -> DataFrame:
     """Distinct users and pairs per file of `edge_file_sketches`, and overall under a null name."""
-    overall = sketches.agg(F.hll_union_agg("users").alias("users"), F.hll_union_agg("pairs").alias("pairs"))
+    overall = sketches.agg(*(F.hll_union_agg(name).alias(name) for name in ("users", "pairs")))
     return sketches.unionByName(overall, allowMissingColumns=True).select(
         "file_name",
         F.hll_sketch_estimate("users").alias("num_vertices"),
@@ -59,8 +59,9 @@ def approx_top_followed(edges: DataFrame, share: float = 0.001) -> DataFrame:
     A first pass keeps 2 / share counters per task (Misra and Gries, 1982) and misses no such
     account. A second pass counts only those suspects, and drops the false alarms.
     """
-    suspects = edges.stat.freqItems(["followee"], support=share / 2).first()[0]
-    counts = follower_counts(edges.where(f"followee IN ({', '.join(map(str, suspects)) or 'NULL'})"))
+    frequent = edges.stat.freqItems(["followee"], support=share / 2)
+    suspects = frequent.selectExpr("explode(followee_freqItems) AS followee")
+    counts = follower_counts(edges.join(F.broadcast(suspects), "followee", "left_semi"))
     return counts.where(F.col("count") > share * edges.count())
 
 
@@ -70,6 +71,7 @@ def approx_degree_quantiles(
     """`(direction, quantile, degree)`, each off by at most 1 / `accuracy` of the users."""
     levels = [float(quantile) for quantile in quantiles]
     found = degrees_by_direction(edges).groupBy("direction").agg(
-        F.lit(levels).alias("quantile"), F.percentile_approx("degree", levels, accuracy).alias("degree")
+        F.lit(levels).alias("quantile"),
+        F.percentile_approx("degree", levels, accuracy).alias("degree"),
     )
     return found.select("direction", F.inline(F.arrays_zip("quantile", "degree")))

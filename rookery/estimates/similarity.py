@@ -34,7 +34,8 @@ def approx_similar_audiences(
     follows = distinct_edges(edges).withColumnRenamed("followee", "account")
     hashes = [F.expr(f"min(hash({i}, scrambled))") for i in range(bands * hashes_per_band)]
     buckets = [F.xxhash64(F.lit(band), *hashes[band::bands]) for band in range(bands)]
-    sizes = follows.groupBy("account").agg(F.count("*").alias("size")).where(f"size >= {min_followers}")
+    sizes = follows.groupBy("account").agg(F.count("*").alias("size"))
+    sizes = sizes.where(F.col("size") >= min_followers)
     audiences = pin(
         skew_join(follows, sizes, "account", skewed_like=edges.selectExpr("followee AS account"))
     )

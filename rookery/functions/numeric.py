@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,9 @@ def unit_hash(*expressions: str) -> Column:
 def repeatable_sum(expression: str) -> Column:
     """A sum of small numbers, in steps of 2**-20, that does not depend on the order of the rows."""
     return F.expr(f"sum(bigint(rint(({expression}) * {2**20}))) / {2**20}")
+
+
+def bit_for(column: str, ids: Sequence[int]) -> Column:
+    """A mask with only the bit at the column's position among up to 64 `ids`, or else 0."""
+    position = f"int(array_position(array({', '.join(f'{id_}L' for id_ in ids)}), {column}))"
+    return F.expr(f"if({position} = 0, 0L, shiftleft(1L, {position} - 1))")

@@ -6,7 +6,6 @@ import json
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rookery.model import ITERATIONS
 from rookery.operators.profiles import profile_interests
@@ -41,8 +40,9 @@ def rank_and_recommend(
     profiles = read_topics(spark, topics_path)
     with scratch_scope():
         with open_graph(pin(read_typed_edges(spark, graph_path, quarantine_path))) as graph:
-            ranks = pagerank(graph, iterations)
-            recommendations = recommend(graph, profiles, iterations)
+            ranks, recommendations = graph.side_by_side(
+                lambda: pagerank(graph, iterations), lambda: recommend(graph, profiles, iterations)
+            )
         sinks.write_ranks(ranks, ranks_path)
         sinks.write_recommendations(recommendations, recommendations_path)
 
@@ -59,7 +59,7 @@ def resumable_rank_and_recommend(
     """Like `rank_and_recommend`, but saving every round so that a stopped run can go on.
 
     Calling it again with the same `state_path` resumes after the last round that was saved in full.
-    With `stop_after`, the run pauses after that round. The outputs appear only after the last round.
+    With `stop_after`, the run pauses after that round. Outputs appear only after the last round.
     Returns the rounds that this call computed.
     """
     spark = edges.sparkSession
@@ -68,8 +68,8 @@ def resumable_rank_and_recommend(
     saved.require_same_input(edges, profiles)
     done = min(saved.finished_rounds(), iterations)
     last = iterations if stop_after is None else min(stop_after, iterations)
-    if done < iterations or iterations == 0:
-        files.require_new(ranks_path, recommendations_path)
+    # After the last round, ranks without recommendations are from a stop between the two renames.
+    files.require_new(recommendations_path, None if 0 < done == iterations else ranks_path)
     rounds = range(done + 1, last + 1)
     logger.info("%d of %d rounds are saved already", done, iterations)
 
@@ -81,11 +81,13 @@ def resumable_rank_and_recommend(
             saved.save(round_no, ranking, propagation)
         if last < iterations:
             return rounds
-        # A run that stopped between its two outputs writes only the one that is missing.
-        if not files.exists(f"{ranks_path}/_SUCCESS"):
-            sinks.write_ranks(ranking.ranks, ranks_path)
+        drafts = {path: files.draft_of(path) for path in (ranks_path, recommendations_path)}
+        sinks.write_ranks(ranking.ranks, drafts[ranks_path])
         recommendations = pick_recommendation(graph.users, propagation.candidates())
-        sinks.write_recommendations(recommendations, recommendations_path)
+        sinks.write_recommendations(recommendations, drafts[recommendations_path])
+    for path, draft in drafts.items():
+        if not files.exists(path):
+            files.publish(draft, path)
     return rounds
 
 
@@ -100,7 +102,7 @@ class _SavedRun:
         self._candidates = VersionedTable(spark, f"{path}/candidates", ["user_id"])
 
     def require_same_input(self, *tables: DataFrame) -> None:
-        totals = (table.agg(F.count("*"), F.sum(F.hash(*table.columns))).first() for table in tables)
+        totals = (rows.selectExpr("count(*)", "sum(hash(*))").first() for rows in tables)
         fingerprint = json.dumps(list(totals))
         if not self._files.exists(self._fingerprint_path):
             self._files.write_text(self._fingerprint_path, fingerprint)
@@ -116,7 +118,8 @@ class _SavedRun:
         self._numbers.replace(number_candidates(graph, profile_interests(profiles)), version=0)
         ranks = self._ranks.read(round_no) if round_no else None
         progress = self._candidates.read(round_no) if round_no else None
-        return PowerIteration(graph, resume_from=ranks), Propagation(graph, self._numbers.read(), progress)
+        ranking = PowerIteration(graph, resume_from=ranks)
+        return ranking, Propagation(graph, self._numbers.read(), resume_from=progress)
 
     def save(self, round_no: int, ranking: PowerIteration, propagation: Propagation) -> None:
         self._ranks.replace(ranking.ranks, round_no)

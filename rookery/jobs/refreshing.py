@@ -13,7 +13,7 @@ def published_table(spark: SparkSession, path: str) -> VersionedTable:
 
 
 def refresh_ranks(published: VersionedTable, ranks: DataFrame) -> DataFrame:
-    """Replace the published ranks. Returns `(user_id, old_rank, new_rank)` for the users of either."""
+    """Replace the published ranks. Returns `(user_id, old_rank, new_rank)` for users of either."""
     old = published.read().selectExpr("user_id", "rank AS old_rank")
     published.replace(ranks)
     return old.join(published.read().selectExpr("user_id", "rank AS new_rank"), "user_id", "full")

@@ -21,7 +21,8 @@ def follow_back_prediction(
     and how alike their topics are, but nothing from `events`. Pairs whose follower is divisible by
     `hold_out_every` are kept out of training and give the report.
     """
-    one_way = relations(edges).where("follows AND NOT followed").select("user_id", "other").toDF(*PAIR)
+    unreturned = relations(edges).where("follows AND NOT followed")
+    one_way = unreturned.selectExpr("user_id AS follower", "other AS followee")
     returns = logged_follows(events).selectExpr(
         "followee AS follower", "follower AS followee", "true AS returned"
     )

@@ -41,7 +41,9 @@ def infer_profiles(
             f"has_profile IS NOT NULL AND NOT {hidden} AS known",
         )
         even = PROFILE_TOTAL / len(topics)
-        means = [f"round(coalesce(avg(if(known, {t}, NULL)), {even}D), {MODEL_DECIMALS})" for t in topics]
+        means = [
+            f"round(coalesce(avg(if(known, {t}, NULL)), {even}D), {MODEL_DECIMALS})" for t in topics
+        ]
         mean = users.advance(marked, *(F.expr(sql).alias(t) for sql, t in zip(means, topics)))
         own = [f"if(known, {t} - {mean[t]}D, 0D) AS own_{t}" for t in topics]
         described = _describe_surroundings(graph, users.frame.selectExpr("*", *own), topics)

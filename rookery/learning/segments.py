@@ -31,7 +31,7 @@ def interest_segments(
     centres = _fit_centres(points, segments, restarts, topics)
     options = [
         F.struct(
-            sum((F.col(topic) - value) ** 2 for topic, value in zip(topics, centre)).alias("distance"),
+            sum((F.col(topic) - x) ** 2 for topic, x in zip(topics, centre)).alias("distance"),
             F.lit(segment).alias("segment"),
             *(F.lit(value).alias(f"centre_{topic}") for topic, value in zip(topics, centre)),
         )
@@ -54,4 +54,5 @@ def _fit_centres(
         for seed in range(restarts)
     ]
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))
-    return sorted({tuple(centre.round(MODEL_DECIMALS).tolist()) for centre in best.clusterCenters()})
+    centres = (centre.round(MODEL_DECIMALS).tolist() for centre in best.clusterCenters())
+    return sorted(set(map(tuple, centres)))

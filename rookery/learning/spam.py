@@ -14,7 +14,14 @@ from rookery.operators.structure import simple_edges
 from rookery.plans.checkpoints import pin
 from rookery.plans.skew import skew_join
 
-_NEIGHBOUR_FEATURES = ("following", "followers", "is_returned", "returns", "known_spam", "known_good")
+_NEIGHBOUR_FEATURES = (
+    "following",
+    "followers",
+    "is_returned",
+    "returns",
+    "known_spam",
+    "known_good",
+)
 
 
 def spam_account_scores(

@@ -21,7 +21,7 @@ def audience_topic_mix(
     threshold: float = INTEREST_THRESHOLD,
     topics: Sequence[str] = TOPICS,
 ) -> DataFrame:
-    """Per account and topic: its distinct other followers, those interested, and their mean frequency.
+    """Per account and topic: its other followers, those interested, and their mean frequency.
 
     Followers without a profile count with frequency 0.
     """
@@ -91,5 +91,8 @@ def audience_overlap(edges: DataFrame, k: int = LEADERBOARD_SIZE) -> DataFrame:
         .select("followed")
         .mapInArrow(count_shared, "user_a bigint, user_b bigint, n_shared bigint, n_either bigint")
         .groupBy("user_a", "user_b")
-        .agg(F.expr("sum(n_shared) AS n_shared"), F.expr("sum(n_shared) / sum(n_either) AS jaccard"))
+        .agg(
+            F.expr("sum(n_shared) AS n_shared"),
+            F.expr("sum(n_shared) / sum(n_either) AS jaccard"),
+        )
     )

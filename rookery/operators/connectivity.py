@@ -16,7 +16,7 @@ from rookery.plans.seeds import SeedSets, seed_sets
 from rookery.plans.settings import HOT_KEY_ROWS, partitions_for, setting
 from rookery.plans.skew import HotKeys, join_both_ends, skew_join
 
-# Under an unchanged random order a large group keeps winning, and absorbs all its neighbours at once.
+# While the random order stays the same, a large group keeps winning and absorbs all its neighbours.
 _LEVELS_PER_DRAW = 3
 
 
@@ -37,8 +37,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
         leaders, hot = _elect_leaders(pairs, seed, State(spark, partitions))
         levels.append((leaders, hot))
         for end in PAIR:
-            # Equal rows share a salt, so copies have to go before a hot user can be spread.
-            pairs = _replace_by_leader(pairs.distinct() if hot else pairs, end, leaders, hot)
+            pairs = _replace_by_leader(pairs, end, leaders, hot)
         contracted = State(spark, partitions)
         totals = contracted.advance(simple_edges(pairs), F.expr("count(*) AS n"))
         pairs, remaining = contracted.frame, totals["n"]
@@ -135,7 +134,8 @@ def _spread_lowest_marks(graph: Graph, own_mark: str) -> DataFrame:
     )
     while state.advance(marks, changes)["changes"]:
         down, up = (
-            links[way].send(state.frame.where(f"{way}_changed").select("user_id", way)) for way in links
+            links[way].send(state.frame.where(f"{way}_changed").select("user_id", way))
+            for way in links
         )
         offers = down.unionByName(up, allowMissingColumns=True).groupBy("user_id").agg(*lowest)
         marks = attach(state.frame, offers).selectExpr("user_id", *update)
@@ -188,9 +188,12 @@ def hops_to_watch_lists(edges: DataFrame | Graph, watch_lists: DataFrame) -> Dat
 
     Ties go to the lower id. Members outside the graph are ignored.
     """
-    nobody = watch_lists.selectExpr("list_name", "user_id", "0 AS hops", "user_id AS nearest_member")
+    nobody = watch_lists.selectExpr(
+        "list_name", "user_id", "0 AS hops", "user_id AS nearest_member"
+    )
     with open_graph(edges) as graph:
-        found = [_nearest_members(graph, sets) for sets in seed_sets(graph, watch_lists, "list_name")]
+        passes = seed_sets(graph, watch_lists, "list_name")
+        found = [_nearest_members(graph, sets) for sets in passes]
     return reduce(DataFrame.unionByName, found, nobody.limit(0))
 
 

@@ -29,7 +29,9 @@ _UPDATED_TALLY = """map_filter(
 
 # How many neighbours at or above their last announced estimate a user could lose and still keep it.
 _SLACK = """aggregate(
-    map_entries(tally), -previous, (slack, level) -> slack + if(level.key >= previous, level.value, 0))"""
+    map_entries(tally),
+    -previous,
+    (slack, level) -> slack + if(level.key >= previous, level.value, 0))"""
 
 
 def core_numbers(edges: DataFrame | Graph) -> DataFrame:
@@ -38,7 +40,7 @@ def core_numbers(edges: DataFrame | Graph) -> DataFrame:
     The core number is the largest k for which the user is in a group whose members all have k
     neighbours inside it. Estimates start at the number of neighbours and fall to the h-index of the
     neighbours' estimates until none moves (Montresor, De Pellegrini and Miorandi, 2013). Each user
-    keeps a tally of those estimates, which has about sqrt(E) entries at most, so only changes travel.
+    keeps a tally of those estimates, of about sqrt(E) entries at most, so only changes travel.
     """
     fell = "estimate < previous"
     falls = F.expr(f"count_if({fell}) AS falls")
@@ -83,10 +85,11 @@ def _finish_cascades(graph: Graph, users: DataFrame) -> DataFrame:
     """
     limit = setting(graph.spark, MAX_TASK_ROWS)
     levels = users.groupBy("previous").agg(
-        F.expr(f"any(estimate < previous) AND sum(try_element_at(tally, previous)) <= {limit} AS due")
+        F.expr("any(estimate < previous) AS has_falls"),
+        F.expr("sum(try_element_at(tally, previous)) AS inner_links"),
     )
-    due = [row.previous for row in levels.where("due").collect()]
-    members = users.where(F.col("previous").isin(due))
+    due = levels.where(f"has_falls AND inner_links <= {limit}").collect()
+    members = users.where(F.col("previous").isin([level.previous for level in due]))
     sent = graph.to_neighbours.send(members.selectExpr("user_id", "previous AS level"))
     slack = members.selectExpr("user_id", "previous", f"{_SLACK} AS slack").hint("shuffle_hash")
     links = graph.hot_users("in_degree", "out_degree").join(sent, slack).where("level = previous")
@@ -103,4 +106,5 @@ def _finish_cascades(graph: Graph, users: DataFrame) -> DataFrame:
 
     by_level = links.select("level", "sender", "user_id", "slack").groupBy("level")
     ceilings = by_level.applyInPandas(cascade, "user_id bigint, ceiling bigint")
-    return attach(users, ceilings).withColumn("estimate", F.least("estimate", "ceiling")).drop("ceiling")
+    lowered = attach(users, ceilings).withColumn("estimate", F.least("estimate", "ceiling"))
+    return lowered.drop("ceiling")

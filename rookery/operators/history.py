@@ -37,7 +37,7 @@ def last_edge_events(events: DataFrame) -> DataFrame:
 
 
 def apply_follow_events(edges: DataFrame, events: DataFrame) -> DataFrame:
-    """The edge list after the events. A pair with events has one row or none; others keep theirs."""
+    """The edge list after the events. A pair with events has one row or none; others stay."""
     last = last_edge_events(events)
     untouched = skew_join(edges.select(*PAIR), last.select(*PAIR), PAIR, "left_anti")
     return untouched.unionByName(last.where("present").select(*PAIR))
@@ -134,7 +134,9 @@ def follow_sessions(follows: DataFrame, gap_seconds: int) -> DataFrame:
     micros = "unix_micros(event_time)"
     slotted = follows.withColumn("slot", F.expr(f"{micros} - pmod({micros}, {gap})"))
     slots = slotted.groupBy("follower", "slot").agg(
-        F.min("event_time").alias("first"), F.max("event_time").alias("last"), F.count("*").alias("n")
+        F.min("event_time").alias("first"),
+        F.max("event_time").alias("last"),
+        F.count("*").alias("n"),
     )
     in_order = Window.partitionBy("follower").orderBy("slot")
     pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.functions.numeric import bit_for
 from rookery.operators.structure import neighbour_pairs, simple_edges, vertices
 from rookery.plans.checkpoints import pin
 from rookery.plans.graph import degrees
@@ -55,7 +56,7 @@ def _count_with_hubs(paths: DataFrame, follows: DataFrame, hubs: list[int], k: i
     the first f + 1 + k of that ranking. At least k of these are new to them, and each beats any
     later account that has no ordinary path.
     """
-    bit = F.expr(f"shiftleft(1L, int(array_position(array({', '.join(map(str, hubs))}), via)) - 1)")
+    bit = bit_for("via", hubs)
     to_hubs = follows.toDF("user_id", "via").where(F.col("via").isin(hubs))
     from_hubs = follows.toDF("via", "suggested_user").where(F.col("via").isin(hubs))
     hubs_followed = pin(to_hubs.groupBy("user_id").agg(F.bit_or(bit).alias("hub_set")))
@@ -71,7 +72,8 @@ def _count_with_hubs(paths: DataFrame, follows: DataFrame, hubs: list[int], k: i
     wanted = pin(count_up_to(readers, f"count + {k + 1}", "position").drop("count"))
     heads = skew_join(wanted, ranked.with_position("position").rows, ["hub_set", "position"])
 
-    pairs = pin(_count_new(paths.unionByName(heads.selectExpr(*_SUGGESTION, "0L AS n_paths")), follows))
+    paths = paths.unionByName(heads.selectExpr(*_SUGGESTION, "0L AS n_paths"))
+    pairs = pin(_count_new(paths, follows))
     with_sets = skew_join(pairs, hubs_followed, "user_id", "left")
     with_sets = skew_join(with_sets, hubs_following, "suggested_user", "left", skewed_like=pairs)
     return with_sets.selectExpr(
@@ -95,7 +97,7 @@ def clustering_coefficients(edges: DataFrame) -> DataFrame:
     onward = pin(pointed.groupBy("low").agg(F.collect_list("high").alias("onward")))
     links = onward.where("size(onward) > 1").withColumn("high", F.explode("onward"))
     both_lists = skew_join(links, onward.toDF("high", "further"), "high")
-    triangles = both_lists.selectExpr("low", "high", "explode(array_intersect(onward, further)) AS top")
+    triangles = both_lists.withColumn("top", F.explode(F.array_intersect("onward", "further")))
     corners = triangles.selectExpr("explode(array(low, high, top)) AS user_id")
     counts = corners.groupBy("user_id").agg(F.count("*").alias("n_triangles"))
     possible = "n_neighbours * (n_neighbours - 1D) / 2"

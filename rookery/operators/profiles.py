@@ -87,7 +87,7 @@ def posts_per_topic(topics: Sequence[str] = TOPICS) -> list[Column]:
 
 
 def profiles_from_posts(posts: DataFrame, topics: Sequence[str] = TOPICS) -> DataFrame:
-    """A profile for each user who posts on the topics: their shares of posts, scaled to sum to 10."""
+    """A profile for each user who posts on the topics: their shares of posts, summing to 10."""
     counts = topic_posts(posts, topics).groupBy("user_id").agg(*posts_per_topic(topics))
     return counts.select("user_id", *(frequency(topic).alias(topic) for topic in topics))
 

@@ -37,7 +37,7 @@ def best_follower_candidates(edges: DataFrame, candidates: DataFrame) -> DataFra
 
 
 def merge_candidates(candidates: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Replace each candidate by the incoming one if that is better, and say if it was `replaced`."""
+    """Replace each candidate by a better incoming one, and say whether it was `replaced`."""
     offers = incoming.selectExpr("user_id", "topic", "struct(freq, src) AS offer")
     return candidates.join(offers, ["user_id", "topic"], "left").selectExpr(
         "user_id",
@@ -51,9 +51,9 @@ def merge_candidates(candidates: DataFrame, incoming: DataFrame) -> DataFrame:
 def number_candidates(graph: Graph, candidates: DataFrame) -> DataFrame:
     """The candidates of the graph's users, each with a `number` that is higher for a better one.
 
-    Comparing numbers instead of pairs lets Spark combine messages in a hash table, where the
-    maximum of a pair would make it sort every message in every round. The numbers depend on the
-    run, so the result must be stored before it is used twice.
+    A number is half the size of a pair, and Spark combines numbers in a compiled hash aggregate,
+    which it cannot do for pairs. The numbers depend on the run, so the result must be stored
+    before it is used twice.
     """
     in_graph = candidates.join(graph.users.select("user_id"), "user_id", "left_semi")
     ordered = in_graph.select("user_id", "topic", "freq", "src").orderBy(
@@ -112,10 +112,11 @@ class Propagation:
     def candidates(self) -> DataFrame:
         """`(user_id, topic, freq, src, hops)` as things stand."""
         lanes = [
-            F.struct(topic.alias("topic"), F.expr(f"best_{i} AS number"), F.expr(f"hops_{i} AS hops"))
+            F.expr(f"struct(best_{i} AS number, hops_{i} AS hops)").withField("topic", topic)
             for i, topic in enumerate(self._lanes)
         ]
-        held = self.progress.select("user_id", F.inline(F.array(*lanes))).where("number IS NOT NULL")
+        every_lane = self.progress.select("user_id", F.inline(F.array(*lanes)))
+        held = every_lane.where("number IS NOT NULL")
         found = look_up_candidates(held, self._numbered)
         return found.select("user_id", "topic", "freq", "src", "hops")
 
@@ -187,7 +188,9 @@ def propagate_shortlists(
                 "shortlist AS before",
                 f"coalesce({best_of('array_union(shortlist, fresh)')}, shortlist) AS shortlist",
             )
-            advanced = merged.selectExpr(*keys, "shortlist", "array_except(shortlist, before) AS fresh")
+            advanced = merged.selectExpr(
+                *keys, "shortlist", "array_except(shortlist, before) AS fresh"
+            )
             if state.advance(advanced, changes)["changes"] == 0:
                 break
     held = state.frame.selectExpr(*keys, "explode(shortlist) AS number")

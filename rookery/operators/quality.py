@@ -112,7 +112,9 @@ def check_profiles(
 
     found = checked.select("user_id", F.explode("problems").alias("problem"))
     counted = found.groupBy("user_id", "problem").agg(F.count("*").alias("n_rows"))
-    absent = ids.where("count IS NULL").selectExpr("user_id", "'no_profile' AS problem", "0L AS n_rows")
+    absent = ids.where("count IS NULL").selectExpr(
+        "user_id", "'no_profile' AS problem", "0L AS n_rows"
+    )
     return ProfileCheck(
         clean=checked.where("size(problems) = 0").drop("problems"),
         faulty=checked.where("size(problems) > 0"),

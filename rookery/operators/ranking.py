@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from rookery.model import DAMPING, INTEREST_THRESHOLD, ITERATIONS, TOPICS
 from rookery.operators.profiles import profile_interests
 from rookery.operators.structure import vertices
-from rookery.plans.checkpoints import pin
+from rookery.plans.checkpoints import State, pin
 from rookery.plans.graph import Graph, Links, attach, degrees, open_graph
 from rookery.plans.seeds import seed_sets
 from rookery.plans.skew import skew_join
@@ -92,7 +92,8 @@ class PowerIteration:
     """Advances one or more rankings together, with one pass and one shuffle per round.
 
     `ranks` has the columns of `users` and one per ranking. It starts at the restart weights, or at
-    `resume_from`, a saved copy of `ranks`.
+    `resume_from`, a saved copy of `ranks`. `users` and `links` replace those of the graph where a
+    ranking's expressions need more columns or distinct pairs.
     """
 
     def __init__(
@@ -101,6 +102,7 @@ class PowerIteration:
         damping: float = DAMPING,
         rankings: Sequence[Ranking] | None = None,
         users: DataFrame | None = None,
+        *,
         resume_from: DataFrame | None = None,
         keep_rounds: bool = False,
         links: Links | None = None,
@@ -150,7 +152,7 @@ def pagerank(
 def pagerank_trace(
     edges: DataFrame | Graph, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
-    """Per round from 0: the rank of users who follow nobody, the largest, the sum and the change."""
+    """Per round from 0: the dangling rank, the largest rank, the sum and the total change."""
     with open_graph(edges) as graph:
         iteration = PowerIteration(graph, damping, keep_rounds=True)
         rounds = [iteration.ranks, *(iteration.step() for _ in range(iterations))]
@@ -202,7 +204,8 @@ def seeded_pagerank(
     results = [seeds.selectExpr("user_id", label, "0D AS rank").limit(0)]
     with open_graph(edges) as graph:
         for sets in seed_sets(graph, seeds, label):
-            rankings = [Ranking(f"rank_{i}", f"int(in_set_{i}) / {sets.sizes[i]}") for i in sets.lanes]
+            weights = [f"int(in_set_{i}) / {size}" for i, size in enumerate(sets.sizes)]
+            rankings = [Ranking(f"rank_{i}", weight) for i, weight in enumerate(weights)]
             ranks = PowerIteration(graph, damping, rankings, sets.users).run(iterations)
             results.append(sets.one_row_each(ranks, "rank"))
     return reduce(DataFrame.unionByName, results)
@@ -216,7 +219,8 @@ def topic_pagerank(
     topics: Sequence[str] = TOPICS,
 ) -> DataFrame:
     """`(user_id, topic, rank)`: everybody's influence among the users interested in each topic."""
-    return seeded_pagerank(edges, profile_interests(profiles, threshold, topics), "topic", iterations)
+    interests = profile_interests(profiles, threshold, topics)
+    return seeded_pagerank(edges, interests, "topic", iterations)
 
 
 def personalized_pagerank(
@@ -253,7 +257,7 @@ def pagerank_converged(
     user holds a score and the residual of that equation, and a round passes on only the residuals
     that are still too large, so late rounds send few messages. Once none exceeds e, every score is
     within a factor 1 +- e of the solution, even in closed rings where changes look small long
-    before they are. `start`, such as yesterday's ranks, saves rounds and does not weaken the bound.
+    before they are. `start`, such as yesterday's ranks, saves work and does not weaken the bound.
     """
     _check_damping(damping)
     if not tolerance > 0:
@@ -282,7 +286,7 @@ def pagerank_converged(
         progress, rounds = state.advance(first, *totals), 1
         while progress["unsettled"]:
             if rounds >= max_rounds:
-                raise NotSettledError(f"{progress['unsettled']} ranks unsettled after {rounds} rounds")
+                raise NotSettledError(f"the ranks have not settled after {rounds} rounds")
             advanced = with_flow_from(state.frame.where(is_active), "residual").selectExpr(
                 "user_id",
                 "out_degree",
@@ -318,7 +322,7 @@ def hubs_and_authorities(edges: DataFrame | Graph, iterations: int = ITERATIONS)
     with open_graph(edges) as graph:
         hub_state, authority_state = graph.new_state(), graph.new_state()
 
-        def pass_on(scores: DataFrame, links, state) -> DataFrame:
+        def pass_on(scores: DataFrame, links: Links, state: State) -> DataFrame:
             totals = state.advance(links.send(scores).groupBy("user_id").agg(summed), total)
             return state.frame.selectExpr("user_id", f"score / {totals['total']}D AS score")
 
@@ -326,7 +330,8 @@ def hubs_and_authorities(edges: DataFrame | Graph, iterations: int = ITERATIONS)
         for _ in range(iterations):
             authorities = pass_on(hubs, graph.to_followees, authority_state)
             hubs = pass_on(authorities, graph.to_followers, hub_state)
-    both = hubs.toDF("user_id", "hub").join(authorities.toDF("user_id", "authority"), "user_id", "full")
+    hubs, authorities = hubs.toDF("user_id", "hub"), authorities.toDF("user_id", "authority")
+    both = hubs.join(authorities, "user_id", "full")
     return both.fillna(0.0, ["hub", "authority"])
 
 

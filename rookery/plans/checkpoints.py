@@ -1,4 +1,4 @@
-"""Cutting lineage in the cluster's shared checkpoint folder, so that lost executors lose no work."""
+"""Cutting lineage in the shared checkpoint folder, so that lost executors lose no work."""
 
 from __future__ import annotations
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import cached_property
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +51,7 @@ class Links:
         self._hot = hot_senders
         table = pairs.toDF("user_id", "receiver", *pairs.columns[2:])
         if hot_senders:
-            # Copies of one pair would all get the same salt, so they are merged beforehand.
+            # A sender may be hot through copies of one pair, which are merged before they travel.
             table = hot_senders.scatter(merged(table))
         table = table.repartition(partitions, *hot_senders.salted_keys)
         if distinct and not hot_senders:
@@ -144,6 +148,18 @@ class Graph:
         sizes = self.users.selectExpr("user_id", f"{' + '.join(degree_columns)} AS n_rows")
         return HotKeys.from_sizes(sizes, ["user_id"], largest=largest)
 
+    def side_by_side(self, *tasks: Callable[[], Any]) -> list[Any]:
+        """Run independent algorithms over `to_followees` at the same time; returns their results.
+
+        A round cannot start before the last task of the round before has ended. With two algorithms
+        under way, the executors work on one while the other waits or is being planned.
+        """
+        self.to_followees.pairs.count()
+        in_this_job_group = [inheritable_thread_target(self.spark)(task) for task in tasks]
+        with fixed_partitions(self.spark, self.partitions), ThreadPoolExecutor(len(tasks)) as pool:
+            running = [pool.submit(copy_context().run, task) for task in in_this_job_group]
+            return [task.result() for task in running]
+
     def release(self) -> None:
         for links in self._links:
             links.release()

@@ -38,7 +38,9 @@ def count_up_to(frame: DataFrame, last: str, name: str) -> DataFrame:
         frame.where(f"{last} >= 1")
         .selectExpr("*", f"explode(sequence(1L, bigint({last}), {block}L)) AS _first")
         .repartition(*frame.columns, "_first")
-        .selectExpr("*", f"explode(sequence(_first, least(_first + {block - 1}, {last}))) AS {name}")
+        .selectExpr(
+            "*", f"explode(sequence(_first, least(_first + {block - 1}, {last}))) AS {name}"
+        )
         .drop("_first")
     )
 

@@ -73,10 +73,15 @@ class HotKeys:
         return [*self.keys, self.salt] if self else list(self.keys)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Give each row one part of its key. The salt hashes the row, so task retries agree."""
+        """Give each row one part of its key.
+
+        The salt hashes the row and the partition that it comes from. That spreads even a flood of
+        equal rows, and unlike a random salt it is the same when a task is retried.
+        """
         if not self:
             return rows
-        salt = F.expr(f"int(pmod(xxhash64({', '.join(rows.columns)}), coalesce(_parts, 1)))")
+        row_hash = F.xxhash64(*rows.columns, F.spark_partition_id())
+        salt = F.pmod(row_hash, F.coalesce("_parts", F.lit(1))).cast("int")
         return self._with_parts(rows).withColumn(self.salt, salt).drop("_parts")
 
     def replicate(self, table: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ class HotKeys:
         return self._with_parts(table).withColumn(self.salt, salt).drop("_parts")
 
     def join(self, rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Inner- or left-join `rows`, in which these keys are hot, to a `table` with few per key."""
+        """Join `rows`, in which these keys are hot, to a `table` with few rows per key."""
         joined = self.scatter(rows).join(self.replicate(table), self.salted_keys, how)
         return joined.drop(self.salt) if self else joined
 

@@ -10,7 +10,8 @@ from rookery.sources.tables import read_table, read_tables
 
 AUDIENCE_TOPIC_MIX_SQL = f"""
 WITH {sql.FOLLOWS}, {sql.frequencies()}
-SELECT followee AS user_id, topic, count(*) AS audience, count(*) FILTER (freq >= 3) AS n_interested,
+SELECT followee AS user_id, topic, count(*) AS audience,
+       count(*) FILTER (freq >= 3) AS n_interested,
        avg(coalesce(freq, 0)) AS mean_freq
 FROM (SELECT followee, unnest(['games', 'movies', 'music']) AS topic,
              unnest([games, movies, music]) AS freq

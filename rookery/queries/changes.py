@@ -134,6 +134,9 @@ def refresh_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     )
     published = refreshing.published_table(spark, scratch_path(spark, "recommendations"))
     with scratch_scope(), open_graph(edges) as graph:
-        published.replace(recommend(graph, profiles))
-        fresh = recommend(graph, history.apply_profile_updates(profiles, updates))
+        updated = history.apply_profile_updates(profiles, updates)
+        old, fresh = graph.side_by_side(
+            lambda: recommend(graph, profiles), lambda: recommend(graph, updated)
+        )
+        published.replace(old)
         return refreshing.refresh_recommendations(published, fresh)

@@ -123,7 +123,8 @@ READ_TYPED_EDGES_SQL = f"WITH {sql.TYPED_EDGES} SELECT * FROM typed_edges"
 def read_typed_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The table of 64-bit ids loaded from the raw edge files, with bad lines set aside."""
     out = scratch_path(spark, "typed-edges")
-    loading.load_edges(spark, _text_files(spark, folder, "edge_lines"), f"{out}/edges", f"{out}/bad")
+    edge_files = _text_files(spark, folder, "edge_lines")
+    loading.load_edges(spark, edge_files, f"{out}/edges", quarantine_path=f"{out}/bad")
     return spark.read.parquet(f"{out}/edges")
 
 

@@ -16,7 +16,8 @@ WITH {sql.TYPED_EDGES},
 classified AS (
     SELECT *, CASE WHEN follower IS NOT NULL AND followee IS NOT NULL THEN 'good'
                    WHEN regexp_full_match(line, '{sql.SPACE}*') THEN 'blank'
-                   WHEN coalesce(regexp_split_to_array(line, '{sql.SPACE}+')[2], '') = '' THEN 'short'
+                   WHEN coalesce(regexp_split_to_array(line, '{sql.SPACE}+')[2], '') = ''
+                       THEN 'short'
                    ELSE 'text_only' END AS kind
     FROM typed_lines)
 SELECT file_name, count(*) AS n_lines, count(*) FILTER (kind = 'good') AS n_good,
@@ -42,7 +43,7 @@ WHERE user_id IS NOT NULL GROUP BY user_id HAVING n_spellings > 1
 
 
 def id_spelling_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Users whom the counting jobs split up because the raw files spell their id in several ways."""
+    """Users whom the counting jobs split up, because their id is spelled in several ways."""
     lines = read_table(spark, folder, "edge_lines")
     return quality.id_spelling_conflicts(good_edges(parse_edge_lines(lines)))
 

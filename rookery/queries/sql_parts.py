@@ -53,10 +53,12 @@ def seeded_ranks(name: str, weights: str, edges: str = "follow_edges") -> str:
     SELECT label, user_id, 0.15 * w + 0.85 * (coalesce(received, 0) + coalesce(mass, 0) * w) AS rank
     FROM {weights}
     LEFT JOIN (SELECT label, followee AS user_id, sum(rank / n) AS received
-               FROM {name}_{i} r JOIN {name}_out USING (user_id) JOIN {edges} ON r.user_id = follower
+               FROM {name}_{i} r JOIN {name}_out USING (user_id)
+               JOIN {edges} ON r.user_id = follower
                GROUP BY label, followee) USING (label, user_id)
     LEFT JOIN (SELECT label, sum(rank) AS mass
-               FROM {name}_{i} ANTI JOIN {name}_out USING (user_id) GROUP BY label) USING (label))"""
+               FROM {name}_{i} ANTI JOIN {name}_out USING (user_id)
+               GROUP BY label) USING (label))"""
         for i in range(10)
     )
     return ",\n".join([setup, *rounds])
@@ -83,7 +85,8 @@ def candidates(
           FROM {name}_{i} JOIN {edges} ON user_id = follower)
     SEMI JOIN {own} USING (user_id, topic)
     GROUP BY user_id, topic, freq, src
-    QUALIFY row_number() OVER (PARTITION BY user_id, topic ORDER BY freq DESC, src DESC) <= {keep})"""
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, topic ORDER BY freq DESC, src DESC) <= {keep})"""
         for i in range(10)
     )
     first = f"{name}_0 AS (SELECT *, 0 AS hops FROM {own})"
@@ -101,7 +104,8 @@ def picks(name: str = "picks", source: str = "candidates") -> str:
 
 def best_followers(edges: str) -> str:
     return f"""best_followers AS (
-    SELECT followee AS user_id, topic, freq, src FROM {edges} JOIN interests i ON i.user_id = follower
+    SELECT followee AS user_id, topic, freq, src
+    FROM {edges} JOIN interests i ON i.user_id = follower
     QUALIFY row_number() OVER (PARTITION BY followee, topic ORDER BY freq DESC, src DESC) = 1)"""
 
 
@@ -129,7 +133,8 @@ TYPED_EDGES = f"""typed_lines AS (
     SELECT file_name, line, {integer("fields[1]")} AS follower, {integer("fields[2]")} AS followee
     FROM (SELECT *, string_split(line, chr(9)) AS fields FROM edge_lines)),
 typed_edges AS MATERIALIZED (
-    SELECT follower, followee FROM typed_lines WHERE follower IS NOT NULL AND followee IS NOT NULL)"""
+    SELECT follower, followee FROM typed_lines
+    WHERE follower IS NOT NULL AND followee IS NOT NULL)"""
 
 TOPIC_ROWS = f"""topic_rows AS (
     SELECT {integer("fields[1]")} AS user_id, {decimal("fields[2]")} AS games,

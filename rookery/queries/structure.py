@@ -126,7 +126,7 @@ def friend_of_friend_suggestions(spark: SparkSession, folder: str) -> DataFrame:
 
 CLUSTERING_COEFFICIENTS_SQL = f"""
 WITH {sql.USERS}, {sql.FOLLOWS},
-links AS (SELECT follower AS a, followee AS b FROM follows UNION SELECT followee, follower FROM follows),
+links(a, b) AS (FROM follows UNION SELECT followee, follower FROM follows),
 sizes AS MATERIALIZED (SELECT a AS user_id, count(*) AS n FROM links GROUP BY a),
 up AS MATERIALIZED (
     SELECT a, b FROM links JOIN sizes x ON x.user_id = a JOIN sizes y ON y.user_id = b

@@ -42,21 +42,31 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str, replace: bool = False) -> None:
-        """Write a file under a hidden name and rename it, so that readers never see a part of it."""
+        """Write a file under a hidden name and rename it, so that no reader sees half of it."""
         system, location = self._resolve(path)
         if system.exists(location) and not (replace and system.getFileStatus(location).isFile()):
             raise FileExistsError(f"output path exists already: {path}")
-        draft = self._path(location.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
+        draft = self.draft_of(path)
+        stream = system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        self.publish(draft, path, replace)
+
+    def draft_of(self, path: str) -> str:
+        """A new hidden name beside `path`, under which its content can be prepared."""
+        return f"{self._resolve(path)[1].getParent().toString()}/.draft-{uuid.uuid4().hex}"
+
+    def publish(self, draft: str, path: str, replace: bool = False) -> None:
+        """Give a finished draft its real name."""
+        system, location = self._resolve(path)
         rename = self._class("org.apache.hadoop.fs.Options$Rename")
         options = self._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE if replace else rename.NONE
-        context = self._class("org.apache.hadoop.fs.FileContext")
-        context.getFileContext(system.getUri(), self._conf).rename(draft, location, options)
+        contexts = self._class("org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(system.getUri(), self._conf)
+        context.rename(self._path(draft), location, options)
 
     def qualified(self, path: str) -> str:
         """The path in full, with its scheme."""

@@ -28,7 +28,8 @@ def is_timely() -> Column:
 
 def timely_events(events: DataFrame, *event_types: str) -> DataFrame:
     """A stream's complete and timely events of the given types, each once."""
-    counted = events.where(is_complete_event() & is_timely() & F.col("event_type").isin(*event_types))
+    is_wanted = F.col("event_type").isin(*event_types)
+    counted = events.where(is_wanted & is_complete_event() & is_timely())
     # Spark drops a row that is exactly on the watermark, so it trails by an hour more.
     watermarked = counted.withWatermark("event_time", f"{MAX_DELAY_HOURS + 1} hours")
     return watermarked.dropDuplicates(["event_id", "event_time"])
@@ -91,7 +92,9 @@ class FollowBursts(StreamJob):
     batches. Open sessions are published too, and withdrawn if they merge into another.
     """
 
-    def __init__(self, spark: SparkSession, path: str, min_follows: int = 10, gap_seconds: int = 300):
+    def __init__(
+        self, spark: SparkSession, path: str, min_follows: int = 10, gap_seconds: int = 300
+    ):
         super().__init__(spark, path)
         self._is_burst = f"n_follows >= {min_follows}"
         self._gap_seconds = gap_seconds
@@ -148,7 +151,11 @@ class FollowBacks(StreamJob):
             f" AND {delay} <= {self._hours * _HOUR}"
         )
         matches = first.join(back, is_return).selectExpr(
-            "event_id", "back_event_id", "follower", "followee", f"{delay} div {_SECOND} AS delay_seconds"
+            "event_id",
+            "back_event_id",
+            "follower",
+            "followee",
+            f"{delay} div {_SECOND} AS delay_seconds",
         )
         return {"matches": self.append_to(matches, "matches")}
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rookery.sources.archive import restore_text_files
 from rookery.sources.readers import bad_lines, good_edges, parse_typed_edge_lines, read_lines
+from rookery.sources.tables import SCHEMAS
 from rookery.streaming.job import StreamJob
 
 
@@ -25,7 +26,7 @@ class EdgeIngest(StreamJob):
         }
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema("follower bigint, followee bigint").parquet(f"{self.path}/edges")
+        return self.spark.read.schema(SCHEMAS["follow_edges"]).parquet(f"{self.path}/edges")
 
     def deliver(self, load: DataFrame, folder: str) -> None:
         restore_text_files(load, folder)

@@ -44,7 +44,8 @@ class WeeklyInterests(StreamJob):
         counts = weeks.unpivot(["user_id", "week_start", "total"], self._topics, "topic", "n_posts")
         shares = counts.where("n_posts > 0").withColumn("freq", frequency("n_posts")).drop("total")
         is_interest = F.col("freq") >= self._threshold
-        self._interests.upsert(shares.where(is_interest), version, delete=shares.where(~is_interest))
+        withdrawn = shares.where(~is_interest)
+        self._interests.upsert(shares.where(is_interest), version, delete=withdrawn)
 
     def result(self) -> DataFrame:
         return self._interests.read()

@@ -46,9 +46,10 @@ class StreamJob(ABC):
     ) -> list[StreamingQuery]:
         """Start the job with the arguments of `DataStreamWriter.trigger`, if there are any.
 
-        `state_partitions` is fixed at the first start, by default to the session's shuffle partitions.
+        `state_partitions` is fixed at the first start; the default is the shuffle partitions.
         """
-        settings = {name: self.spark.conf.get(name, value) for name, value in _STREAM_DEFAULTS.items()}
+        conf = self.spark.conf
+        settings = {name: conf.get(name, default) for name, default in _STREAM_DEFAULTS.items()}
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writers = self.writers(stream)

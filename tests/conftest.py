@@ -51,7 +51,7 @@ def dataset(request, all_datasets) -> datasets.Dataset:
 
 @pytest.fixture(scope="session")
 def query_runs(request, spark, all_datasets):
-    """Runs the queries of all selected tests side by side; on small data each uses about one core."""
+    """Runs the queries of all selected tests side by side, since each uses about one core."""
 
     def run(query, data: datasets.Dataset) -> Result:
         return Result.of(query(datasets.session_with(spark, data.settings), data.folder))

@@ -17,12 +17,12 @@ RING = [200, 201, 202, 203]
 
 # Deliberately corrupted lines, made up for the test.
 ODD_EDGE_LINES = [
-    *("﻿10\t11", "follower\tfollowee", "# page 2", "", " ", "\t", "10", "10\t", "\t10"),
+    *("\ufeff10\t11", "follower\tfollowee", "# page 2", "", " ", "\t", "10", "10\t", "\t10"),
     *(" 10\t11", "10\t11 ", "10 11", "10  \t 11", "10\x0b11", "10\x0c11", "10\xa011", "10,11"),
     *("10\t\t11", "10\t11\t", "10\t11\tnote", "010\t+11", "0\t-0", "+010\t0011", "10.0\t11"),
-    *('"10"\t"11"', "10\tNULL", "10\t1e1", "10\t11 ", "10\t11\x85", "10\x1c11", "10\t\x0011"),
-    *(f"{HIGHEST}\t{LOWEST}", f"{HIGHEST + 1}\t10", f"{'0' * 30}12\t10", "١٢\t10"),
-    *("@Caf\xe9\t@café", "10\t\U0001f3b2", "10\t～", "10\t11\t" + "x " * 20_000),
+    *('"10"\t"11"', "10\tNULL", "10\t1e1", "10\t11\u2028", "10\t11\x85", "10\x1c11", "10\t\x0011"),
+    *(f"{HIGHEST}\t{LOWEST}", f"{HIGHEST + 1}\t10", f"{'0' * 30}12\t10", "\u0661\u0662\t10"),
+    *("@Caf\xe9\t@cafe\u0301", "10\t\U0001f3b2", "10\t\uff5e", "10\t11\t" + "x " * 20_000),
 ]
 ODD_TOPIC_LINES = [
     *("user_id\tgames\tmovies\tmusic", "", "10", "11\t\t\t", "12\tn/a\t2,5\t1.0%", " 13\t1\t2\t7"),
@@ -75,7 +75,8 @@ def _profile(random: Random) -> tuple:
 def _profiles(random: Random) -> list[tuple]:
     rows = [(user, *_profile(random)) for user in [*CROWD[:-6], *RING, 999, 10, 11, 12]]
     rows += [(user, 9.5 if user == CHAIN[0] else 3.0, 0.5, 0.0) for user in CHAIN]
-    rows += [(13, nan, 5.0, 5.0), (50, None, 4.0, 6.0), (51, -1.0, 70.0, 30.0), (52, nan, None, nan)]
+    rows += [(13, nan, 5.0, 5.0), (50, None, 4.0, 6.0)]
+    rows += [(51, -1.0, 70.0, 30.0), (52, nan, None, nan)]
     rows += [(300, 3.3335, 3.3335, 3.334), (301, 3.334, 3.334, 3.334), (None, None, None, None)]
     return rows + [(None, 1.0, 2.0, 7.0)] * 20 + [(20, 2.0, 4.0, 4.0)] * 30
 
@@ -104,7 +105,8 @@ def _events(random: Random, edges: list[tuple]) -> list[tuple]:
     ]
     log += [(320, 321, "unfollow", noon, second), (300, 300, "unfollow", noon, second)]
     arrived = sorted(((*row[:4], row[3] + row[4]) for row in log), key=lambda row: row[4])
-    events = [(i, *row) for i, row in enumerate([*arrived, (10, 12, "follow", None, september(20))])]
+    arrived.append((10, 12, "follow", None, september(20)))
+    events = [(i, *row) for i, row in enumerate(arrived)]
     return events + random.sample(events, 30) + [events[50]] * 30
 
 
@@ -118,7 +120,7 @@ def _updates(random: Random) -> list[tuple]:
 
 
 def _posts(random: Random) -> list[tuple]:
-    tags = ["games", " Games ", "MOVIES", "movies", "music", "\tmusic", "muſic", "", " ", None]
+    tags = ["games", " Games ", "MOVIES", "movies", "music", "\tmusic", "mu\u017fic", "", " ", None]
     sunday_night, monday = september(7, 23, 59, 59), september(8)
     authors = [*CROWD[:20], None, 999, *[HUB] * 10]
     posts = [(random.choice(authors), random.choice(tags)) for _ in range(200)]

@@ -100,5 +100,5 @@ def walk_endings(edges: Edges) -> dict[tuple[int, int], float]:
 
 def auc(positives: list[float], negatives: list[float]) -> float:
     ordered = np.sort(negatives)
-    beaten = np.searchsorted(ordered, positives, "left") + np.searchsorted(ordered, positives, "right")
+    beaten = sum(np.searchsorted(ordered, positives, side) for side in ("left", "right"))
     return beaten.mean() / 2 / len(ordered)

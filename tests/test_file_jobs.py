@@ -74,7 +74,8 @@ def test_the_counts_report_never_replaces_a_folder(tmp_path):
 
 def test_the_text_leaderboard_is_ordered_and_breaks_ties_as_text(spark, tmp_path):
     graph = text_file(tmp_path / "graph", "1 9", "1 10", "1 5", "2 5", "short")
-    run("top-followed-text", graph, tmp_path / "top", "--k", 2, "--quarantine-path", tmp_path / "bad")
+    options = ["--k", 2, "--quarantine-path", tmp_path / "bad"]
+    run("top-followed-text", graph, tmp_path / "top", *options)
     assert written_lines(tmp_path / "top") == ["5\t2", "10\t1"]
     assert rows_of(spark.read.parquet(str(tmp_path / "bad"))) == [("graph", "short", "short_line")]
 

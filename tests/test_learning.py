@@ -64,7 +64,8 @@ def test_inferred_profiles_beat_the_mean(dataset, result):
     assert all(min(row[2:]) >= 0 and sum(row[2:]) == pytest.approx(10) for row in result.rows)
     if dataset.name == "sample":
         mean = np.mean([profile for user, profile in profiles.items() if user % 5], axis=0)
-        truth, guess = np.array([(profiles[r[0]], r[2:]) for r in result.rows if r[1]]).swapaxes(0, 1)
+        truth = np.array([profiles[row[0]] for row in result.rows if row[1]])
+        guess = np.array([row[2:] for row in result.rows if row[1]])
         assert np.linalg.norm(guess - truth) <= 0.9 * np.linalg.norm(mean - truth)
 
 

@@ -15,7 +15,7 @@ from rookery.plans.graph import open_graph
 from rookery.plans.ordering import SortedGroups, count_up_to, top_k_per_group
 from rookery.plans.settings import MAX_TASK_ROWS, fixed_partitions, partitions_for, setting
 from rookery.plans.skew import HotKeys, skew_join, two_sided_skew_join
-from tests.support.frames import frame, rows_of
+from tests.support.frames import assert_same_rows, frame, rows_of
 
 
 @pytest.fixture
@@ -95,6 +95,11 @@ def test_only_hot_keys_are_salted(tiny_tasks):
     assert not HotKeys.find(rows, ["id"])
 
 
+def test_copies_of_one_row_are_spread_too(tiny_tasks):
+    copies = tiny_tasks.range(900, numPartitions=9).selectExpr("0 AS key")
+    assert HotKeys.find(copies, ["key"]).scatter(copies).distinct().count() >= 8
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(tiny_tasks, how):
     rows = tiny_tasks.range(200).selectExpr("nullif(least(id, id % 4 + 20), 23) AS key", "id")
@@ -135,9 +140,29 @@ def test_tasks_stay_small_on_large_inputs(spark):
     assert rows / partitions_for(spark, rows) <= setting(spark, MAX_TASK_ROWS)
 
 
+def test_a_dense_graph_gets_fewer_tasks_and_the_same_ranks(tiny_tasks):
+    tiny_tasks.conf.set(MAX_TASK_ROWS, "100")
+    edges = tiny_tasks.range(900).selectExpr("id % 30 AS follower", "id div 30 AS followee")
+    with open_graph(edges) as graph:
+        assert graph.partitions < partitions_for(tiny_tasks, 900)
+        ranks = dict(rows_of(ranking.pagerank(graph, iterations=2)))
+    assert ranks == pytest.approx(dict.fromkeys(range(30), 1 / 30))
+
+
+def test_a_run_survives_the_loss_of_its_cached_links(spark):
+    edges = ring(spark).union(frame(spark, "follow_edges", [(0, 7), (9, 99)]))
+    with open_graph(edges) as graph:
+        iteration = ranking.PowerIteration(graph)
+        iteration.run(2)
+        spark.catalog.clearCache()
+        ranks = rows_of(iteration.run(2).select("user_id", "rank"))
+    assert_same_rows(ranks, rows_of(ranking.pagerank(edges, iterations=4)))
+
+
 def test_operators_leave_the_session_settings_alone(tiny_tasks):
     before = tiny_tasks.conf.getAll
-    ranking.pagerank(ring(tiny_tasks), iterations=1)
+    with open_graph(ring(tiny_tasks)) as graph:
+        graph.side_by_side(*[lambda: ranking.pagerank(graph, iterations=2)] * 2)
     assert tiny_tasks.conf.getAll == before
 
 

@@ -49,7 +49,12 @@ def test_typed_edges_fail_even_behind_a_filter(spark, tmp_path, line):
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_typed_edges_quarantine_bad_lines_unchanged(tiny_tasks, tmp_path, ansi):
     tiny_tasks.conf.set("spark.sql.ansi.enabled", ansi)
-    reasons = {" ": "blank_line", "1 2": "no_tab", f"{2**63}\t2": "bad_follower", "1\t2 ": "bad_followee"}
+    reasons = {
+        " ": "blank_line",
+        "1 2": "no_tab",
+        f"{2**63}\t2": "bad_follower",
+        "1\t2 ": "bad_followee",
+    }
     path = text_file(tmp_path / "edges", *reasons, "007\t+2\tx")
     assert rows_of(read_typed_edges(tiny_tasks, path, str(tmp_path / "bad"))) == [(7, 2)]
     quarantined = rows_of(tiny_tasks.read.parquet(str(tmp_path / "bad")))

@@ -56,7 +56,8 @@ def test_rule(recommendations, rule):
 
 
 def test_other_topics_can_be_used(spark):
-    profiles = frame(spark, "user_id bigint, tea double, art double", [(1, 6, 6), (2, 1, 1), (3, 0, 6)])
+    rows = [(1, 6, 6), (2, 1, 1), (3, 0, 6)]
+    profiles = frame(spark, "user_id bigint, tea double, art double", rows)
     edges = frame(spark, "follow_edges", [(1, 2), (3, 2)])
     found = recommend(edges, profiles, threshold=1.0, topics=["tea", "art"])
     assert rows_of(found) == [(1, 1, 6.0), (2, 1, 6.0), (3, 3, 6.0)]

@@ -44,12 +44,17 @@ def test_a_failed_write_leaves_the_previous_version(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"])
     table.replace(keyed(spark, (1, "a")))
     with pytest.raises(PySparkException):
-        table.replace(spark.range(9).selectExpr("id", "if(id < 8, 'x', raise_error('stop')) AS value"))
+        value = F.expr("if(id < 8, 'x', raise_error('stop'))")
+        table.replace(spark.range(9).withColumn("value", value))
     assert rows_of(table.read()) == [(1, "a")]
 
 
 def test_loads_of_events_merge_in_any_order_and_only_once(spark, tmp_path):
-    newer = [event(3, 1, 2, "unfollow", 9), event(4, 5, 6, "follow", 9), event(5, None, 6, "follow", 9)]
+    newer = [
+        event(3, 1, 2, "unfollow", 9),
+        event(4, 5, 6, "follow", 9),
+        event(5, None, 6, "follow", 9),
+    ]
     older = [event(1, 1, 2, "follow", 2), event(2, 5, 6, "unfollow", 9)]
     table = EdgeTable(spark, str(tmp_path))
     table.create(frame(spark, "follow_edges", [(1, 2), (3, 4), (3, 4)]))
@@ -80,6 +85,8 @@ def test_a_refresh_writes_only_changed_recommendations(spark, tmp_path):
 
 def test_periods_restore_the_graph_of_any_moment(spark):
     log = [event(1, 1, 2, "unfollow", 5), event(2, 3, 4, "follow", 5), event(3, 1, 2, "follow", 8)]
-    periods = follow_periods(frame(spark, "follow_edges", [(1, 2)]), frame(spark, "follow_events", log))
-    graphs = [rows_of(edges_as_of(periods, F.expr(f"timestamp'2025-09-0{day}'"))) for day in (4, 5, 9)]
+    edges, events = frame(spark, "follow_edges", [(1, 2)]), frame(spark, "follow_events", log)
+    periods = follow_periods(edges, events)
+    moments = [F.expr(f"timestamp'2025-09-0{day}'") for day in (4, 5, 9)]
+    graphs = [rows_of(edges_as_of(periods, moment)) for moment in moments]
     assert graphs == [[(1, 2)], [(3, 4)], [(1, 2), (3, 4)]]

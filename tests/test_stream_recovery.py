@@ -41,12 +41,14 @@ def run_with_a_crash(spark, make_job, loads, table, monkeypatch):
 
 def test_a_replayed_batch_does_not_count_followers_twice(spark, tmp_path, monkeypatch):
     edges = frame(spark, "follow_edges", [(1, 8), (2, 8), (3, 8)])
-    loads = [[event(1, 1, 9, 0)], [event(2, 2, 9, 1), *(event(3 + u, u, 8, 2, "unfollow") for u in (1, 2))]]
+    unfollows = [event(3, 1, 8, 2, "unfollow"), event(4, 2, 8, 2, "unfollow")]
+    loads = [[event(1, 1, 9, 0)], [event(2, 2, 9, 1), *unfollows]]
 
     def make_job():
         return LiveTopFollowed(spark, str(tmp_path), edges)
 
-    assert run_with_a_crash(spark, make_job, loads, "leaderboard", monkeypatch) == [(1, 9, 2), (2, 8, 1)]
+    leaderboard = run_with_a_crash(spark, make_job, loads, "leaderboard", monkeypatch)
+    assert leaderboard == [(1, 9, 2), (2, 8, 1)]
 
 
 def test_a_late_follow_joins_two_published_bursts(spark, tmp_path, monkeypatch):
