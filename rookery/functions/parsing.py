@@ -7,21 +7,15 @@ from pyspark.sql import functions as F
 
 # On the JVM \s is exactly ASCII white space: codes 9 to 13 and 32. \z is used instead of $, which
 # also matches before a final Unicode line separator. No pattern backtracks, so long lines are safe.
-FIRST_TOKEN = r"\A(\S*+)"
-SECOND_TOKEN = r"\A\S*+\s++(\S*+)"
+WHITE_SPACE = r"\s+"
 TWO_TOKENS = r"\A\S*+\s++\S"
 INTEGER = r"\A[+-]?[0-9]++\z"
 DECIMAL = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
-def first_token(line: Column) -> Column:
-    """The text before the first white space, which is empty if the line starts with some."""
-    return F.regexp_extract(line, FIRST_TOKEN, 1)
-
-
-def second_token(line: Column) -> Column:
-    """The token after the first white space: empty if the line ends there, null without any."""
-    return F.when(line.rlike(r"\s"), F.regexp_extract(line, SECOND_TOKEN, 1))
+def leading_tokens(line: Column) -> Column:
+    """The first two tokens and the rest. White space at either end gives an empty token there."""
+    return F.split(line, WHITE_SPACE, 3)
 
 
 def has_two_tokens(line: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.functions import parsing
@@ -27,14 +27,11 @@ def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataF
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
     """Add a line's first two tokens as `follower` and `followee`, and a `reason` if it is short."""
     line = F.col("line")
+    split = _with_computed(lines, tokens=parsing.leading_tokens(line))
+    ends = {end: F.get("tokens", i) for i, end in enumerate(PAIR)}
+    pairs = split.withColumns(ends).drop("tokens")
     reason = F.when(parsing.is_blank(line), "blank_line").otherwise("short_line")
-    return lines.withColumns(
-        {
-            "follower": parsing.first_token(line),
-            "followee": parsing.second_token(line),
-            "reason": F.when(~parsing.has_two_tokens(line), reason),
-        }
-    )
+    return pairs.withColumn("reason", F.when(F.expr("coalesce(followee, '') = ''"), reason))
 
 
 def parse_typed_edge_lines(lines: DataFrame) -> DataFrame:
@@ -48,7 +45,7 @@ def parse_typed_edge_lines(lines: DataFrame) -> DataFrame:
         .otherwise("bad_followee")
     )
     is_bad = F.isnull("follower") | F.isnull("followee")
-    return lines.withColumns(ids).withColumn("reason", F.when(is_bad, reason))
+    return _with_computed(lines, **ids).withColumn("reason", F.when(is_bad, reason))
 
 
 def good_edges(parsed: DataFrame) -> DataFrame:
@@ -115,6 +112,16 @@ def read_topics(spark: SparkSession, path: str, topics: Sequence[str] = TOPICS)
     return read_lines(spark, path).select(user_id, *frequencies).where("user_id IS NOT NULL")
 
 
+def _with_computed(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are evaluated once per row.
+
+    Spark copies a plain column's expression into every filter that uses it, which would parse each
+    line several times. It does not look through a generator.
+    """
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return frame.select("*", F.inline(F.array(row)))
+
+
 def _edges_or_error(parsed: DataFrame) -> DataFrame:
     # The check is part of both ids and of a filter, so no pruning or pushdown can get around it.
     message = F.format_string("bad edge line (%s) in %s: %s", "reason", "file_name", "line")
