@@ -13,12 +13,12 @@ from rookery.operators.propagation import (
 from rookery.operators.ranking import (
     dangling_mass,
     pagerank,
-    pagerank_converged,
     pagerank_step,
     received_rank,
     uniform_ranks,
 )
 from rookery.operators.recommendation import pick_recommendation, recommend
+from rookery.operators.settling import pagerank_converged
 from rookery.operators.structure import (
     adjacency,
     dangling_vertices,

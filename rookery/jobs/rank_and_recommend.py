@@ -47,6 +47,12 @@ def rank_and_recommend(
         sinks.write_recommendations(recommendations, recommendations_path)
 
 
+def read_outputs(spark: SparkSession, ranks_path: str, recommendations_path: str) -> DataFrame:
+    """Both outputs of a run, side by side per user."""
+    recommendations = sinks.read_recommendations(spark, recommendations_path)
+    return sinks.read_ranks(spark, ranks_path).join(recommendations, "user_id", "full")
+
+
 def resumable_rank_and_recommend(
     edges: DataFrame,
     profiles: DataFrame,

@@ -68,9 +68,8 @@ def follow_periods(edges: DataFrame, events: DataFrame) -> DataFrame:
     a period that is still open has a null `valid_to`. Redundant events change nothing.
     """
     changes = edge_events(events).distinct()
-    eventful = changes.select(*PAIR).distinct().withColumn("has_events", F.lit(True))
-    stored = distinct_edges(edges).join(eventful, PAIR, "left")
-    openings = stored.where("has_events").selectExpr(*PAIR, "true AS present")
+    stored, eventful = distinct_edges(edges), distinct_edges(changes)
+    openings = stored.join(eventful, PAIR, "left_semi").withColumn("present", F.lit(True))
     timeline = changes.unionByName(openings, allowMissingColumns=True)
 
     was_present = "coalesce(before, false)"
@@ -87,7 +86,7 @@ def follow_periods(edges: DataFrame, events: DataFrame) -> DataFrame:
             F.expr("max(if(present, NULL, event_time)) AS valid_to"),
         )
     )
-    unchanged = stored.where("has_events IS NULL").selectExpr(*PAIR, "1 AS period_no")
+    unchanged = stored.join(eventful, PAIR, "left_anti").withColumn("period_no", F.lit(1))
     return periods.unionByName(unchanged, allowMissingColumns=True)
 
 
@@ -105,12 +104,13 @@ def follower_growth_daily(edges: DataFrame, events: DataFrame) -> DataFrame:
     """
     dated = edge_events(events).withColumn("day", utc_day("event_time"))
     day_ends = _last_per_key(dated, [*PAIR, "day"], ["event_time", "event_id"])
-    stored = distinct_edges(edges).withColumn("stored", F.lit(True))
+    stored = distinct_edges(edges)
+    eventful = stored.join(day_ends, PAIR, "left_semi").withColumn("stored", F.lit(True))
     # Both windows hold one row per day at most, however busy the pair or the account is.
     day_before = F.lag("present").over(Window.partitionBy(*PAIR).orderBy("day"))
     net_so_far = F.sum(F.expr("gained - lost")).over(Window.partitionBy("followee").orderBy("day"))
     days = (
-        day_ends.join(stored, PAIR, "left")
+        day_ends.join(eventful, PAIR, "left")
         .withColumn("before", F.coalesce(day_before, "stored", F.lit(False)))
         .groupBy("followee", "day")
         .agg(

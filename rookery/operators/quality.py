@@ -63,14 +63,14 @@ def crawl_diff(stored: DataFrame, crawl: DataFrame) -> DataFrame:
 
     A crawl may be partial, so only followers who appear in it can lose a pair.
     """
-    sources = stored.selectExpr(*PAIR, "false AS crawled").unionByName(
+    covered = skew_join(stored, crawl.select("follower").distinct(), "follower", "left_semi")
+    sources = covered.selectExpr(*PAIR, "false AS crawled").unionByName(
         crawl.selectExpr(*PAIR, "true AS crawled")
     )
     pairs = sources.groupBy(*PAIR).agg(
         F.expr("any(crawled) AS crawled"), F.expr("any(NOT crawled) AS stored")
     )
-    covered = crawl.select("follower").distinct()
-    changed = skew_join(pairs.where("crawled != stored"), covered, "follower", skewed_like=sources)
+    changed = pairs.where("crawled != stored")
     return changed.selectExpr(*PAIR, "if(crawled, 'added', 'removed') AS change")
 
 

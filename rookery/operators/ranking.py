@@ -10,7 +10,6 @@ Plain PageRank has the restart weight 1/N for all N users.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -26,8 +25,6 @@ from rookery.plans.graph import Graph, Links, attach, degrees, open_graph
 from rookery.plans.seeds import seed_sets
 from rookery.plans.skew import skew_join
 
-logger = logging.getLogger(__name__)
-
 
 def uniform_ranks(edges: DataFrame) -> DataFrame:
     """Rank 1/N for each of the N users."""
@@ -231,85 +228,6 @@ def personalized_pagerank(
     return ranks.where("rank > 0").select("list_name", "user_id", "rank")
 
 
-class NotSettledError(RuntimeError):
-    """The ranks did not reach the required accuracy within the allowed rounds."""
-
-
-@dataclass(frozen=True)
-class SettledRanks:
-    """Ranks with the rounds they took and the total rank that the last round moved."""
-
-    ranks: DataFrame
-    rounds: int
-    last_change: float
-
-
-def pagerank_converged(
-    edges: DataFrame | Graph,
-    tolerance: float = 1e-3,
-    damping: float = DAMPING,
-    start: DataFrame | None = None,
-    max_rounds: int = 300,
-) -> SettledRanks:
-    """PageRank's fixed point, with every single rank within the relative `tolerance` of it.
-
-    The fixed point is the solution of `score = 1 + d * (score received)`, scaled to sum to 1. Each
-    user holds a score and the residual of that equation, and a round passes on only the residuals
-    that are still too large, so late rounds send few messages. Once none exceeds e, every score is
-    within a factor 1 +- e of the solution, even in closed rings where changes look small long
-    before they are. `start`, such as yesterday's ranks, saves work and does not weaken the bound.
-    """
-    _check_damping(damping)
-    if not tolerance > 0:
-        raise ValueError("the tolerance must be above 0")
-    allowed = tolerance / (2 + tolerance)
-    # Residuals just below the limit would add up and cross it later, so they are passed on too.
-    is_active = f"abs(residual) > {allowed / 4}D"
-    pushed = f"if({is_active}, residual, 0D)"
-    flow = F.expr(f"{damping}D * sum(share * weight) AS flow")
-    totals = [
-        F.expr(f"count_if(abs(residual) > {allowed}D) AS unsettled"),
-        F.expr("coalesce(sum(score + residual), 1D) AS total"),
-        F.expr("coalesce(sum(abs(residual)), 0D) AS change"),
-    ]
-    with open_graph(edges) as graph:
-        state = graph.new_state()
-
-        def with_flow_from(senders: DataFrame, amount: str) -> DataFrame:
-            shares = senders.selectExpr("user_id", f"try_divide({amount}, out_degree) AS share")
-            return attach(state.frame, graph.to_followees.send(shares).groupBy("user_id").agg(flow))
-
-        state.advance(_starting_scores(graph, start, damping))
-        first = with_flow_from(state.frame, "score").selectExpr(
-            "user_id", "out_degree", "score", "1 + coalesce(flow, 0D) - score AS residual"
-        )
-        progress, rounds = state.advance(first, *totals), 1
-        while progress["unsettled"]:
-            if rounds >= max_rounds:
-                raise NotSettledError(f"the ranks have not settled after {rounds} rounds")
-            advanced = with_flow_from(state.frame.where(is_active), "residual").selectExpr(
-                "user_id",
-                "out_degree",
-                f"score + {pushed} AS score",
-                f"residual - {pushed} + coalesce(flow, 0D) AS residual",
-            )
-            progress, rounds = state.advance(advanced, *totals), rounds + 1
-    ranks = state.frame.selectExpr("user_id", f"(score + residual) / {progress['total']}D AS rank")
-    settled = SettledRanks(ranks, rounds, progress["change"] / progress["total"])
-    logger.info("ranks settled after %d rounds, last change %.3g", rounds, settled.last_change)
-    return settled
-
-
-def _starting_scores(graph: Graph, start: DataFrame | None, damping: float) -> DataFrame:
-    if start is None:
-        known = PowerIteration(graph).ranks
-    else:
-        known = attach(graph.users, start.select("user_id", "rank"))
-    dangling = known.where("out_degree = 0").selectExpr("coalesce(sum(rank), 0D)").first()[0]
-    scale = graph.num_users / (1 - damping + damping * dangling)
-    return known.selectExpr("user_id", "out_degree", f"coalesce(rank * {scale}D, 1D) AS score")
-
-
 def hubs_and_authorities(edges: DataFrame | Graph, iterations: int = ITERATIONS) -> DataFrame:
     """`(user_id, hub, authority)` by Kleinberg's HITS; each score sums to 1.
 

@@ -17,7 +17,7 @@ HOT_KEY_ROWS = "spark.rookery.hotKeyRows"
 
 _DEFAULTS = {MIN_TASK_ROWS: 20_000, MAX_TASK_ROWS: 4_000_000, HOT_KEY_ROWS: 100_000}
 _LOCKS: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
-_in_effect: ContextVar[tuple | None] = ContextVar("overrides_in_effect", default=None)
+_overridden: ContextVar[SparkSession | None] = ContextVar("overridden_session", default=None)
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -36,20 +36,20 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and put the caller's values back afterwards.
 
-    Blocks on one session take turns, except those nested in a block with the same settings.
+    Blocks on one session take turns. Where they are nested, the outermost one decides.
     """
-    if _in_effect.get() == (spark, settings):
+    if _overridden.get() is spark:
         yield
         return
     with _LOCKS.setdefault(spark, threading.RLock()):
-        token = _in_effect.set((spark, settings))
+        token = _overridden.set(spark)
         before = {name: spark.conf.get(name, None) for name in settings}
         try:
             for name, value in settings.items():
                 spark.conf.set(name, value)
             yield
         finally:
-            _in_effect.reset(token)
+            _overridden.reset(token)
             for name, value in before.items():
                 if value is None:
                     spark.conf.unset(name)

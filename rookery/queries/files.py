@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.jobs import counting, loading
-from rookery.jobs.rank_and_recommend import rank_and_recommend, resumable_rank_and_recommend
+from rookery.jobs.rank_and_recommend import (
+    rank_and_recommend,
+    read_outputs,
+    resumable_rank_and_recommend,
+)
 from rookery.model import PAIR
 from rookery.operators import profiles, ranking, recommendation, structure
 from rookery.plans.checkpoints import scratch_path
@@ -72,31 +76,22 @@ def rank_and_recommend_job(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "rank-and-recommend")
     inputs = [_text_files(spark, folder, table) for table in ("edge_lines", "topic_lines")]
     rank_and_recommend(spark, *inputs, *_outputs(out), quarantine_path=f"{out}/bad")
-    return _read_outputs(spark, out)
+    return read_outputs(spark, *_outputs(out))
 
 
-RANKS_AND_RECOMMENDATIONS_SQL = f"""
+RANK_AND_RECOMMEND_RESTART_SQL = f"""
 WITH {sql.PICKS}, {sql.ranks()}
 SELECT * FROM ranks JOIN picks USING (user_id)
 """
 
 
-def rank_and_recommend_exported(spark: SparkSession, folder: str) -> DataFrame:
-    """The strict file job, run on text exports of the stored edges and profiles."""
-    out = scratch_path(spark, "rank-and-recommend")
-    sinks.write_edges(read_table(spark, folder, "follow_edges"), f"{out}/graph")
-    sinks.write_profiles(read_table(spark, folder, "user_topics"), f"{out}/topics")
-    rank_and_recommend(spark, f"{out}/graph", f"{out}/topics", *_outputs(out))
-    return _read_outputs(spark, out)
-
-
 def rank_and_recommend_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks and recommendations from a run that stops after round 4 and is started again."""
     out = scratch_path(spark, "rank-and-recommend")
     inputs = read_tables(spark, folder, "follow_edges", "user_topics")
     resumable_rank_and_recommend(*inputs, f"{out}/state", *_outputs(out), stop_after=4)
     resumable_rank_and_recommend(*inputs, f"{out}/state", *_outputs(out))
-    return _read_outputs(spark, out)
+    return read_outputs(spark, *_outputs(out))
 
 
 READ_EDGES_SQL = f"""
@@ -152,7 +147,7 @@ def profiles_from_posts(spark: SparkSession, folder: str) -> DataFrame:
     return readers.read_topics(spark, path)
 
 
-EXPORTED_TOP_PARQUET_SQL = """
+EXPORT_TOP_PARQUET_SQL = """
 SELECT followee::VARCHAR AS followee, count
 FROM (SELECT followee, count(*) AS count FROM follow_edges
       GROUP BY followee ORDER BY count DESC, followee LIMIT 100)
@@ -166,7 +161,7 @@ def export_top_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-EXPORTED_TOP_TSV_SQL = """
+EXPORT_TOP_TSV_SQL = """
 SELECT (row_number() OVER (ORDER BY count(*) DESC, e.followee))::INT AS place,
        e.followee::VARCHAR AS followee, count(*) AS count
 FROM follow_edges e GROUP BY e.followee QUALIFY place <= 100
@@ -209,10 +204,3 @@ def _text_files(spark: SparkSession, folder: str, table: str) -> str:
 
 def _outputs(out: str) -> tuple[str, str]:
     return f"{out}/ranks", f"{out}/recommendations"
-
-
-def _read_outputs(spark: SparkSession, out: str) -> DataFrame:
-    ranks, recommendations = _outputs(out)
-    return sinks.read_ranks(spark, ranks).join(
-        sinks.read_recommendations(spark, recommendations), "user_id", "full"
-    )

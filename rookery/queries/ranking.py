@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.operators import influence, ranking
+from rookery.operators import influence, ranking, settling
 from rookery.operators.profiles import profile_interests
 from rookery.plans.checkpoints import scratch_path
 from rookery.queries import sql_parts as sql
@@ -69,7 +69,7 @@ def pagerank_trace(spark: SparkSession, folder: str) -> DataFrame:
 
 def pagerank_converged(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's settled PageRank, within 0.1%. Reports the rounds used and the last change."""
-    settled = ranking.pagerank_converged(read_table(spark, folder, "follow_edges"))
+    settled = settling.pagerank_converged(read_table(spark, folder, "follow_edges"))
     report = {"rounds": settled.rounds, "last_change": settled.last_change}
     write_report(spark, report, scratch_path(spark, "pagerank-convergence"))
     return settled.ranks

@@ -66,22 +66,18 @@ class VersionedTable:
         snapshot, change_sets = self._parts(version)
         if snapshot is None and not change_sets:
             raise FileNotFoundError(f"no committed version in {self.path}")
-
-        def narrowed(rows: DataFrame) -> DataFrame:
-            if matching is None:
-                return rows
-            return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
-
-        stored = None if snapshot is None else narrowed(self._load(snapshot, _SNAPSHOT))
+        stored = None if snapshot is None else self._load(snapshot, _SNAPSHOT)
         if not change_sets:
-            return stored
+            return _narrowed(stored, matching)
         numbered = (self._load(v, _CHANGES).withColumn("_version", F.lit(v)) for v in change_sets)
-        changes = narrowed(reduce(DataFrame.unionByName, numbered))
-        newest = self._newest(changes)
-        if stored is None:
-            return newest
-        untouched = stored.join(changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(newest).select(*stored.columns)
+        changes = reduce(DataFrame.unionByName, numbered)
+        if stored is not None and matching is None:
+            untouched = stored.join(changes.select(*self.keys), self.keys, "left_anti")
+            return untouched.select(*stored.columns).unionByName(self._newest(changes))
+        if stored is not None:
+            oldest = stored.selectExpr("*", "false AS _deleted", f"{snapshot} AS _version")
+            changes = oldest.unionByName(changes)
+        return self._newest(_narrowed(changes, matching))
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that one `upsert` inserted or replaced."""
@@ -131,3 +127,9 @@ class VersionedTable:
         entry = json.loads(self._files.read_text(self._marker(version, kind)))
         schema = StructType.fromJson(entry["schema"])
         return self.spark.read.schema(schema).parquet(f"{self.path}/{entry['folder']}")
+
+
+def _narrowed(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    if matching is None:
+        return rows
+    return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from contextlib import ExitStack
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -53,13 +54,14 @@ class StreamJob(ABC):
         if state_partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writers = self.writers(stream)
-        with overridden(self.spark, settings):
-            return [
-                (writer.trigger(**trigger) if trigger else writer).start(
-                    checkpointLocation=f"{self.path}/checkpoints/{name}"
-                )
-                for name, writer in writers.items()
-            ]
+        queries = []
+        with overridden(self.spark, settings), ExitStack() as on_failure:
+            for name, writer in writers.items():
+                writer = writer.trigger(**trigger) if trigger else writer
+                queries.append(writer.start(checkpointLocation=f"{self.path}/checkpoints/{name}"))
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
 
     def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, then stop."""

@@ -1,6 +1,6 @@
 import pytest
 
-from rookery.operators import ranking, structure
+from rookery.operators import ranking, settling, structure
 from tests.support import brute_force
 from tests.support.frames import assert_same_rows, frame, rows_of
 
@@ -29,14 +29,14 @@ def test_single_steps_add_up_to_pagerank(spark):
 
 
 def test_ranks_that_have_not_settled_are_not_returned(spark):
-    with pytest.raises(ranking.NotSettledError):
-        ranking.pagerank_converged(frame(spark, "follow_edges", EDGES), max_rounds=3)
+    with pytest.raises(settling.NotSettledError):
+        settling.pagerank_converged(frame(spark, "follow_edges", EDGES), max_rounds=3)
 
 
 def test_starting_from_settled_ranks_takes_one_round(spark):
     truth = brute_force.settled_ranks(EDGES).items()
     start = frame(spark, "user_id bigint, rank double", truth)
-    settled = ranking.pagerank_converged(frame(spark, "follow_edges", EDGES), start=start)
+    settled = settling.pagerank_converged(frame(spark, "follow_edges", EDGES), start=start)
     assert settled.rounds == 1 and settled.last_change < 1e-12
     assert dict(rows_of(settled.ranks)) == pytest.approx(dict(truth))
 
