@@ -15,9 +15,6 @@ from rookery.model import TOPICS
 from rookery.operators.profiles import trusted_profiles
 from rookery.plans.checkpoints import pin
 
-# k-means draws its start per partition, so the layout must depend on the data and not the cluster.
-_POINTS_PER_PARTITION = 100_000
-
 
 def interest_segments(
     profiles: DataFrame, segments: int = 6, restarts: int = 2, topics: Sequence[str] = TOPICS
@@ -44,13 +41,16 @@ def interest_segments(
 def _fit_centres(
     points: DataFrame, segments: int, restarts: int, topics: Sequence[str]
 ) -> list[tuple[float, ...]]:
-    partitions = math.ceil(points.count() / _POINTS_PER_PARTITION)
+    # k-means draws its start per partition, so their number depends on the data alone: 10 for a
+    # million profiles, 1,000 for ten billion.
+    partitions = math.ceil(math.sqrt(points.count()) / 100)
     if partitions == 0:
         return [(0.0,) * len(topics)]
     laid_out = points.repartition(partitions, "user_id").sortWithinPartitions("user_id")
     vectors = VectorAssembler(inputCols=list(topics), outputCol="features").transform(laid_out)
+    # The block solver fails when there are fewer different points than centres.
     models = [
-        KMeans(k=segments, seed=seed, initSteps=3, tol=0.01).fit(vectors)
+        KMeans(k=segments, seed=seed, initSteps=3, tol=0.01, solver="row").fit(vectors)
         for seed in range(restarts)
     ]
     best = min(models, key=lambda model: float(f"{model.summary.trainingCost:.6g}"))

@@ -25,7 +25,10 @@ def write_edges(edges: DataFrame, path: str) -> None:
 
 
 def write_profiles(profiles: DataFrame, path: str, topics: Sequence[str] = TOPICS) -> None:
-    """`user_id<TAB>games<TAB>movies<TAB>music` lines, as `read_topics` expects them."""
+    """`user_id<TAB>games<TAB>movies<TAB>music` lines, as `read_topics` expects them.
+
+    A frequency that is null, NaN or infinite reads back as null.
+    """
     _write_tab_separated(profiles, ["user_id", *topics], path)
 
 

@@ -56,6 +56,11 @@ def test_fewer_different_profiles_give_fewer_segments(spark):
     assert rows_of(found) == [(1, 1, 10, 0, 0), (2, 1, 10, 0, 0), (3, 0, 0, 5, 5)]
 
 
+def test_a_single_profile_is_its_own_segment(spark):
+    found = interest_segments(frame(spark, "user_topics", [(1, 1.0, 2.0, 7.0)]))
+    assert rows_of(found) == [(1, 0, 1, 2, 7)]
+
+
 @checks(learning.infer_profiles)
 def test_inferred_profiles_beat_the_mean(dataset, result):
     users, profiles = brute_force.followees(dataset.rows("follow_edges")), valid_profiles(dataset)

@@ -13,6 +13,10 @@ def test_a_graph_without_dangling_users_is_ranked(spark):
     assert_same_rows(rows_of(ranks), [(user, 1 / 3) for user in (1, 2, 3)])
 
 
+def test_a_graph_without_any_partition_has_no_ranks(spark):
+    assert rows_of(ranking.pagerank(frame(spark, "follow_edges", []), iterations=2)) == []
+
+
 def test_repeats_count_as_followers_but_not_as_edges(spark):
     edges = frame(spark, "follow_edges", EDGES[:4])
     assert rows_of(structure.graph_counts(edges)) == [(3, 3)]
