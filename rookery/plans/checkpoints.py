@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
-import re
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from rookery.plans.settings import fixed_partitions
+from rookery.plans.sessions import fixed_partitions, in_session, planned_with
 from rookery.sources.files import Files
 
 # Spark estimates the size of a join as the product of its sides, and checkpoints inherit that
 # estimate. In a loop its digits multiply every round, until planning takes longer than running.
-# Once it has a thousand digits, one pass through the cache replaces it with the measured size.
-_RUNAWAY_ESTIMATE = re.compile(r"E\+\d{4}")
+# So some rounds pass through the cache on their way, which replaces it with the measured size.
+_ROUNDS_PER_MEASUREMENT = 4
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope: ContextVar[set[_Scratch] | None] = ContextVar("scratch_scope", default=None)
 
@@ -26,7 +28,8 @@ _scope: ContextVar[set[_Scratch] | None] = ContextVar("scratch_scope", default=N
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out, and then gets a temporary folder.
+    Only a local session may leave the setting out, and then gets a temporary folder that goes
+    when Python ends.
     """
     context = spark.sparkContext
     configured, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
@@ -36,7 +39,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="rookery-"))
+        temporary = tempfile.mkdtemp(prefix="rookery-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -76,10 +81,14 @@ def scratch_scope() -> Iterator[None]:
 
 
 def pin(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once, as a Parquet table in the shared folder, and read it from there."""
+    """Compute a DataFrame once, as a Parquet table in the shared folder, and read it from there.
+
+    The shuffle files behind it are freed at once, since nothing can need them again.
+    """
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    with planned_with(frame, _FREE_SHUFFLE_FILES) as planned:
+        planned.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
@@ -95,27 +104,28 @@ class State:
     def __init__(self, spark: SparkSession, partitions: int, keep_rounds: bool = False):
         shared_folder(spark)
         self.partitions = partitions
+        self.rounds = 0
+        self._spark = spark
         self._keep_rounds = keep_rounds
         self._checkpoint: _Scratch | None = None
 
     def advance(self, frame: DataFrame, *totals: Column) -> dict[str, Any]:
         """Make `frame` the state. Returns the named aggregates `totals`, taken in the same pass."""
         observation = Observation()
-        superseded = [] if self._keep_rounds or self._checkpoint is None else [self._checkpoint]
-        with fixed_partitions(frame.sparkSession, self.partitions):
-            estimate = self._save(frame.observe(observation, *totals) if totals else frame)
-            if _RUNAWAY_ESTIMATE.search(estimate):
-                superseded.append(self._checkpoint)
-                measured = self.frame.persist()
-                self._save(measured.select("*"))
-                measured.unpersist()
-        for checkpoint in superseded:
-            checkpoint.remove()
-        return observation.get if totals else {}
-
-    def _save(self, frame: DataFrame) -> str:
-        """Checkpoint a DataFrame as the state, and return Spark's estimate of its size."""
-        self.frame = frame.checkpoint()
-        plan = self.frame._jdf.queryExecution().logical()
-        self._checkpoint = _Scratch(frame.sparkSession, plan.rdd().getCheckpointFile().get())
-        return plan.stats().toString()
+        with planned_with(frame, fixed_partitions(self.partitions)) as rows, ExitStack() as after:
+            if self.rounds % _ROUNDS_PER_MEASUREMENT == 0:
+                after.callback(rows.persist().unpersist)
+                rows = rows.selectExpr("*")
+            saved = (rows.observe(observation, *totals) if totals else rows).checkpoint()
+            observed = observation.get if totals else {}
+        if self._checkpoint is not None and not self._keep_rounds:
+            self._checkpoint.remove()
+        self._checkpoint = _Scratch(self._spark, _checkpoint_folder(saved))
+        self.frame = in_session(saved, self._spark)
+        self.rounds += 1
+        return observed
+
+
+def _checkpoint_folder(saved: DataFrame) -> str:
+    """Where `checkpoint()` has just written. PySpark has no method that tells."""
+    return saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()

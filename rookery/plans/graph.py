@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.plans.checkpoints import State
-from rookery.plans.settings import fixed_partitions, partitions_for
+from rookery.plans.sessions import fixed_partitions, in_session, planned_with
+from rookery.plans.settings import partitions_for
 from rookery.plans.skew import HotKeys
 
 # A task sends each user one combined message at most. So in a graph with few users for its edges,
@@ -56,9 +57,9 @@ class Links:
         table = table.repartition(partitions, *hot_senders.salted_keys)
         if distinct and not hot_senders:
             table = merged(table)
-        with fixed_partitions(pairs.sparkSession, partitions):
-            self._cached = table.sortWithinPartitions("receiver").persist()
-        self._table = weighted(self._cached)
+        with planned_with(table, fixed_partitions(partitions)) as planned:
+            self._cached = planned.sortWithinPartitions("receiver").persist()
+        self._table = weighted(in_session(self._cached, pairs.sparkSession))
 
     @property
     def pairs(self) -> DataFrame:
@@ -156,7 +157,7 @@ class Graph:
         """
         self.to_followees.pairs.count()
         in_this_job_group = [inheritable_thread_target(self.spark)(task) for task in tasks]
-        with fixed_partitions(self.spark, self.partitions), ThreadPoolExecutor(len(tasks)) as pool:
+        with ThreadPoolExecutor(len(tasks)) as pool:
             running = [pool.submit(copy_context().run, task) for task in in_this_job_group]
             return [task.result() for task in running]
 

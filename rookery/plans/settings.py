@@ -1,13 +1,8 @@
-"""Task sizing, and Spark settings that hold for one step only."""
+"""This library's own settings, and the task sizes that follow from them."""
 
 from __future__ import annotations
 
 import math
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
-from contextvars import ContextVar
-from weakref import WeakKeyDictionary
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +11,6 @@ MAX_TASK_ROWS = "spark.rookery.maxTaskRows"
 HOT_KEY_ROWS = "spark.rookery.hotKeyRows"
 
 _DEFAULTS = {MIN_TASK_ROWS: 20_000, MAX_TASK_ROWS: 4_000_000, HOT_KEY_ROWS: 100_000}
-_LOCKS: WeakKeyDictionary[SparkSession, threading.RLock] = WeakKeyDictionary()
-_overridden: ContextVar[SparkSession | None] = ContextVar("overridden_session", default=None)
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -30,47 +23,3 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     cores = spark.sparkContext.defaultParallelism
     waves = math.ceil(rows / (cores * setting(spark, MAX_TASK_ROWS)))
     return max(1, min(cores * waves, math.ceil(rows / setting(spark, MIN_TASK_ROWS))))
-
-
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings inside the block and put the caller's values back afterwards.
-
-    Blocks on one session take turns. Where they are nested, the outermost one decides.
-    """
-    if _overridden.get() is spark:
-        yield
-        return
-    with _LOCKS.setdefault(spark, threading.RLock()):
-        token = _overridden.set(spark)
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            _overridden.reset(token)
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-
-def fixed_partitions(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
-    """Plan the block's queries so that all their shuffles line up with each other.
-
-    A checkpoint remembers its hash partitioning only if its plan is not adaptive. With that
-    partitioning known, a round of a graph algorithm joins its state to the edges in place and
-    shuffles nothing but its combined messages. Hot keys are split by `rookery.plans.skew` instead.
-    Sketches and lists are combined by sort aggregation, which streams over links that are sorted.
-    """
-    return overridden(
-        spark,
-        {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.execution.useObjectHashAggregateExec": "false",
-            "spark.sql.shuffle.partitions": str(partitions),
-        },
-    )

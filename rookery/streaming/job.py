@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rookery.plans.checkpoints import scratch_path, scratch_scope
-from rookery.plans.settings import overridden, partitions_for
+from rookery.plans.settings import partitions_for
 from rookery.sources.archive import cut_into_loads
 
 # Used where the session does not say otherwise. RocksDB keeps large state off the heap. No job
@@ -55,7 +55,7 @@ class StreamJob(ABC):
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writers = self.writers(stream)
         queries = []
-        with overridden(self.spark, settings), ExitStack() as on_failure:
+        with _while_starting(self.spark, settings), ExitStack() as on_failure:
             for name, writer in writers.items():
                 writer = writer.trigger(**trigger) if trigger else writer
                 queries.append(writer.start(checkpointLocation=f"{self.path}/checkpoints/{name}"))
@@ -110,3 +110,19 @@ class StreamJob(ABC):
                 update(rows, batch_id + 1)
 
         return stream.writeStream.outputMode("update").foreachBatch(run)
+
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold settings for the moment in which a stream takes its own copy of the session."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

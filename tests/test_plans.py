@@ -13,7 +13,8 @@ from rookery.plans import seeds
 from rookery.plans.checkpoints import State, pin, scratch_scope, shared_folder
 from rookery.plans.graph import open_graph
 from rookery.plans.ordering import SortedGroups, count_up_to, top_k_per_group
-from rookery.plans.settings import MAX_TASK_ROWS, fixed_partitions, partitions_for, setting
+from rookery.plans.sessions import fixed_partitions, planned_with
+from rookery.plans.settings import MAX_TASK_ROWS, partitions_for, setting
 from rookery.plans.skew import HotKeys, skew_join, two_sided_skew_join
 from tests.support.frames import assert_same_rows, frame, rows_of
 
@@ -33,8 +34,8 @@ def round_plans(monkeypatch, plan_of) -> list[str]:
     plans, advance = [], State.advance
 
     def record(state, data, *totals):
-        with fixed_partitions(data.sparkSession, state.partitions):
-            plans.append(without_cached_parts(plan_of(data.select("*"))))
+        with planned_with(data, fixed_partitions(state.partitions)) as planned:
+            plans.append(without_cached_parts(plan_of(planned)))
         return advance(state, data, *totals)
 
     monkeypatch.setattr(State, "advance", record)
@@ -166,6 +167,19 @@ def test_operators_leave_the_session_settings_alone(tiny_tasks):
     assert tiny_tasks.conf.getAll == before
 
 
+def test_a_private_step_inherits_settings_and_changes_none(tiny_tasks):
+    before = tiny_tasks.conf.getAll
+    with planned_with(ring(tiny_tasks), fixed_partitions(2)) as planned:
+        assert planned.sparkSession.conf.getAll == {**before, **fixed_partitions(2)}
+        assert tiny_tasks.conf.getAll == before
+
+
+def test_pinning_leaves_the_callers_cache_in_place(spark):
+    cached = ring(spark, 7).persist()
+    assert pin(cached).count() == 7 and cached.storageLevel.useMemory
+    cached.unpersist()
+
+
 def test_a_long_loop_of_self_joins_stays_quick_and_keeps_one_checkpoint(spark):
     before, state = scratch_entries(spark), State(spark, 1)
     state.advance(spark.range(5).withColumn("n", F.lit(1).cast("long")))
