@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Items up to this share of the capacity are small: they only fill gaps.
-_SMALL_SHARE = 1 / 16
+_SMALL_SHARE = 1 / 4
 # The configurations are accepted once they are provably this close to the best ones.
 _TOLERANCE = 1e-3
 

@@ -72,7 +72,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: in
     )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, groups: int = 256) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 1024, groups: int = 512) -> DataFrame:
     """Add `sequence_id` (gapless from 0) and `offset` to rows of `doc_id`, `piece` and `length`.
 
     A sequence holds `capacity` tokens at most, without gaps. More `groups` round lengths up less,
