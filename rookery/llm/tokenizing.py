@@ -130,10 +130,10 @@ def _treats_words_alone(config: dict) -> bool:
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     """Places where the byte-level split pattern cuts, whatever stands further left or right."""
     left, right = data[:-1], data[1:]
-    before_visible = _OPENS_VISIBLE[right]
-    line_break = (left == ord("\n")) & before_visible
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = _IS_LETTER[left] & _IS_OTHER_ASCII[right] | line_break
-    cuts[:-2] |= (left == ord(" ")) & before_visible | line_break
     cuts[text_bounds] = True
+    before_visible = _OPENS_VISIBLE[right] & ~cuts[1:-1]
+    line_break = (left == ord("\n")) & before_visible
+    cuts[1:-1] |= _IS_LETTER[left] & _IS_OTHER_ASCII[right] | line_break
+    cuts[:-2] |= (left == ord(" ")) & before_visible | line_break
     return np.flatnonzero(cuts)
