@@ -14,6 +14,7 @@ from rookery.jobs.rank_and_recommend import rank_and_recommend
 from rookery.model import ITERATIONS, LEADERBOARD_SIZE
 from rookery.plans.checkpoints import scratch_scope
 from rookery.sources.files import Files
+from rookery.sources.outputs import outputs_in
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -25,10 +26,10 @@ _OPTIONS = {
 
 
 def run_query(spark: SparkSession, query: Query, folder: str, output_path: str) -> None:
-    """Run a ready-made query on a data folder and write its result as Parquet."""
+    """Run a ready-made query; its result and all that it publishes go to the output folder."""
     Files(spark).require_new(output_path)
-    with scratch_scope():
-        query(spark, folder).write.parquet(output_path)
+    with scratch_scope(), outputs_in(output_path):
+        query(spark, folder).write.parquet(f"{output_path}/result")
 
 
 def find_query(name: str) -> Query:

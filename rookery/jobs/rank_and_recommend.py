@@ -34,17 +34,25 @@ def rank_and_recommend(
     """Write every user's rank and recommendation as text, from edge and topic files.
 
     A bad edge line stops the job before it creates any output, unless there is a quarantine path to
-    write such lines to.
+    write such lines to. Outputs get their names only when all are complete. If the job is stopped
+    between two of these renames, running it again finishes them.
     """
-    Files(spark).require_new(ranks_path, recommendations_path, quarantine_path)
+    files = Files(spark)
+    outputs = [path for path in (ranks_path, recommendations_path, quarantine_path) if path]
+    if files.finish_publishing(*outputs):
+        return
+    files.require_new(*outputs)
+    drafts = {path: files.draft_of(path) for path in outputs}
     profiles = read_topics(spark, topics_path)
     with scratch_scope():
-        with open_graph(pin(read_typed_edges(spark, graph_path, quarantine_path))) as graph:
+        edges = pin(read_typed_edges(spark, graph_path, drafts.get(quarantine_path)))
+        with open_graph(edges) as graph:
             ranks, recommendations = graph.side_by_side(
                 lambda: pagerank(graph, iterations), lambda: recommend(graph, profiles, iterations)
             )
-        sinks.write_ranks(ranks, ranks_path)
-        sinks.write_recommendations(recommendations, recommendations_path)
+        sinks.write_ranks(ranks, drafts[ranks_path])
+        sinks.write_recommendations(recommendations, drafts[recommendations_path])
+    files.publish_together(drafts)
 
 
 def read_outputs(spark: SparkSession, ranks_path: str, recommendations_path: str) -> DataFrame:

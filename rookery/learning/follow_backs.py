@@ -32,6 +32,7 @@ def follow_back_prediction(
     pairs = pin(join_both_ends(labelled, pin(user_features(edges, profiles)), skewed_like=edges))
     features = [f"{end}_{name}" for end in PAIR for name in (*LINK_FEATURES, *PROFILE_FEATURES)]
     features.append(" + ".join(f"follower_{topic} * followee_{topic}" for topic in TOPICS))
-    probability = fit_probability(pairs.where("NOT held_out"), features, "returned")
-    scored = pairs.select(*PAIR, "held_out", "returned", probability.alias("probability"))
-    return Learned(scored, ranking_quality(scored.where("held_out"), "probability", "returned"))
+    model = fit_probability(pairs.where("NOT held_out"), features, "returned")
+    scored = pairs.select(*PAIR, "held_out", "returned", model.probability.alias("probability"))
+    quality = ranking_quality(scored.where("held_out"), "probability", "returned")
+    return Learned(scored, quality | {"iterations": model.iterations})

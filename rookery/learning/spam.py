@@ -55,9 +55,10 @@ def spam_account_scores(
         described = described.join(means, "user_id", "left")
         around += means.columns[1:]
     described = pin(described.fillna(0.0, around))
-    score = fit_probability(described.where("split = 'train'"), own + around, "is_spam")
-    scored = described.withColumn("spam_score", score)
+    model = fit_probability(described.where("split = 'train'"), own + around, "is_spam")
+    scored = described.withColumn("spam_score", model.probability)
     report = ranking_quality(scored.where("split = 'test'"), "spam_score", "is_spam")
+    report["iterations"] = model.iterations
     return Learned(scored.select("user_id", "split", "spam_score"), report)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +12,20 @@ from rookery.operators.structure import simple_edges
 from rookery.plans.checkpoints import State, pin
 from rookery.plans.graph import Graph, attach, open_graph
 from rookery.plans.seeds import SeedSets, seed_sets
-from rookery.plans.settings import HOT_KEY_ROWS, partitions_for, setting
-from rookery.plans.skew import HotKeys, join_both_ends, skew_join
+from rookery.plans.settings import partitions_for
+from rookery.plans.skew import HotKeys, skew_join
 
 # While the random order stays the same, a large group keeps winning and absorbs all its neighbours.
 _LEVELS_PER_DRAW = 3
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
-    """`(user_id, component_id, component_size)`, ignoring direction; the id is the smallest member.
+    """`(user_id, component_id, component_size)`, ignoring direction; the id is the least member."""
+    return name_groups(component_labels(edges), "component")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """`(user_id, label)`, ignoring direction. A component's label is the id of one of its members.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020). Every user merges into a random
     leader among themself and their neighbours, and the graph of leaders is contracted in turn. The
@@ -46,7 +50,7 @@ def weak_components(edges: DataFrame) -> DataFrame:
     for leaders, hot in reversed(levels):
         members = leaders.toDF("member", "root")
         roots = _replace_by_leader(members, "root", roots, hot).toDF("user_id", "leader")
-    return name_groups(roots.toDF("user_id", "label"), "component")
+    return roots.toDF("user_id", "label")
 
 
 def _elect_leaders(pairs: DataFrame, seed: int, state: State) -> tuple[DataFrame, HotKeys]:
@@ -74,115 +78,6 @@ def name_groups(labels: DataFrame, kind: str) -> DataFrame:
     return skew_join(labels, groups, "label").drop("label")
 
 
-def strong_components(edges: DataFrame | Graph) -> DataFrame:
-    """`(user_id, component_id, component_size, is_trap)` for groups that all reach each other.
-
-    A trap follows somebody but nobody outside itself, so rank that flows in stays there.
-
-    Marks spread from pivots both along and against the edges. Whoever gets the same mark both ways
-    is in that pivot's component, and the others fall into parts that no component crosses. The
-    first pass has one well-linked pivot, which removes the giant component cheaply. After that
-    everybody left is a pivot. Parts that are small enough are finished in memory, many per task.
-    """
-    with open_graph(edges) as graph:
-        most_paths = F.expr("max_by(user_id, double(in_degree) * out_degree)")
-        pivot = graph.users.agg(most_paths).first()[0] or 0
-        labels, rest = _split_by_marks(graph, f"if(user_id = {pivot}, xxhash64(user_id), NULL)")
-        while not rest.isEmpty():
-            with open_graph(rest) as part:
-                found, rest = _split_by_marks(part, "xxhash64(user_id)")
-            labels = labels.unionByName(found)
-        everybody = graph.users.join(labels, "user_id", "left").selectExpr(
-            "user_id", "coalesce(label, xxhash64(user_id)) AS label"
-        )
-        return _flag_traps(graph, pin(name_groups(everybody, "component")))
-
-
-def _split_by_marks(graph: Graph, own_mark: str) -> tuple[DataFrame, DataFrame]:
-    """Labels for the components that one pass finds, and the edges left for the next pass.
-
-    A label is the mark of a member. xxhash64 permutes the 64-bit integers, so marks are unique.
-    """
-    marks = _spread_lowest_marks(graph, own_mark)
-    found = marks.where("down = up").selectExpr("user_id", "down AS label")
-    parts = marks.where("(down = up) IS NOT TRUE").selectExpr("user_id", "struct(down, up) AS part")
-    pairs = graph.to_followees.pairs.where("sender != receiver").drop("weight").toDF(*PAIR)
-    inside = join_both_ends(pairs, parts).where("follower_part = followee_part")
-    inside = pin(inside.selectExpr(*PAIR, "xxhash64(string(follower_part)) AS part"))
-    sized = skew_join(inside, inside.groupBy("part").count(), "part")
-    limit = setting(graph.spark, HOT_KEY_ROWS)
-    batch = F.pmod("part", F.lit(inside.count() // limit + graph.partitions))
-    small = _components_in_memory(sized.where(f"count <= {limit}").withColumn("batch", batch))
-    labels = found.unionByName(small.selectExpr("user_id", "xxhash64(root) AS label"))
-    return labels, pin(sized.where(f"count > {limit}").select(*PAIR))
-
-
-def _spread_lowest_marks(graph: Graph, own_mark: str) -> DataFrame:
-    """Per user, the lowest mark of anyone who reaches them (`down`) and whom they reach (`up`)."""
-    links = {"down": graph.to_followees, "up": graph.to_followers}
-    lowest = [F.expr(f"min({way}) AS {way}_offer") for way in links]
-    update = [
-        *(f"least({way}, {way}_offer) AS {way}" for way in links),
-        *(f"least({way}, {way}_offer) IS DISTINCT FROM {way} AS {way}_changed" for way in links),
-    ]
-    changes = F.expr("count_if(down_changed OR up_changed) AS changes")
-    state = graph.new_state()
-    marks = graph.users.selectExpr(
-        "user_id",
-        *(f"{own_mark} AS {way}" for way in links),
-        *(f"{own_mark} IS NOT NULL AS {way}_changed" for way in links),
-    )
-    while state.advance(marks, changes)["changes"]:
-        down, up = (
-            links[way].send(state.frame.where(f"{way}_changed").select("user_id", way))
-            for way in links
-        )
-        offers = down.unionByName(up, allowMissingColumns=True).groupBy("user_id").agg(*lowest)
-        marks = attach(state.frame, offers).selectExpr("user_id", *update)
-    return state.frame
-
-
-def _components_in_memory(batched_edges: DataFrame) -> DataFrame:
-    """`(user_id, root)` for the users in each bounded `batch` of edges, by Kosaraju's algorithm."""
-
-    def finish_order(sources: list[int], targets: list[int], starts: list[int]) -> dict[int, int]:
-        """Users in the order in which depth-first search leaves them, each with its start."""
-        unexplored: dict[int, list[int]] = {}
-        for source, target in zip(sources, targets):
-            unexplored.setdefault(source, []).append(target)
-        seen, finished = set(), {}
-        for start in starts:
-            path = [] if start in seen else [start]
-            while path:
-                seen.add(path[-1])
-                if not unexplored.get(path[-1]):
-                    finished[path.pop()] = start
-                elif (target := unexplored[path[-1]].pop()) not in seen:
-                    path.append(target)
-        return finished
-
-    def solve(batch: pd.DataFrame) -> pd.DataFrame:
-        followers, followees = batch["follower"].tolist(), batch["followee"].tolist()
-        order = list(finish_order(followers, followees, followers))
-        roots = finish_order(followees, followers, order[::-1])
-        return pd.DataFrame({"user_id": list(roots), "root": list(roots.values())})
-
-    batches = batched_edges.select("batch", *PAIR).groupBy("batch")
-    return batches.applyInPandas(solve, "user_id bigint, root bigint")
-
-
-def _flag_traps(graph: Graph, components: DataFrame) -> DataFrame:
-    reached = graph.to_followers.send(components.selectExpr("user_id", "component_id AS target"))
-    targets = graph.new_state()
-    targets.advance(
-        reached.groupBy("user_id").agg(F.expr("min(target) AS low"), F.expr("max(target) AS high"))
-    )
-    stays_inside = F.expr("every(low = component_id AND high = component_id) AS is_trap")
-    traps = components.join(targets.frame, "user_id").groupBy("component_id").agg(stays_inside)
-    flagged = skew_join(components, traps, "component_id", "left").fillna(False, ["is_trap"])
-    return flagged.select(*components.columns, "is_trap")
-
-
 def hops_to_watch_lists(edges: DataFrame | Graph, watch_lists: DataFrame) -> DataFrame:
     """Per list, every user who reaches a member: the fewest `hops` and the `nearest_member`.
 

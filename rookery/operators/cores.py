@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from itertools import count
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.operators.connectivity import component_labels
+from rookery.plans.checkpoints import pin
 from rookery.plans.graph import Graph, attach, open_graph
-from rookery.plans.settings import MAX_TASK_ROWS, setting
+from rookery.plans.skew import skew_join
 
-_ROUNDS_PER_SHORTCUT = 4
+# A shortcut costs about as much as this many rounds.
+_ROUNDS_PER_SHORTCUT = 12
 
 # The largest h such that h neighbours have an estimate of at least h, from a map of their counts.
 _H_INDEX = """aggregate(
@@ -78,33 +79,24 @@ def _lower_estimates(users: DataFrame, falls: DataFrame) -> DataFrame:
 
 
 def _finish_cascades(graph: Graph, users: DataFrame) -> DataFrame:
-    """Lower everybody whom the current falls will drag down from the same estimate.
+    """Lower everybody whom the current falls are sure to drag down from the same estimate.
 
-    Such a cascade advances one link per round and can take hundreds. It stays among users with one
-    estimate, so a task can follow it to its end. Levels with too many links are left to the rounds.
+    Such a cascade advances one link per round, which is slow along a chain. But a user without
+    slack falls as soon as one neighbour of their level does, so connected groups of them fall
+    together.
     """
-    limit = setting(graph.spark, MAX_TASK_ROWS)
-    levels = users.groupBy("previous").agg(
-        F.expr("any(estimate < previous) AS has_falls"),
-        F.expr("sum(try_element_at(tally, previous)) AS inner_links"),
+    fragile = users.where(f"{_SLACK} <= 0").selectExpr(
+        "user_id", "previous", "estimate < previous AS fell"
     )
-    due = levels.where(f"has_falls AND inner_links <= {limit}").collect()
-    members = users.where(F.col("previous").isin([level.previous for level in due]))
-    sent = graph.to_neighbours.send(members.selectExpr("user_id", "previous AS level"))
-    slack = members.selectExpr("user_id", "previous", f"{_SLACK} AS slack").hint("shuffle_hash")
-    links = graph.hot_users("in_degree", "out_degree").join(sent, slack).where("level = previous")
-
-    def cascade(level: pd.DataFrame) -> pd.DataFrame:
-        ids, first, receiver = np.unique(level["user_id"], return_index=True, return_inverse=True)
-        sender = np.searchsorted(ids, level["sender"])
-        left = level["slack"].to_numpy()[first]
-        falling = fallen = left < 0
-        while falling.any():
-            left = left - np.bincount(receiver[falling[sender]], minlength=len(ids))
-            falling, fallen = (left < 0) & ~fallen, left < 0
-        return pd.DataFrame({"user_id": ids[fallen], "ceiling": level["level"].iloc[0] - 1})
-
-    by_level = links.select("level", "sender", "user_id", "slack").groupBy("level")
-    ceilings = by_level.applyInPandas(cascade, "user_id bigint, ceiling bigint")
-    lowered = attach(users, ceilings).withColumn("estimate", F.least("estimate", "ceiling"))
-    return lowered.drop("ceiling")
+    sent = graph.to_neighbours.send(fragile.selectExpr("user_id", "previous AS level"))
+    links = graph.new_state()
+    links.advance(
+        graph.hot_users("in_degree", "out_degree")
+        .join(sent.where("sender < user_id"), fragile.hint("shuffle_hash"))
+        .where("level = previous")
+        .selectExpr("sender AS follower", "user_id AS followee")
+    )
+    members = pin(component_labels(links.frame).join(fragile, "user_id"))
+    falling = skew_join(members, members.where("fell").select("label").distinct(), "label")
+    lowered = attach(users, falling.selectExpr("user_id", "previous - 1 AS ceiling"))
+    return lowered.withColumn("estimate", F.least("estimate", "ceiling")).drop("ceiling")

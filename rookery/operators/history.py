@@ -91,10 +91,10 @@ def follow_periods(edges: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def edges_as_of(periods: DataFrame, moment: Column) -> DataFrame:
-    """The pairs of `follow_periods` that held at a moment, after any events of that moment."""
+    """The pairs of `follow_periods` that held once a moment's events were done, and since when."""
     started = F.isnull("valid_from") | (F.col("valid_from") <= moment)
     not_ended = F.isnull("valid_to") | (F.col("valid_to") > moment)
-    return periods.where(started & not_ended).select(*PAIR)
+    return periods.where(started & not_ended).select(*PAIR, "valid_from")
 
 
 def follower_growth_daily(edges: DataFrame, events: DataFrame) -> DataFrame:

@@ -1,110 +1,76 @@
-"""Exact results about two-step neighbourhoods, without listing all the paths through a hub."""
+"""Exact results about two-step neighbourhoods, counted in tiles where the paths arise."""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rookery.functions.numeric import bit_for
+from rookery.operators.path_counts import Tile
 from rookery.operators.structure import neighbour_pairs, simple_edges, vertices
 from rookery.plans.checkpoints import pin
 from rookery.plans.graph import degrees
-from rookery.plans.ordering import SortedGroups, count_up_to, top_k_per_group
-from rookery.plans.skew import join_both_ends, skew_join, two_sided_skew_join
+from rookery.plans.ordering import top_k_per_group
+from rookery.plans.skew import join_both_ends
+from rookery.plans.tiles import TwoStepPaths
 
-# A set of hubs is a bit mask in one 64-bit integer. Further hubs are treated like other users.
-_MAX_HUBS = 63
-_SUGGESTION = ["user_id", "suggested_user"]
+_ENDS = ["start", "end"]
 
 
 def friend_of_friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
     """Per user, the `k` accounts new to them that most of their followees follow.
 
-    Gives `(user_id, place, suggested_user, n_paths)`; ties go to the lower id. Paths through
-    ordinary users are listed and counted. A hub, meaning a user with more paths through them than
-    the graph has edges, is handled once for all users who follow the same hubs.
+    Gives `(user_id, place, suggested_user, n_paths)`; ties go to the lower id. Each tile counts its
+    paths and passes on `k` rows per user. Paths through any number of hubs are counted once for all
+    users who follow the same hubs.
     """
     follows = pin(simple_edges(edges))
-    throughput = degrees(follows).selectExpr("user_id", "double(in_degree) * out_degree AS paths")
-    busiest = throughput.where(f"paths > {follows.count()}").orderBy(F.desc("paths"), "user_id")
-    hubs = [row.user_id for row in busiest.head(_MAX_HUBS)]
+    paths = TwoStepPaths.of(follows)
 
-    ordinary = ~F.col("via").isin(hubs)
-    first_steps = follows.toDF("user_id", "via").where(ordinary)
-    second_steps = follows.toDF("via", "suggested_user").where(ordinary)
-    paths = two_sided_skew_join(first_steps, second_steps, "via")
-    paths = paths.selectExpr(*_SUGGESTION, "1L AS n_paths")
-    counted = _count_with_hubs(paths, follows, hubs, k) if hubs else _count_new(paths, follows)
-    best = top_k_per_group(counted, ["user_id"], k, F.desc("n_paths"), "suggested_user")
-    return best.select("user_id", "place", "suggested_user", "n_paths")
+    def best_in_tile(rows: pa.Table) -> pa.Table:
+        return Tile(rows).best_new_ends(k)
 
-
-def _count_new(paths: DataFrame, follows: DataFrame) -> DataFrame:
-    """Sum paths per pair. Known follows pass through the same shuffle and strike their pair out."""
-    known = follows.toDF(*_SUGGESTION)
-    marked = paths.where("user_id != suggested_user").unionByName(known, allowMissingColumns=True)
-    pairs = marked.groupBy(*_SUGGESTION).agg(
-        F.expr("sum(n_paths) AS n_paths"), F.expr("any(n_paths IS NULL) AS known")
-    )
-    return pairs.where("NOT known").drop("known")
-
-
-def _count_with_hubs(paths: DataFrame, follows: DataFrame, hubs: list[int], k: int) -> DataFrame:
-    """Like `_count_new`, with the paths through hubs added for every pair that can make a top `k`.
-
-    Accounts are ranked by hub paths once per set of followed hubs. A user with f followees reads
-    the first f + 1 + k of that ranking. At least k of these are new to them, and each beats any
-    later account that has no ordinary path.
-    """
-    bit = bit_for("via", hubs)
-    to_hubs = follows.toDF("user_id", "via").where(F.col("via").isin(hubs))
-    from_hubs = follows.toDF("via", "suggested_user").where(F.col("via").isin(hubs))
-    hubs_followed = pin(to_hubs.groupBy("user_id").agg(F.bit_or(bit).alias("hub_set")))
-    hubs_following = from_hubs.groupBy("suggested_user").agg(F.bit_or(bit).alias("followed_by"))
-
-    sets = hubs_followed.select("hub_set").distinct().withColumn("via", F.explode(F.lit(hubs)))
-    members = sets.where(F.col("hub_set").bitwiseAND(bit) != 0)
-    reached = skew_join(from_hubs, members, "via").groupBy("hub_set", "suggested_user").count()
-    ranked = SortedGroups.of(reached, ["hub_set"], F.desc("count"), "suggested_user")
-
-    out_degrees = follows.toDF("user_id", "via").groupBy("user_id").count()
-    readers = hubs_followed.join(out_degrees, "user_id")
-    wanted = pin(count_up_to(readers, f"count + {k + 1}", "position").drop("count"))
-    heads = skew_join(wanted, ranked.with_position("position").rows, ["hub_set", "position"])
-
-    paths = paths.unionByName(heads.selectExpr(*_SUGGESTION, "0L AS n_paths"))
-    pairs = pin(_count_new(paths, follows))
-    with_sets = skew_join(pairs, hubs_followed, "user_id", "left")
-    with_sets = skew_join(with_sets, hubs_following, "suggested_user", "left", skewed_like=pairs)
-    return with_sets.selectExpr(
-        *_SUGGESTION, "n_paths + coalesce(bit_count(hub_set & followed_by), 0) AS n_paths"
-    )
+    tiled = paths.tiles.applyInArrow(best_in_tile, "start bigint, end bigint, n_paths bigint")
+    listed = paths.listed.where("start != end").groupBy(*_ENDS).agg(F.count("*").alias("n_paths"))
+    counted = tiled.unionByName(listed.join(follows.toDF(*_ENDS), _ENDS, "left_anti"))
+    best = top_k_per_group(counted, ["start"], k, F.desc("n_paths"), "end")
+    return best.selectExpr("start AS user_id", "place", "end AS suggested_user", "n_paths")
 
 
 def clustering_coefficients(edges: DataFrame) -> DataFrame:
     """Per user: their neighbours, the triangles around them, and the share of possible ones.
 
     Each link points from the user with fewer neighbours to the one with more. That leaves no user
-    more than sqrt(2E) onward links and the largest accounts almost none. A triangle is then found
-    exactly once, by intersecting the onward lists at the two ends of a link.
+    more than sqrt(2E) onward links and the largest accounts almost none. A triangle is then exactly
+    one two-step path whose start also links to its end.
     """
     pairs = pin(neighbour_pairs(edges))
     sizes = pin(degrees(pairs).selectExpr("user_id", "out_degree + in_degree AS n_neighbours"))
     upwards = "follower_n_neighbours <= followee_n_neighbours"
     pointed = join_both_ends(pairs, sizes).selectExpr(
-        f"if({upwards}, follower, followee) AS low", f"if({upwards}, followee, follower) AS high"
+        f"if({upwards}, follower, followee) AS follower",
+        f"if({upwards}, followee, follower) AS followee",
     )
-    onward = pin(pointed.groupBy("low").agg(F.collect_list("high").alias("onward")))
-    links = onward.where("size(onward) > 1").withColumn("high", F.explode("onward"))
-    both_lists = skew_join(links, onward.toDF("high", "further"), "high")
-    triangles = both_lists.withColumn("top", F.explode(F.array_intersect("onward", "further")))
-    corners = triangles.selectExpr("explode(array(low, high, top)) AS user_id")
-    counts = corners.groupBy("user_id").agg(F.count("*").alias("n_triangles"))
     possible = "n_neighbours * (n_neighbours - 1D) / 2"
     return (
         vertices(edges)
         .join(sizes, "user_id", "left")
-        .join(counts, "user_id", "left")
+        .join(_triangles(pin(pointed)), "user_id", "left")
         .fillna(0, ["n_neighbours", "n_triangles"])
         .withColumn("coefficient", F.expr(f"coalesce(try_divide(n_triangles, {possible}), 0D)"))
     )
+
+
+def _triangles(pointed: DataFrame) -> DataFrame:
+    def corners_in_tile(rows: pa.Table) -> pa.Table:
+        tile = Tile(rows)
+        users = np.concatenate([tile.start_ids, rows["via"].to_numpy(), tile.end_ids])
+        counts = np.concatenate(tile.closed_paths())
+        return pa.table({"user_id": users[counts > 0], "n": counts[counts > 0]})
+
+    paths = TwoStepPaths.of(pointed)
+    tiled = paths.tiles.applyInArrow(corners_in_tile, "user_id bigint, n bigint")
+    closed = paths.listed.join(pointed.toDF(*_ENDS), _ENDS, "left_semi")
+    listed = closed.selectExpr("explode(array(start, via, end)) AS user_id", "1L AS n")
+    return tiled.unionByName(listed).groupBy("user_id").agg(F.sum("n").alias("n_triangles"))

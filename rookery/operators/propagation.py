@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from rookery.model import ITERATIONS
 from rookery.plans.checkpoints import pin
 from rookery.plans.graph import Graph, attach, open_graph
+from rookery.plans.ordering import top_k_per_group
 from rookery.plans.skew import skew_join
 
 # Up to this many topics travel side by side in one message. More travel as one message each.
@@ -166,27 +167,24 @@ def propagate_shortlists(
     """Like `propagate_topics`, but with a row for each of the `size` best candidates."""
     keys = ["user_id", "topic"]
 
-    def best_of(numbers: str) -> str:
-        return f"slice(sort_array({numbers}, false), 1, {size})"
-
-    combined = F.expr(f"{best_of('array_distinct(flatten(collect_list(fresh)))')} AS fresh")
+    merged_list = f"slice(sort_array(array_union(shortlist, fresh), false), 1, {size})"
     changes = F.expr("count_if(size(fresh) > 0) AS changes")
     with open_graph(edges, message_width=size) as graph:
         numbered = pin(number_candidates(graph, candidates))
-        crowded = graph.hot_users("in_degree")
         state = graph.new_state()
         start = numbered.selectExpr(*keys, "array(number) AS shortlist", "array(number) AS fresh")
         state.advance(start.repartition(*keys))
         for _ in range(iterations):
             news = state.frame.where("size(fresh) > 0").select(*keys, "fresh")
-            sent = graph.to_followees.send(news)
-            if crowded:
-                sent = crowded.scatter(sent).groupBy(*keys, crowded.salt).agg(combined)
-            merged = attach(state.frame.drop("fresh"), sent.groupBy(*keys).agg(combined), keys)
+            sent = graph.to_followees.send(news).select(*keys, F.explode("fresh").alias("number"))
+            # Followers mostly offer the same few candidates, and each task sends one of them once.
+            best = top_k_per_group(sent.distinct(), keys, size, F.desc("number"))
+            offers = best.groupBy(*keys).agg(F.collect_list("number").alias("fresh"))
+            merged = attach(state.frame.drop("fresh"), offers, keys)
             merged = merged.selectExpr(
                 *keys,
                 "shortlist AS before",
-                f"coalesce({best_of('array_union(shortlist, fresh)')}, shortlist) AS shortlist",
+                f"coalesce({merged_list}, shortlist) AS shortlist",
             )
             advanced = merged.selectExpr(
                 *keys, "shortlist", "array_except(shortlist, before) AS fresh"

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from functools import cached_property
+from functools import cached_property, reduce
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,6 +21,7 @@ from rookery.plans.skew import HotKeys
 # A task sends each user one combined message at most. So in a graph with few users for its edges,
 # tasks may be up to this many times larger, and the shuffle is as many times smaller.
 _DENSE_TASK_FACTOR = 4
+_WORN_SHARE, _WORN_BATCHES = 0.25, 64
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -192,3 +193,42 @@ def open_graph(edges: DataFrame | Graph, message_width: int = 1) -> Iterator[Gra
 def attach(state: DataFrame, values: DataFrame, on: str | list[str] = "user_id") -> DataFrame:
     """Left-join per-user values to a state, partition by partition and without sorting either."""
     return state.join(values.hint("shuffle_hash"), on, "left")
+
+
+class ChangingLinks:
+    """The `Links` of distinct pairs, kept current without laying them out again.
+
+    Pairs that come and go are held apart, as links of weight 1 and -1. That suits algorithms which
+    add up weighted messages.
+    """
+
+    def __init__(self, pairs: DataFrame):
+        self._size = pairs.count()
+        self.partitions = partitions_for(pairs.sparkSession, self._size)
+        self._layers = [self._lay_out(pairs)]
+        self._steps: list[DataFrame] = []
+        self._changed = 0
+
+    @property
+    def is_worn(self) -> bool:
+        """Whether so much has changed that a new layout would pay."""
+        return self._changed > self._size * _WORN_SHARE or len(self._steps) >= _WORN_BATCHES
+
+    def change(self, steps: DataFrame) -> None:
+        """Take in a stored table of `(follower, followee, step)`."""
+        self._steps.append(steps.withColumnRenamed("step", "weight"))
+        self._changed += steps.count()
+        for outdated in self._layers[1:]:
+            outdated.release()
+        self._layers[1:] = [self._lay_out(reduce(DataFrame.union, self._steps))]
+
+    def send(self, values: DataFrame) -> DataFrame:
+        return reduce(DataFrame.unionByName, (layer.send(values) for layer in self._layers))
+
+    def release(self) -> None:
+        for layer in self._layers:
+            layer.release()
+
+    def _lay_out(self, pairs: DataFrame) -> Links:
+        hot = HotKeys.find(pairs.selectExpr("follower AS user_id"), ["user_id"])
+        return Links(pairs, hot, self.partitions)

@@ -1,6 +1,7 @@
 """Ready-made queries over a data folder, each a function `(spark, folder) -> DataFrame`.
 
 `rookery.sources.tables` describes the folder. A query that runs a job gives it new paths in the
-shared checkpoint folder and returns what the job wrote there. Where SQL can state a result, a
-`*_SQL` constant beside the query does so in DuckDB's dialect, and the tests compare the two.
+folder that the caller names with `outputs_in`, or else scratch paths, and returns what the job
+wrote there. Where SQL can state a result, a `*_SQL` constant beside the query does so in DuckDB's
+dialect, and the tests compare the two.
 """

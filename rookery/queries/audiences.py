@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.operators import audiences
+from rookery.operators import audiences, campaigns
 from rookery.queries import sql_parts as sql
 from rookery.sources.tables import read_table, read_tables
 
@@ -57,3 +57,8 @@ FROM leaders a JOIN leaders b ON a.followee < b.followee
 def audience_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How far the audiences of the 100 most followed accounts overlap."""
     return audiences.audience_overlap(read_table(spark, folder, "follow_edges"))
+
+
+def campaign_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic, 50 accounts that each add most interested followers whom the others miss."""
+    return campaigns.campaign_accounts(*read_tables(spark, folder, "follow_edges", "user_topics"))

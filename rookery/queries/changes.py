@@ -5,18 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rookery.jobs import refreshing
+from rookery.jobs import purging, refreshing
 from rookery.jobs.merging import EdgeTable, ProfileTable
-from rookery.operators import history
+from rookery.operators import history, timelines
 from rookery.operators.ranking import pagerank
 from rookery.operators.recommendation import recommend
-from rookery.plans.checkpoints import pin, scratch_path, scratch_scope
+from rookery.plans.checkpoints import pin, scratch_scope
 from rookery.plans.graph import open_graph
 from rookery.queries import sql_parts as sql
 from rookery.sources.archive import cut_into_loads
-from rookery.sources.tables import read_tables
+from rookery.sources.outputs import output_path
+from rookery.sources.tables import read_table, read_tables
 
 LOADS = 2
+RESTORED_MOMENT = "2025-09-12 19:32:00"
+# The tables that a purge cleans, with the columns in which they name users.
+PURGED_TABLES = {
+    "follow_edges": "follower, followee",
+    "follow_events": "follower, followee",
+    "user_topics": "user_id",
+    "topic_updates": "user_id",
+    "posts": "user_id",
+    "watch_lists": "user_id",
+}
 
 MERGE_FOLLOW_EVENTS_SQL = f"WITH {sql.MERGED_EDGES} SELECT * FROM merged_edges"
 
@@ -24,7 +35,7 @@ MERGE_FOLLOW_EVENTS_SQL = f"WITH {sql.MERGED_EDGES} SELECT * FROM merged_edges"
 def merge_follow_events(spark: SparkSession, folder: str) -> DataFrame:
     """The edge table after the follow log is merged into it, load by load as it arrived."""
     edges, events = read_tables(spark, folder, "follow_edges", "follow_events")
-    table = EdgeTable(spark, scratch_path(spark, "edges"))
+    table = EdgeTable(spark, output_path(spark, "edges"))
     table.create(edges)
     for load in cut_into_loads(events, F.unix_micros("received_at"), LOADS):
         table.merge(load)
@@ -39,7 +50,7 @@ WITH {sql.frequencies()}, {sql.MERGED_PROFILES} SELECT * FROM merged_profiles
 def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The profile table after all replacements and removals are applied to it, load by load."""
     profiles, updates = read_tables(spark, folder, "user_topics", "topic_updates")
-    table = ProfileTable(spark, scratch_path(spark, "profiles"))
+    table = ProfileTable(spark, output_path(spark, "profiles"))
     table.create(profiles)
     for load in cut_into_loads(updates, F.col("update_id"), LOADS):
         table.merge(load)
@@ -64,12 +75,69 @@ QUALIFY present
 
 def follow_periods(spark: SparkSession, folder: str) -> DataFrame:
     """The history table of the periods in which each pair was a follow."""
-    path = scratch_path(spark, "follow-periods")
+    path = output_path(spark, "follow-periods")
     inputs = read_tables(spark, folder, "follow_edges", "follow_events")
     history.follow_periods(*inputs).write.parquet(path)
     return spark.read.parquet(path)
 
 
+EDGES_AS_OF_SQL = f"""
+SELECT follower, followee, valid_from FROM ({FOLLOW_PERIODS_SQL})
+WHERE coalesce(valid_from <= '{RESTORED_MOMENT}', true)
+  AND coalesce(valid_to > '{RESTORED_MOMENT}', true)
+"""
+
+
+def edges_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The follow graph at `RESTORED_MOMENT` in UTC, restored from the stored history table."""
+    moment = F.lit(f"{RESTORED_MOMENT}Z").cast("timestamp_ltz")
+    return history.edges_as_of(follow_periods(spark, folder), moment)
+
+
+HOME_TIMELINES_SQL = f"""
+WITH written AS (
+    SELECT DISTINCT post_id, user_id AS author, make_timestamp(epoch_us(posted_at)) AS posted_at
+    FROM posts)
+SELECT follower AS user_id,
+       (row_number() OVER (PARTITION BY follower ORDER BY posted_at DESC, post_id DESC))::INT
+           AS place,
+       post_id, author, posted_at
+FROM ({FOLLOW_PERIODS_SQL}) JOIN written ON author = followee
+WHERE follower <> followee
+  AND coalesce(valid_from <= posted_at, true) AND coalesce(valid_to > posted_at, true)
+QUALIFY place <= 10
+"""
+
+
+def home_timelines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's ten newest posts by accounts that they followed when the post was made."""
+    edges, events, posts = read_tables(spark, folder, "follow_edges", "follow_events", "posts")
+    return timelines.home_timelines(history.follow_periods(edges, events), posts)
+
+
+PURGE_SPAM_ACCOUNTS_JOB_SQL = " UNION ALL ".join(
+    f"""(
+WITH banned AS (SELECT coalesce(list(user_id), []) AS banned FROM account_reviews WHERE is_spam),
+marked AS (SELECT [{ids}] AS ids, list_has_any([{ids}], (FROM banned)) AS goes FROM {table}),
+named AS (
+    SELECT list_contains((FROM banned), id) AS is_banned, bool_and(goes) AS is_gone
+    FROM (SELECT unnest(ids) AS id, goes FROM marked) WHERE id IS NOT NULL GROUP BY id)
+SELECT '{table}' AS table_name, count(*) FILTER (NOT goes) AS n_kept,
+       count(*) FILTER (goes) AS n_removed,
+       (SELECT count(*) FROM named WHERE is_banned) AS n_banned,
+       (SELECT count(*) FROM named WHERE is_gone AND NOT is_banned) AS n_orphaned
+FROM marked)"""
+    for table, ids in PURGED_TABLES.items()
+)
+
+
+def purge_spam_accounts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What went from each table when it was written again without confirmed spam accounts."""
+    tables = {name: read_table(spark, folder, name) for name in PURGED_TABLES}
+    reviews = read_table(spark, folder, "account_reviews")
+    return purging.purge_spam_accounts(reviews, tables, output_path(spark, "purged"))
+
+
 FOLLOWER_GROWTH_DAILY_SQL = f"""
 WITH {sql.EVENTS},
 stored AS (SELECT DISTINCT follower, followee, true AS was_stored FROM follow_edges),
@@ -110,7 +178,7 @@ FROM ranks FULL JOIN new_ranks USING (user_id)
 def refresh_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's published rank before and after it is recomputed for the follow log."""
     edges, events = read_tables(spark, folder, "follow_edges", "follow_events")
-    published = refreshing.published_table(spark, scratch_path(spark, "ranks"))
+    published = refreshing.published_table(spark, output_path(spark, "ranks"))
     with scratch_scope():
         published.replace(pagerank(edges))
         new_edges = pin(history.apply_follow_events(edges, events))
@@ -132,7 +200,7 @@ def refresh_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     edges, profiles, updates = read_tables(
         spark, folder, "follow_edges", "user_topics", "topic_updates"
     )
-    published = refreshing.published_table(spark, scratch_path(spark, "recommendations"))
+    published = refreshing.published_table(spark, output_path(spark, "recommendations"))
     with scratch_scope(), open_graph(edges) as graph:
         updated = history.apply_profile_updates(profiles, updates)
         old, fresh = graph.side_by_side(

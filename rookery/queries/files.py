@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rookery.jobs import counting, loading
+from rookery.jobs.encoding import EdgeEncoder
 from rookery.jobs.rank_and_recommend import (
     rank_and_recommend,
     read_outputs,
@@ -13,10 +14,12 @@ from rookery.jobs.rank_and_recommend import (
 )
 from rookery.model import PAIR
 from rookery.operators import profiles, ranking, recommendation, structure
-from rookery.plans.checkpoints import scratch_path
+from rookery.plans.checkpoints import pin
+from rookery.plans.skew import join_both_ends
 from rookery.queries import sql_parts as sql
 from rookery.sources import readers, sinks
-from rookery.sources.archive import restore_text_files
+from rookery.sources.archive import cut_into_loads, restore_text_files
+from rookery.sources.outputs import output_path
 from rookery.sources.tables import read_table, read_tables
 
 GRAPH_COUNTS_JOB_SQL = f"""
@@ -28,7 +31,7 @@ SELECT (SELECT count(*) FROM users) AS num_vertices,
 
 def graph_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """The report of distinct users and follow relations in the raw edge files."""
-    report = scratch_path(spark, "graph-counts")
+    report = output_path(spark, "graph-counts")
     counting.count_graph(spark, _text_files(spark, folder, "edge_lines"), report)
     return sinks.read_graph_counts(spark, report)
 
@@ -42,7 +45,7 @@ GROUP BY followee ORDER BY count DESC, followee NULLS FIRST LIMIT 100
 
 def top_followed_parquet_job(spark: SparkSession, folder: str) -> DataFrame:
     """The Parquet leaderboard of the 100 most followed accounts in the raw edge files."""
-    leaderboard = scratch_path(spark, "top-followed")
+    leaderboard = output_path(spark, "top-followed")
     counting.top_followed_to_parquet(spark, _text_files(spark, folder, "edge_lines"), leaderboard)
     return spark.read.parquet(leaderboard)
 
@@ -57,7 +60,7 @@ FROM text_edges GROUP BY followee QUALIFY place <= 100
 
 def top_followed_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ordered text leaderboard of the raw edge files, with short lines set aside."""
-    out = scratch_path(spark, "top-followed")
+    out = output_path(spark, "top-followed")
     edge_files = _text_files(spark, folder, "edge_lines")
     counting.top_followed_to_text(spark, edge_files, f"{out}/top", quarantine_path=f"{out}/bad")
     return sinks.read_top_tsv(spark, f"{out}/top")
@@ -73,7 +76,7 @@ SELECT * FROM ranks JOIN picks USING (user_id)
 
 def rank_and_recommend_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's rank and recommendation from the raw files, with bad edge lines set aside."""
-    out = scratch_path(spark, "rank-and-recommend")
+    out = output_path(spark, "rank-and-recommend")
     inputs = [_text_files(spark, folder, table) for table in ("edge_lines", "topic_lines")]
     rank_and_recommend(spark, *inputs, *_outputs(out), quarantine_path=f"{out}/bad")
     return read_outputs(spark, *_outputs(out))
@@ -87,7 +90,7 @@ SELECT * FROM ranks JOIN picks USING (user_id)
 
 def rank_and_recommend_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks and recommendations from a run that stops after round 4 and is started again."""
-    out = scratch_path(spark, "rank-and-recommend")
+    out = output_path(spark, "rank-and-recommend")
     inputs = read_tables(spark, folder, "follow_edges", "user_topics")
     resumable_rank_and_recommend(*inputs, f"{out}/state", *_outputs(out), stop_after=4)
     resumable_rank_and_recommend(*inputs, f"{out}/state", *_outputs(out))
@@ -117,12 +120,44 @@ READ_TYPED_EDGES_SQL = f"WITH {sql.TYPED_EDGES} SELECT * FROM typed_edges"
 
 def read_typed_edges(spark: SparkSession, folder: str) -> DataFrame:
     """The table of 64-bit ids loaded from the raw edge files, with bad lines set aside."""
-    out = scratch_path(spark, "typed-edges")
+    out = output_path(spark, "typed-edges")
     edge_files = _text_files(spark, folder, "edge_lines")
     loading.load_edges(spark, edge_files, f"{out}/edges", quarantine_path=f"{out}/bad")
     return spark.read.parquet(f"{out}/edges")
 
 
+ENCODE_EDGE_IDS_JOB_SQL = f"""
+WITH kept AS (
+    SELECT line_id, tokens[1] AS follower, tokens[2] AS followee
+    FROM (SELECT line_id, regexp_split_to_array(line, '{sql.SPACE}+') AS tokens FROM edge_lines)
+    WHERE followee <> ''),
+dictionary AS (
+    SELECT token, row_number() OVER (ORDER BY min(2 * line_id::HUGEINT + side)) AS number
+    FROM (SELECT line_id, unnest([follower, followee]) AS token, unnest([0, 1]) AS side FROM kept)
+    GROUP BY token)
+SELECT a.number AS follower_id, b.number AS followee_id, follower, followee, count(*) AS n_lines
+FROM kept JOIN dictionary a ON a.token = follower JOIN dictionary b ON b.token = followee
+GROUP BY ALL
+"""
+
+
+def encode_edge_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The numeric edge files made from the raw ones load by load, with their tokens."""
+    encoder = EdgeEncoder(spark, output_path(spark, "encoded"))
+    loads = cut_into_loads(read_table(spark, folder, "edge_lines"), F.col("line_id"), 2)
+    for number, load in enumerate(loads):
+        encoder.apply(load, number)
+    written = pin(readers.read_typed_edges(spark, encoder.edges_path).groupBy(*PAIR).count())
+    tokens = encoder.dictionary.read().selectExpr("number AS user_id", "token")
+    return join_both_ends(written, tokens).selectExpr(
+        "follower AS follower_id",
+        "followee AS followee_id",
+        "follower_token AS follower",
+        "followee_token AS followee",
+        "count AS n_lines",
+    )
+
+
 READ_TOPICS_SQL = f"WITH {sql.TOPIC_ROWS} SELECT * FROM topic_rows"
 
 
@@ -142,7 +177,7 @@ FROM topic_posts GROUP BY user_id
 
 def profiles_from_posts(spark: SparkSession, folder: str) -> DataFrame:
     """A topics file built from raw posts, as the recommendation job reads it."""
-    path = scratch_path(spark, "topics")
+    path = output_path(spark, "topics")
     sinks.write_profiles(profiles.profiles_from_posts(read_table(spark, folder, "posts")), path)
     return readers.read_topics(spark, path)
 
@@ -156,7 +191,7 @@ FROM (SELECT followee, count(*) AS count FROM follow_edges
 
 def export_top_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The stored graph's leaderboard, written as Parquet and read back."""
-    path = scratch_path(spark, "top-followed")
+    path = output_path(spark, "top-followed")
     sinks.write_top_parquet(structure.top_followed(read_table(spark, folder, "follow_edges")), path)
     return spark.read.parquet(path)
 
@@ -170,14 +205,14 @@ FROM follow_edges e GROUP BY e.followee QUALIFY place <= 100
 
 def export_top_tsv(spark: SparkSession, folder: str) -> DataFrame:
     """The stored graph's leaderboard, written as ordered text and read back."""
-    path = scratch_path(spark, "top-followed")
+    path = output_path(spark, "top-followed")
     sinks.write_top_tsv(structure.top_followed(read_table(spark, folder, "follow_edges")), path)
     return sinks.read_top_tsv(spark, path)
 
 
 def export_graph_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored graph's counts, written as the two-line report and read back."""
-    path = scratch_path(spark, "graph-counts")
+    path = output_path(spark, "graph-counts")
     counts = structure.graph_counts(read_table(spark, folder, "follow_edges"))
     sinks.write_graph_counts(counts, path)
     return sinks.read_graph_counts(spark, path)
@@ -185,14 +220,14 @@ def export_graph_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """The stored graph's ranks, written as text and read back."""
-    path = scratch_path(spark, "ranks")
+    path = output_path(spark, "ranks")
     sinks.write_ranks(ranking.pagerank(read_table(spark, folder, "follow_edges")), path)
     return sinks.read_ranks(spark, path)
 
 
 def export_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """The stored graph's recommendations, written as text and read back."""
-    path = scratch_path(spark, "recommendations")
+    path = output_path(spark, "recommendations")
     inputs = read_tables(spark, folder, "follow_edges", "user_topics")
     sinks.write_recommendations(recommendation.recommend(*inputs), path)
     return sinks.read_recommendations(spark, path)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookery.jobs.loading import validate_profiles
 from rookery.operators import quality
-from rookery.plans.checkpoints import scratch_path
 from rookery.queries import sql_parts as sql
 from rookery.sources.readers import good_edges, parse_edge_lines, parse_typed_edge_lines
+from rookery.sources.outputs import output_path
 from rookery.sources.tables import read_table, read_tables
 
 EDGE_FILE_AUDIT_SQL = f"""
@@ -68,7 +68,7 @@ UNION ALL SELECT user_id, 'no_profile', 0 FROM users ANTI JOIN ids USING (user_i
 
 def profile_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The problems per user, after splitting profiles into a clean and a quarantine table."""
-    out = scratch_path(spark, "profiles")
+    out = output_path(spark, "profiles")
     profiles, edges = read_tables(spark, folder, "user_topics", "follow_edges")
     return validate_profiles(profiles, edges, f"{out}/clean", f"{out}/quarantine")
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rookery.operators import influence, ranking, settling
 from rookery.operators.profiles import profile_interests
-from rookery.plans.checkpoints import scratch_path
 from rookery.queries import sql_parts as sql
+from rookery.sources.outputs import output_path
 from rookery.sources.sinks import write_report
 from rookery.sources.tables import read_table, read_tables
 
@@ -71,7 +71,7 @@ def pagerank_converged(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's settled PageRank, within 0.1%. Reports the rounds used and the last change."""
     settled = settling.pagerank_converged(read_table(spark, folder, "follow_edges"))
     report = {"rounds": settled.rounds, "last_change": settled.last_change}
-    write_report(spark, report, scratch_path(spark, "pagerank-convergence"))
+    write_report(spark, report, output_path(spark, "pagerank-convergence"))
     return settled.ranks
 
 

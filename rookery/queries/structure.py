@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rookery.operators import communities, connectivity, cores, neighbourhoods, structure
+from rookery.operators import communities, connectivity, cores, cycles, neighbourhoods, structure
 from rookery.queries import sql_parts as sql
+from rookery.sources.outputs import output_path
+from rookery.sources.sinks import write_report
 from rookery.sources.tables import read_table, read_tables
 
 VERTICES_SQL = f"WITH {sql.USERS} SELECT * FROM users"
@@ -152,7 +154,7 @@ def weak_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def strong_components(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of users who all reach each other, and whether they trap rank."""
-    return connectivity.strong_components(read_table(spark, folder, "follow_edges"))
+    return cycles.strong_components(read_table(spark, folder, "follow_edges"))
 
 
 HOPS_TO_WATCH_LISTS_SQL = f"""
@@ -180,5 +182,35 @@ def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_communities(spark: SparkSession, folder: str) -> DataFrame:
-    """Communities whose members follow each other much more than they follow outsiders."""
-    return communities.follow_communities(read_table(spark, folder, "follow_edges"))
+    """Communities that follow each other much more than outsiders. Reports the rounds used."""
+    found = communities.follow_communities(read_table(spark, folder, "follow_edges"))
+    report = {"modularity": found.modularity, "levels": found.levels, "rounds": found.rounds}
+    write_report(spark, report, output_path(spark, "community-convergence"))
+    return found.rows
+
+
+COMMUNITY_MODULARITY_SQL = f"""
+WITH {sql.USERS}, {sql.FOLLOWS},
+links AS MATERIALIZED (FROM follows UNION SELECT followee, follower FROM follows),
+runs AS (SELECT DISTINCT run_name FROM community_runs),
+members AS MATERIALIZED (
+    SELECT run_name, user_id, min(community_id) AS label, if(label IS NULL, user_id, NULL) AS alone
+    FROM (FROM runs, users) LEFT JOIN community_runs USING (run_name, user_id)
+    GROUP BY run_name, user_id),
+groups AS (
+    SELECT a.run_name, a.label, a.alone, count(DISTINCT a.user_id) AS size,
+           count(followee) AS volume, count(*) FILTER (a.label = b.label) AS inside
+    FROM members a LEFT JOIN links ON follower = a.user_id
+    LEFT JOIN members b ON b.run_name = a.run_name AND b.user_id = followee
+    GROUP BY ALL)
+SELECT run_name, count(alone) AS n_unassigned, count(size) AS n_communities,
+       coalesce(max(size), 0) AS largest_size, (coalesce(sum(inside), 0) // 2)::BIGINT AS n_inside,
+       (sum(inside) - sum(volume ** 2) / nullif(sum(volume), 0)) / sum(volume) AS modularity
+FROM runs LEFT JOIN groups USING (run_name) GROUP BY run_name
+"""
+
+
+def community_modularity(spark: SparkSession, folder: str) -> DataFrame:
+    """The modularity and shape of each stored grouping of users."""
+    inputs = read_tables(spark, folder, "follow_edges", "community_runs")
+    return communities.community_modularity(*inputs)

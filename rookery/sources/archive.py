@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rookery.plans.checkpoints import scratch_path
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# monotonically_increasing_id keeps a row's position within its task in this many low bits.
-_ROW_POSITION_BITS = 33
 
 
 def restore_text_files(lines: DataFrame, path: str | None = None) -> str:
-    """Write a table's `line` column as text files, by default to a scratch folder. Returns it."""
+    """Write `(line_id, file_name, line)` as text, by default to a scratch folder. Returns it.
+
+    Each file becomes a folder `file=<name>` of parts, each part in the order of `line_id`.
+    """
     path = path or scratch_path(lines.sparkSession, "lines")
-    line = F.col("line")
-    # Text readers drop a byte order mark that starts a file, so such a line gets a spare one.
-    starts_file = F.monotonically_increasing_id() % (1 << _ROW_POSITION_BITS) == 0
-    spare_mark = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK)
-    lines.select(F.concat_ws("", spare_mark, line)).write.text(path)
+    safe_name = F.expr("right(regexp_replace(file_name, '[^A-Za-z0-9._-]', '_'), 200)")
+    named, has_mark = lines.withColumn("file", safe_name), F.col("line").startswith(
+        _BYTE_ORDER_MARK
+    )
+    # Text readers drop a byte order mark that starts a file. Lines with one get a part of their
+    # own, which starts with a spare mark.
+    is_first = F.row_number().over(Window.partitionBy("file").orderBy("line_id")) == 1
+    spare_mark = F.when(is_first, _BYTE_ORDER_MARK)
+    marked = named.where(has_mark).withColumn("line", F.concat_ws("", spare_mark, "line"))
+    ordered = named.where(~has_mark).union(marked).sortWithinPartitions("file", "line_id")
+    ordered.select("file", "line").write.partitionBy("file").text(path)
     return path
 
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_JOURNAL = "_published_with"
+
 
 class Files:
     """Lists folders and handles small text files, such as reports and commit markers."""
@@ -68,6 +72,25 @@ class Files:
         context = contexts.getFileContext(system.getUri(), self._conf)
         context.rename(self._path(draft), location, options)
 
+    def publish_together(self, drafts: Mapping[str, str]) -> None:
+        """Publish the finished draft folder of each path. The first one names all the others."""
+        first, *others = drafts
+        self.write_text(f"{drafts[first]}/{_JOURNAL}", json.dumps({x: drafts[x] for x in others}))
+        for path, draft in drafts.items():
+            self.publish(draft, path)
+
+    def finish_publishing(self, first: str, *others: str) -> bool:
+        """Complete a stopped `publish_together` of these paths. Returns whether there was one."""
+        if not self.exists(f"{first}/{_JOURNAL}"):
+            return False
+        drafts = json.loads(self.read_text(f"{first}/{_JOURNAL}"))
+        waiting = [path for path in drafts if self.exists(drafts[path])]
+        if set(drafts) != set(others) or not waiting:
+            return False
+        for path in waiting:
+            self.publish(drafts[path], path)
+        return True
+
     def qualified(self, path: str) -> str:
         """The path in full, with its scheme."""
         return self._resolve(path)[1].toString()

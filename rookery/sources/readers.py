@@ -19,9 +19,10 @@ ShortLinePolicy = Literal["drop", "keep", "fail"]
 
 
 def read_lines(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
-    """`(file_name, line)` for every line of the text files at `path`."""
+    """`(file_name, line)` for every line of the text files under `path`, named in full."""
     reader = spark.readStream if streaming else spark.read
-    return reader.text(path).selectExpr("_metadata.file_name AS file_name", "value AS line")
+    lines = reader.text(path, recursiveFileLookup=True)
+    return lines.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:

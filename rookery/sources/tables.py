@@ -23,6 +23,7 @@ SCHEMAS = {
     "posts": "post_id bigint, user_id bigint, topic string, posted_at timestamp_ltz",
     "account_reviews": "user_id bigint, is_spam boolean, reviewed_at timestamp_ltz",
     "watch_lists": "list_name string, user_id bigint",
+    "community_runs": "user_id bigint, run_name string, community_id bigint",
 }
 
 

@@ -5,57 +5,89 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rookery.plans.checkpoints import pin
+from rookery.sources.buckets import look_up, write_bucketed
 from rookery.sources.files import Files
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+# The snapshot is rewritten once the changes since have this share of its rows.
+_REWRITE_SHARE = 0.25
+
+
+@dataclass(frozen=True)
+class _Part:
+    """A folder of data: a snapshot of the whole table, or changes with the column `_deleted`."""
+
+    folder: str
+    schema: dict
+    is_snapshot: bool
+    buckets: int | None
 
 
 class VersionedTable:
-    """Numbered versions of a table, each a full snapshot or only the rows that changed.
+    """Numbered versions of a table, each a snapshot with the changes that followed it.
 
     Data goes to a new folder and counts once a marker file names that folder. Readers therefore
     see whole versions only, and a stopped writer leaves the previous one readable. Writing a
     version that exists does nothing, which makes a replayed load or micro-batch harmless.
-    Nothing is overwritten or deleted. A table has one writer at a time, and its keys are not null.
+    No data is overwritten or deleted. A table has one writer at a time, and its keys are not null.
+
+    Every `changes_per_merge` change sets are merged into one. With `lookup`, some of the keys,
+    merged data is bucketed by these columns, so that `read(matching=...)` does not shuffle it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], changes_per_snapshot: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        changes_per_merge: int = 16,
+        lookup: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
-        self._changes_per_snapshot = changes_per_snapshot
+        self._changes_per_merge = changes_per_merge
+        self._lookup = list(lookup)
         self._files = Files(spark)
 
     def latest_version(self) -> int | None:
-        return max((version for version, _ in self._commits()), default=None)
+        """A writer first notes the version it is about to commit and the one before it."""
+        if not self._files.exists(self._pointer):
+            return max(self._versions(), default=None)
+        coming, before = json.loads(self._files.read_text(self._pointer))
+        return coming if self.has(coming) else before
 
     def has(self, version: int) -> bool:
-        return any(version == committed for committed, _ in self._commits())
+        return self._files.exists(self._marker(version))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` the whole table, as `version` or else as the next one."""
-        self._commit(rows, self._or_next(version), _SNAPSHOT)
+        if (version := self._new_version(version)) is not None:
+            snapshot = self._write(rows, version, is_snapshot=True, bucketed=True)
+            self._commit(version, snapshot, [snapshot])
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete: DataFrame | None = None
     ) -> None:
         """Remove the keys in `delete`, then insert or replace `rows`. Only these are written."""
-        version = self._or_next(version)
+        if (version := self._new_version(version)) is None:
+            return
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             removals = delete.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit(changes, version, _CHANGES)
-        if len(self._parts(version)[1]) >= self._changes_per_snapshot:
-            self._commit(self.read(version), version, _SNAPSHOT)
+        written = self._write(changes, version, is_snapshot=False, bucketed=False)
+        parts = [*self._parts(None), written]
+        if sum(not part.is_snapshot for part in parts) >= self._changes_per_merge:
+            parts = self._merged(parts, version)
+        self._commit(version, written, parts)
 
     def read(self, version: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as of `version`, or as it is now.
@@ -63,73 +95,103 @@ class VersionedTable:
         With `matching`, only the rows that agree with one of its rows on all its columns. These are
         picked out before versions are merged, so a small lookup shuffles little.
         """
-        snapshot, change_sets = self._parts(version)
-        if snapshot is None and not change_sets:
+        if not (parts := self._parts(version)):
             raise FileNotFoundError(f"no committed version in {self.path}")
-        stored = None if snapshot is None else self._load(snapshot, _SNAPSHOT)
+        if matching is not None and any(part.buckets for part in parts):
+            matching = pin(matching)
+        loaded = [self._load(part, matching) for part in parts]
+        if not parts[0].is_snapshot:
+            return _live(self._newest(loaded))
+        stored, *change_sets = loaded
         if not change_sets:
-            return _narrowed(stored, matching)
-        numbered = (self._load(v, _CHANGES).withColumn("_version", F.lit(v)) for v in change_sets)
-        changes = reduce(DataFrame.unionByName, numbered)
-        if stored is not None and matching is None:
-            untouched = stored.join(changes.select(*self.keys), self.keys, "left_anti")
-            return untouched.select(*stored.columns).unionByName(self._newest(changes))
-        if stored is not None:
-            oldest = stored.selectExpr("*", "false AS _deleted", f"{snapshot} AS _version")
-            changes = oldest.unionByName(changes)
-        return self._newest(_narrowed(changes, matching))
+            return stored
+        if matching is not None:
+            return _live(self._newest([stored.withColumn("_deleted", F.lit(False)), *change_sets]))
+        changed = reduce(DataFrame.union, (each.select(*self.keys) for each in change_sets))
+        untouched = stored.join(changed, self.keys, "left_anti").select(*stored.columns)
+        return untouched.unionByName(_live(self._newest(change_sets)))
 
     def upserted(self, version: int) -> DataFrame:
         """The rows that one `upsert` inserted or replaced."""
-        return self._load(version, _CHANGES).where("NOT _deleted").drop("_deleted")
-
-    def _newest(self, changes: DataFrame) -> DataFrame:
-        values = [name for name in changes.columns if name not in (*self.keys, "_version")]
-        last = F.max_by(F.struct(*values), F.expr("struct(_version, NOT _deleted)"))
-        newest = changes.groupBy(*self.keys).agg(last.alias("last")).select(*self.keys, "last.*")
-        return newest.where("NOT _deleted").drop("_deleted")
-
-    def _or_next(self, version: int | None) -> int:
-        if version is not None:
-            return version
+        return _live(self._load(_Part(**self._entry(version)["written"])))
+
+    def expired_folders(self, keep_from: int) -> list[str]:
+        """The data that no version from `keep_from` on needs, for the owner to remove."""
+        entries = [self._entry(version) for version in self._versions() if version >= keep_from]
+        needed = {x["folder"] for entry in entries for x in (entry["written"], *entry["parts"])}
+        needed |= {part.folder for part in self._parts(keep_from)}
+        older = (x for x in self._files.names(f"{self.path}/data") if int(x[:12]) < keep_from)
+        return [f"{self.path}/data/{folder}" for folder in older if folder not in needed]
+
+    def _newest(self, change_sets: list[DataFrame]) -> DataFrame:
+        """Each key's last change, where the sets come oldest first."""
+        numbered = (each.withColumn("_age", F.lit(i)) for i, each in enumerate(change_sets))
+        values = [name for name in change_sets[0].columns if name not in self.keys]
+        last = F.max_by(F.struct(*values), F.expr("struct(_age, NOT _deleted)")).alias("last")
+        newest = reduce(DataFrame.unionByName, numbered).groupBy(*self.keys).agg(last)
+        return newest.select(*self.keys, "last.*")
+
+    def _merged(self, parts: list[_Part], version: int) -> list[_Part]:
+        stored = [part for part in parts if part.is_snapshot]
+        changes = pin(self._newest([self._load(part) for part in parts[len(stored) :]]))
+        if stored and changes.count() < _REWRITE_SHARE * self._load(stored[0]).count():
+            return [*stored, self._write(changes, version, is_snapshot=False, bucketed=True)]
+        older = [self._load(part).withColumn("_deleted", F.lit(False)) for part in stored]
+        whole = _live(self._newest([*older, changes]))
+        return [self._write(whole, version, is_snapshot=True, bucketed=True)]
+
+    def _new_version(self, version: int | None) -> int | None:
+        """The number to write under, or None if that version exists."""
         latest = self.latest_version()
-        return 0 if latest is None else latest + 1
-
-    def _commits(self) -> list[tuple[int, str]]:
-        markers = (name.split(".") for name in self._files.names(f"{self.path}/commits"))
-        return [(int(version), kind) for version, kind in markers]
-
-    def _parts(self, version: int | None) -> tuple[int | None, list[int]]:
-        """The last snapshot up to `version`, and the change sets that follow it."""
-        snapshot, change_sets = None, []
-        for committed, kind in self._commits():
-            if version is not None and committed > version:
-                break
-            if kind == _SNAPSHOT:
-                snapshot, change_sets = committed, []
-            else:
-                change_sets.append(committed)
-        return snapshot, change_sets
-
-    def _marker(self, version: int, kind: str) -> str:
-        return f"{self.path}/commits/{version:012d}.{kind}"
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        marker = self._marker(version, kind)
-        if self._files.exists(marker):
-            return
-        folder = f"data/{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        entry = {"folder": folder, "schema": rows.schema.jsonValue()}
-        self._files.write_text(marker, json.dumps(entry))
-
-    def _load(self, version: int, kind: str) -> DataFrame:
-        entry = json.loads(self._files.read_text(self._marker(version, kind)))
-        schema = StructType.fromJson(entry["schema"])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{entry['folder']}")
-
-
-def _narrowed(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-    if matching is None:
-        return rows
-    return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+        following = 0 if latest is None else latest + 1
+        if version is None or version >= following:
+            return following if version is None else version
+        if not self.has(version):
+            raise ValueError(f"version {version} cannot follow version {latest} of {self.path}")
+        return None
+
+    def _parts(self, version: int | None) -> list[_Part]:
+        if version is None:
+            version = self.latest_version()
+        elif not self.has(version):
+            version = max((each for each in self._versions() if each < version), default=None)
+        return [] if version is None else [_Part(**x) for x in self._entry(version)["parts"]]
+
+    def _versions(self) -> list[int]:
+        return [int(name) for name in self._files.names(f"{self.path}/commits")]
+
+    @property
+    def _pointer(self) -> str:
+        return f"{self.path}/latest.json"
+
+    def _marker(self, version: int) -> str:
+        return f"{self.path}/commits/{version:012d}"
+
+    def _entry(self, version: int) -> dict:
+        return json.loads(self._files.read_text(self._marker(version)))
+
+    def _write(self, rows: DataFrame, version: int, is_snapshot: bool, bucketed: bool) -> _Part:
+        folder, buckets = f"{version:012d}-{uuid.uuid4().hex}", None
+        if bucketed and self._lookup:
+            buckets = write_bucketed(rows, f"{self.path}/data/{folder}", self._lookup)
+        else:
+            rows.write.parquet(f"{self.path}/data/{folder}")
+        return _Part(folder, rows.schema.toNullable().jsonValue(), is_snapshot, buckets)
+
+    def _commit(self, version: int, written: _Part, parts: list[_Part]) -> None:
+        entry = {"written": asdict(written), "parts": [asdict(part) for part in parts]}
+        self._files.write_text(self._pointer, json.dumps([version, self.latest_version()]), True)
+        self._files.write_text(self._marker(version), json.dumps(entry))
+
+    def _load(self, part: _Part, matching: DataFrame | None = None) -> DataFrame:
+        folder, schema = f"{self.path}/data/{part.folder}", StructType.fromJson(part.schema)
+        if matching is not None and part.buckets and set(matching.columns) == set(self._lookup):
+            return look_up(matching.select(*self._lookup), folder, schema, part.buckets)
+        rows = self.spark.read.schema(schema).parquet(folder)
+        if matching is None:
+            return rows
+        return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+
+
+def _live(changes: DataFrame) -> DataFrame:
+    return changes.where("NOT _deleted").drop("_deleted")

@@ -19,6 +19,7 @@ from rookery.streaming.job import StreamJob
 MAX_DELAY_HOURS = 48
 _SECOND = 1_000_000
 _HOUR = 3600 * _SECOND
+_SLOTS_PER_WINDOW = 4
 
 
 def is_timely() -> Column:
@@ -66,9 +67,14 @@ class TrendingAccounts(StreamJob):
             )
             .selectExpr("window.start AS window_start", "followee", "n_follows", "n_unfollows")
         )
+        untimely = (
+            stream.where(~is_timely())
+            .withWatermark("received_at", f"{MAX_DELAY_HOURS} hours")
+            .dropDuplicates(["event_id", "received_at"])
+        )
         return {
             "gains": self.each_batch(gains, self._update),
-            "untimely": self.append_to(stream.where(~is_timely()), "untimely"),
+            "untimely": self.append_to(untimely, "untimely"),
         }
 
     def _update(self, gains: DataFrame, version: int) -> None:
@@ -127,7 +133,10 @@ class FollowBursts(StreamJob):
 
 
 class FollowBacks(StreamJob):
-    """Appends a row for each follow and each follow the other way within `hours` after it."""
+    """Appends a row for each follow and each follow the other way within `hours` after it.
+
+    Follows meet by pair and time slot, so the state of one busy pair is spread over many tasks.
+    """
 
     _SCHEMA = (
         "event_id bigint, back_event_id bigint, follower bigint, followee bigint,"
@@ -142,13 +151,18 @@ class FollowBacks(StreamJob):
         follows = timely_events(stream.where("follower != followee"), "follow")
         first = follows.select("event_id", "follower", "followee", "event_time")
         back = first.toDF("back_event_id", "back_follower", "back_followee", "back_time")
+        slot = f"(unix_micros({{}}) div {self._hours * _HOUR // _SLOTS_PER_WINDOW})"
+        back = back.withColumn("back_slot", F.expr(slot.format("back_time")))
+        own_slot = slot.format("event_time")
+        slots = f"explode(sequence({own_slot}, {own_slot} + {_SLOTS_PER_WINDOW}))"
+        first = first.withColumn("slot", F.expr(slots))
         delay = "(unix_micros(back_time) - unix_micros(event_time))"
         # The interval tells Spark when to forget a follow. It is an hour wider than the exact
         # limit, because adding a day in local time can come up short when the clocks change.
         is_return = F.expr(
             "back_follower = followee AND back_followee = follower AND back_time > event_time"
             f" AND back_time <= event_time + INTERVAL {self._hours + 1} HOURS"
-            f" AND {delay} <= {self._hours * _HOUR}"
+            f" AND {delay} <= {self._hours * _HOUR} AND back_slot = slot"
         )
         matches = first.join(back, is_return).selectExpr(
             "event_id",

@@ -80,8 +80,12 @@ class StreamJob(ABC):
         for number, load in enumerate(cut_into_loads(log, arrival, loads)):
             self.deliver(load, f"{inbox}/{number:05d}")
             self.catch_up(self.read_inbox(log, f"{inbox}/*"), state_partitions)
+        self.release()
         return self.result()
 
+    def release(self) -> None:
+        """Free what the job caches between batches. It can still be started again."""
+
     def deliver(self, load: DataFrame, folder: str) -> None:
         load.write.parquet(folder)
 

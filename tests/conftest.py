@@ -40,13 +40,13 @@ def tiny_tasks(spark) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def all_datasets(tmp_path_factory) -> dict[str, datasets.Dataset]:
+def all_datasets(tmp_path_factory) -> dict[str, datasets.Dataset | None]:
     return {name: make(tmp_path_factory.mktemp(name)) for name, make in datasets.MAKERS.items()}
 
 
 @pytest.fixture(params=datasets.MAKERS)
 def dataset(request, all_datasets) -> datasets.Dataset:
-    return all_datasets[request.param]
+    return all_datasets[request.param] or pytest.skip("TEST_DATA_DIR is not set")
 
 
 @pytest.fixture(scope="session")
@@ -59,7 +59,7 @@ def query_runs(request, spark, all_datasets):
     wanted = dict.fromkeys(
         (item.callspec.params["query"], item.callspec.params["dataset"])
         for item in request.session.items
-        if "result" in item.fixturenames
+        if "result" in item.fixturenames and all_datasets[item.callspec.params["dataset"]]
     )
     with ThreadPoolExecutor(max_workers=6) as pool:
         return {(q, name): pool.submit(run, q, all_datasets[name]) for q, name in wanted}

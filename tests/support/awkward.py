@@ -52,6 +52,11 @@ def awkward_tables() -> dict[str, list[tuple]]:
         ],
         "watch_lists": [("a", HUB), ("a", HUB), ("a", 0), ("A", CHAIN[-1]), ("A", None)]
         + [("it's", RING[0]), ("it's", RING[2]), ("it's", 999), ("gone", 999)],
+        "community_runs": [
+            (random.choice(CROWD), "run", random.choice([1, 2, None])) for _ in CROWD
+        ]
+        + [(user, "RUN", 1) for user in [*CROWD, *CHAIN, 300, 300, None]]
+        + [(999, "outside", 1)],
     }
 
 

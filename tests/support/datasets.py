@@ -22,6 +22,8 @@ TINY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
+# DuckDB's names for types, where Spark's differ.
+_SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "BIGINT[]": "array<bigint>"}
 
 
 @dataclass(frozen=True)
@@ -38,7 +40,8 @@ class Dataset:
             for table in SCHEMAS:
                 connection.execute(f"CREATE VIEW {table} AS FROM '{self.folder}/{table}.parquet'")
             relation = connection.sql(statement)
-            return Result(relation.columns, relation.fetchall())
+            types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
+            return Result(relation.columns, types, relation.fetchall())
 
 
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
@@ -55,8 +58,9 @@ def _write(folder: Path, tables: Mapping[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def _sample(_: Path) -> Dataset:
-    return Dataset("sample", os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), {})
+def _sample(_: Path) -> Dataset | None:
+    root = os.environ.get("TEST_DATA_DIR")
+    return Dataset("sample", os.path.join(root, "sf0.001"), {}) if root else None
 
 
 def _awkward(folder: Path) -> Dataset:

@@ -76,11 +76,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 @dataclass(frozen=True)
 class Result:
     columns: list[str]
+    types: list[str]
     rows: list[tuple]
 
     @classmethod
     def of(cls, data: DataFrame) -> Result:
-        return cls(data.columns, rows_of(data))
+        return cls(data.columns, [kind for _, kind in data.dtypes], rows_of(data))
 
 
 def checks(query):

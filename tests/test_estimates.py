@@ -132,5 +132,23 @@ def test_broker_scores(dataset, result):
 
 def test_broker_scores_are_exact_when_every_follower_is_a_source(spark):
     edges = [(user, (user * step + 1) % 70) for user in range(70) for step in (2, 3, 11)]
-    found = approx_broker_scores(frame(spark, "follow_edges", edges), sources=70)
-    assert_same_rows(rows_of(found.drop("place")), brute_force.betweenness(edges).items())
+    found = approx_broker_scores(frame(spark, "follow_edges", edges))
+    assert_same_rows(rows_of(found.rows.drop("place")), brute_force.betweenness(edges).items())
+
+
+CHAINS = [(3 * i + step, 3 * i + step + 1) for i in range(1000) for step in (0, 1)]
+FANS = [(21 * i + 1 + j, 21 * i) for i in range(200) for j in range(10)]
+IDOLS = [(21 * i, 21 * i + 11 + j) for i in range(200) for j in range(10)]
+LOCAL_BROKERS = {
+    "chains": CHAINS,
+    "bow ties": FANS + IDOLS,
+    "joined bow ties": FANS + IDOLS + [(idol, -1) for _, idol in IDOLS],
+}
+
+
+@pytest.mark.parametrize("edges", LOCAL_BROKERS.values(), ids=LOCAL_BROKERS)
+def test_sources_are_added_until_local_brokers_are_found(spark, edges):
+    exact = brute_force.betweenness(edges)
+    rows = rows_of(approx_broker_scores(frame(spark, "follow_edges", edges)).rows)
+    assert sum(exact[user] for _, user, _ in rows) >= 0.85 * sum(sorted(exact.values())[-100:])
+    assert share(near(score, exact[user], 0.5) for _, user, score in rows) >= 0.7

@@ -1,11 +1,14 @@
 """The file-to-file jobs, through the command line."""
 
+import json
+
 import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from rookery.cli import main
 from rookery.jobs.loading import validate_profiles
 from rookery.sources import sinks
+from rookery.sources.files import Files
 from tests.support.frames import frame, rows_of, text_file, written_lines
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -77,7 +80,8 @@ def test_the_text_leaderboard_is_ordered_and_breaks_ties_as_text(spark, tmp_path
     options = ["--k", 2, "--quarantine-path", tmp_path / "bad"]
     run("top-followed-text", graph, tmp_path / "top", *options)
     assert written_lines(tmp_path / "top") == ["5\t2", "10\t1"]
-    assert rows_of(spark.read.parquet(str(tmp_path / "bad"))) == [("graph", "short", "short_line")]
+    bad = rows_of(spark.read.parquet(str(tmp_path / "bad")))
+    assert bad == [(f"file:{graph}", "short", "short_line")]
 
 
 @pytest.mark.parametrize("command", ["top-followed-parquet", "top-followed-text", "load-edges"])
@@ -107,6 +111,39 @@ def test_validation_puts_every_profile_row_in_one_of_two_tables(spark, tmp_path)
 
 def test_a_ready_made_query_runs_by_name(spark, tmp_path, all_datasets):
     run("query", "structure.graph_counts", all_datasets["empty"].folder, tmp_path / "out")
-    assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [(0, 0)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "result"))) == [(0, 0)]
     with pytest.raises(SystemExit):
         run("query", "structure.no_such_query", tmp_path, tmp_path / "other")
+
+
+def test_what_a_query_publishes_is_there_afterwards(spark, tmp_path, all_datasets):
+    for query in (
+        "quality.profile_validation", "files.read_typed_edges", "learning.spam_account_scores"
+    ):
+        run("query", query, all_datasets["awkward"].folder, tmp_path / query.split(".")[0])
+    for table in (
+        "quality/profiles/clean", "quality/profiles/quarantine", "files/typed-edges/edges"
+    ):
+        assert spark.read.parquet(str(tmp_path / table)).count()
+    bad = rows_of(spark.read.parquet(str(tmp_path / "files/typed-edges/bad")))
+    assert [line for name, line, _ in bad if "only-blank.txt" in name] == [""]
+    assert json.loads((tmp_path / "learning/spam-scores-quality").read_text())["iterations"] > 0
+
+
+def test_a_job_stopped_between_its_renames_is_finished_by_the_next_run(tmp_path, monkeypatch):
+    inputs = text_file(tmp_path / "graph", *EDGES, "bad"), text_file(tmp_path / "topics", "")
+    outputs = [tmp_path / "ranks", tmp_path / "picks", "--quarantine-path", tmp_path / "bad"]
+    publish = Files.publish
+
+    def crash(files, draft, path, *options):
+        if path.endswith("picks"):
+            raise OSError("lost the connection")
+        publish(files, draft, path, *options)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(Files, "publish", crash)
+        run("rank-and-recommend", *inputs, *outputs, "--iterations", 1)
+    run("rank-and-recommend", *inputs, *outputs)
+    assert len(written_lines(tmp_path / "picks")) == 4 and (tmp_path / "bad").exists()
+    with pytest.raises(FileExistsError):
+        run("rank-and-recommend", *inputs, *outputs)

@@ -2,11 +2,14 @@
 
 from collections import defaultdict
 from itertools import pairwise
+from random import Random
 
 import pytest
 
-from rookery.operators import communities, connectivity
-from rookery.queries import changes, ranking, streams, structure
+from rookery.model import TOPICS
+from rookery.operators import campaigns, communities, connectivity, cores, cycles
+from rookery.plans.checkpoints import State
+from rookery.queries import audiences, changes, ranking, streams, structure
 from tests.support import brute_force
 from tests.support.frames import assert_same_rows, checks, frame, rows_of
 
@@ -37,13 +40,50 @@ def test_strong_components(dataset, result):
     assert_same_rows(result.rows, expected_strong_components(dataset.rows("follow_edges")))
 
 
-def test_strong_components_in_a_part_too_large_for_one_task(tiny_tasks):
+def test_strong_components_of_a_sparse_graph_with_many(spark):
+    random = Random(3)
     stars = [(centre, centre + i) for centre in (100, 200, 300, 400) for i in range(1, 11)]
     edges = stars + [(b, a) for a, b in stars] + list(pairwise([100, 200, 5, 300, 400, 6]))
-    found = connectivity.strong_components(frame(tiny_tasks, "follow_edges", edges))
+    for first in range(1000, 1200, 10):
+        group = range(first, first + 10)
+        edges += [
+            *zip(random.choices(group, k=16), random.choices(group, k=16)), (first, first + 13)
+        ]
+    found = cycles.strong_components(frame(spark, "follow_edges", edges))
     assert_same_rows(rows_of(found), expected_strong_components(edges))
 
 
+@pytest.fixture
+def rounds(monkeypatch) -> list[State]:
+    """Gets an entry for every round that runs in the test."""
+    states, advance = [], State.advance
+
+    def record(state, *arguments):
+        states.append(state)
+        return advance(state, *arguments)
+
+    monkeypatch.setattr(State, "advance", record)
+    return states
+
+
+def ring_and_chain(spark):
+    """Users 0 to 9,999 in a ring, and 10,000 to 20,000 in a chain."""
+    return spark.range(20_000).selectExpr("id AS follower", "if(id = 9999, 0, id + 1) AS followee")
+
+
+def test_strong_components_of_a_long_ring_and_chain_take_few_rounds(spark, rounds):
+    ring = [(user, 0, 10_000, True) for user in range(10_000)]
+    chain = [(user, user, 1, False) for user in range(10_000, 20_001)]
+    assert rows_of(cycles.strong_components(ring_and_chain(spark))) == ring + chain
+    assert len(rounds) < 60
+
+
+def test_core_numbers_of_a_long_ring_and_chain_take_few_rounds(spark, rounds):
+    expected = [(user, 2 if user < 10_000 else 1) for user in range(20_001)]
+    assert rows_of(cores.core_numbers(ring_and_chain(spark))) == expected
+    assert len(rounds) < 60
+
+
 @checks(structure.core_numbers)
 def test_core_numbers(dataset, result):
     assert_same_rows(result.rows, brute_force.core_numbers(dataset.rows("follow_edges")).items())
@@ -68,12 +108,48 @@ def test_communities_separate_cliques_whatever_the_layout(spark, tiny_tasks):
     cliques = [range(first, first + 6) for first in (10, 20, 30)]
     edges = [(a, b) for clique in cliques for a in clique for b in clique if a < b]
     edges += [(10, 20), (21, 30)]
-    found = communities.follow_communities(frame(spark, "follow_edges", edges), levels=2)
-    again = communities.follow_communities(frame(tiny_tasks, "follow_edges", edges[::-1]), levels=2)
+    found = communities.follow_communities(frame(spark, "follow_edges", edges))
+    again = communities.follow_communities(frame(tiny_tasks, "follow_edges", edges[::-1]))
     expected = [(user, clique[0], 6) for clique in cliques for user in clique]
-    assert rows_of(found) == rows_of(again) == expected
-    measured = communities.modularity(frame(spark, "follow_edges", edges), found).first()[0]
-    assert measured == pytest.approx(brute_force.modularity(edges, {u: c for u, c, _ in expected}))
+    assert rows_of(found.rows) == rows_of(again.rows) == expected
+
+
+def test_communities_stop_only_when_no_merger_would_gain(spark):
+    edges = list(pairwise(range(400)))
+    found = communities.follow_communities(frame(spark, "follow_edges", edges), tolerance=5e-3)
+    labels = {user: label for user, label, _ in rows_of(found.rows)}
+    assert found.modularity == pytest.approx(brute_force.modularity(edges, labels))
+    # Twenty equal stretches would give 0.902.
+    assert found.modularity > 0.885 and found.rounds > found.levels > 3
+
+
+def greedy_campaigns(edges, profiles, k):
+    followers = brute_force.followers(edges)
+    for column, topic in enumerate(TOPICS, 1):
+        interested = {row[0] for row in profiles if (row[column] or 0) >= 3}
+        reach = {account: fans & interested - {account} for account, fans in followers.items()}
+        covered = set()
+        for place in range(1, k + 1):
+            best = min(reach, key=lambda x: (-len(reach[x] - covered), x), default=None)
+            if best is not None and (gained := reach[best] - covered):
+                covered |= gained
+                yield topic, place, best, len(reach[best]), len(gained), len(covered)
+
+
+@checks(audiences.campaign_accounts)
+def test_campaign_accounts(dataset, result):
+    edges, profiles = dataset.rows("follow_edges"), dataset.rows("user_topics")
+    assert_same_rows(result.rows, greedy_campaigns(edges, profiles, 50))
+
+
+def test_campaigns_are_exact_with_few_contenders(spark, monkeypatch):
+    monkeypatch.setattr(campaigns, "_CONTENDERS", 3)
+    random = Random(0)
+    edges = [(random.randrange(30), random.randrange(20)) for _ in range(90)]
+    profiles = [(user, 5.0, float(user % 5), 0.0) for user in range(30)]
+    inputs = frame(spark, "follow_edges", edges), frame(spark, "user_topics", profiles)
+    found = campaigns.campaign_accounts(*inputs, k=7)
+    assert_same_rows(rows_of(found), greedy_campaigns(edges, profiles, 7))
 
 
 @checks(ranking.pagerank_converged)

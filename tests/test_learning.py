@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookery.learning.embeddings import user_embeddings
-from rookery.learning.models import ranking_quality
+from rookery.learning.models import fit_probability, ranking_quality
 from rookery.learning.segments import interest_segments
 from rookery.learning.spam import spam_account_scores
+from rookery.learning.suggestions import learned_follow_suggestions
 from rookery.queries import learning
 from rookery.sources.tables import read_table, read_tables
 from tests.support import brute_force
@@ -131,6 +132,32 @@ def test_suggestions_are_new_and_beat_popularity(dataset, result):
         assert len(later & {(row[0], row[2]) for row in result.rows}) > len(later & baseline)
 
 
+def test_suggestions_come_from_the_users_own_circle(spark):
+    random = np.random.default_rng(0)
+    edges = [
+        (user, 1000 + user // 20 * 20 + int(account))
+        for user in range(600)
+        for account in random.choice(20, 12, replace=False)
+    ]
+    inputs = frame(spark, "follow_edges", edges), frame(spark, "follow_events", [])
+    rows = rows_of(learned_follow_suggestions(*inputs).rows)
+    own = [user for user, _, account, _ in rows if (account - 1000) // 20 == user // 20]
+    assert len(set(own)) > 0.9 * 600 and len(own) > 0.5 * 8 * 600
+
+
+def test_a_classifier_is_fitted_until_its_gradient_vanishes(spark):
+    random = np.random.default_rng(0)
+    # Nearly collinear features make the fit slow.
+    hidden = random.normal(size=(500, 8))
+    features = np.cumsum(hidden * 0.5 ** np.arange(8), axis=1)
+    labels = hidden.sum(axis=1) + random.logistic(size=500) > 0
+    names = [f"f{i}" for i in range(8)]
+    examples = spark.createDataFrame(np.column_stack([features, labels]), [*names, "y"])
+    model = fit_probability(examples.coalesce(1), names, "y", regularisation=0.0)
+    gradient = examples.agg(*(F.avg((model.probability - F.col("y")) * F.col(x)) for x in names))
+    assert model.iterations > 25 and max(map(abs, gradient.first())) < 1e-4
+
+
 @checks(learning.user_embeddings)
 def test_future_followees_lie_close(dataset, result):
     edges = set(dataset.rows("follow_edges"))

@@ -1,12 +1,20 @@
 """Versioned tables, and the merges and refreshes built on them."""
 
+import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from rookery.jobs import refreshing
+from rookery.jobs.encoding import EdgeEncoder
 from rookery.jobs.merging import EdgeTable, ProfileTable
+from rookery.jobs.purging import purge_spam_accounts
 from rookery.operators.history import edges_as_of, follow_periods
+from rookery.sources.files import Files
+from rookery.sources.readers import read_typed_edges
 from rookery.sources.versioned import VersionedTable
 from tests.support.frames import frame, rows_of, september
 
@@ -19,9 +27,9 @@ def event(event_id, follower, followee, event_type, day):
     return event_id, follower, followee, event_type, september(day), september(30)
 
 
-@pytest.mark.parametrize("changes_per_snapshot", [2, 16])
-def test_every_version_stays_readable(spark, tmp_path, changes_per_snapshot):
-    table = VersionedTable(spark, str(tmp_path), ["id"], changes_per_snapshot)
+@pytest.mark.parametrize(("changes_per_merge", "lookup"), [(2, ["id"]), (16, [])])
+def test_every_version_stays_readable(spark, tmp_path, changes_per_merge, lookup):
+    table = VersionedTable(spark, str(tmp_path), ["id"], changes_per_merge, lookup)
     table.replace(keyed(spark, (1, "a"), (2, "b")))
     table.upsert(keyed(spark, (2, "B"), (3, "c")), delete=keyed(spark, (1, None), (2, None)))
     table.upsert(keyed(spark, (1, "again")), delete=keyed(spark, (3, None)))
@@ -33,6 +41,52 @@ def test_every_version_stays_readable(spark, tmp_path, changes_per_snapshot):
     assert rows_of(table.upserted(2)) == [(1, "again")]
 
 
+def test_a_lookup_shuffles_only_its_keys_and_skips_other_buckets(tiny_tasks, tmp_path, capsys):
+    table = VersionedTable(tiny_tasks, str(tmp_path), ["id"], lookup=["id"])
+    table.replace(tiny_tasks.range(300).selectExpr("id", "string(id) AS value"))
+    found = table.read(matching=tiny_tasks.range(7, 8))
+    found.explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.split("\n\n")[0].count("Exchange") == 1 and "Bucketed: true" in plan
+    assert re.search(r"PushedFilters: \[In\(_bucket, \[-1,\d\]\)", plan)
+    assert rows_of(found) == [(7, "7")]
+    buckets = [
+        set(pq.read_table(x)["_bucket"].to_pylist()) for x in tmp_path.rglob("part-*.parquet")
+    ]
+    assert sorted(map(list, buckets)) == [[bucket] for bucket in range(10)]
+
+
+def test_small_changes_leave_the_snapshot_alone_and_list_no_history(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), ["id"], changes_per_merge=2)
+    table.replace(spark.range(100).selectExpr("id", "'old' AS value"))
+    with monkeypatch.context() as patch:
+        patch.delattr(Files, "names")
+        for version in (1, 2, 3):
+            table.upsert(keyed(spark, (version, "new")), delete=keyed(spark, (10 * version, None)))
+        assert rows_of(table.read().groupBy("value").count()) == [("new", 3), ("old", 94)]
+    assert [int(Path(folder).name[:12]) for folder in table.expired_folders(3)] == [1, 2, 2]
+
+
+def test_encoding_is_the_same_however_loads_are_cut_or_repeated(spark, tmp_path):
+    texts = ["b a", "short", "007 7 extra", " a", "a b"]
+    lines = frame(spark, "edge_lines", [(i, "file", text) for i, text in enumerate(texts)])
+    encoder = EdgeEncoder(spark, str(tmp_path))
+    for load, span in [(0, "line_id < 2"), (1, "line_id >= 2"), (1, "line_id >= 2"), (0, "true")]:
+        encoder.apply(lines.where(span), load)
+    assert dict(rows_of(encoder.dictionary.read())) == {"b": 1, "a": 2, "007": 3, "7": 4, "": 5}
+    assert rows_of(read_typed_edges(spark, encoder.edges_path)) == [(1, 2), (2, 1), (3, 4), (5, 2)]
+
+
+def test_a_purge_keeps_repeats_and_nulls(spark, tmp_path):
+    reviews = frame(spark, "user_id bigint, is_spam boolean", [(1, True), (2, False), (3, None)])
+    edges = frame(spark, "follow_edges", [(1, 2), (4, 1), (None, 1), (None, 3), (2, 3), (2, 3)])
+    report = purge_spam_accounts(reviews, {"edges": edges}, str(tmp_path))
+    assert rows_of(report) == [("edges", 3, 3, 1, 1)]
+    assert rows_of(
+        spark.read.parquet(str(tmp_path / "edges.parquet"))
+    ) == [(None, 3), (2, 3), (2, 3)]
+
+
 def test_writing_a_version_again_does_nothing(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), ["id"])
     table.upsert(keyed(spark, (1, "first")), version=1)
@@ -89,4 +143,5 @@ def test_periods_restore_the_graph_of_any_moment(spark):
     periods = follow_periods(edges, events)
     moments = [F.expr(f"timestamp'2025-09-0{day}'") for day in (4, 5, 9)]
     graphs = [rows_of(edges_as_of(periods, moment)) for moment in moments]
-    assert graphs == [[(1, 2)], [(3, 4)], [(1, 2), (3, 4)]]
+    second = (3, 4, september(5))
+    assert graphs == [[(1, 2, None)], [second], [(1, 2, september(8)), second]]

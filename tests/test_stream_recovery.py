@@ -1,15 +1,23 @@
 """Streams survive a crash in the middle of a batch, and keep their side outputs."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from rookery.sources.files import Files
-from rookery.streaming.activity import FollowBursts, TrendingAccounts
-from rookery.streaming.graph_views import LiveTopFollowed
+from rookery.streaming.activity import FollowBacks, FollowBursts, TrendingAccounts
+from rookery.streaming.graph_views import (
+    LiveFollowerCandidates,
+    LiveGraphCounts,
+    LiveRanks,
+    LiveTopFollowed,
+)
 from rookery.streaming.ingest import EdgeIngest
+from rookery.streaming.interests import WeeklyInterests
+from tests.support import brute_force
 from tests.support.frames import frame, rows_of, september
 
 
@@ -18,19 +26,19 @@ def event(event_id, follower, followee, minute, event_type="follow", delay=timed
     return event_id, follower, followee, event_type, time, time + delay
 
 
-def run_with_a_crash(spark, make_job, loads, table, monkeypatch):
+def run_with_a_crash(spark, make_job, loads, table, monkeypatch, log="follow_events"):
     """Process two loads. The second first fails just before it commits `table`."""
     for number, rows in enumerate(loads):
-        job, load = make_job(), frame(spark, "follow_events", rows)
+        job, load = make_job(), frame(spark, log, rows)
         job.deliver(load, f"{job.path}/inbox/{number}")
         stream = job.read_inbox(load, f"{job.path}/inbox/*")
         if number == 1:
             write_text = Files.write_text
 
-            def crash(files, path, text):
+            def crash(files, path, *content):
                 if f"/{table}/commits/" in path:
                     raise OSError("lost the connection")
-                write_text(files, path, text)
+                write_text(files, path, *content)
 
             with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
                 patch.setattr(Files, "write_text", crash)
@@ -47,6 +55,7 @@ def test_a_replayed_batch_does_not_count_followers_twice(spark, tmp_path, monkey
     def make_job():
         return LiveTopFollowed(spark, str(tmp_path), edges)
 
+    assert rows_of(make_job().result()) == [(1, 8, 3)]
     leaderboard = run_with_a_crash(spark, make_job, loads, "leaderboard", monkeypatch)
     assert leaderboard == [(1, 9, 2), (2, 8, 1)]
 
@@ -62,11 +71,92 @@ def test_a_late_follow_joins_two_published_bursts(spark, tmp_path, monkeypatch):
     assert bursts == [(1, september(1), september(1, 0, 12), 5, 4)]
 
 
+def run_with_a_lost_commit(spark, job, loads, log):
+    """Process each load twice, as Spark does when it is stopped before it notes a batch as done."""
+    for number, rows in enumerate(loads):
+        load = frame(spark, log, rows)
+        job.deliver(load, f"{job.path}/inbox/{number}")
+        stream = job.read_inbox(load, f"{job.path}/inbox/*")
+        job.catch_up(stream)
+        for note in Path(job.path).glob(f"checkpoints/*/commits/*{number}*"):
+            note.unlink()
+        job.catch_up(stream)
+    return rows_of(job.result())
+
+
+START = [(1, 8), (2, 8), (8, 3)]
+CHANGES = [[event(1, 1, 9, 0)], [event(2, 2, 8, 1, "unfollow"), event(3, 9, 4, 1)]]
+
+
+def test_live_counts_start_from_the_graph_and_survive_a_crash(spark, tmp_path, monkeypatch):
+    def make_job():
+        return LiveGraphCounts(spark, str(tmp_path), frame(spark, "follow_edges", START))
+
+    assert rows_of(make_job().result()) == [(4, 3)]
+    assert run_with_a_crash(spark, make_job, CHANGES, "degrees", monkeypatch) == [(5, 4)]
+
+
+def test_live_candidates_start_from_the_graph_and_survive_a_crash(spark, tmp_path, monkeypatch):
+    profiles = frame(spark, "user_topics", [(1, 4.0, 0.0, 0.0), (2, 9.0, 0.0, 0.0)])
+
+    def make_job():
+        return LiveFollowerCandidates(
+            spark, str(tmp_path), frame(spark, "follow_edges", START), profiles
+        )
+
+    assert rows_of(make_job().result()) == [(8, "games", 9.0, 2)]
+    best = run_with_a_crash(spark, make_job, CHANGES, "candidates", monkeypatch)
+    assert best == [(8, "games", 4.0, 1), (9, "games", 4.0, 1)]
+
+
+def test_live_ranks_start_from_the_graph_and_survive_a_crash(spark, tmp_path, monkeypatch):
+    job = LiveRanks(spark, str(tmp_path), frame(spark, "follow_edges", START))
+    assert dict(rows_of(job.result())) == pytest.approx(brute_force.settled_ranks(START), rel=0.01)
+    ranks = run_with_a_crash(spark, lambda: job, CHANGES, "ranks", monkeypatch)
+    job.release()
+    expected = brute_force.settled_ranks([(1, 8), (8, 3), (1, 9), (9, 4)])
+    assert dict(ranks) == pytest.approx(expected, rel=0.01)
+
+
+def test_trends_survive_a_crash(spark, tmp_path, monkeypatch):
+    loads = [[event(1, 1, 9, 0)], [event(1, 1, 9, 0), event(2, 2, 9, 1)]]
+    job = TrendingAccounts(spark, str(tmp_path))
+    trending = run_with_a_crash(spark, lambda: job, loads, "trending", monkeypatch)
+    assert [row[1:] for row in trending] == [(1, 9, 2, 0, 2)] * 4
+
+
+def test_weekly_interests_survive_a_crash(spark, tmp_path, monkeypatch):
+    posts = [(i, 1, "games", september(2)) for i in range(2)]
+    job = WeeklyInterests(spark, str(tmp_path))
+    found = run_with_a_crash(
+        spark, lambda: job, [posts[:1], posts], "interests", monkeypatch, "posts"
+    )
+    assert [row[2:] for row in found] == [("games", 2, 10.0)]
+
+
+def test_ingest_survives_a_crash(spark, tmp_path):
+    loads = [[(1, "a", "1\t2")], [(2, "b", "1\t2"), (3, "b", "3\t4")]]
+    job = EdgeIngest(spark, str(tmp_path))
+    assert run_with_a_lost_commit(spark, job, loads, "edge_lines") == [(1, 2), (3, 4)]
+
+
+def test_a_busy_pair_is_matched_once_and_in_several_tasks(spark, tmp_path):
+    log = [
+        (2 * day + back, 1 + back, 2 - back, "follow", *[september(day, back)] * 2)
+        for day in range(1, 25, 3)
+        for back in (0, 1)
+    ]
+    job = FollowBacks(spark, str(tmp_path))
+    found = run_with_a_lost_commit(spark, job, [log], "follow_events")
+    assert found == [(2 * day, 2 * day + 1, 1, 2, 3600) for day in range(1, 25, 3)]
+    assert job.result().select("_metadata.file_name").distinct().count() > 1
+
+
 def test_untimely_events_go_to_a_side_table(spark, tmp_path):
     hours = (-1, 0, 48, 49)
     log = [event(i, i, 9, 0, delay=timedelta(hours=delay)) for i, delay in enumerate(hours)]
     job = TrendingAccounts(spark, str(tmp_path))
-    trending = job.replay(frame(spark, "follow_events", log), F.unix_micros("received_at"), loads=1)
+    trending = job.replay(frame(spark, "follow_events", log * 2), F.unix_micros("received_at"), 1)
     assert [row[1:] for row in rows_of(trending)] == [(1, 9, 2, 0, 2)] * 4
     assert rows_of(spark.read.parquet(str(tmp_path / "untimely"))) == [log[0], log[3]]
 
