@@ -8,7 +8,7 @@ Words = Sequence[bytes]
 
 
 class SuffixAutomaton:
-    """Recognises every run of words that occurs in any of the given sequences (Blumer et al., 1985).
+    """Recognises every run of words in any of the given sequences (Blumer et al., 1985).
 
     A state stands for the runs that end at the same places. They are suffixes of the longest, whose
     length is `depth`; `link` leads to the state of the next shorter suffix.
@@ -65,7 +65,9 @@ class SuffixAutomaton:
         target = self.edges[state][word]
         if self.depth[target] == self.depth[state] + 1:
             return target
-        shorter = self._add_state(dict(self.edges[target]), self.link[target], self.depth[state] + 1)
+        shorter = self._add_state(
+            dict(self.edges[target]), self.link[target], self.depth[state] + 1
+        )
         self.link[target] = shorter
         while state >= 0 and self.edges[state].get(word) == target:
             self.edges[state][word] = shorter

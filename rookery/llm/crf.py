@@ -67,7 +67,9 @@ class Tagger:
         """Each token's probability of tag 1, given its whole sequence."""
         words, zeros = tokens.vocabulary, repeat(0.0)
         own = [sum(map(self.features.get, word_features(word), zeros)) for word in words]
-        sides = (np.fromiter(map(x.get, words, zeros), float) for x in (self.as_previous, self.as_next))
+        sides = (
+            np.fromiter(map(x.get, words, zeros), float) for x in (self.as_previous, self.as_next)
+        )
         scores = tokens.scores(np.array(own, float), *sides) + self.bias
         return forward_backward(scores, self.cohesion, tokens.opens)[0]
 

@@ -1,7 +1,7 @@
 """Finding and removing benchmark passages in training text.
 
-Words are runs of ASCII letters, ASCII digits and characters beyond ASCII, with A-Z lower-cased. Each
-document streams through a suffix automaton of the test items, which knows after every word the
+Words are runs of ASCII letters, ASCII digits and characters beyond ASCII, with A-Z lower-cased.
+Each document streams through a suffix automaton of the test items, which knows after every word the
 longest passage of any item that ends there. Documents stay where they are read.
 """
 

@@ -168,7 +168,9 @@ class _Join:
 
         schema = "node long, weight long, band long, allowance long, signatures array<long>"
         per_band = nodes.select("node", "data").mapInArrow(emit, schema)
-        return per_band.selectExpr("* EXCEPT (signatures)", "posexplode(signatures) (slot, signature)")
+        return per_band.selectExpr(
+            "* EXCEPT (signatures)", "posexplode(signatures) (slot, signature)"
+        )
 
     def _buckets(self, nodes: DataFrame) -> DataFrame:
         """`(signature, node, weight, pivot)` for the signatures that several sets have to keep.
@@ -211,7 +213,9 @@ class _Join:
             F.expr(f"ceil(max(weight) / {self.block_shingles}) AS settled"),
             F.expr(f"ceil((sum(weight) - max(weight)) / {self.block_shingles}) AS loose"),
         )
-        block = "if(component = largest, loose + pmod(hash(node), settled), pmod(hash(node), loose))"
+        block = (
+            "if(component = largest, loose + pmod(hash(node), settled), pmod(hash(node), loose))"
+        )
         last_partner = "if(block < loose, loose + settled, loose) - 1"
         return (
             skew_join(members, pin(layout), "pivot")
@@ -226,7 +230,7 @@ class _Join:
         )
 
     def _verify(self, tiled: DataFrame, nodes: DataFrame) -> DataFrame:
-        """The links that each tile needs, beyond the `component`s that its sets may already have."""
+        """The links that each tile needs, beyond any `component` that its sets already have."""
         words, threshold = self.words, self.scheme.threshold
 
         def link(tile: pa.Table) -> pa.Table:
@@ -238,7 +242,9 @@ class _Join:
             similar = shared * threshold.denominator >= union * threshold.numerator
             pairs = _spanning_forest(similar, known)
             similarity = shared[pairs] / union[pairs]
-            return pa.table({"node": ids[pairs[0]], "other": ids[pairs[1]], "similarity": similarity})
+            return pa.table(
+                {"node": ids[pairs[0]], "other": ids[pairs[1]], "similarity": similarity}
+            )
 
         tiled = pin(tiled)
         tiles = skew_join(tiled, nodes.select("node", "data"), "node").groupBy("pivot", "tile")

@@ -30,8 +30,8 @@ def cut_pieces(
 ) -> DataFrame:
     """`(doc_id, piece, start, length, ids)`: each document's tokens and then `end_id`, in pieces.
 
-    Only a document longer than `capacity` is cut. Its first piece takes the remainder and the others
-    are full. `start` counts the document's ids before the piece, and `ids` holds them as
+    Only a document longer than `capacity` is cut. Its first piece takes the remainder and the
+    others are full. `start` counts the document's ids before the piece, and `ids` holds them as
     little-endian unsigned 32-bit numbers.
 
     A null or empty text gives one piece with only `end_id`. Each row is cut alone, so null ids pass
@@ -53,7 +53,9 @@ def cut_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int) -> pa.RecordBatch:
+def _pieces(
+    doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, capacity: int
+) -> pa.RecordBatch:
     n_pieces = -(-counts // capacity)
     owner = np.repeat(np.arange(len(counts)), n_pieces)
     piece = places_in_runs(n_pieces)
@@ -90,12 +92,16 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, groups: int = 512) -> D
     )
     histogram = dict(rows.where("length > 0").groupBy("length").count().collect())
     full = [Bins(histogram.pop(capacity), (capacity,))] if capacity in histogram else []
-    places = rows.sparkSession.createDataFrame(_places(full + plan_bins(histogram, capacity, groups)))
+    places = rows.sparkSession.createDataFrame(
+        _places(full + plan_bins(histogram, capacity, groups))
+    )
     ranked = SortedGroups.of(rows, ["length"], "draw").with_position("rank").rows
     covers = (ranked["length"] == places["length"]) & F.expr("rank BETWEEN first AND last")
     place = F.struct(
         F.expr("sequence_id + (rank - first) div per_sequence").alias("sequence_id"),
-        (F.col("offset") + F.expr("(rank - first) % per_sequence") * places["length"]).alias("offset"),
+        (
+            F.col("offset") + F.expr("(rank - first) % per_sequence") * places["length"]
+        ).alias("offset"),
     )
     name = spare_name()
     placed = ranked.join(F.broadcast(places), covers, "left")

@@ -31,7 +31,8 @@ _SEEDS = {
 SEED_KINDS = tuple(_SEEDS)
 KINDS = (*SEED_KINDS, LEARNED)
 
-# What could be an identifier: a word with a digit or an @ in it, with the groups of digits after it.
+# What could be an identifier: a word with a digit or an @ in it, with the groups of digits after
+# it.
 _JOINED = r"(?:[A-Za-z0-9]|[._%+/@-](?=[A-Za-z0-9]))"
 _IDENTIFIER = (
     r"(?<![A-Za-z0-9._%+/@-])(?=[A-Za-z._%+/-]*+[0-9@])"
@@ -48,9 +49,9 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.8) -> DataFram
     """Add `spans`: `(kind, start, end)` with exclusive ends, by start and then in `KINDS` order.
 
     Seeds are matched leftmost and without overlap within each kind. An IP address needs parts up to
-    255, a card 14 to 19 digits that pass the Luhn check, and a phone number 10 to 15 digits; a match
-    that fails is dropped. A `learned` span touches no seed. It has an @ or five digits, and stands
-    in a pattern whose distinct identifiers are personal data with `min_confidence`.
+    255, a card 14 to 19 digits that pass the Luhn check, and a phone number 10 to 15 digits; a
+    match that fails is dropped. A `learned` span touches no seed. It has an @ or five digits, and
+    stands in a pattern whose distinct identifiers are personal data with `min_confidence`.
 
     A null or empty text has no spans. Copies of a text, like repeated rows, get equal spans and add
     no evidence. A null `doc_id` is treated like any other. An empty table gives no rows.
@@ -122,7 +123,9 @@ def _occurrences(mentions: DataFrame) -> DataFrame:
     """One row for each candidate and each pattern that it stands in, with `is_seed`."""
 
     def event(at: Column, is_start: bool, is_seed: bool) -> Column:
-        return F.struct(at.alias("at"), F.lit(is_start).alias("opens"), F.lit(is_seed).alias("seed"))
+        return F.struct(
+            at.alias("at"), F.lit(is_start).alias("opens"), F.lit(is_seed).alias("seed")
+        )
 
     def seeds_passed(bound: str, seed_bound: str) -> Column:
         """Per candidate, the seeds whose `seed_bound` comes before its `bound`; ends come first."""
@@ -132,7 +135,9 @@ def _occurrences(mentions: DataFrame) -> DataFrame:
         return F.array_compact(places)
 
     # A candidate overlaps a seed if more seeds start before its end than end before its start.
-    touched = F.zip_with(seeds_passed("end", "start"), seeds_passed("start", "end"), lambda a, b: a > b)
+    touched = F.zip_with(
+        seeds_passed("end", "start"), seeds_passed("start", "end"), lambda a, b: a > b
+    )
     candidates = mentions.withColumn("is_seed", touched).selectExpr(
         *DOC_KEY, "inline(arrays_zip(candidates, is_seed))"
     )
@@ -147,7 +152,9 @@ def _occurrences(mentions: DataFrame) -> DataFrame:
         get(before, 1) || ' ' || get(before, 0) || ' _',
         get(before, 0) || ' _ ' || get(after, 0),
         '_ ' || get(after, 0) || ' ' || get(after, 1)))"""
-    contexts = candidates.withColumns({"before": F.reverse(words("before")), "after": words("after")})
+    contexts = candidates.withColumns(
+        {"before": F.reverse(words("before")), "after": words("after")}
+    )
     return pin(
         contexts.selectExpr(
             *DOC_KEY,
@@ -168,7 +175,9 @@ def _bootstrap(occurrences: DataFrame, min_confidence: float) -> DataFrame:
     """
     if not 0 < min_confidence <= 1:
         raise ValueError("min_confidence must be above 0 and at most 1")
-    edges = pin(occurrences.groupBy("pattern", "instance").agg(F.bool_or("is_seed").alias("is_seed")))
+    edges = pin(
+        occurrences.groupBy("pattern", "instance").agg(F.bool_or("is_seed").alias("is_seed"))
+    )
     hot_instances, hot_patterns = (HotKeys.find(edges, [end]) for end in ("instance", "pattern"))
     evidence = seeds = edges.where("is_seed").selectExpr("instance", "1D AS score")
     trusted = edges.selectExpr("pattern", "0D AS confidence", "0 AS round").limit(0)
@@ -228,7 +237,9 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         )
 
     def scan(array: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, widen)
+        return F.aggregate(
+            F.sequence(F.lit(0), F.log2(F.size(array) + 1).cast("int")), array, widen
+        )
 
     return _bound(values, scan)
 
@@ -253,7 +264,9 @@ def _passes_luhn(digits: Column) -> Column:
         return F.when(value > 9, value - 9).otherwise(value)
 
     from_the_right = F.regexp_extract_all(F.reverse(digits), F.lit("."), 0)
-    return F.aggregate(F.transform(from_the_right, weighted), F.lit(0), lambda a, b: a + b) % 10 == 0
+    return F.aggregate(
+        F.transform(from_the_right, weighted), F.lit(0), lambda a, b: a + b
+    ) % 10 == 0
 
 
 def _masked(text: Column, spans: Column) -> Column:
@@ -275,4 +288,6 @@ def _masked(text: Column, spans: Column) -> Column:
         return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), tail)
 
     characters = F.regexp_extract_all(text, F.lit("(?s)."), 0).alias("characters")
-    return _bound(F.struct(characters, _running(spans["end"], F.greatest).alias("covered")), rebuilt)
+    return _bound(
+        F.struct(characters, _running(spans["end"], F.greatest).alias("covered")), rebuilt
+    )

@@ -43,7 +43,7 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The words of each document that lie in ten words of a test item, or in a whole shorter one."""
+    """Each document's words that lie in ten words of a test item, or in a whole shorter one."""
     docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, benchmark, min_words=10).selectExpr(
         "doc_id",
@@ -91,6 +91,21 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     return top_k_search(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.vector, c.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id % 20 = 0 AND q.vec_id != c.vec_id
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores
+QUALIFY rank <= 20"""
+
+
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each page's verdict under `SITE_RULES`, or else under the rules mined from labelled pages.
 
@@ -136,7 +151,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
     return scored.select(
-        "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "toxic_spans"
+        "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias(
+            "predicted"
+        ), "toxic_spans"
     )
 
 

@@ -148,7 +148,9 @@ class BlockIndex:
             found = []
             for block, rows in _grouped(blocks[row, visit], row):
                 held = slice(block * self._block_rows, (block + 1) * self._block_rows)
-                score, held_ids = (queries[rows] @ forward[held].T).astype(np.int64), self._ids[held]
+                score, held_ids = (
+                    queries[rows] @ forward[held].T
+                ).astype(np.int64), self._ids[held]
                 better = _beats(score, held_ids, scores[rows, -1:], ids[rows, -1:])
                 query, place = np.nonzero(better & (held_ids != query_ids[rows, None]))
                 found.append((rows[query], held_ids[place], score[query, place]))
@@ -156,7 +158,9 @@ class BlockIndex:
         return ids, scores
 
 
-def _beats(score: np.ndarray, own_id: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> np.ndarray:
+def _beats(
+    score: np.ndarray, own_id: np.ndarray, scores: np.ndarray, ids: np.ndarray
+) -> np.ndarray:
     """Whether a score with that id would displace the last result of its query."""
     return (score > scores[:, -1:]) | (score == scores[:, -1:]) & (own_id < ids[:, -1:])
 

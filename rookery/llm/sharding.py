@@ -58,6 +58,6 @@ def _places(tickets: DataFrame, shards: int) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write one Parquet folder per shard. Its files, in the order of their names, are in slot order."""
+    """Write one Parquet folder per shard. Read by name, its files give the slots in order."""
     ordered = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)

@@ -16,7 +16,9 @@ from rookery.sources.versioned import VersionedTable
 _ENTRY_KEY = ["doc_id", "tokenizer"]
 _DIMENSIONS = ["tokenizer", "source", "lang"]
 _MEASURES = ["n_docs", "n_tokens", "n_bytes"]
-_ENTRY_DDL = "doc_id long, tokenizer string, source string, lang string, n_tokens long, n_bytes long"
+_ENTRY_DDL = (
+    "doc_id long, tokenizer string, source string, lang string, n_tokens long, n_bytes long"
+)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, tokenizer_path: str | None = None) -> DataFrame:
@@ -55,7 +57,7 @@ class TokenLedger:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._entries = VersionedTable(spark, f"{path}/entries", _ENTRY_KEY)
+        self._entries = VersionedTable(spark, f"{path}/entries", _ENTRY_KEY, lookup=_ENTRY_KEY)
         self._totals = VersionedTable(spark, f"{path}/totals", _DIMENSIONS)
 
     def commit(
@@ -68,7 +70,8 @@ class TokenLedger:
 
         Rows with a null `doc_id` or `tokenizer` could never be revised and are ignored. Null counts
         are 0, and a null source or language is a total of its own. Of several rows for one document
-        the one with most tokens wins. Deleting an unknown document and an empty batch change nothing.
+        the one with most tokens wins. Deleting an unknown document and an empty batch change
+        nothing.
         """
         latest = self._totals.latest_version()
         expected = 0 if latest is None else latest + 1

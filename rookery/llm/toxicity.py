@@ -141,7 +141,9 @@ def _labelled_sample(
 
     # Near copies have nearly the same word triples, and so agree in a pair of the lowest hashes.
     words = F.col("words")
-    triples = F.transform(words, lambda x, i: F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2)))
+    triples = F.transform(
+        words, lambda x, i: F.xxhash64(x, F.get(words, i + 1), F.get(words, i + 2))
+    )
     lowest = F.slice(F.sort_array(F.array_distinct(triples)), 1, 8)
     worded = sample.withColumn("words", F.explode(F.array(F.split("text", r"\s+"))))
     sample = pin(worded.select("doc_id", "text", "toxic", lowest.alias("lowest")))

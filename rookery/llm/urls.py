@@ -59,7 +59,7 @@ def url_tokens(url: Column) -> Column:
 def filter_urls(
     pages: DataFrame, site_rules: Sequence[SiteRule] = (), token_rules: Sequence[TokenRule] = ()
 ) -> DataFrame:
-    """Add `host`, `path`, `rule`, `token_rule` and the `verdict`, `allow` or `block`, to each `url`.
+    """Add `host`, `path`, `rule`, `token_rule` and the `verdict` (allow or block) to each `url`.
 
     The longest site rule that fits decides, a block before an equally long allow, and `rule` is its
     host and path. Without one, a page is blocked if a token rule matches. `token_rule` shows the
@@ -102,12 +102,13 @@ def mine_token_rules(
     """The token combinations that mark bad URLs in `(url, is_bad)`, most confident first.
 
     FP-growth finds the combinations that occur in `min_cases` bad URLs and in the share
-    `min_support` of them. These are counted over all labelled URLs. One becomes a rule if it reaches
-    `min_confidence` and no part of it does.
+    `min_support` of them. These are counted over all labelled URLs. One becomes a rule if it
+    reaches `min_confidence` and no part of it does.
 
     A long URL that is repeated would make all its subsets frequent. So a bad URL enters FP-growth
     with its `mined_tokens` most telling tokens, though counting and matching see all. That also
-    bounds what is collected: the subsets of `mined_tokens` up to `max_rule_tokens`, over `min_support`.
+    bounds what is collected: the subsets of `mined_tokens` up to `max_rule_tokens`, over
+    `min_support`.
 
     Rows with a null label are ignored, repeated rows count as often as they occur, and a null URL
     has no tokens. Without enough bad URLs there are no rules.
@@ -128,7 +129,9 @@ def mine_token_rules(
         numPartitions=partitions_for(labelled.sparkSession, n_baskets * mined_tokens),
     )
     frequent = miner.fit(baskets).freqItemsets.where(f"size(items) <= {max_rule_tokens}")
-    candidates = [TokenRule(tuple(sorted(items)), cases, 0.0) for items, cases in frequent.collect()]
+    candidates = [
+        TokenRule(tuple(sorted(items)), cases, 0.0) for items, cases in frequent.collect()
+    ]
     matches = F.explode(_matching_rules(candidates, F.col("tokens"))).alias("rule")
     confident = (
         examples.select(matches, "is_bad")
