@@ -43,6 +43,7 @@ from rookery.plans.settings import partitions_for
 MAX_SHARD_BYTES = 1 << 20
 # Windows that are hashed at once. No fragment holds more, however monotonous its text.
 _STRETCH = 1 << 15
+_POSITION = np.uint64(2 * _STRETCH - 1)
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PLACE = "doc_id long, text_hash long, start long"
 
@@ -75,7 +76,7 @@ def remove_repeats(
 
 def _suspect_fragments(texts: DataFrame, length: int) -> DataFrame:
     """`(anchor, doc_id, text_hash, start, fragment)` wherever the anchor is not unique."""
-    shared = repeated_fingerprints(texts, lambda data: _fragments(data, length)[:2], ["start"])
+    shared = repeated_fingerprints(texts, partial(_anchor_occurrences, length=length), ["start"])
     suspects = pin(shared.groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,30 +101,44 @@ def _suspect_fragments(texts: DataFrame, length: int) -> DataFrame:
 
 def _fragments(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The anchor, start and end of each run of windows that share their anchor."""
-    windows = len(data) - length + 1
-    anchors, starts = [np.empty(0, np.uint64)], []
-    for first in range(0, windows, _STRETCH):
-        each = _anchors(data[first : first + _STRETCH + length - 1], length)
-        changes = run_starts(each)
-        anchors.append(each[changes])
-        starts.append(first + changes)
-    bounds = np.concatenate([*starts, [windows]])
-    return np.concatenate(anchors), bounds[:-1], bounds[1:] + (length - 1)
-
-
-def _anchors(data: bytes, length: int) -> np.ndarray:
-    """Per window, the smallest hash of its substrings of up to a third of its length."""
+    anchors, starts = _anchor_occurrences(data, length)
+    firsts = run_starts(starts)
+    bounds = np.append(starts[firsts], len(data) - length + 1)
+    return anchors[firsts], bounds[:-1], bounds[1:] + (length - 1)
+
+
+def _anchor_occurrences(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each substring that anchors a window: its hash, and the start of its fragment.
+
+    In periodic text, a fragment has its anchor several times, and may repeat within itself.
+    """
+    anchors, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    for first in range(0, len(data) - length + 1, _STRETCH):
+        hashes, lowest = _lowest_hashes(data[first : first + _STRETCH + length - 1], length)
+        moves = run_starts(lowest)
+        anchors.append(hashes[lowest[moves] & _POSITION])
+        moves[1:] *= anchors[-1][1:] != anchors[-1][:-1]
+        starts.append(first + np.maximum.accumulate(moves))
+    return np.concatenate(anchors), np.concatenate(starts)
+
+
+def _lowest_hashes(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all substrings of up to a third of `length`, and each window's lowest one.
+
+    The latter has its position in the bits `_POSITION`.
+    """
     width = 8
     hashes = np.ndarray(len(data) - width + 1, "<u8", data, strides=(1,)) * _ODD_MULTIPLIER
     hashes ^= hashes >> np.uint64(29)
     while 6 * width <= length:
         hashes = hashes[:-width] * (_ODD_MULTIPLIER + np.uint64(width)) + hashes[width:]
         width *= 2
+    lowest = hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64)
     covered, per_window = 1, length - width + 1
     while step := min(covered, per_window - covered):
-        hashes = np.minimum(hashes[:-step], hashes[step:])
+        lowest = np.minimum(lowest[:-step], lowest[step:])
         covered += step
-    return hashes
+    return hashes, lowest
 
 
 def _repeated_spans(fragments: DataFrame, length: int, shard_bytes: int) -> DataFrame:

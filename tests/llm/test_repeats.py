@@ -66,6 +66,7 @@ def test_equals_brute_force_however_the_shards_fall(tiny_tasks, length, shard_by
         for _ in range(60)
     ]
     texts += [None, "", "x" * 99, "x" * 99, "y" * 100, "y" * 101, "ab" * 40_000, *[texts[0]] * 25]
+    texts += [(" ".join(prose(rng, n)) * 100)[: length + 7 * n] for n in range(1, 20)]
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
     rows += [rows[3], rows[3], (None, texts[1]), (2**40, texts[2])]
     result = removed(tiny_tasks, rows, length=length, shard_bytes=shard_bytes)
