@@ -87,6 +87,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, groups: int = 512) -> D
         pieces.select(
             F.when(fits, F.col("length")).otherwise(0).cast("long").alias("length"),
             F.xxhash64("doc_id", "piece").alias("draw"),
+            F.monotonically_increasing_id().alias("copy"),
             F.struct("*").alias("row"),
         )
     )
@@ -95,7 +96,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, groups: int = 512) -> D
     places = rows.sparkSession.createDataFrame(
         _places(full + plan_bins(histogram, capacity, groups))
     )
-    ranked = SortedGroups.of(rows, ["length"], "draw").with_position("rank").rows
+    ranked = SortedGroups.of(rows, ["length"], "draw", "copy").with_position("rank").rows
     covers = (ranked["length"] == places["length"]) & F.expr("rank BETWEEN first AND last")
     place = F.struct(
         F.expr("sequence_id + (rank - first) div per_sequence").alias("sequence_id"),

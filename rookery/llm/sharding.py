@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rookery.llm.frames import spare_name, unpack
 from rookery.plans.checkpoints import pin
 from rookery.plans.ordering import SortedGroups
-from rookery.plans.skew import HotKeys
+from rookery.plans.skew import HotKeys, skew_join
 
 
 def interleave_shards(
@@ -36,19 +36,22 @@ def interleave_shards(
     )
     # Only these narrow tickets are sorted. The rows travel once, to fetch their place.
     ticket = ["stratum", "draw", "digest"]
-    places = _places(pin(rows.select(*ticket)), shards)
+    tickets = pin(rows.select(*ticket, F.monotonically_increasing_id().alias("copy")))
     name = spare_name()
-    placed = places.join(rows.dropDuplicates(ticket), ticket)
+    placed = skew_join(
+        _places(tickets, shards), rows.dropDuplicates(ticket), ticket, skewed_like=tickets
+    )
     return unpack(placed.select("row.*", F.struct("shard", "slot").alias(name)), name)
 
 
 def _places(tickets: DataFrame, shards: int) -> DataFrame:
-    total = tickets.count()
+    """`copy` only parts equal rows, so that even a flood of them is spread over many slices."""
+    total, shuffled = tickets.count(), ["draw", "digest", "copy"]
     sizes = pin(tickets.groupBy("stratum").agg(F.count("*").alias("n_rows")))
-    ranked = SortedGroups.of(tickets, ["stratum"], "draw", "digest").with_position("rank").rows
+    ranked = SortedGroups.of(tickets, ["stratum"], *shuffled).with_position("rank").rows
     spread = HotKeys.from_sizes(sizes, ["stratum"], largest=total).join(ranked, sizes)
     spread = pin(spread.selectExpr(*tickets.columns, "(rank - 0.5D) / n_rows AS fraction"))
-    ordered = SortedGroups.of(spread, [], "fraction", "draw", "digest").with_position("position")
+    ordered = SortedGroups.of(spread, [], "fraction", *shuffled).with_position("position")
     # Shard s starts at row ceil(s * total / shards).
     return ordered.rows.selectExpr(
         *tickets.columns,
