@@ -147,7 +147,7 @@ def _labelled_sample(
     lowest = F.slice(F.sort_array(F.array_distinct(triples)), 1, 8)
     worded = sample.withColumn("words", F.explode(F.array(F.split("text", r"\s+"))))
     sample = pin(worded.select("doc_id", "text", "toxic", lowest.alias("lowest")))
-    pairs = "transform(lowest, (x, i) -> xxhash64(x, get(lowest, pmod(i + 1, size(lowest))), toxic))"
+    pairs = "transform(lowest, (x, i) -> xxhash64(x, lowest[(i + 1) % size(lowest)], toxic))"
     marks = sample.selectExpr("doc_id", f"explode({pairs}) AS mark")
     firsts = F.broadcast(marks.groupBy("mark").agg(F.min("doc_id").alias("first")))
     copies = marks.join(firsts, "mark").where("doc_id != first").select("doc_id")
