@@ -8,8 +8,8 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Private sessions that nobody is using, with their present settings, by the session they serve.
-_IDLE: WeakKeyDictionary[SparkSession, list[tuple[SparkSession, dict]]] = WeakKeyDictionary()
+# By the session they serve: its settings when they were made, and the private sessions not in use.
+_POOLS: WeakKeyDictionary[SparkSession, tuple[dict, list]] = WeakKeyDictionary()
 
 
 def fixed_partitions(partitions: int) -> dict[str, str]:
@@ -32,16 +32,20 @@ def fixed_partitions(partitions: int) -> dict[str, str]:
 def planned_with(frame: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
     """The same DataFrame in a private session: the caller's settings, with `settings` on top.
 
-    Run it inside the block, because the session is lent to another step afterwards.
+    Run it inside the block, because the session is lent to another step afterwards. Once the caller
+    changes a setting, steps get new sessions.
     """
     spark = frame.sparkSession
-    idle = _IDLE.setdefault(spark, [])
+    inherited = _settings_of(spark)
+    made_under, idle = _POOLS.get(spark, (None, []))
+    if made_under != inherited:
+        _POOLS[spark] = inherited, (idle := [])
     try:
         session, present = idle.pop()
     except IndexError:
         session = spark.newSession()
         present = _settings_of(session)
-    wanted = {**_settings_of(spark), **settings}
+    wanted = {**inherited, **settings}
     for name in present.keys() - wanted.keys():
         session.conf.unset(name)
     for name, value in wanted.items() - present.items():

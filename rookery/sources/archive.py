@@ -17,9 +17,8 @@ def restore_text_files(lines: DataFrame, path: str | None = None) -> str:
     """
     path = path or scratch_path(lines.sparkSession, "lines")
     safe_name = F.expr("right(regexp_replace(file_name, '[^A-Za-z0-9._-]', '_'), 200)")
-    named, has_mark = lines.withColumn("file", safe_name), F.col("line").startswith(
-        _BYTE_ORDER_MARK
-    )
+    named = lines.withColumn("file", safe_name)
+    has_mark = F.col("line").startswith(_BYTE_ORDER_MARK)
     # Text readers drop a byte order mark that starts a file. Lines with one get a part of their
     # own, which starts with a spare mark.
     is_first = F.row_number().over(Window.partitionBy("file").orderBy("line_id")) == 1

@@ -3,6 +3,8 @@
 from collections import Counter
 from itertools import combinations
 
+import pytest
+
 from rookery.estimates.brokers import approx_broker_scores
 from rookery.estimates.similarity import approx_similar_audiences
 from rookery.queries import estimates

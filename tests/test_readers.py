@@ -30,7 +30,7 @@ def test_the_fail_policy_accepts_whole_lines(spark, tmp_path):
 @pytest.mark.parametrize("line", SHORT_LINES)
 def test_the_fail_policy_names_the_file_of_a_short_line(spark, tmp_path, line):
     edges = read_edges(spark, text_file(tmp_path / "crawl.txt", line, "1\t2"), "fail")
-    with pytest.raises(PySparkException, match="bad edge line .* in crawl.txt"):
+    with pytest.raises(PySparkException, match="bad edge line .* in file:/.*/crawl.txt"):
         edges.count()
 
 
@@ -58,7 +58,7 @@ def test_typed_edges_quarantine_bad_lines_unchanged(tiny_tasks, tmp_path, ansi):
     path = text_file(tmp_path / "edges", *reasons, "007\t+2\tx")
     assert rows_of(read_typed_edges(tiny_tasks, path, str(tmp_path / "bad"))) == [(7, 2)]
     quarantined = rows_of(tiny_tasks.read.parquet(str(tmp_path / "bad")))
-    assert_same_rows(quarantined, [("edges", *entry) for entry in reasons.items()])
+    assert_same_rows(quarantined, [(f"file:{tmp_path}/edges", *entry) for entry in reasons.items()])
 
 
 @pytest.mark.parametrize("header", [[], ["user\tgames\tmovies\tmusic"]])
@@ -69,5 +69,8 @@ def test_topics_are_read_with_or_without_header(spark, tmp_path, header):
 
 def test_archived_lines_survive_the_trip_through_text_files(spark):
     lines = [(line,) for line in ODD_EDGE_LINES]
-    folder = restore_text_files(frame(spark, "line string", lines))
+    archived = [(i, f"crawl/{i % 2}.txt", line) for i, (line,) in enumerate(lines)]
+    folder = restore_text_files(frame(spark, "edge_lines", archived))
+    origins = {name.split("/")[-2] for name, _ in rows_of(read_lines(spark, folder))}
+    assert origins == {"file=crawl_0.txt", "file=crawl_1.txt"}
     assert_same_rows(rows_of(read_lines(spark, folder).select("line")), lines)
