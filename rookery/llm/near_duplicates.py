@@ -28,7 +28,7 @@ from rookery.llm.batches import bounded
 from rookery.llm.frames import DOC_KEY, LAST_ID, keyed_texts, spare_name, unpack, with_findings
 from rookery.llm.screening import repeated_fingerprints
 from rookery.llm.signatures import PARTS, PartEnum, shingle_set
-from rookery.operators.connectivity import weak_components
+from rookery.operators.connectivity import component_labels
 from rookery.plans.checkpoints import pin
 from rookery.plans.skew import HotKeys, skew_join
 
@@ -287,8 +287,8 @@ def _spanning_forest(linked: np.ndarray, known: np.ndarray) -> tuple[np.ndarray,
 
 
 def _components(links: DataFrame) -> DataFrame:
-    components = weak_components(links.selectExpr("node AS follower", "other AS followee"))
-    return pin(components.selectExpr("user_id AS node", "component_id AS component"))
+    labels = component_labels(links.selectExpr("node AS follower", "other AS followee"))
+    return pin(labels.toDF("node", "component"))
 
 
 def _unsettled(buckets: DataFrame, components: DataFrame) -> DataFrame:
