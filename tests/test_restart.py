@@ -27,10 +27,10 @@ def test_a_run_resumes_after_its_last_whole_round(spark, inputs, paths, tmp_path
 
     write_text = Files.write_text
 
-    def crash_before_round_3_is_complete(files, path, text):
+    def crash_before_round_3_is_complete(files, path, *content):
         if path.endswith("candidates/commits/000000000003.snapshot"):
             raise OSError("lost the connection")
-        write_text(files, path, text)
+        write_text(files, path, *content)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Files, "write_text", crash_before_round_3_is_complete)
