@@ -51,9 +51,8 @@ class EdgeEncoder:
             new = SortedGroups.of(pin(new), [], "first").with_position("position").rows
             self.dictionary.upsert(new.selectExpr("token", f"position + {known} AS number"), load)
 
-            numbers = pin(
-                self.dictionary.read(load, tokens.select("token"))
-            ).toDF("user_id", "number")
+            numbers = pin(self.dictionary.read(load, tokens.select("token")))
+            numbers = numbers.withColumnRenamed("token", "user_id")
             encoded = join_both_ends(pairs, numbers).select("follower_number", "followee_number")
             draft = self._files.draft_of(self._folder(load))
             sinks.write_edges(encoded.toDF(*PAIR), draft)

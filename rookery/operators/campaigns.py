@@ -30,6 +30,9 @@ class _Campaign:
     leaders: list[Row] = field(default_factory=list)
     picked_bits: int = 0
 
+    def followee_bit(self) -> Column:
+        return bit_for("followee", [account.followee for account in self.leaders[:_CONTENDERS]])
+
     def pick(self, gains: Sequence[int]) -> bool:
         """Take the best contender, unless an account that was not followed up might beat it."""
         contenders, outsiders = self.leaders[:_CONTENDERS], self.leaders[_CONTENDERS:]
@@ -57,30 +60,20 @@ def campaign_accounts(
     ends when nobody adds anyone. Gains only fall (Minoux, 1978). So between two counts over all
     edges, picks are made from a small table of which leading accounts each user follows.
     """
-    interested = profile_interests(profiles, threshold, topics).selectExpr(
-        "user_id AS follower", "topic"
-    )
+    interests = profile_interests(profiles, threshold, topics)
+    interested = interests.selectExpr("user_id AS follower", "topic")
     unreached = pin(skew_join(simple_edges(edges), interested, "follower", skewed_like=edges))
     audiences = pin(unreached.groupBy("topic", "followee").agg(F.count("*").alias("audience")))
     campaigns = {topic: _Campaign() for topic in topics}
     while running := _count_gains(unreached, audiences, campaigns, k):
-        bit = _per_topic(
-            {
-                t: bit_for("followee", [x.followee for x in c.leaders[:_CONTENDERS]])
-                for t, c in running.items()
-            }
-        )
-        masks = unreached.where(bit != 0).groupBy("topic", "follower").agg(
-            F.bit_or(bit).alias("mask")
-        )
-        masks = pin(masks)
+        bit = _per_topic({topic: campaign.followee_bit() for topic, campaign in running.items()})
+        by_user = unreached.where(bit != 0).groupBy("topic", "follower")
+        masks = pin(by_user.agg(F.bit_or(bit).alias("mask")))
         _pick_from_leaders(pin(masks.groupBy("topic", "mask").count()), running, k)
-        unreached = pin(
-            unreached.join(masks.where(_is_reached(running)), ["topic", "follower"], "left_anti")
-        )
-    return edges.sparkSession.createDataFrame(
-        [x for c in campaigns.values() for x in c.picks], _SCHEMA
-    )
+        reached = masks.where(_is_reached(running))
+        unreached = pin(unreached.join(reached, ["topic", "follower"], "left_anti"))
+    picks = [pick for campaign in campaigns.values() for pick in campaign.picks]
+    return edges.sparkSession.createDataFrame(picks, _SCHEMA)
 
 
 def _count_gains(
@@ -92,9 +85,7 @@ def _count_gains(
     unfinished = F.col("topic").isin([t for t, c in campaigns.items() if len(c.picks) < k])
     gains = unreached.where(unfinished).groupBy("topic", "followee").agg(F.count("*").alias("gain"))
     leaders = top_k_per_group(gains, ["topic"], _CONTENDERS + 1, F.desc("gain"), "followee")
-    for row in sorted(
-        leaders.join(audiences, ["topic", "followee"]).collect(), key=lambda x: x.place
-    ):
+    for row in leaders.join(audiences, ["topic", "followee"]).orderBy("place").collect():
         campaigns[row.topic].leaders.append(row)
     return {topic: campaign for topic, campaign in campaigns.items() if campaign.leaders}
 

@@ -112,9 +112,8 @@ def test_a_follow_is_returned_within_a_day_at_most(spark, tmp_path):
 
 def test_a_weekly_interest_is_withdrawn_when_other_posts_outweigh_it(spark, tmp_path):
     tags = [" Games", "music", "music", "MUSIC", "music", "cooking"]
-    posts = [
-        (i, 1, tag, september(7)) for i, tag in enumerate(tags)
-    ] + [(9, 1, "games", september(8))]
+    posts = [(i, 1, tag, september(7)) for i, tag in enumerate(tags)]
+    posts.append((9, 1, "games", september(8)))
     found = WeeklyInterests(spark, str(tmp_path)).replay(
         frame(spark, "posts", posts), F.col("post_id")
     )

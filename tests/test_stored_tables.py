@@ -82,9 +82,8 @@ def test_a_purge_keeps_repeats_and_nulls(spark, tmp_path):
     edges = frame(spark, "follow_edges", [(1, 2), (4, 1), (None, 1), (None, 3), (2, 3), (2, 3)])
     report = purge_spam_accounts(reviews, {"edges": edges}, str(tmp_path))
     assert rows_of(report) == [("edges", 3, 3, 1, 1)]
-    assert rows_of(
-        spark.read.parquet(str(tmp_path / "edges.parquet"))
-    ) == [(None, 3), (2, 3), (2, 3)]
+    kept = spark.read.parquet(str(tmp_path / "edges.parquet"))
+    assert rows_of(kept) == [(None, 3), (2, 3), (2, 3)]
 
 
 def test_writing_a_version_again_does_nothing(spark, tmp_path):
