@@ -98,11 +98,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, groups: int = 512) -> D
     )
     ranked = SortedGroups.of(rows, ["length"], "draw", "copy").with_position("rank").rows
     covers = (ranked["length"] == places["length"]) & F.expr("rank BETWEEN first AND last")
+    in_sequence = F.expr("(rank - first) % per_sequence")
     place = F.struct(
         F.expr("sequence_id + (rank - first) div per_sequence").alias("sequence_id"),
-        (
-            F.col("offset") + F.expr("(rank - first) % per_sequence") * places["length"]
-        ).alias("offset"),
+        (F.col("offset") + in_sequence * places["length"]).alias("offset"),
     )
     name = spare_name()
     placed = ranked.join(F.broadcast(places), covers, "left")

@@ -264,9 +264,8 @@ def _passes_luhn(digits: Column) -> Column:
         return F.when(value > 9, value - 9).otherwise(value)
 
     from_the_right = F.regexp_extract_all(F.reverse(digits), F.lit("."), 0)
-    return F.aggregate(
-        F.transform(from_the_right, weighted), F.lit(0), lambda a, b: a + b
-    ) % 10 == 0
+    total = F.aggregate(F.transform(from_the_right, weighted), F.lit(0), lambda a, b: a + b)
+    return total % 10 == 0
 
 
 def _masked(text: Column, spans: Column) -> Column:

@@ -151,9 +151,11 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     scored = score_toxicity(read_table(spark, sf_dir, "documents"), toxicity_model(spark, sf_dir))
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
     return scored.select(
-        "doc_id", _is_held_out().alias("held_out"), "score", predicted.alias(
-            "predicted"
-        ), "toxic_spans"
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        predicted.alias("predicted"),
+        "toxic_spans",
     )
 
 

@@ -25,9 +25,8 @@ def brute_force(rows, size, percent):
         for shingle in each:
             holders.setdefault(shingle, []).append(doc_id)
     groups = {doc_id: {doc_id} for doc_id in sets}
-    for (a, b), shared in Counter(
-        p for ids in holders.values() for p in combinations(ids, 2)
-    ).items():
+    overlaps = Counter(pair for ids in holders.values() for pair in combinations(ids, 2))
+    for (a, b), shared in overlaps.items():
         if 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared) and b not in groups[a]:
             groups[a] |= groups[b]
             groups.update(dict.fromkeys(groups[b], groups[a]))
@@ -80,9 +79,8 @@ def test_equals_brute_force_with_families_larger_than_a_tile(spark, size, percen
 LONG = " ".join(prose(random.Random(0), 60_000))
 ODD_ROWS = [
     (1, None), (2, None), (3, " \t\n"), (4, "One two"), (5, "one\x0bTWO "), (5, "one\x0bTWO "),
-    (5, "other"), (6, "É"), (7, "é"), (None, "OTHER"), (None, "alone"), (8, LONG), (
-        9, LONG + " more"
-    ),
+    (5, "other"), (6, "É"), (7, "é"), (None, "OTHER"), (None, "alone"),
+    (8, LONG), (9, LONG + " more"),
     (10, "twice"), (10, "twice"),
 ]
 

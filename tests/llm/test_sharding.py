@@ -47,9 +47,8 @@ def test_written_shards_are_in_slot_order(tiny_tasks, tmp_path):
     write_shards(interleave_shards(docs, 2), str(tmp_path / "out"))
     for shard in range(2):
         files = sorted((tmp_path / "out" / f"shard={shard}").glob("part-*"))
-        assert [
-            x for file in files for x in pq.read_table(file)["slot"].to_pylist()
-        ] == [*range(20)]
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert slots == list(range(20))
 
 
 def test_empty_table(spark):

@@ -52,11 +52,9 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, tmp_path):
         rows = with_clashes(frame(spark, COUNTS, [key + row for key, row in counts.items()] * 2))
         assert ledger.commit(batch, rows, frame(spark, KEYS, deletes))
         held = {key: row for key, row in held.items() if key not in deletes} | counts
-        totals = {}
+        totals = Counter()
         for (_, version), (source, lang, *sizes) in held.items():
-            totals[version, source, lang] = totals.get((version, source, lang), 0) + np.array(
-                [1, *sizes]
-            )
+            totals[version, source, lang] += np.array([1, *sizes])
         assert rows_of(ledger.totals()) == in_order(
             (*key, *x.tolist()) for key, x in totals.items()
         )
