@@ -1,18 +1,17 @@
-"""The Parquet tables of a corpus folder."""
+"""The Parquet tables of a corpus folder, with the columns that are used of each.
+
+documents   doc_id, text, lang, source, n_chars
+benchmark   item_id, text
+labels      doc_id, quality (0 or 1), toxic (0 or 1)
+embeddings  vec_id, embedding
+pages       page_id, url
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "benchmark": "item_id bigint, text string",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "pages": "page_id bigint, url string",
-}
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<folder>/<name>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -4,7 +4,7 @@ import re
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from rookery.llm.tables import SCHEMAS, read_table
+from rookery.llm.tables import read_table
 from rookery.plans.checkpoints import pin
 from tests.llm.support import stored
 
@@ -31,7 +31,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents(spark, corpus,
     rows = [(i, text, "en", None, text and len(text)) for i, text in planted.items()]
     docs = read_table(spark, corpus, "documents")
     columns, kept = docs.dtypes, []
-    docs = docs.union(spark.createDataFrame(rows, SCHEMAS["documents"]))
+    docs = docs.union(spark.createDataFrame(rows, docs.schema))
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = pin(stage(spark, docs, corpus))
         assert docs.dtypes == columns and docs.where("n_chars != length(text)").isEmpty()
@@ -44,7 +44,7 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents(spark, corpus,
     assert packed.where(F.col("piece") == 0).count() == docs.count() > 700
 
 
-def test_an_empty_corpus_gives_no_pieces(spark, tmp_path, tokenizer):
+def test_an_empty_corpus_gives_no_pieces(spark, corpus, tmp_path, tokenizer):
     for name in ("documents", "labels", "benchmark"):
-        spark.createDataFrame([], SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+        read_table(spark, corpus, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert not corpus_pipeline.run(spark, str(tmp_path)).collect()
