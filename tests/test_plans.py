@@ -8,7 +8,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from rookery.operators import ranking, recommendation, structure
+from rookery.estimates.walks import approx_personal_ranks
+from rookery.operators import propagation, ranking, recommendation, structure
 from rookery.plans import seeds
 from rookery.plans.checkpoints import State, pin, scratch_scope, shared_folder
 from rookery.plans.graph import open_graph
@@ -71,6 +72,20 @@ def test_a_round_shuffles_nothing_but_its_combined_messages(tiny_tasks, round_pl
     assert len({plan.count("\n") for plan in rank_rounds}) == 1
 
 
+def test_a_walk_step_shuffles_only_the_walkers(tiny_tasks, round_plans):
+    approx_personal_ranks(ring(tiny_tasks), walkers=1, steps=2)
+    assert round_plans[-1].count("Exchange") == 1
+
+
+def test_shortlist_offers_are_combined_before_they_leave_the_links(tiny_tasks, round_plans):
+    own = tiny_tasks.range(60).selectExpr(
+        "id AS user_id", "'games' AS topic", "3D AS freq", "id AS src"
+    )
+    propagation.propagate_shortlists(ring(tiny_tasks), own, iterations=2)
+    above_links = round_plans[-1].split("InMemoryTableScan")[0].rsplit("Exchange", 1)[1]
+    assert re.search(r"HashAggregate\(keys=\[user_id.*number.*functions=\[\]", above_links)
+
+
 def test_counting_scans_the_edges_once(spark, plan_of):
     assert plan_of(structure.graph_counts(ring(spark))).count("Range") == 1
 
