@@ -5,13 +5,14 @@ be merged each with each, so shards are formed by content instead:
 
 1. Every window gets an *anchor*, the smallest hash of its short substrings. Equal windows have
    equal anchors. Neighbouring windows mostly share theirs and travel as one *fragment*.
-2. Fragments whose anchor occurs only once cannot hold a repeat and stay behind.
+2. Fragments whose anchor occurs only once cannot hold a repeat and stay behind. So do those of a
+   text that has appeared before as a whole, which simply goes.
 3. The others are sorted by anchor and corpus order and cut into shards of bounded size. In each, a
    suffix array and its common prefixes bring equal windows together.
 4. Only the first and last anchor of a shard can go on in other shards, as those of a very common
    passage do. Their windows leave each shard as sorted runs and are merged by binary search.
 
-Hashes only decide where bytes are compared, so the result is exact.
+Anchors only decide where bytes are compared, so the result is exact.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from rookery.llm.spans import SPANS, SPANS_DDL, merged_spans, without_spans
 from rookery.llm.suffix_arrays import MergedRuns, Shard, common_prefixes, suffix_array
 from rookery.plans.checkpoints import pin
 from rookery.plans.settings import partitions_for
+from rookery.plans.skew import skew_join
 
 MAX_SHARD_BYTES = 1 << 20
 # Windows that are hashed at once. No fragment holds more, however monotonous its text.
@@ -65,8 +67,11 @@ def remove_repeats(
     """
     if not 8 <= length <= _STRETCH or not 0 < shard_bytes <= MAX_SHARD_BYTES:
         raise ValueError(f"length must be 8 to {_STRETCH}, and shard_bytes 1 to {MAX_SHARD_BYTES}")
-    fragments = _suspect_fragments(keyed_texts(docs), length)
-    spans = _repeated_spans(fragments, length, shard_bytes)
+    texts = keyed_texts(docs).where(F.length("data") >= length)
+    marked = _marked_copies(texts)
+    fragments = _suspect_fragments(texts, marked.where("NOT is_copy").select(*DOC_KEY), length)
+    whole = marked.where("is_copy").selectExpr(*DOC_KEY, "0L AS start", "size AS end")
+    spans = _repeated_spans(fragments, length, shard_bytes).unionByName(whole)
     per_doc = spans.groupBy(*DOC_KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
     found = spare_name()
     cut = F.arrow_udf(_cut, f"removed_spans {SPANS_DDL}, kept_bytes binary")
@@ -74,10 +79,20 @@ def remove_repeats(
     return unpack(joined.withColumn(found, cut(text_bytes(), F.col(found)["spans"])), found)
 
 
-def _suspect_fragments(texts: DataFrame, length: int) -> DataFrame:
-    """`(anchor, doc_id, text_hash, start, fragment)` wherever the anchor is not unique."""
+def _marked_copies(texts: DataFrame) -> DataFrame:
+    """`(doc_id, text_hash, size, is_copy)`: whether an earlier document has the same text."""
+    digests = texts.selectExpr(*DOC_KEY, "length(data) AS size", "unhex(sha2(data, 256)) AS digest")
+    digests = pin(digests.distinct())
+    firsts = pin(digests.groupBy("digest").agg(F.min(F.struct(*DOC_KEY)).alias("first")))
+    is_copy = (F.struct(*DOC_KEY) != F.col("first")).alias("is_copy")
+    return pin(skew_join(digests, firsts, "digest").select(*DOC_KEY, "size", is_copy))
+
+
+def _suspect_fragments(texts: DataFrame, originals: DataFrame, length: int) -> DataFrame:
+    """`(anchor, doc_id, text_hash, start, fragment)` of originals, where the anchor recurs."""
     shared = repeated_fingerprints(texts, partial(_anchor_occurrences, length=length), ["start"])
-    suspects = pin(shared.groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
+    starts = shared.groupBy("doc_id").agg(F.collect_set("start").alias("starts"))
+    suspects = pin(starts.join(originals, "doc_id"))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "data", MAX_SHARD_BYTES):
@@ -95,7 +110,7 @@ def _suspect_fragments(texts: DataFrame, length: int) -> DataFrame:
                 ["anchor", *DOC_KEY, "start", "fragment"],
             )
 
-    documents = texts.join(suspects, "doc_id").dropDuplicates(DOC_KEY)
+    documents = texts.dropDuplicates(DOC_KEY).join(suspects, DOC_KEY)
     return documents.mapInArrow(emit, f"anchor long, {_PLACE}, fragment binary")
 
 
