@@ -7,8 +7,11 @@ query, and Spark cuts those to k again before it shuffles them.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +19,19 @@ from rookery.llm.batches import places_in_runs, run_starts
 from rookery.plans.checkpoints import pin
 from rookery.plans.ordering import top_k_per_group
 
-# Below this squared length, no score can leave the 64-bit integers.
-_MAX_SQUARED_NORM = 2.0**62
-_NO_SCORE = np.iinfo(np.int64).min + 1
 _NO_ID = np.iinfo(np.int64).max
+# The largest 64-bit integer that a double can hold. Components and scores are clamped to it.
+_LARGEST = 2**63 - 1024
+_NO_SCORE = -_LARGEST - 1
+_QUERIES_AT_ONCE = 1024
 
 
 def quantized(embedding: str | Column, scale: float = 64.0) -> Column:
-    """`floor(scale * x)` for each component, or null where that is no 64-bit integer."""
+    """`floor(scale * x)` for each component, clamped to 64 bits; null where x is not finite."""
 
     def component(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        scaled = F.least(F.greatest(x.cast("double") * scale, F.lit(-_LARGEST)), F.lit(_LARGEST))
+        return F.when(F.abs(x) < math.inf, F.floor(scaled))
 
     return F.transform(embedding, component)
 
@@ -37,32 +41,38 @@ def top_k_search(
     candidates: DataFrame,
     k: int,
     block_rows: int = 32,
-    segment_rows: int = 8192,
-    batch_rows: int = 1024,
+    segment_values: int = 1 << 20,
 ) -> DataFrame:
     """`(query_id, rank, vec_id, score)`: each query's `k` highest inner products, or all there are.
 
     Both inputs have `vec_id` and `vector`, an array of integers; other columns are ignored. A
-    candidate with the query's own id is left out, and ties go to the smaller `vec_id`.
+    candidate with the query's own id is left out, and ties go to the smaller `vec_id`. A segment
+    holds about `segment_values` components, and so does a batch.
 
-    Rows take no part if the id, the vector or a component is null, or if the squared length reaches
-    2^62. A shorter vector is padded with zeros. Of several rows with one id, the greatest vector
+    Rows take no part if the id, the vector or a component is null. A shorter vector is padded with
+    zeros, and a score beyond 64 bits is clamped. Of several rows with one id, the greatest vector
     counts. With no queries or no candidates there are no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")
     queries, candidates = pin(_usable(queries)), pin(_usable(candidates))
-    batches = max(1, -(-queries.count() // batch_rows))
-    segments = max(1, -(-candidates.count() // segment_rows))
+    batches, segments = (
+        rows.selectExpr(f"coalesce(sum(size(vector) + {k}), 0)").first()[0] // segment_values + 1
+        for rows in (queries, candidates)
+    )
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        width = max(_width(asked), _width(offered))
-        query_ids = asked["vec_id"].to_numpy()
+        width = min(_width(asked), _width(offered))
         index = BlockIndex(offered["vec_id"].to_numpy(), _matrix(offered, width), block_rows)
-        ids, scores = index.search(query_ids, _matrix(asked, width), k)
-        row, place = np.nonzero(scores > _NO_SCORE)
-        found = {"query_id": query_ids[row], "vec_id": ids[row, place], "score": scores[row, place]}
-        return pa.table(found)
+        found = []
+        for first in range(0, len(asked) + 1, _QUERIES_AT_ONCE):
+            some = asked.slice(first, _QUERIES_AT_ONCE)
+            query_ids = some["vec_id"].to_numpy()
+            ids, scores = index.search(query_ids, _matrix(some, width), k)
+            row, place = np.nonzero(scores > _NO_SCORE)
+            columns = [query_ids[row], ids[row, place], scores[row, place]]
+            found.append(pa.table(columns, ["query_id", "vec_id", "score"]))
+        return pa.concat_tables(found)
 
     def tiled(rows: DataFrame, own: str, parts: int, other: str, other_parts: int):
         dealt = f"pmod(xxhash64(vec_id), {parts}) AS {own}"
@@ -78,17 +88,16 @@ def top_k_search(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    squared_norm = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
     return (
         rows.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
-        .where(f"vec_id IS NOT NULL AND {squared_norm} < {_MAX_SQUARED_NORM}")
+        .where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
         .groupBy("vec_id")
         .agg(F.max("vector").alias("vector"))
     )
 
 
 def _lengths(rows: pa.Table) -> np.ndarray:
-    return rows["vector"].combine_chunks().value_lengths().to_numpy()
+    return pc.list_value_length(rows["vector"]).to_numpy()
 
 
 def _width(rows: pa.Table) -> int:
@@ -96,9 +105,10 @@ def _width(rows: pa.Table) -> int:
 
 
 def _matrix(rows: pa.Table, width: int) -> np.ndarray:
+    """The vectors cut or padded to `width`, beyond which the other side has only zeros."""
     matrix = np.zeros((len(rows), width), np.int64)
     filled = np.arange(width) < _lengths(rows)[:, None]
-    matrix[filled] = rows["vector"].combine_chunks().flatten().to_numpy()
+    matrix[filled] = pc.list_flatten(pc.list_slice(rows["vector"], 0, width)).to_numpy()
     return matrix
 
 
@@ -127,12 +137,12 @@ class BlockIndex:
         beat its k-th result. All queries advance together, by a growing number of blocks.
         """
         # Floating point is much faster, and exact as long as no sum can reach 2^53.
-        reach = float(np.abs(queries).sum(axis=1).max(initial=0))
+        reach = float(np.abs(queries).sum(axis=1, dtype=float).max(initial=0))
         reach *= float(np.abs(self._vectors).max(initial=0))
         kind = np.float64 if reach < 2**52 else np.int64 if reach < 2**62 else object
         queries, forward = queries.astype(kind), self._vectors.astype(kind)
         bounds = np.maximum(queries, 0) @ self._highest.T + np.minimum(queries, 0) @ self._lowest.T
-        bounds = np.minimum(bounds, 2**62).astype(np.int64)
+        bounds = _clamped(bounds)
         visits = np.lexsort([np.broadcast_to(self._first_id, bounds.shape), -bounds])
         ids = np.full((len(queries), k), _NO_ID)
         scores = np.full((len(queries), k), _NO_SCORE)
@@ -148,9 +158,8 @@ class BlockIndex:
             found = []
             for block, rows in _grouped(blocks[row, visit], row):
                 held = slice(block * self._block_rows, (block + 1) * self._block_rows)
-                score, held_ids = (
-                    queries[rows] @ forward[held].T
-                ).astype(np.int64), self._ids[held]
+                held_ids = self._ids[held]
+                score = _clamped(queries[rows] @ forward[held].T)
                 better = _beats(score, held_ids, scores[rows, -1:], ids[rows, -1:])
                 query, place = np.nonzero(better & (held_ids != query_ids[rows, None]))
                 found.append((rows[query], held_ids[place], score[query, place]))
@@ -158,6 +167,10 @@ class BlockIndex:
         return ids, scores
 
 
+def _clamped(scores: np.ndarray) -> np.ndarray:
+    return scores.clip(-_LARGEST, _LARGEST).astype(np.int64)
+
+
 def _beats(
     score: np.ndarray, own_id: np.ndarray, scores: np.ndarray, ids: np.ndarray
 ) -> np.ndarray:

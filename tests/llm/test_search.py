@@ -29,17 +29,17 @@ def test_equals_brute_force_across_tiles(tiny_tasks, k, largest):
     rng = random.Random(k)
     vectors = {i: [rng.randint(-largest, largest) for _ in range(4)] for i in range(-60, 90)}
     vectors |= {i: vectors[0] for i in range(100, 160)} | {200: [], 201: [1], 205: [0] * 6}
-    unusable = [(None, [1]), (300, None), (305, [1, None]), (310, [2**31]), (201, [0]), (201, [1])]
+    vectors[311] = [2**31 + 1, -(2**31)]
+    unusable = [(None, [1]), (300, None), (305, [1, None]), (201, [0]), (201, [1])]
     rows = with_clashes(tiny_tasks.createDataFrame([*vectors.items(), *unusable], VECTORS))
-    found = top_k_search(rows.where("vec_id % 5 = 0"), rows, k, 4, segment_rows=70, batch_rows=20)
+    found = top_k_search(rows.where("vec_id % 5 = 0"), rows, k, 4, segment_values=30 * (4 + k))
     assert rows_of(found) == list(brute_force(vectors, [i for i in vectors if i % 5 == 0], k))
 
 
 def test_most_blocks_of_sparse_vectors_are_never_scored():
     rng, ids = np.random.default_rng(0), np.arange(2000)
-    vectors = np.eye(50, dtype=np.int64)[rng.integers(50, size=2000)] * rng.integers(
-        1, 99, (2000, 1)
-    )
+    terms, weights = rng.integers(50, size=2000), rng.integers(1, 99, (2000, 1))
+    vectors = np.eye(50, dtype=np.int64)[terms] * weights
     index = BlockIndex(ids, vectors, block_rows=20)
     _, scores = index.search(ids[:30] - 100, vectors[:30], 10)
     assert (scores == -np.sort(-vectors[:30] @ vectors.T)[:, :10]).all()
@@ -49,7 +49,15 @@ def test_most_blocks_of_sparse_vectors_are_never_scored():
 def test_quantizing_rounds_down_and_marks_what_is_no_number(spark):
     row = [-0.001, 0.5, math.nan, math.inf, None, 3e38]
     embeddings = spark.createDataFrame([(row,)], "embedding array<float>")
-    assert embeddings.select(quantized("embedding")).first()[0] == [-1, 32, None, None, None, None]
+    expected = [-1, 32, None, None, None, 2**63 - 1024]
+    assert embeddings.select(quantized("embedding")).first()[0] == expected
+
+
+def test_huge_components_are_exact_until_the_score_leaves_64_bits(spark):
+    vectors = [(0, [2**62, 2**62 - 1]), (1, [9, -9]), (2, [9, 9]), (3, [-9, -9])]
+    rows = spark.createDataFrame(vectors, VECTORS)
+    expected = [(0, 1, 2, 2**63 - 1024), (0, 2, 1, 9), (0, 3, 3, 1024 - 2**63)]
+    assert rows_of(top_k_search(rows.where("vec_id = 0"), rows, 3)) == expected
 
 
 def test_empty_sides(spark):
