@@ -9,6 +9,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system, where an idle worker would keep its peak for ever."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def slices_of(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Cut texts into stretches of about equal size, none over `max_bytes` plus its last text."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy().astype(np.int64) + 1
@@ -16,7 +22,10 @@ def slices_of(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     if total:
         stretch = (np.cumsum(sizes) - sizes) * -(-total // max_bytes) // total
         starts = run_starts(stretch).tolist()
-        yield from map(slice, starts, [*starts[1:], len(sizes)])
+        for part in map(slice, starts, [*starts[1:], len(sizes)]):
+            yield part
+            pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def bounded(

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rookery.llm.automaton import WindowFinder
+from rookery.llm.batches import release_memory
 from rookery.llm.frames import (
     DOC_KEY,
     doc_key,
@@ -144,6 +145,7 @@ def _matches(finder: WindowFinder, earlier: Column) -> Column:
             runs = merged_spans(spans, new_spans)
             listed = sorted(item_ids.union(ids or ()) - {None})
             rows.append((len(words), sum(end - start for start, end in runs), runs, listed))
+        release_memory()
         return pa.array(rows, _RESULT)
 
     return match(text_bytes(), earlier["hit_spans"], earlier["item_ids"])

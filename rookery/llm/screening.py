@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rookery.llm.batches import bounded, scrambled
 from rookery.llm.frames import DOC_KEY
 
-_COMBINED_BYTES = 8 << 20
+_COMBINED_BYTES = 4 << 20
 
 
 def repeated_fingerprints(

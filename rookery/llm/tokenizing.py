@@ -19,9 +19,9 @@ from rookery.llm.batches import slices_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_ENCODED_BYTES = 4 << 20
-_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 20_000
+_ENCODED_BYTES = 2 << 20
+_REMEMBERED_WORDS = 500_000
+_WORDS_PER_CALL = 5_000
 
 _BYTE = np.arange(256)
 _IS_LETTER = ((_BYTE | 0x20) >= ord("a")) & ((_BYTE | 0x20) <= ord("z"))
