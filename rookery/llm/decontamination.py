@@ -26,7 +26,7 @@ from rookery.llm.frames import (
     unpack,
     with_findings,
 )
-from rookery.llm.spans import SPANS, SPANS_DDL, merged_spans, without_spans
+from rookery.llm.spans import SPANS, SPANS_DDL, Span, merged_spans, without_spans
 from rookery.plans.checkpoints import pin
 
 _WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
@@ -40,6 +40,7 @@ _RESULT = pa.struct(
         "n_hit": pa.int64(),
         "hit_spans": SPANS,
         "item_ids": pa.list_(pa.string()),
+        "cut_text": pa.binary(),
     }
 )
 
@@ -65,7 +66,8 @@ def find_contamination(
     """
     found = spare_name()
     finders = _finders(benchmark, min_words, min_coverage, words_per_pass)
-    return unpack(_with_matches(docs, finders, found), found)
+    matched = _with_matches(docs, finders, found)
+    return unpack(matched.withColumn(found, F.col(found).dropFields("cut_text")), found)
 
 
 def remove_contamination(
@@ -84,14 +86,12 @@ def remove_contamination(
     name = spare_name()
     found = F.col(name)
     finders = _finders(benchmark, min_words, min_coverage, words_per_pass)
-    hit_text = F.when(found["n_hit"] > 0, text_bytes())
-    cut = F.arrow_udf(_cut, "binary")(hit_text, found["hit_spans"]).cast("string")
     # A filter would be pushed below the search and repeat it.
     kept = F.filter(F.array(found), lambda x: x["n_hit"] <= max_hit_share * x["n_words"])
     return (
         _with_matches(docs, finders, name)
         .withColumn(name, F.explode(kept))
-        .withColumn("text", F.coalesce(cut, F.col("text")))
+        .withColumn("text", F.coalesce(found["cut_text"].cast("string"), F.col("text")))
         .drop(name)
     )
 
@@ -127,7 +127,7 @@ def _with_matches(
     for finder, is_last in finders:
         if not is_last:
             found = docs.select(*doc_key(), F.inline(F.array(_matches(finder, nothing))))
-            passes.append(pin(found.where("n_hit > 0")))
+            passes.append(pin(found.where("n_hit > 0").drop("cut_text")))
     if not passes:
         return docs.withColumn(name, _matches(finder, nothing))
     gathered = (F.flatten(F.collect_set(x)).alias(x) for x in ("hit_spans", "item_ids"))
@@ -136,7 +136,9 @@ def _with_matches(
 
 
 def _matches(finder: WindowFinder, earlier: Column) -> Column:
-    @F.arrow_udf(f"struct<n_words: long, n_hit: long, {_MATCHES_DDL}>")
+    """A text's hits, and `cut_text` if it has any. One function means one worker per task."""
+
+    @F.arrow_udf(f"struct<n_words: long, n_hit: long, {_MATCHES_DDL}, cut_text: binary>")
     def match(texts: pa.Array, known_spans: pa.Array, known_ids: pa.Array) -> pa.Array:
         rows = []
         for data, spans, ids in zip(texts, known_spans, known_ids.to_pylist()):
@@ -144,18 +146,16 @@ def _matches(finder: WindowFinder, earlier: Column) -> Column:
             new_spans, item_ids = finder.find(words)
             runs = merged_spans(spans, new_spans)
             listed = sorted(item_ids.union(ids or ()) - {None})
-            rows.append((len(words), sum(end - start for start, end in runs), runs, listed))
+            n_hit = sum(end - start for start, end in runs)
+            cut_text = _cut(data.as_py(), runs) if runs else None
+            rows.append((len(words), n_hit, runs, listed, cut_text))
         release_memory()
         return pa.array(rows, _RESULT)
 
     return match(text_bytes(), earlier["hit_spans"], earlier["item_ids"])
 
 
-def _cut(texts: pa.Array, word_spans: pa.Array) -> pa.Array:
-    def cut_one(data: bytes, spans: pa.ListScalar) -> bytes:
-        words = [word.span() for word in _WORD.finditer(data)]
-        runs = [(words[start][0], words[end - 1][1]) for start, end in merged_spans(spans)]
-        return without_spans(data, runs, _ELLIPSIS)
-
-    pairs = zip(texts.to_pylist(), word_spans)
-    return pa.array([data and cut_one(data, spans) for data, spans in pairs], pa.binary())
+def _cut(data: bytes, word_runs: list[Span]) -> bytes:
+    words = [word.span() for word in _WORD.finditer(data)]
+    runs = [(words[start][0], words[end - 1][1]) for start, end in word_runs]
+    return without_spans(data, runs, _ELLIPSIS)
