@@ -20,7 +20,11 @@ from rookery.sources.files import Files
 # estimate. In a loop its digits multiply every round, until planning takes longer than running.
 # So some rounds pass through the cache on their way, which replaces it with the measured size.
 _ROUNDS_PER_MEASUREMENT = 4
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PINNING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for Python is held outside the heap, by the executor and by its worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15m",
+}
 
 _scope: ContextVar[set[_Scratch] | None] = ContextVar("scratch_scope", default=None)
 
@@ -87,7 +91,7 @@ def pin(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    with planned_with(frame, _FREE_SHUFFLE_FILES) as planned:
+    with planned_with(frame, _PINNING) as planned:
         planned.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
