@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rookery.llm.frames import spare_name, with_fields
 from rookery.plans.checkpoints import pin
 from rookery.plans.settings import partitions_for
-from rookery.plans.skew import HotKeys
+from rookery.plans.skew import HotKeys, skew_join
 
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -105,10 +105,9 @@ def mine_token_rules(
     `min_support` of them. These are counted over all labelled URLs. One becomes a rule if it
     reaches `min_confidence` and no part of it does.
 
-    A long URL that is repeated would make all its subsets frequent. So a bad URL enters FP-growth
-    with its `mined_tokens` most telling tokens, though counting and matching see all. That also
-    bounds what is collected: the subsets of `mined_tokens` up to `max_rule_tokens`, over
-    `min_support`.
+    FP-growth knows no length limit, and a long URL that is repeated makes all its subsets frequent.
+    So it gets the `mined_tokens` most telling tokens of each URL, and combinations that reach
+    beyond those are grown by joins. `mined_tokens` only divides the work: the rules are the same.
 
     Rows with a null label are ignored, repeated rows count as often as they occur, and a null URL
     has no tokens. Without enough bad URLs there are no rules.
@@ -120,46 +119,100 @@ def mine_token_rules(
     )
     examples = pin(examples)
     needed = max(min_cases, math.ceil(min_support * examples.where("is_bad").count()), 1)
-    baskets = pin(_baskets(examples, needed, mined_tokens))
-    n_baskets = baskets.count()
-    if n_baskets < needed:
-        return []
-    miner = FPGrowth(
-        minSupport=(needed - 0.5) / n_baskets,
-        numPartitions=partitions_for(labelled.sparkSession, n_baskets * mined_tokens),
-    )
-    frequent = miner.fit(baskets).freqItemsets.where(f"size(items) <= {max_rule_tokens}")
-    candidates = [
-        TokenRule(tuple(sorted(items)), cases, 0.0) for items, cases in frequent.collect()
-    ]
-    matches = F.explode(_matching_rules(candidates, F.col("tokens"))).alias("rule")
-    confident = (
-        examples.select(matches, "is_bad")
-        .groupBy("rule")
-        .agg(F.count_if("is_bad").alias("support"), F.expr("avg(int(is_bad)) AS confidence"))
-        .where(F.col("confidence") >= min_confidence)
-    )
-    rules = [TokenRule(tuple(name.split()), *figures) for name, *figures in confident.collect()]
+    baskets = pin(_baskets(examples, needed))
+    counted = _fp_growth(baskets, needed, max_rule_tokens, mined_tokens)
+    for level in _grown_beyond(baskets, needed, min_confidence, max_rule_tokens, mined_tokens):
+        counted = counted.unionByName(level)
+    confident = counted.where(F.col("confidence") >= min_confidence).drop("cover").distinct()
+    rules = [TokenRule(tuple(tokens), *figures) for tokens, *figures in confident.collect()]
     index = _RuleIndex(rules)
     minimal = (rule for rule in rules if len(index.matches(rule.tokens)) == 1)
     return sorted(minimal, key=lambda rule: (-rule.confidence, -rule.support, rule.tokens))
 
 
-def _baskets(examples: DataFrame, needed: int, mined_tokens: int) -> DataFrame:
-    """`items`: the frequent tokens of each bad URL that most often mean a bad one."""
+def _baskets(examples: DataFrame, needed: int) -> DataFrame:
+    """`(items, n_bad, n_urls, basket)`: each distinct set of frequent tokens, most telling first."""
     mentions = examples.selectExpr("example", "is_bad", "explode(tokens) AS token")
-    counts = mentions.groupBy("token").agg(
-        F.count("*").alias("n_labelled"), F.count_if("is_bad").alias("n_rows")
-    )
-    frequent = pin(counts.where(f"n_rows >= {needed}"))
-    ranked = "sort_array(collect_list(struct(-n_rows / n_labelled AS order, token))).token"
+    n_bad = F.count_if("is_bad").alias("n_bad")
+    counts = mentions.groupBy("token").agg(n_bad, F.count("*").alias("n_rows"))
+    frequent = pin(counts.where(f"n_bad >= {needed}"))
+    ranked = "sort_array(collect_list(struct(-n_bad / n_rows AS order, token))).token"
     return (
         HotKeys.from_sizes(frequent, ["token"])
-        .join(mentions.where("is_bad"), frequent)
-        .groupBy("example")
-        .agg(F.expr(f"slice({ranked}, 1, {mined_tokens}) AS items"))
-        .select("items")
+        .join(mentions, frequent)
+        .groupBy("example", "is_bad")
+        .agg(F.expr(f"{ranked} AS items"))
+        .groupBy("items")
+        .agg(n_bad, F.count("*").alias("n_urls"))
+        .withColumn("basket", F.monotonically_increasing_id())
+    )
+
+
+def _counted(matches: DataFrame, *keys: str) -> DataFrame:
+    """Per rule, the bad URLs (`support`) among all that it matches (`cover`), and their share."""
+    totals = F.sum("n_bad").alias("support"), F.sum("n_urls").alias("cover")
+    return matches.groupBy(*keys).agg(*totals).withColumn("confidence", F.expr("support / cover"))
+
+
+def _fp_growth(baskets: DataFrame, needed: int, max_tokens: int, mined_tokens: int) -> DataFrame:
+    """The combinations frequent among the first `mined_tokens` of bad URLs, counted in all URLs.
+
+    At most the subsets of `mined_tokens` up to `max_tokens`, over the support, are collected.
+    """
+    # `needed` copies of a basket already make all its subsets frequent.
+    heads = baskets.where("n_bad > 0").select(
+        F.slice("items", 1, mined_tokens).alias("items"),
+        F.explode(F.sequence(F.lit(1), F.least("n_bad", F.lit(needed)))),
     )
+    heads, candidates = pin(heads.select("items")), []
+    if (n_heads := heads.count()) >= needed:
+        miner = FPGrowth(
+            minSupport=(needed - 0.5) / n_heads,
+            numPartitions=partitions_for(baskets.sparkSession, n_heads * mined_tokens),
+        )
+        frequent = miner.fit(heads).freqItemsets.where(f"size(items) <= {max_tokens}")
+        candidates = [TokenRule(tuple(sorted(items)), n, 0.0) for items, n in frequent.collect()]
+    matches = baskets.withColumn("rule", F.explode(_matching_rules(candidates, F.col("items"))))
+    return _counted(matches, "rule").withColumn("rule", F.split("rule", " "))
+
+
+def _grown_beyond(
+    baskets: DataFrame, needed: int, min_confidence: float, max_tokens: int, mined_tokens: int
+) -> Iterator[DataFrame]:
+    """Length by length, the combinations whose least telling token was ever kept from FP-growth.
+
+    Each grows by a more telling token. That ends where no smallest rule can follow: once it is
+    rare, or confident, or matches the same URLs as before.
+    """
+    beyond = baskets.where(f"n_bad > 0 AND size(items) > {mined_tokens}")
+    if beyond.isEmpty():
+        return
+    ends = beyond.selectExpr(f"explode(slice(items, {mined_tokens + 1}, size(items))) AS token")
+    mentions = pin(baskets.selectExpr("* EXCEPT (items)", "posexplode(items) (place, token)"))
+    matches = skew_join(mentions, ends.distinct(), "token", "left_semi").selectExpr(
+        "basket", "n_bad", "n_urls", "place AS reached", "array(token) AS rule", "0L AS covered"
+    )
+    for length in range(1, max_tokens + 1):
+        matches = pin(matches)
+        counted = _counted(matches, "rule", "covered")
+        counted = pin(counted.where(f"support >= {needed} AND cover != covered").drop("covered"))
+        yield counted
+        growing = counted.where(F.col("confidence") < min_confidence).select("rule", "cover")
+        if length == max_tokens or growing.isEmpty():
+            return
+        matches = (
+            skew_join(matches, growing, "rule")
+            .join(mentions.select("basket", "place", "token"), "basket")
+            .where("place < reached")
+            .selectExpr(
+                "basket",
+                "n_bad",
+                "n_urls",
+                "place AS reached",
+                "sort_array(array_append(rule, token)) AS rule",
+                "cover AS covered",
+            )
+        )
 
 
 class _RuleIndex:

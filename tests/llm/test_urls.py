@@ -1,7 +1,11 @@
 """All addresses here are made up for the tests."""
 
+import random
 import re
 from collections import Counter
+from itertools import combinations
+
+import pytest
 
 from rookery.llm import queries
 from rookery.llm.urls import SiteRule, TokenRule, filter_urls, mine_token_rules
@@ -54,6 +58,26 @@ def test_mining_finds_the_smallest_confident_combinations(tiny_tasks):
     assert rules == [(("host:free", "path:bets"), 8, 1.0), (("host:pills",), 9, 0.9)]
 
 
+@pytest.mark.parametrize("mined_tokens", [1, 4, 10])
+def test_mining_equals_brute_force_however_the_work_is_divided(tiny_tasks, mined_tokens):
+    rng = random.Random(3)
+    paths = [set(rng.sample("abcdefghijklmn", rng.randint(1, 13))) for _ in range(150)] * 2
+    cases = [(path, path >= set("abc") or path >= set("mn")) for path in paths]
+    cover, support = Counter(), Counter()
+    for path, is_bad in cases:
+        tokens = sorted(["host:h", *(f"path:{word}" for word in path)])
+        subsets = [subset for n in (1, 2, 3) for subset in combinations(tokens, n)]
+        cover.update(subsets)
+        support.update(subsets if is_bad else [])
+    confident = [x for x, n in support.items() if n >= 5 and n / cover[x] >= 0.8]
+    smallest = [x for x in confident if not any(set(part) < set(x) for part in confident)]
+    assert {2, 3} <= set(map(len, smallest))
+
+    rows = [(f"http://h/{'/'.join(path)}", is_bad) for path, is_bad in cases]
+    rules = mine_token_rules(frame(tiny_tasks, LABELLED, rows), mined_tokens=mined_tokens)
+    assert sorted(rules) == sorted((x, support[x], support[x] / cover[x]) for x in smallest)
+
+
 def test_token_rules_judge_what_site_rules_leave(spark):
     rules = [TokenRule(("host:free", "path:bets"), 8, 1.0)]
     urls = ["http://FREE-stuff.io/x/bets", "http://free.io/books", "http://free.org/bets"]
