@@ -9,7 +9,7 @@
 5. Where a pivot has more sets than fit one tile, only those that still share a signature with
    another group are compared across tiles. So a huge family of near copies costs linear work.
 
-No candidate is dropped, and pairs are never listed.
+No candidate is dropped, and pairs are listed only for a caller who asks for every link.
 """
 
 from __future__ import annotations
@@ -44,6 +44,8 @@ class SimilarGroups:
 
     `members` has `n_shingles`, `component_id` and `is_first` for each distinct id and text. `links`
     has `(doc_id, other_id, similarity)` between representatives, enough to connect every group.
+    With `every_link` it has each linked pair of them once, and `members` also has the
+    `representative_id` of the document's set and `n_links`: the other documents that it links with.
     """
 
     members: DataFrame
@@ -68,13 +70,18 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8
 
 
 def jaccard_join(
-    docs: DataFrame, words: int = 5, threshold: float = 0.8, block_shingles: int = 400_000
+    docs: DataFrame,
+    words: int = 5,
+    threshold: float = 0.8,
+    block_shingles: int = 400_000,
+    every_link: bool = False,
 ) -> SimilarGroups:
     """Link documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 
     Words are separated by ASCII white space, with A-Z lower-cased. A shingle is a run of `words`
     words, or the whole of a shorter text, and is known by a 64-bit hash. A similarity exactly at
     the threshold links. A tile holds about twice `block_shingles`, and always whole texts.
+    `every_link` changes no group, but a family of n near copies then gives up to n(n-1)/2 links.
 
     A null text or one without words has an empty set and is linked with nothing. A null `doc_id`
     counts as the largest, so it names a group only if all ids in it are null. Rows equal in id and
@@ -89,8 +96,11 @@ def jaccard_join(
     sets = profiles.where("n_shingles > 0").groupBy("set_key", "fewest_shared").agg(first)
     sets = pin(sets)
     nodes = join.candidates(texts, sets)
-    links, components = join.connect(nodes)
-    return SimilarGroups(_members(profiles, sets, nodes, components), _named(links, nodes))
+    links, components = join.link_all(nodes) if every_link else join.connect(nodes)
+    members = _members(profiles, sets, nodes, components)
+    if every_link:
+        members = _with_link_counts(pin(members), sets, nodes, links)
+    return SimilarGroups(members.drop("set_key"), _named(links, nodes))
 
 
 @dataclass(frozen=True)
@@ -151,6 +161,12 @@ class _Join:
         links = links.unionByName(more)
         return links, _components(links)
 
+    def link_all(self, nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Like `connect`, with the links that the groups could do without."""
+        members = self._buckets(nodes).selectExpr("pivot", "node", "weight", "node AS component")
+        links = self._verify(self._across_blocks(pin(members.distinct())), nodes, spanning=False)
+        return links, _components(links)
+
     def _signatures(self, nodes: DataFrame) -> DataFrame:
         words, scheme = self.words, self.scheme
 
@@ -229,8 +245,8 @@ class _Join:
             )
         )
 
-    def _verify(self, tiled: DataFrame, nodes: DataFrame) -> DataFrame:
-        """The links that each tile needs, beyond any `component` that its sets already have."""
+    def _verify(self, tiled: DataFrame, nodes: DataFrame, spanning: bool = True) -> DataFrame:
+        """Each tile's links; if `spanning`, those it needs beyond any `component` of its sets."""
         words, threshold = self.words, self.scheme.threshold
 
         def link(tile: pa.Table) -> pa.Table:
@@ -240,7 +256,7 @@ class _Join:
             shared = _intersections([shingle_set(x, words) for x in tile["data"].to_pylist()])
             union = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
             similar = shared * threshold.denominator >= union * threshold.numerator
-            pairs = _spanning_forest(similar, known)
+            pairs = _spanning_forest(similar, known) if spanning else np.triu(similar, 1).nonzero()
             similarity = shared[pairs] / union[pairs]
             return pa.table(
                 {"node": ids[pairs[0]], "other": ids[pairs[1]], "similarity": similarity}
@@ -312,12 +328,36 @@ def _members(
     leader = F.coalesce("leader", own)
     return skew_join(profiles, classes, "set_key", "left").select(
         *DOC_KEY,
+        "set_key",
         "n_shingles",
         F.nullif(leader["doc_id"], F.lit(LAST_ID)).alias("component_id"),
         (leader == own).alias("is_first"),
     )
 
 
+def _with_link_counts(
+    members: DataFrame, sets: DataFrame, nodes: DataFrame, links: DataFrame
+) -> DataFrame:
+    """A document links with the others of its own set, and with all those of each linked set."""
+    sizes = members.groupBy("set_key").agg(F.count("*").alias("n_rows"))
+    sized = sets.join(sizes, "set_key").join(nodes.select("set_key", "node"), "set_key", "left")
+    sized = pin(sized)
+    both_ways = links.select("node", "other").union(links.select("other", "node"))
+    candidates = sized.where("node IS NOT NULL")
+    partners = skew_join(both_ways, candidates.selectExpr("node AS other", "n_rows"), "other")
+    partners = partners.groupBy("node").agg(F.sum("n_rows").alias("n_partners"))
+    partners = partners.join(candidates.select("node", "set_key"), "node").drop("node")
+    counts = sized.join(partners, "set_key", "left").selectExpr(
+        "set_key",
+        "first.doc_id AS representative_id",
+        "n_rows - 1 + coalesce(n_partners, 0) AS n_links",
+    )
+    representative = F.nullif(F.coalesce("representative_id", "doc_id"), F.lit(LAST_ID))
+    return skew_join(members, pin(counts), "set_key", "left").withColumns(
+        {"representative_id": representative, "n_links": F.coalesce("n_links", F.lit(0))}
+    )
+
+
 def _named(links: DataFrame, nodes: DataFrame) -> DataFrame:
     ids = nodes.select("node", F.nullif(F.col("first.doc_id"), F.lit(LAST_ID)))
     named = links.join(ids.toDF("node", "doc_id"), "node")

@@ -76,6 +76,28 @@ def test_equals_brute_force_with_families_larger_than_a_tile(spark, size, percen
         assert similarity == len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= percent / 100
 
 
+def test_every_link_is_listed_and_counted_on_request(spark):
+    rng = random.Random(7)
+    original = prose(rng, 100)
+    texts = [" ".join(edited(rng, original, rng.randrange(12))) for _ in range(40)]
+    rows = list(enumerate([*texts, *texts[:6], "alone", "twice", "Twice", "", None]))
+    sets = {doc_id: shingles(text, 1) for doc_id, text in rows}
+    first = {a: min(b for b in sets if b == a or sets[a] and sets[b] == sets[a]) for a in sets}
+    linked = [
+        (a, b)
+        for a, b in combinations(sets, 2)
+        if sets[a] and 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])
+    ]
+    degrees = Counter(doc_id for pair in linked for doc_id in pair)
+
+    found = jaccard_join(documents(spark, rows), 1, 0.8, block_shingles=4000, every_link=True)
+    between_firsts = [(a, b) for a, b in linked if (first[a], first[b]) == (a, b)]
+    assert len(texts) < len(between_firsts)
+    assert rows_of(found.links.select("doc_id", "other_id")) == between_firsts
+    members = rows_of(found.members.select("doc_id", "representative_id", "n_links"))
+    assert members == [(doc_id, first[doc_id], degrees[doc_id]) for doc_id in sets]
+
+
 LONG = " ".join(prose(random.Random(0), 60_000))
 ODD_ROWS = [
     (1, None), (2, None), (3, " \t\n"), (4, "One two"), (5, "one\x0bTWO "), (5, "one\x0bTWO "),
