@@ -13,6 +13,7 @@ from rookery.llm.batches import places_in_runs
 _BITS = 21
 MAX_POSITIONS = 1 << _BITS
 _KASAI_LANE = 64
+_WORD = 8
 
 
 @dataclass(frozen=True)
@@ -41,22 +42,25 @@ def suffix_array(shard: Shard) -> np.ndarray:
     A suffix's rank is the first slot of its group of equal prefixes. Each round splits groups by
     the rank `depth` bytes further on. A suffix that is alone in its group is never touched again.
     """
-    slots = np.arange(len(shard.data))
+    slots = np.arange(len(shard.data), dtype=np.int32)
     rank = np.empty(len(slots), np.int32)
     keys, depth, last_symbol = _packed_prefixes(shard)
-    keys, unsorted = _sorted_together(keys, slots)
+    unsorted = slots.astype(np.int64)
+    _sort_together(keys, unsorted)
     alone = (keys & last_symbol) == 0
     while True:
         opens_group = np.ones(len(slots) + 1, bool)
         np.not_equal(keys[1:], keys[:-1], out=opens_group[1:-1])
         opens_group[:-1] |= alone
-        groups = np.maximum.accumulate(slots * opens_group[:-1])
-        rank[unsorted] = groups
-        tied = np.flatnonzero(~(opens_group[:-1] & opens_group[1:]))
-        if not len(tied):
+        groups = slots * opens_group[:-1]
+        rank[unsorted] = np.maximum.accumulate(groups, out=groups)
+        tied = ~(opens_group[:-1] & opens_group[1:])
+        if not tied.any():
             break
         unsorted, slots = unsorted[tied], slots[tied]
-        keys, unsorted = _sorted_together(groups[tied] << _BITS | rank[depth:][unsorted], unsorted)
+        keys = np.left_shift(groups[tied], _BITS, out=keys[: len(slots)], dtype=np.int64)
+        keys |= rank[depth:].take(unsorted)
+        _sort_together(keys, unsorted)
         depth, alone = 2 * depth, False
     order = np.empty(len(rank), np.int64)
     order[rank] = np.arange(len(rank))
@@ -68,7 +72,7 @@ def _packed_prefixes(shard: Shard) -> tuple[np.ndarray, int, int]:
     alphabet = np.cumsum(np.bincount(shard.data, minlength=256) > 0).astype(np.uint16)
     width = int(alphabet[-1]).bit_length()
     depth, size = 2 * _BITS // width, len(shard.data)
-    symbols = np.pad(alphabet[shard.data], (0, depth))
+    symbols = np.pad(alphabet.take(shard.data), (0, depth))
     keys = np.zeros(size, np.int64)
     for ahead in range(depth):
         keys <<= width
@@ -76,13 +80,13 @@ def _packed_prefixes(shard: Shard) -> tuple[np.ndarray, int, int]:
     return keys, depth, (1 << width) - 1
 
 
-def _sorted_together(keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _sort_together(keys: np.ndarray, positions: np.ndarray) -> None:
+    """Sort both arrays in place, by key and then by position."""
     keys <<= _BITS
     keys |= positions
     keys.sort()
-    positions = keys & (MAX_POSITIONS - 1)
+    np.bitwise_and(keys, MAX_POSITIONS - 1, out=positions)
     keys >>= _BITS
-    return keys, positions
 
 
 def common_prefixes(shard: Shard, order: np.ndarray, enough: int) -> np.ndarray:
@@ -92,23 +96,29 @@ def common_prefixes(shard: Shard, order: np.ndarray, enough: int) -> np.ndarray:
     resumes there. The text is cut into lanes that all advance together.
     """
     size = len(order)
-    before = np.full(size, size - 1)
+    left = np.pad(shard.left, (0, -size % _KASAI_LANE))
+    before = np.full(len(left), size - 1, np.int32)
     before[order[1:]] = order[:-1]
-    most = np.minimum(np.minimum(shard.left, shard.left[before]), enough)
-    data = np.pad(shard.data, (0, enough))
+    most = np.minimum(np.minimum(left, left.take(before)), enough)
+    # One row per step, so that a step reads and writes neighbouring memory.
+    before, most = (x.reshape(-1, _KASAI_LANE).T.copy() for x in (before, most))
+    data = np.pad(shard.data, (0, _KASAI_LANE + enough + _WORD))
+    words = np.ndarray(len(data) - _WORD + 1, "<u8", data, strides=(1,))
     ahead = sliding_window_view(data, enough)
-    prefixes = np.empty(size, np.int32)
-    shared = np.zeros(size // _KASAI_LANE + 1, np.int64)
-    for step in range(min(_KASAI_LANE, size)):
-        own = np.arange(step, size, _KASAI_LANE)
-        other, limit = before[own], most[own]
-        shared = np.maximum(shared[: len(own)] - 1, 0)
-        mine, theirs = own + shared, other + shared
-        longer = np.flatnonzero((shared < limit) & (data[mine] == data[theirs]))
-        gain = (ahead[mine[longer]] != ahead[theirs[longer]]).argmax(axis=1)
-        shared[longer] = np.minimum(shared[longer] + np.where(gain, gain, enough), limit[longer])
-        prefixes[own] = shared
-    return prefixes
+    prefixes = np.empty_like(most)
+    lanes = np.arange(0, size, _KASAI_LANE)
+    shared = np.zeros(len(lanes), np.int64)
+    for step, (other, limit) in enumerate(zip(before, most)):
+        shared = np.maximum(shared - 1, 0)
+        mine, theirs = lanes + step + shared, other + shared
+        # Most comparisons end within one machine word, at its lowest differing bit.
+        differing = words[mine] ^ words[theirs]
+        gain = (np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3).astype(np.int64)
+        longer = np.flatnonzero((gain == _WORD) & (shared + _WORD < limit))
+        further = (ahead[mine[longer]] != ahead[theirs[longer]]).argmax(axis=1)
+        gain[longer] = np.where(further, further, enough)
+        prefixes[step] = shared = np.minimum(shared + gain, limit)
+    return prefixes.T.ravel()[:size]
 
 
 @dataclass
