@@ -159,7 +159,8 @@ def _lowest_hashes(data: bytes, length: int) -> tuple[np.ndarray, np.ndarray]:
 def _repeated_spans(fragments: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """`(doc_id, text_hash, start, end)`: possibly overlapping spans that cover all repeats."""
     order = ["anchor", *DOC_KEY, "start"]
-    ranged = fragments.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range partitioning reads its input twice, first to find the bounds.
+    ranged = pin(fragments).repartitionByRange(*order).sortWithinPartitions(*order)
     found = pin(
         ranged.withColumn("task", F.spark_partition_id()).mapInArrow(
             partial(_search_shards, length=length, shard_bytes=shard_bytes),
