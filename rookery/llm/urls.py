@@ -131,7 +131,7 @@ def mine_token_rules(
 
 
 def _baskets(examples: DataFrame, needed: int) -> DataFrame:
-    """`(items, n_bad, n_urls, basket)`: each distinct set of frequent tokens, most telling first."""
+    """`(items, n_bad, n_urls, basket)`: each set of frequent tokens, most telling first."""
     mentions = examples.selectExpr("example", "is_bad", "explode(tokens) AS token")
     n_bad = F.count_if("is_bad").alias("n_bad")
     counts = mentions.groupBy("token").agg(n_bad, F.count("*").alias("n_rows"))
