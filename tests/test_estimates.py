@@ -141,10 +141,12 @@ def test_broker_scores_are_exact_when_every_follower_is_a_source(spark):
 CHAINS = [(3 * i + step, 3 * i + step + 1) for i in range(1000) for step in (0, 1)]
 FANS = [(21 * i + 1 + j, 21 * i) for i in range(200) for j in range(10)]
 IDOLS = [(21 * i, 21 * i + 11 + j) for i in range(200) for j in range(10)]
+HOT_SINK = [(10_000 + i, -1) for i in range(100_000)]
 LOCAL_BROKERS = {
     "chains": CHAINS,
     "bow ties": FANS + IDOLS,
     "joined bow ties": FANS + IDOLS + [(idol, -1) for _, idol in IDOLS],
+    "bow ties beside a hot sink": FANS + IDOLS + HOT_SINK,
 }
 
 
@@ -154,3 +156,9 @@ def test_sources_are_added_until_local_brokers_are_found(spark, edges):
     rows = rows_of(approx_broker_scores(frame(spark, "follow_edges", edges)).rows)
     assert sum(exact[user] for _, user, _ in rows) >= 0.85 * sum(sorted(exact.values())[-100:])
     assert share(near(score, exact[user], 0.5) for _, user, score in rows) >= 0.7
+
+
+def test_padding_does_not_settle_the_scores_of_a_few_listed_brokers(spark):
+    edges = CHAINS[:10] + HOT_SINK[:5000]
+    rows = rows_of(approx_broker_scores(frame(spark, "follow_edges", edges)).rows)
+    assert {user: score for _, user, score in rows if score} == {3 * i + 1: 1 for i in range(5)}
