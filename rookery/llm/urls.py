@@ -96,17 +96,16 @@ def mine_token_rules(
     min_support: float = 0.002,
     min_confidence: float = 0.8,
     min_cases: int = 5,
-    max_rule_tokens: int = 3,
     mined_tokens: int = 10,
 ) -> list[TokenRule]:
     """The token combinations that mark bad URLs in `(url, is_bad)`, most confident first.
 
     FP-growth finds the combinations that occur in `min_cases` bad URLs and in the share
     `min_support` of them. These are counted over all labelled URLs. One becomes a rule if it
-    reaches `min_confidence` and no part of it does.
+    reaches `min_confidence` and no part of it does, however many tokens that takes.
 
-    FP-growth knows no length limit, and a long URL that is repeated makes all its subsets frequent.
-    So it gets the `mined_tokens` most telling tokens of each URL, and combinations that reach
+    FP-growth lists all that is frequent, and a long URL that is repeated makes all its subsets so.
+    It thus gets the `mined_tokens` most telling tokens of each URL, and combinations that reach
     beyond those are grown by joins. `mined_tokens` only divides the work: the rules are the same.
 
     Rows with a null label are ignored, repeated rows count as often as they occur, and a null URL
@@ -120,8 +119,8 @@ def mine_token_rules(
     examples = pin(examples)
     needed = max(min_cases, math.ceil(min_support * examples.where("is_bad").count()), 1)
     baskets = pin(_baskets(examples, needed))
-    counted = _fp_growth(baskets, needed, max_rule_tokens, mined_tokens)
-    for level in _grown_beyond(baskets, needed, min_confidence, max_rule_tokens, mined_tokens):
+    counted = _fp_growth(baskets, needed, mined_tokens)
+    for level in _grown_beyond(baskets, needed, min_confidence, mined_tokens):
         counted = counted.unionByName(level)
     confident = counted.where(F.col("confidence") >= min_confidence).drop("cover").distinct()
     rules = [TokenRule(tuple(tokens), *figures) for tokens, *figures in confident.collect()]
@@ -154,10 +153,10 @@ def _counted(matches: DataFrame, *keys: str) -> DataFrame:
     return matches.groupBy(*keys).agg(*totals).withColumn("confidence", F.expr("support / cover"))
 
 
-def _fp_growth(baskets: DataFrame, needed: int, max_tokens: int, mined_tokens: int) -> DataFrame:
+def _fp_growth(baskets: DataFrame, needed: int, mined_tokens: int) -> DataFrame:
     """The combinations frequent among the first `mined_tokens` of bad URLs, counted in all URLs.
 
-    At most the subsets of `mined_tokens` up to `max_tokens`, over the support, are collected.
+    At most the subsets of `mined_tokens`, over the support, are collected.
     """
     # `needed` copies of a basket already make all its subsets frequent.
     heads = baskets.where("n_bad > 0").select(
@@ -170,19 +169,20 @@ def _fp_growth(baskets: DataFrame, needed: int, max_tokens: int, mined_tokens: i
             minSupport=(needed - 0.5) / n_heads,
             numPartitions=partitions_for(baskets.sparkSession, n_heads * mined_tokens),
         )
-        frequent = miner.fit(heads).freqItemsets.where(f"size(items) <= {max_tokens}")
+        frequent = miner.fit(heads).freqItemsets
         candidates = [TokenRule(tuple(sorted(items)), n, 0.0) for items, n in frequent.collect()]
     matches = baskets.withColumn("rule", F.explode(_matching_rules(candidates, F.col("items"))))
     return _counted(matches, "rule").withColumn("rule", F.split("rule", " "))
 
 
 def _grown_beyond(
-    baskets: DataFrame, needed: int, min_confidence: float, max_tokens: int, mined_tokens: int
+    baskets: DataFrame, needed: int, min_confidence: float, mined_tokens: int
 ) -> Iterator[DataFrame]:
     """Length by length, the combinations whose least telling token was ever kept from FP-growth.
 
     Each grows by a more telling token. That ends where no smallest rule can follow: once it is
-    rare, or confident, or matches the same URLs as before.
+    rare, or confident, or matches the same good URLs as before. A rule would then be at least as
+    confident without the last token.
     """
     beyond = baskets.where(f"n_bad > 0 AND size(items) > {mined_tokens}")
     if beyond.isEmpty():
@@ -190,18 +190,23 @@ def _grown_beyond(
     ends = beyond.selectExpr(f"explode(slice(items, {mined_tokens + 1}, size(items))) AS token")
     mentions = pin(baskets.selectExpr("* EXCEPT (items)", "posexplode(items) (place, token)"))
     matches = skew_join(mentions, ends.distinct(), "token", "left_semi").selectExpr(
-        "basket", "n_bad", "n_urls", "place AS reached", "array(token) AS rule", "0L AS covered"
+        "basket",
+        "n_bad",
+        "n_urls",
+        "place AS reached",
+        "array(token) AS rule",
+        "-1L AS good_before",
     )
-    for length in range(1, max_tokens + 1):
+    while True:
         matches = pin(matches)
-        counted = _counted(matches, "rule", "covered")
-        counted = pin(counted.where(f"support >= {needed} AND cover != covered").drop("covered"))
+        counted = _counted(matches, "rule", "good_before").where(f"support >= {needed}")
+        counted = pin(counted.where("cover - support != good_before").drop("good_before"))
         yield counted
-        growing = counted.where(F.col("confidence") < min_confidence).select("rule", "cover")
-        if length == max_tokens or growing.isEmpty():
+        growing = counted.where(F.col("confidence") < min_confidence)
+        if growing.isEmpty():
             return
         matches = (
-            skew_join(matches, growing, "rule")
+            skew_join(matches, growing.selectExpr("rule", "cover - support AS good"), "rule")
             .join(mentions.select("basket", "place", "token"), "basket")
             .where("place < reached")
             .selectExpr(
@@ -210,7 +215,7 @@ def _grown_beyond(
                 "n_urls",
                 "place AS reached",
                 "sort_array(array_append(rule, token)) AS rule",
-                "cover AS covered",
+                "good AS good_before",
             )
         )
 

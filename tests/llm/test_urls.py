@@ -66,18 +66,32 @@ def test_mining_equals_brute_force_however_the_work_is_divided(tiny_tasks, mined
     cover, support = Counter(), Counter()
     for path, is_bad in cases:
         tokens = sorted(["host:h", *(f"path:{word}" for word in path)])
-        subsets = [subset for n in (1, 2, 3) for subset in combinations(tokens, n)]
+        subsets = [subset for n in range(len(tokens)) for subset in combinations(tokens, n + 1)]
         cover.update(subsets)
         support.update(subsets if is_bad else [])
     confident = [x for x, n in support.items() if n >= 5 and n / cover[x] >= 0.8]
-    smallest = [x for x in confident if not any(set(part) < set(x) for part in confident)]
-    assert {2, 3} <= set(map(len, smallest))
+    smallest = []
+    for tokens in sorted(confident, key=len):
+        if not any(map(set(tokens).issuperset, smallest)):
+            smallest.append(tokens)
+    assert {2, 3, 4} <= set(map(len, smallest))
 
     rows = [(f"http://h/{'/'.join(path)}", is_bad) for path, is_bad in cases]
     rules = mine_token_rules(frame(tiny_tasks, LABELLED, rows), mined_tokens=mined_tokens)
     assert sorted(rules) == sorted((x, support[x], support[x] / cover[x]) for x in smallest)
 
 
+@pytest.mark.parametrize("mined_tokens", [1, 10])
+def test_a_rule_has_as_many_tokens_as_it_takes(spark, mined_tokens):
+    bad = "http://h/a/b/c/d/e"
+    good = [f"http://h/{'/'.join(path)}" for path in combinations("abcde", 4)]
+    rows = [(url, url == bad) for url in [bad, *good]] * 6
+    rules = mine_token_rules(frame(spark, LABELLED, rows), mined_tokens=mined_tokens)
+    assert rules == [(tuple(f"path:{word}" for word in "abcde"), 6, 1.0)]
+    judged = collected(filter_urls(pages(spark, [bad, *good]), [], rules), "url", "verdict")
+    assert set(judged) == {(bad, "block"), *((url, "allow") for url in good)}
+
+
 def test_token_rules_judge_what_site_rules_leave(spark):
     rules = [TokenRule(("host:free", "path:bets"), 8, 1.0)]
     urls = ["http://FREE-stuff.io/x/bets", "http://free.io/books", "http://free.org/bets"]
