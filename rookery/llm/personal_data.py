@@ -51,7 +51,8 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.8) -> DataFram
     Seeds are matched leftmost and without overlap within each kind. An IP address needs parts up to
     255, a card 14 to 19 digits that pass the Luhn check, and a phone number 10 to 15 digits; a
     match that fails is dropped. A `learned` span touches no seed. It has an @ or five digits, and
-    stands in a pattern whose distinct identifiers are personal data with `min_confidence`.
+    stands in a pattern that reaches `min_confidence`: its distinct identifiers are known personal
+    data either mostly, or far more often than those of the rest of the corpus.
 
     A null or empty text has no spans. Copies of a text, like repeated rows, get equal spans and add
     no evidence. A null `doc_id` is treated like any other. An empty table gives no rows.
@@ -172,6 +173,10 @@ def _bootstrap(occurrences: DataFrame, min_confidence: float) -> DataFrame:
 
     A seed scores 1. A pattern's confidence is the mean score of its distinct instances, and an
     instance found by trusted patterns scores a little less than the best of them.
+
+    An unknown instance may be personal data too, so in that mean it weighs only what chance would
+    have brought with it: the known instances outside the pattern per unknown one in the corpus, and
+    1 at most. One over the pattern's support is added, so a few seeds cannot vouch for a flood.
     """
     if not 0 < min_confidence <= 1:
         raise ValueError("min_confidence must be above 0 and at most 1")
@@ -181,16 +186,26 @@ def _bootstrap(occurrences: DataFrame, min_confidence: float) -> DataFrame:
     hot_instances, hot_patterns = (HotKeys.find(edges, [end]) for end in ("instance", "pattern"))
     evidence = seeds = edges.where("is_seed").selectExpr("instance", "1D AS score")
     trusted = edges.selectExpr("pattern", "0D AS confidence", "0 AS round").limit(0)
+    n_instances = edges.select("instance").distinct().count()
     # Sums of decimals are exact, so no order of addition can tip a pattern over the threshold.
-    confidence = F.expr(f"double(sum(cast(score AS decimal(10, 9)))) / (count(*) + {_DOUBT})")
+    tallies = (
+        "double(sum(cast(score AS decimal(10, 9)))) AS total",
+        "count(score) AS support",
+        "count_if(score IS NULL) AS unseen",
+    )
     number = 0
     while True:
         number += 1
-        scores = evidence.groupBy("instance").agg(F.max("score").alias("score"))
+        scores = pin(evidence.groupBy("instance").agg(F.max("score").alias("score")))
+        n_known = scores.count()
+        by_chance = (n_known - F.col("support")) / max(n_instances - n_known, 1)
+        weight = F.least(by_chance + F.expr("try_divide(1, support)"), F.lit(1.0))
+        confidence = F.col("total") / (F.col("support") + weight * F.col("unseen") + _DOUBT)
         new = pin(
             hot_instances.join(edges, scores, "left")
             .groupBy("pattern")
-            .agg(confidence.alias("confidence"), F.lit(number).alias("round"))
+            .agg(*map(F.expr, tallies))
+            .select("pattern", confidence.alias("confidence"), F.lit(number).alias("round"))
             .where(F.col("confidence") >= min_confidence)
             .join(trusted.select("pattern"), "pattern", "left_anti")
         )

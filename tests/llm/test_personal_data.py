@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from rookery.llm import queries
 from rookery.llm.personal_data import find_personal_data, learn_patterns, mask_personal_data
 from tests.llm.support import collected, documents, frozen, prose, stored
@@ -62,7 +64,8 @@ def test_very_long_runs_neither_stall_nor_overflow(spark):
     assert set(found) == {(1, ()), (2, ()), (3, ()), (4, (("email", 0, 100_001),))}
 
 
-def test_patterns_find_identifiers_which_teach_further_patterns(tiny_tasks):
+@pytest.mark.parametrize("options", [{"min_confidence": 0.7}, {}], ids=["lenient", "default"])
+def test_patterns_find_identifiers_which_teach_further_patterns(tiny_tasks, options):
     rng = random.Random(0)
     mentions = [f"reach me at user{i}@example.org" for i in range(200)]
     mentions += [f"reach me at KX-{i:05d}" for i in range(30)]
@@ -71,12 +74,23 @@ def test_patterns_find_identifiers_which_teach_further_patterns(tiny_tasks):
     texts = [" ".join([*prose(rng, 3), mention, *prose(rng, 3)]) for mention in mentions]
     probe = "😀 Member number: 555 0142, order total 123456, reach me at home"
     docs = documents(tiny_tasks, [*enumerate(texts), (-1, probe)])
-    rounds = {row.pattern: row.round for row in learn_patterns(docs, 0.7).collect()}
+    rounds = {row.pattern: row.round for row in learn_patterns(docs, **options).collect()}
     assert rounds == {"at _": 1, "me at _": 1, "number _": 2, "member number _": 2}
-    masked = dict(collected(mask_personal_data(docs, 0.7), "doc_id", "text").keys())
+    masked = dict(collected(mask_personal_data(docs, **options), "doc_id", "text").keys())
     assert masked[-1] == probe.replace("555 0142", "<LEARNED>")
 
 
+@pytest.mark.parametrize("unknown, orders", [(49, 0), (1000, 300)])
+def test_unknown_identifiers_do_not_discredit_a_telling_pattern(spark, unknown, orders):
+    hidden = [f"reach me at KX-{i:05d}" for i in range(unknown)]
+    texts = hidden + [f"reach me at user{i}@example.org" for i in range(200)]
+    texts += [f"order total {i:06d}" for i in range(orders)]
+    texts += [f"order total shop{i}@example.org" for i in range(orders // 20)]
+    found = collected(find_personal_data(documents(spark, enumerate(texts))), "text", "spans")
+    learned = [text for text, spans in found if any(span[0] == "learned" for span in spans)]
+    assert sorted(learned) == hidden
+
+
 def test_masking_merges_overlaps_and_leaves_clean_texts(spark):
     texts = {
         "é😀 a@b.cd, 1.2.3.4\n+4242 4242 4242 42!": "é😀 <EMAIL>, <IP>\n<PHONE>!",
