@@ -18,6 +18,10 @@ STEM_LENGTHS = range(3, 9)
 # Keeps odds within floating point.
 _MAX_SCORE = 30.0
 _REMEMBERED_STEPS = 8
+# Fitting passes messages in blocks of whole sequences, small enough for the processor's cache.
+_BLOCK_TOKENS = 1 << 15
+# Roughly the variance that a fit leaves per tagged token. It sizes steps and moves no optimum.
+_LEFT_VARIANCE = 0.01
 
 
 def word_features(word: str) -> list[str]:
@@ -82,6 +86,9 @@ class Tagger:
         word = np.repeat(np.arange(n_words), [len(each) for each in per_word])
         sections = np.cumsum([len(names), n_words, n_words, 1])
         adjacent = np.sum(tags[1:] & tags[:-1] & inside)
+        starts = np.flatnonzero(tokens.opens)
+        starts = starts[np.diff(starts // _BLOCK_TOKENS, prepend=-1) > 0].tolist()
+        blocks = list(map(slice, starts, [*starts[1:], None]))
 
         def summed(per_token: np.ndarray, pairs: float) -> np.ndarray:
             """Per weight, the sum of `per_token` over the tokens that it applies to."""
@@ -95,17 +102,25 @@ class Tagger:
                 ]
             )
 
-        def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        # Weights are searched in units of their curvature, so common words do not slow rare ones.
+        uses = summed(np.full(len(tags), tags.mean()), adjacent)
+        units = 1 / np.sqrt(penalty + _LEFT_VARIANCE * (uses + 1))
+
+        def loss(scaled: np.ndarray) -> tuple[float, np.ndarray]:
+            weights = scaled * units
             features, as_previous, as_next, (bias,), (cohesion,) = np.split(weights, sections)
             own = np.bincount(word, features[feature], n_words).astype(float)
             scores = tokens.scores(own, as_previous, as_next) + bias
-            ones, pairs, log_partition = forward_backward(scores, cohesion, tokens.opens)
+            ones, pairs, log_partition = np.empty(len(scores)), 0.0, 0.0
+            for at in blocks:
+                ones[at], both, part = forward_backward(scores[at], cohesion, tokens.opens[at])
+                pairs, log_partition = pairs + both.sum(), log_partition + part
             observed = scores[tags].clip(max=_MAX_SCORE).sum() + cohesion * adjacent
             value = log_partition - observed + penalty / 2 * weights @ weights
-            return value, summed(ones - tags, pairs.sum() - adjacent) + penalty * weights
+            return value, units * (summed(ones - tags, pairs - adjacent) + penalty * weights)
 
         features, as_previous, as_next, bias, cohesion = np.split(
-            minimise(loss, sections[-1] + 1), sections
+            units * minimise(loss, sections[-1] + 1), sections
         )
         sides = (_notable(tokens.vocabulary, weights) for weights in (as_previous, as_next))
         return cls(_notable(names, features), *sides, bias.item(), cohesion.item())

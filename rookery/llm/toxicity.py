@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +32,6 @@ _PASSAGE_WORDS = 16
 _N_SIGNALS = 3
 # A cue is at least this many times as common in toxic documents as in others.
 _MIN_LIFT = 10
-_MAX_CUES = 10_000
 _TAGGED = pa.struct({"signals": pa.list_(pa.float64()), "toxic_spans": SPANS})
 
 
@@ -59,15 +59,24 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_toxic: int = 1000, max_harmless: int = 4000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_toxic: int = 1000,
+    max_harmless: int = 4000,
+    max_passages: int | None = None,
+    max_cues: int | None = None,
 ) -> ToxicityModel:
     """Learn from `(doc_id, toxic)` labels, on a sample of at most so many documents of each class.
 
+    All cues and all passages of the sample are used, and fitted in one process. Where that takes
+    too much memory, set `max_passages` (see `fit_tagger`) or `max_cues` (see `tag_words`), at the
+    price of rare cues.
+
     Labels with a null in them or without a document are ignored, and of contradicting labels the
     toxic one counts. Without toxic examples no word is tagged and all scores are low.
     """
     sample = _labelled_sample(docs, labels, max_toxic, max_harmless)
-    tagger = fit_tagger(tag_words(sample))
+    tagger = fit_tagger(tag_words(sample, max_cues), max_passages)
     tagged = _tagged(tagger, F.col("text"))["signals"]
     rows = sorted(sample.select(tagged, "toxic").collect())
     # One imagined harmless document without signals anchors the intercept.
@@ -75,14 +84,15 @@ def train_toxicity(
     return ToxicityModel(tagger, _logistic(signals, np.array([0, *(row[1] for row in rows)])))
 
 
-def tag_words(sample: DataFrame) -> DataFrame:
+def tag_words(sample: DataFrame, max_cues: int | None = None) -> DataFrame:
     """`(words, tags, has_cue)`: short passages of `(doc_id, text, toxic)` with toxic words marked.
 
     A word is marked if its document is toxic and it has a *cue*: a whole word or stem that toxic
-    documents have far more often than others, by more than chance explains.
+    documents have far more often than others, by more than chance explains. If `max_cues` is
+    given, only so many of the strongest count.
     """
     worded = sample.select("doc_id", "toxic", _words(F.col("text")).alias("words"))
-    cues = _cues(worded)
+    cues = _cues(worded, max_cues)
     firsts = f"sequence(1, size(words), {_PASSAGE_WORDS})"
     passages = worded.where("size(words) > 0").selectExpr(
         "toxic", f"explode(transform({firsts}, i -> slice(words, i, {_PASSAGE_WORDS}))) AS words"
@@ -93,24 +103,29 @@ def tag_words(sample: DataFrame) -> DataFrame:
     )
 
 
-def fit_tagger(passages: DataFrame, max_passages: int = 8000) -> Tagger:
+def fit_tagger(passages: DataFrame, max_passages: int | None = None) -> Tagger:
     """Fit the field to `words` and their boolean `tags`.
 
-    It sees at most `max_passages` passages with a tag (or with `has_cue`, if that column is there)
-    and as many without, drawn by hash.
+    It sees all passages. If `max_passages` is given, it sees at most so many with a tag (or with
+    `has_cue`, if that column is there) and as many without, drawn by hash.
     """
     telling = F.col("has_cue") if "has_cue" in passages.columns else F.array_max("tags")
     usable = passages.where("size(words) = size(tags)")
     usable = pin(usable.select("words", "tags", telling.alias("telling")))
-    rows = [
-        row
-        for wanted in ("telling", "NOT telling")
-        for row in usable.where(wanted).orderBy(F.xxhash64("words", "tags")).take(max_passages)
-    ]
-    tags = np.array([bool(tag) for row in rows for tag in row.tags], bool)
-    if not tags.any():
+    words, tags = [], bytearray()
+    for wanted in ("telling", "NOT telling"):
+        drawn = usable.where(wanted).orderBy(F.xxhash64("words", "tags"))
+        for batch in _at_most(drawn, max_passages).toArrow().to_batches():
+            for row in batch.to_pylist():
+                words.append([sys.intern((x or "").lower()) for x in row["words"]])
+                tags.extend(map(bool, row["tags"]))
+    if not any(tags):
         return Tagger({}, {}, {}, -math.inf, 0.0)
-    return Tagger.fit(Tokens.of([[(x or "").lower() for x in row.words] for row in rows]), tags)
+    return Tagger.fit(Tokens.of(words), np.frombuffer(tags, bool))
+
+
+def _at_most(rows: DataFrame, most: int | None) -> DataFrame:
+    return rows if most is None else rows.limit(most)
 
 
 def _words(text: Column) -> Column:
@@ -154,7 +169,7 @@ def _labelled_sample(
     return pin(sample.drop("lowest").join(F.broadcast(copies), "doc_id", "left_anti"))
 
 
-def _cues(worded: DataFrame) -> list[str]:
+def _cues(worded: DataFrame, max_cues: int | None) -> list[str]:
     """The features of words that tell toxic documents, counting each word once per document."""
     toxic_id = F.when(F.col("toxic"), F.col("doc_id"))
     per_word = pin(
@@ -188,7 +203,8 @@ def _cues(worded: DataFrame) -> list[str]:
         .where(f"in_several AND hits / {hits} >= {_MIN_LIFT} * misses / {misses}")
         .where(F.col("surprise") >= math.log(n_words))
     )
-    return [row.cue for row in cues.orderBy(F.desc("surprise"), "cue").take(_MAX_CUES)]
+    strongest = _at_most(cues.orderBy(F.desc("surprise"), "cue"), max_cues)
+    return [row.cue for row in strongest.collect()]
 
 
 def _logistic(signals: np.ndarray, labels: np.ndarray, penalty: float = 0.3) -> tuple[float, ...]:

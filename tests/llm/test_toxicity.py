@@ -9,7 +9,7 @@ import pytest
 
 from rookery.llm import queries
 from rookery.llm.crf import Tokens, forward_backward
-from rookery.llm.toxicity import drop_toxic, fit_tagger, score_toxicity, train_toxicity
+from rookery.llm.toxicity import drop_toxic, fit_tagger, score_toxicity, tag_words, train_toxicity
 from tests.llm.support import collected, documents, prose, stored
 from tests.support.frames import frame
 
@@ -54,6 +54,26 @@ def test_tagged_words_teach_context(spark):
     assert (marginals > 0.5).tolist() == [False, True, False, False]
 
 
+def test_rare_cues_get_weight_among_many_passages(spark):
+    rare = [f"{letter * 3}ix" for letter in "abcdefhijk"]
+    rows = [([f"w{a}", "grumbox", f"w{b}"], [False, True, False]) for a, b in np.ndindex(200, 150)]
+    rows += [(["wab", word, "wak"], [False, True, False]) for word in rare] * 5
+    rows += [(["wab", f"w{i}", "wak"], [False] * 3) for i in range(200)]
+    tagger = fit_tagger(spark.createDataFrame(rows, "words array<string>, tags array<boolean>"))
+    assert sum(tagger.features.get(f"{word} ", 0) > 0 for word in rare) == len(rare)
+    marginals = tagger.marginals(Tokens.of([["wab", word, "wak"] for word in rare]))
+    assert (marginals > 0.5).tolist() == [False, True, False] * len(rare)
+
+
+def test_every_cue_is_tagged(spark):
+    insults = [chr(0x4E00 + i) for i in range(10_050)]
+    rows = [(i, " ".join(insults), True) for i in range(8)]
+    rows += [(i, " ".join(map(str, range(1000))), False) for i in range(8, 208)]
+    passages = tag_words(frame(spark, "doc_id bigint, text string, toxic boolean", rows))
+    tagged = passages.selectExpr("inline(arrays_zip(words, tags))").where("tags")
+    assert tagged.distinct().count() == len(insults)
+
+
 def test_scores_and_offsets_of_odd_rows(spark, model):
     long_text = " ".join(prose(random.Random(1), 200_000, 3000))
     spans = {
