@@ -5,13 +5,19 @@ All sequences of a batch lie end to end in flat arrays, and `opens` marks the fi
 
 from __future__ import annotations
 
+import tempfile
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain, repeat
+from operator import methodcaller
+from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+
+from rookery.llm.batches import release_memory
 
 # The beginnings of a word that are features, so that unseen inflections are recognised.
 STEM_LENGTHS = range(3, 9)
@@ -23,6 +29,9 @@ _BLOCK_TOKENS = 1 << 15
 # Roughly the variance that a fit leaves per tagged token. It sizes steps and moves no optimum.
 _LEFT_VARIANCE = 0.01
 
+# The numbers of some words, their sums as own, previous and next word, and sums over all tokens.
+Sums = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def word_features(word: str) -> list[str]:
     """A word followed by a space, and its stems."""
@@ -54,6 +63,49 @@ class Tokens:
         return scores
 
 
+@dataclass(frozen=True)
+class Examples:
+    """One shard of tagged tokens. `numbers` places its words in the vocabulary of all shards."""
+
+    tokens: Tokens
+    tags: np.ndarray
+    numbers: np.ndarray
+
+    def uses(self) -> Sums:
+        """How often each word occurs, and the counts of tokens, of tag 1 and of 1 after 1."""
+        return self._summed(np.ones(len(self.tags)), self.tags.sum(), self._adjacent())
+
+    def errors(self, by_word: np.ndarray, bias: float, cohesion: float) -> Sums:
+        """The gradient of the loss by each of the arguments, and last the loss itself."""
+        opens = self.tokens.opens
+        scores = self.tokens.scores(*by_word[:, self.numbers]) + bias
+        starts = np.flatnonzero(opens)
+        starts = starts[np.diff(starts // _BLOCK_TOKENS, prepend=-1) > 0].tolist()
+        ones, pairs, log_partition = np.empty(len(scores)), 0.0, 0.0
+        for at in map(slice, starts, [*starts[1:], None]):
+            ones[at], both, part = forward_backward(scores[at], cohesion, opens[at])
+            pairs, log_partition = pairs + both.sum(), log_partition + part
+        adjacent = self._adjacent()
+        observed = scores[self.tags].clip(max=_MAX_SCORE).sum() + cohesion * adjacent
+        return self._summed(ones - self.tags, pairs - adjacent, log_partition - observed)
+
+    def _adjacent(self) -> int:
+        return np.sum(self.tags[1:] & self.tags[:-1] & ~self.tokens.opens[1:])
+
+    def _summed(self, per_token: np.ndarray, *totals: float) -> Sums:
+        codes, inside, n_words = self.tokens.codes, ~self.tokens.opens[1:], len(self.numbers)
+        by_word = [
+            np.bincount(codes, per_token, n_words),
+            np.bincount(codes[:-1], per_token[1:] * inside, n_words),
+            np.bincount(codes[1:], per_token[:-1] * inside, n_words),
+        ]
+        return self.numbers, np.array(by_word), np.array([per_token.sum(), *totals])
+
+
+# Applies a function to every shard, wherever that is kept.
+EachShard = Callable[[Callable[[Examples], Sums]], Iterable[Sums]]
+
+
 @dataclass(frozen=True)
 class Tagger:
     """Weights for tag 1: of features, of neighbouring words, of the tag itself and of 1 after 1.
@@ -78,56 +130,97 @@ class Tagger:
         return forward_backward(scores, self.cohesion, tokens.opens)[0]
 
     @classmethod
-    def fit(cls, tokens: Tokens, tags: np.ndarray, penalty: float = 0.3) -> Tagger:
-        """Maximise the conditional likelihood of the tags, less an L2 penalty."""
-        per_word = [word_features(word) for word in tokens.vocabulary]
-        feature, names = pd.factorize(np.fromiter(chain.from_iterable(per_word), object))
-        n_words, inside = len(per_word), ~tokens.opens[1:]
-        word = np.repeat(np.arange(n_words), [len(each) for each in per_word])
-        sections = np.cumsum([len(names), n_words, n_words, 1])
-        adjacent = np.sum(tags[1:] & tags[:-1] & inside)
-        starts = np.flatnonzero(tokens.opens)
-        starts = starts[np.diff(starts // _BLOCK_TOKENS, prepend=-1) > 0].tolist()
-        blocks = list(map(slice, starts, [*starts[1:], None]))
-
-        def summed(per_token: np.ndarray, pairs: float) -> np.ndarray:
-            """Per weight, the sum of `per_token` over the tokens that it applies to."""
-            own = np.bincount(tokens.codes, per_token, n_words)
-            return np.concatenate(
-                [
-                    np.bincount(feature, own[word], len(names)),
-                    np.bincount(tokens.codes[:-1], per_token[1:] * inside, n_words),
-                    np.bincount(tokens.codes[1:], per_token[:-1] * inside, n_words),
-                    [per_token.sum(), pairs],
-                ]
-            )
+    def fit(cls, vocabulary: pa.Array, each_shard: EachShard, penalty: float = 0.3) -> Tagger:
+        """Maximise the conditional likelihood of the tags, less an L2 penalty.
+
+        Only the weights are held here. The shards turn their tokens into sums per word.
+        """
+        features = _Features.of(vocabulary)
+        n_words = len(vocabulary)
+        sections = np.cumsum([features.n_weights, n_words, n_words, 1])
+
+        def summed(measure: Callable[[Examples], Sums]) -> tuple[np.ndarray, np.ndarray]:
+            """Over all shards: the sum per weight of a feature or neighbour, and the totals."""
+            release_memory()
+            by_word, totals = np.zeros((3, n_words)), np.zeros(3)
+            for numbers, sums, some_totals in each_shard(measure):
+                for total, part in zip(by_word, sums):
+                    np.add.at(total, numbers, part)
+                totals += some_totals
+            return np.concatenate([features.by_weight(by_word[0]), *by_word[1:]]), totals
 
         # Weights are searched in units of their curvature, so common words do not slow rare ones.
-        uses = summed(np.full(len(tags), tags.mean()), adjacent)
-        units = 1 / np.sqrt(penalty + _LEFT_VARIANCE * (uses + 1))
+        uses, (n_tokens, n_tagged, adjacent) = summed(methodcaller("uses"))
+        uses[:n_words] /= features.private_factors.clip(min=1)
+        uses = np.append(uses * (n_tagged / n_tokens), [n_tagged, adjacent])
+        units = np.reciprocal(np.sqrt(penalty + _LEFT_VARIANCE * (uses + 1)), out=uses)
 
         def loss(scaled: np.ndarray) -> tuple[float, np.ndarray]:
             weights = scaled * units
-            features, as_previous, as_next, (bias,), (cohesion,) = np.split(weights, sections)
-            own = np.bincount(word, features[feature], n_words).astype(float)
-            scores = tokens.scores(own, as_previous, as_next) + bias
-            ones, pairs, log_partition = np.empty(len(scores)), 0.0, 0.0
-            for at in blocks:
-                ones[at], both, part = forward_backward(scores[at], cohesion, tokens.opens[at])
-                pairs, log_partition = pairs + both.sum(), log_partition + part
-            observed = scores[tags].clip(max=_MAX_SCORE).sum() + cohesion * adjacent
-            value = log_partition - observed + penalty / 2 * weights @ weights
-            return value, units * (summed(ones - tags, pairs - adjacent) + penalty * weights)
-
-        features, as_previous, as_next, bias, cohesion = np.split(
+            own, *sides, (bias,), (cohesion,) = np.split(weights, sections)
+            by_word = np.array([features.by_word(own), *sides])
+            gradient, (*shared, value) = summed(methodcaller("errors", by_word, bias, cohesion))
+            gradient = np.append(gradient, shared)
+            gradient += penalty * weights
+            gradient *= units
+            return value + penalty / 2 * weights @ weights, gradient
+
+        own, as_previous, as_next, bias, cohesion = np.split(
             units * minimise(loss, sections[-1] + 1), sections
         )
-        sides = (_notable(tokens.vocabulary, weights) for weights in (as_previous, as_next))
-        return cls(_notable(names, features), *sides, bias.item(), cohesion.item())
+        sides = (_notable(vocabulary, weights) for weights in (as_previous, as_next))
+        return cls(features.by_name(own), *sides, bias.item(), cohesion.item())
 
 
-def _notable(names: Sequence[str], weights: np.ndarray) -> dict[str, float]:
-    return {name: weight for name, weight in zip(names, weights.tolist()) if abs(weight) > 0.01}
+@dataclass(frozen=True)
+class _Features:
+    """Which weights add up to each word's own score.
+
+    The n features that only one word has always get equal weights. One weight per word stands for
+    them all, and counts `sqrt(n)` times so that the penalty is the same. Shared features follow.
+    """
+
+    names: pa.Array
+    weight_of_name: np.ndarray
+    private_factors: np.ndarray
+    sharing_words: np.ndarray
+    shared_weights: np.ndarray
+    n_weights: int
+
+    @classmethod
+    def of(cls, vocabulary: pa.Array) -> _Features:
+        per_word = pa.chunked_array(
+            [word_features(x) for x in vocabulary.slice(first, _BLOCK_TOKENS).to_pylist()]
+            for first in range(0, len(vocabulary), _BLOCK_TOKENS)
+        ).combine_chunks()
+        encoded, n_words = per_word.flatten().dictionary_encode(), len(vocabulary)
+        name, word = encoded.indices.to_numpy(), per_word.value_parent_indices().to_numpy()
+        is_shared = np.bincount(name) > 1
+        weight, shared = n_words + np.cumsum(is_shared, dtype=np.int32) - 1, is_shared[name]
+        weight[name[~shared]] = word[~shared]
+        factors = np.sqrt(np.bincount(word[~shared], minlength=n_words))
+        n_weights = n_words + int(is_shared.sum())
+        sharing = word[shared], weight[name[shared]]
+        return cls(encoded.dictionary, weight, factors, *sharing, n_weights)
+
+    def by_word(self, weights: np.ndarray) -> np.ndarray:
+        n_words = len(self.private_factors)
+        shared = np.bincount(self.sharing_words, weights[self.shared_weights], n_words)
+        return shared + weights[:n_words] * self.private_factors
+
+    def by_weight(self, per_word: np.ndarray) -> np.ndarray:
+        shared = np.bincount(self.shared_weights, per_word[self.sharing_words], self.n_weights)
+        return np.append(per_word * self.private_factors, shared[len(per_word) :])
+
+    def by_name(self, weights: np.ndarray) -> dict[str, float]:
+        private, shared = np.split(weights, [len(self.private_factors)])
+        each = np.append(private / self.private_factors.clip(min=1), shared)
+        return _notable(self.names, each[self.weight_of_name])
+
+
+def _notable(names: pa.Array, weights: np.ndarray) -> dict[str, float]:
+    kept = np.flatnonzero(np.abs(weights) > 0.01)
+    return dict(zip(names.take(kept).to_pylist(), weights[kept].tolist()))
 
 
 def forward_backward(
@@ -173,30 +266,54 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return x
 
 
+class _History:
+    """The latest steps and changes of the gradient. They outweigh the model, so lie on disk."""
+
+    def __init__(self, file: BinaryIO, size: int):
+        self._file = file
+        self._pair = np.empty((2, size))
+        self._entries: deque[tuple[int, float]] = deque()
+
+    def add(self, step: np.ndarray, change: np.ndarray, curvature: float) -> None:
+        is_full = len(self._entries) == _REMEMBERED_STEPS
+        offset = self._entries.popleft()[0] if is_full else len(self._entries) * self._pair.nbytes
+        self._file.seek(offset)
+        self._file.writelines([step, change])
+        self._entries.append((offset, curvature))
+
+    def read(self, newest_first: bool) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+        """Each entry overwrites the arrays of the one before."""
+        for offset, curvature in reversed(self._entries) if newest_first else self._entries:
+            self._file.seek(offset)
+            self._file.readinto(self._pair)
+            yield *self._pair, curvature
+
+
 def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, tolerance: float = 1e-5
 ) -> np.ndarray:
     """L-BFGS from zero on a strictly convex loss, until a step gains under `tolerance` of it."""
     weights = np.zeros(size)
     value, gradient = loss(weights)
-    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=_REMEMBERED_STEPS)
     scale = 1 / (1 + np.linalg.norm(gradient))
-    while True:
-        direction, shares = -gradient, []
-        for step, change, curvature in reversed(history):
-            shares.append(step @ direction / curvature)
-            direction -= shares[-1] * change
-        direction *= scale
-        for step, change, curvature in history:
-            direction += (shares.pop() - change @ direction / curvature) * step
-        new_value, new_gradient = loss(weights + direction)
-        while new_value > value + 1e-4 * gradient @ direction + 1e-12:
-            direction /= 2
+    with tempfile.TemporaryFile() as file:
+        history = _History(file, size)
+        while True:
+            direction, shares = -gradient, []
+            for step, change, curvature in history.read(newest_first=True):
+                shares.append(step @ direction / curvature)
+                direction -= shares[-1] * change
+            direction *= scale
+            for step, change, curvature in history.read(newest_first=False):
+                direction += (shares.pop() - change @ direction / curvature) * step
             new_value, new_gradient = loss(weights + direction)
-        weights += direction
-        change = new_gradient - gradient
-        curvature = direction @ change
-        if value - new_value <= tolerance * abs(new_value) or curvature <= 0:
-            return weights
-        history.append((direction, change, curvature))
-        value, gradient, scale = new_value, new_gradient, curvature / (change @ change)
+            while new_value > value + 1e-4 * gradient @ direction + 1e-12:
+                direction /= 2
+                new_value, new_gradient = loss(weights + direction)
+            weights += direction
+            change = new_gradient - gradient
+            curvature = direction @ change
+            if value - new_value <= tolerance * abs(new_value) or curvature <= 0:
+                return weights
+            history.add(direction, change, curvature)
+            value, gradient, scale = new_value, new_gradient, curvature / (change @ change)

@@ -8,18 +8,20 @@ documents are labelled, `tag_words` derives the tags from what sets toxic docume
 from __future__ import annotations
 
 import math
+import pickle
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rookery.llm.batches import slices_of
-from rookery.llm.crf import STEM_LENGTHS, Tagger, Tokens, minimise
+from rookery.llm.batches import release_memory, slices_of
+from rookery.llm.crf import STEM_LENGTHS, Examples, Sums, Tagger, Tokens, minimise
 from rookery.llm.frames import with_fields
 from rookery.llm.spans import SPANS, SPANS_DDL, Span
 from rookery.plans.checkpoints import pin
@@ -29,6 +31,7 @@ _WORD = re.compile(r"[^\W_]+")
 _JAVA_WORD = r"[\p{L}\p{N}]+"
 _TAGGED_BYTES = 2 << 20
 _PASSAGE_WORDS = 16
+_SHARD_WORDS = 400_000
 _N_SIGNALS = 3
 # A cue is at least this many times as common in toxic documents as in others.
 _MIN_LIFT = 10
@@ -68,9 +71,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Learn from `(doc_id, toxic)` labels, on a sample of at most so many documents of each class.
 
-    All cues and all passages of the sample are used, and fitted in one process. Where that takes
-    too much memory, set `max_passages` (see `fit_tagger`) or `max_cues` (see `tag_words`), at the
-    price of rare cues.
+    All cues and all passages of the sample are used. Where that takes too long, set `max_passages`
+    (see `fit_tagger`) or `max_cues` (see `tag_words`), at the price of rare cues.
 
     Labels with a null in them or without a document are ignored, and of contradicting labels the
     toxic one counts. Without toxic examples no word is tagged and all scores are low.
@@ -108,20 +110,75 @@ def fit_tagger(passages: DataFrame, max_passages: int | None = None) -> Tagger:
 
     It sees all passages. If `max_passages` is given, it sees at most so many with a tag (or with
     `has_cue`, if that column is there) and as many without, drawn by hash.
+
+    The passages stay on the executors. Each step of the fit sends them the weights and gets back
+    sums per word, so the caller's memory grows with the vocabulary only.
     """
     telling = F.col("has_cue") if "has_cue" in passages.columns else F.array_max("tags")
     usable = passages.where("size(words) = size(tags)")
     usable = pin(usable.select("words", "tags", telling.alias("telling")))
-    words, tags = [], bytearray()
-    for wanted in ("telling", "NOT telling"):
-        drawn = usable.where(wanted).orderBy(F.xxhash64("words", "tags"))
-        for batch in _at_most(drawn, max_passages).toArrow().to_batches():
-            for row in batch.to_pylist():
-                words.append([sys.intern((x or "").lower()) for x in row["words"]])
-                tags.extend(map(bool, row["tags"]))
-    if not any(tags):
+    draw = F.xxhash64("words", "tags")
+    if max_passages is not None:
+        with_cue, without = (
+            usable.where(wanted).orderBy(draw).limit(max_passages)
+            for wanted in ("telling", "NOT telling")
+        )
+        usable = pin(with_cue.union(without))
+    usable = usable.where("telling IS NOT NULL AND size(words) > 0").select("words", "tags")
+    n_words, any_tag = usable.selectExpr("sum(size(words))", "max(array_max(tags))").first()
+    if not any_tag:
         return Tagger({}, {}, {}, -math.inf, 0.0)
-    return Tagger.fit(Tokens.of(words), np.frombuffer(tags, bool))
+
+    context, vocabulary = passages.sparkSession.sparkContext, _vocabulary(usable)
+    # Shards depend on the passages alone, so that the sums round the same way in every run.
+    n_shards = math.ceil(n_words / _SHARD_WORDS)
+    dealt = usable.repartition(n_shards, draw).sortWithinPartitions(draw).coalesce(n_shards)
+    shards = dealt.mapInArrow(lambda batches: _packed(batches, vocabulary), "arrays binary").cache()
+
+    def each_shard(measure: Callable[[Examples], Sums]) -> Iterator[Sums]:
+        sent = context.broadcast(measure)
+
+        def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for arrays in batch["arrays"].to_pylist():
+                    *layout, tags, numbers = pickle.loads(arrays)
+                    yield _as_row(sent.value(Examples(Tokens([], *layout), tags, numbers)))
+
+        try:
+            rows = shards.mapInArrow(measured, "arrays binary").collect()
+            return (pickle.loads(row.arrays) for row in rows)
+        finally:
+            sent.destroy()
+
+    try:
+        return Tagger.fit(vocabulary, each_shard)
+    finally:
+        shards.unpersist()
+        release_memory()
+
+
+def _vocabulary(passages: DataFrame) -> pa.Array:
+    words = passages.selectExpr("explode(words) AS word").distinct().toArrow()["word"]
+    return pa.array(((x.as_py() or "").lower() for x in words), pa.string()).unique().sort()
+
+
+def _packed(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
+    """A task's passages as one row with the arrays of their `Examples`."""
+    words, tags = [], bytearray()
+    for batch in batches:
+        for passage, marks in zip(batch["words"], batch["tags"]):
+            words.append([sys.intern(x or "") for x in passage.as_py()])
+            tags.extend(map(bool, marks.as_py()))
+    if words:
+        tokens = Tokens.of(words)
+        numbers = pc.index_in(tokens.vocabulary, vocabulary).to_numpy()
+        layout = tokens.codes, tokens.lengths, tokens.opens
+        yield _as_row((*layout, np.frombuffer(tags, bool), numbers))
+    release_memory()
+
+
+def _as_row(arrays: tuple[np.ndarray, ...]) -> pa.RecordBatch:
+    return pa.record_batch({"arrays": [pickle.dumps(arrays)]})
 
 
 def _at_most(rows: DataFrame, most: int | None) -> DataFrame:

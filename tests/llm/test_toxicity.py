@@ -1,6 +1,7 @@
 """The insults here are nonsense words, made up for the tests."""
 
 import random
+import tracemalloc
 import zlib
 from itertools import product
 
@@ -65,6 +66,22 @@ def test_rare_cues_get_weight_among_many_passages(spark):
     assert (marginals > 0.5).tolist() == [False, True, False] * len(rare)
 
 
+def test_the_caller_does_not_hold_the_passages_of_a_fit(spark):
+    words = "transform(sequence(1, 16), i -> concat('w', pmod(hash(id, i), 50)))"
+    passages = spark.range(40_000).selectExpr(
+        f"{words} AS words", "transform(words, x -> x = 'w7') AS tags"
+    )
+    tracemalloc.start()
+    try:
+        tagger = fit_tagger(passages)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * 16 * 40_000
+    marginals = tagger.marginals(Tokens.of([["w1", "w7", "w2"]]))
+    assert (marginals > 0.5).tolist() == [False, True, False]
+
+
 def test_every_cue_is_tagged(spark):
     insults = [chr(0x4E00 + i) for i in range(10_050)]
     rows = [(i, " ".join(insults), True) for i in range(8)]
