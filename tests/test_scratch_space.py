@@ -45,3 +45,10 @@ def test_every_round_frees_its_shuffle_files(spark):
 def test_embeddings_are_the_same_in_passes(spark, edges):
     whole = embeddings.user_embeddings(edges, 4, 2)
     assert rows_of(embeddings.user_embeddings(edges_in_passes(spark, 100), 4, 2)) == rows_of(whole)
+
+
+def test_walks_are_the_same_in_passes_and_leave_no_steps_behind(spark, edges):
+    before = checkpoints(spark)
+    found = walks.approx_personal_ranks(edges_in_passes(spark, 2000), steps=3)
+    assert len(checkpoints(spark) - before) == 2
+    assert_same_rows(rows_of(found), rows_of(walks.approx_personal_ranks(edges, steps=3)))
