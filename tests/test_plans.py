@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rookery.estimates.walks import approx_personal_ranks
-from rookery.operators import propagation, ranking, recommendation, structure
+from rookery.operators import communities, propagation, ranking, recommendation, structure
 from rookery.plans import seeds
 from rookery.plans.checkpoints import State, pin, scratch_scope, shared_folder
 from rookery.plans.graph import open_graph
@@ -217,3 +217,9 @@ def test_a_cluster_must_name_its_checkpoint_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_votes_for_communities_are_shuffled_once(spark, round_plans):
+    communities.follow_communities(ring(spark, 2))
+    voting = [plan for plan in round_plans if "max_by" in plan]
+    assert voting and all(plan.count("Exchange") == 1 for plan in voting)
