@@ -223,3 +223,20 @@ def test_votes_for_communities_are_shuffled_once(spark, round_plans):
     communities.follow_communities(ring(spark, 2))
     voting = [plan for plan in round_plans if "max_by" in plan]
     assert voting and all(plan.count("Exchange") == 1 for plan in voting)
+
+
+def test_shortlists_are_offered_to_interested_users_only(spark, monkeypatch):
+    receivers, gathered = set(), propagation.Graph.gathered
+
+    def record(graph, sent, combine):
+        receivers.update(rows_of(sent.select("user_id", "topic")))
+        return gathered(graph, sent, combine)
+
+    monkeypatch.setattr(propagation.Graph, "gathered", record)
+    own = [(1, "games", 5.0, 1), (1, "music", 5.0, 1), (2, "games", 3.0, 2)]
+    found = propagation.propagate_shortlists(
+        frame(spark, "follow_edges", [(1, 2), (1, 2), (1, 3), (1, 1)]),
+        frame(spark, "user_id bigint, topic string, freq double, src bigint", own),
+    )
+    assert receivers == {(2, "games")}
+    assert_same_rows(rows_of(found), [*own, (2, "games", 5.0, 1)])
