@@ -52,3 +52,10 @@ def test_walks_are_the_same_in_passes_and_leave_no_steps_behind(spark, edges):
     found = walks.approx_personal_ranks(edges_in_passes(spark, 2000), steps=3)
     assert len(checkpoints(spark) - before) == 2
     assert_same_rows(rows_of(found), rows_of(walks.approx_personal_ranks(edges, steps=3)))
+
+
+def test_broker_searches_leave_no_levels_behind(spark):
+    before = checkpoints(spark)
+    found = brokers.approx_broker_scores(frame(spark, "follow_edges", [(1, 2), (2, 3)]), k=1)
+    assert len(checkpoints(spark) - before) == 1
+    assert rows_of(found.rows) == [(1, 2, 1.0)]
