@@ -59,3 +59,15 @@ def test_broker_searches_leave_no_levels_behind(spark):
     found = brokers.approx_broker_scores(frame(spark, "follow_edges", [(1, 2), (2, 3)]), k=1)
     assert len(checkpoints(spark) - before) == 1
     assert rows_of(found.rows) == [(1, 2, 1.0)]
+
+
+def test_suggestions_are_the_same_in_passes(spark, edges):
+    whole, in_passes = (
+        suggestions.learned_follow_suggestions(
+            follows, follows.toDF("followee", "follower").selectExpr("*", "'follow' AS event_type")
+        )
+        for follows in (edges, edges_in_passes(spark, 10_000))
+    )
+    assert len(in_passes.rows.inputFiles()) > len(whole.rows.inputFiles())
+    assert_same_rows(rows_of(in_passes.rows), rows_of(whole.rows))
+    assert in_passes.report == whole.report
