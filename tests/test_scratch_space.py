@@ -71,3 +71,16 @@ def test_suggestions_are_the_same_in_passes(spark, edges):
     assert len(in_passes.rows.inputFiles()) > len(whole.rows.inputFiles())
     assert_same_rows(rows_of(in_passes.rows), rows_of(whole.rows))
     assert in_passes.report == whole.report
+
+
+def test_distances_are_the_same_when_sketches_travel_in_passes(spark, edges, monkeypatch):
+    whole = rows_of(reach.approx_distance_profile(edges, max_hops=3))
+    stored, advance = [], State.advance
+
+    def record(state, rows, *totals):
+        stored.append(rows.columns)
+        return advance(state, rows, *totals)
+
+    monkeypatch.setattr(State, "advance", record)
+    assert rows_of(reach.approx_distance_profile(edges_in_passes(spark, 1000), max_hops=3)) == whole
+    assert stored.count(["user_id", "incoming"]) == 4
