@@ -240,3 +240,13 @@ def test_shortlists_are_offered_to_interested_users_only(spark, monkeypatch):
     )
     assert receivers == {(2, "games")}
     assert_same_rows(rows_of(found), [*own, (2, "games", 5.0, 1)])
+
+
+def test_a_hot_follower_does_not_make_everybody_travel(tiny_tasks, round_plans):
+    edges = tiny_tasks.range(90).selectExpr("if(id < 40, 0, id) AS follower", "id % 30 AS followee")
+    with open_graph(edges) as graph:
+        ranking.pagerank(graph, iterations=2)
+        sent = graph.to_distinct_followees.send(graph.users.selectExpr("user_id", "-user_id AS x"))
+        delivered = rows_of(sent.select("sender", "user_id", "x"))
+    assert delivered == rows_of(edges.distinct().selectExpr("*", "-follower"))
+    assert round_plans[-1].count("ENSURE_REQUIREMENTS") == 1
