@@ -13,6 +13,9 @@ from rookery.plans.graph import degrees
 from rookery.plans.settings import MAX_TASK_ROWS, partitions_for, setting
 from rookery.plans.skew import HotKeys, two_sided_skew_join
 
+# Up to this many paths per pair and block, whole lists take less space than their pieces.
+_SPARSE_PATHS = 8
+
 
 @dataclass(frozen=True)
 class TwoStepPaths:
@@ -21,7 +24,8 @@ class TwoStepPaths:
     Users are dealt into blocks, and a tile is one block of starts with one block of ends. So all
     paths between two users lie in one tile. It has a row of `starts` and `ends` per intermediary,
     and, marked `is_direct`, a row per start with the ends that it links to itself. A list therefore
-    travels at most once per block, and only where it has a partner.
+    travels at most once per block, and only where it has a partner. In a sparse graph that would
+    cut the short lists into single ids, so there the ends get few blocks and the starts many.
 
     A start or end with more links than a task should hold would overfill its tiles. Its paths are
     `listed` as rows `(start, via, end)` instead.
@@ -36,10 +40,13 @@ class TwoStepPaths:
         spark = pairs.sparkSession
         limit = setting(spark, MAX_TASK_ROWS)
         users = pin(degrees(pairs))
-        totals = (
-            "sum(out_degree)", "sum(double(in_degree) * out_degree)", "max(in_degree + out_degree)"
+        totals = users.selectExpr(
+            "sum(out_degree)",
+            "sum(double(in_degree) * out_degree)",
+            "max(in_degree + out_degree)",
+            "max(out_degree)",
         )
-        n_pairs, n_paths, largest = users.selectExpr(*totals).fillna(0).first()
+        n_pairs, n_paths, largest, longest = totals.fillna(0).first()
         # With b blocks, a tile holds at most 2 * pairs / b ids, and at most 2 * paths / b^2.
         needed = min(2 * n_pairs / limit, math.sqrt(2 * (n_paths + n_pairs) / limit))
         blocks = math.ceil(max(needed, math.sqrt(partitions_for(spark, n_pairs))))
@@ -59,19 +66,34 @@ class TwoStepPaths:
             to_huge = two_sided_skew_join(tiled_first, second.join(huge_ends, "end"), "via")
             listed = from_huge.unionByName(to_huge)
 
-        def lists(steps: DataFrame, side: str) -> DataFrame:
-            block = F.expr(f"pmod(xxhash64({side}), {blocks}) AS {side}_block")
+        start_blocks = end_blocks = blocks
+        if n_paths <= _SPARSE_PATHS * n_pairs * blocks:
+            # The paths of a single start still have to fit into its tiles.
+            most = longest**2 if longest**2 <= limit else _most_paths(tiled_first, users, hubs)
+            end_blocks = min(blocks, max(1, math.ceil(most / limit)))
+            start_blocks = math.ceil(max(blocks**2, 2 * (n_paths + n_pairs) / limit) / end_blocks)
+
+        def lists(steps: DataFrame, side: str, count: int) -> DataFrame:
+            block = F.expr(f"pmod(xxhash64({side}), {count}) AS {side}_block")
             return steps.groupBy("via", block).agg(F.collect_list(side).alias(f"{side}s"))
 
-        starts, ends = lists(tiled_first, "start"), pin(lists(tiled_second, "end"))
+        starts = lists(tiled_first, "start", start_blocks)
+        ends = pin(lists(tiled_second, "end", end_blocks))
         through = hubs.join(starts, ends).withColumn("is_direct", F.lit(False))
         direct = ends.selectExpr(
             "*",
-            f"pmod(xxhash64(via), {blocks}) AS start_block",
+            f"pmod(xxhash64(via), {start_blocks}) AS start_block",
             "array(via) AS starts",
             "true AS is_direct",
         )
-        tile = F.expr(f"start_block * {blocks} + end_block AS tile")
+        tile = F.expr(f"start_block * {end_blocks} + end_block AS tile")
         rows = through.unionByName(direct).select(tile, "via", "starts", "ends", "is_direct")
-        tasks = min(2 * blocks**2, partitions_for(spark, int(n_paths) + n_pairs))
+        tasks = min(2 * start_blocks * end_blocks, partitions_for(spark, int(n_paths) + n_pairs))
         return cls(rows.repartition(tasks, "tile").groupBy("tile"), listed)
+
+
+def _most_paths(first: DataFrame, users: DataFrame, hubs: HotKeys) -> int:
+    """The largest number of paths that leave one start."""
+    onward = hubs.join(first, users.selectExpr("user_id AS via", "out_degree"))
+    per_start = onward.groupBy("start").agg(F.sum("out_degree").alias("n_paths"))
+    return per_start.agg(F.max("n_paths")).first()[0] or 0

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rookery.estimates.walks import approx_personal_ranks
 from rookery.operators import communities, propagation, ranking, recommendation, structure
-from rookery.plans import seeds
+from rookery.plans import seeds, tiles
 from rookery.plans.checkpoints import State, pin, scratch_scope, shared_folder
 from rookery.plans.graph import open_graph
 from rookery.plans.ordering import SortedGroups, count_up_to, top_k_per_group
@@ -250,3 +250,10 @@ def test_a_hot_follower_does_not_make_everybody_travel(tiny_tasks, round_plans):
         delivered = rows_of(sent.select("sender", "user_id", "x"))
     assert delivered == rows_of(edges.distinct().selectExpr("*", "-follower"))
     assert round_plans[-1].count("ENSURE_REQUIREMENTS") == 1
+
+
+def test_a_sparse_graph_keeps_its_short_lists_whole(tiny_tasks):
+    tiny_tasks.conf.set(MAX_TASK_ROWS, "100")
+    pairs = tiny_tasks.range(400).selectExpr("id div 4 AS follower", "id % 100 AS followee")
+    lists = tiles.TwoStepPaths.of(pairs).tiles.agg(F.min(F.size("ends")).alias("shortest"))
+    assert lists.count() >= 40 and rows_of(lists.select("shortest").distinct()) == [(4,)]
