@@ -257,3 +257,18 @@ def test_a_sparse_graph_keeps_its_short_lists_whole(tiny_tasks):
     pairs = tiny_tasks.range(400).selectExpr("id div 4 AS follower", "id % 100 AS followee")
     lists = tiles.TwoStepPaths.of(pairs).tiles.agg(F.min(F.size("ends")).alias("shortest"))
     assert lists.count() >= 40 and rows_of(lists.select("shortest").distinct()) == [(4,)]
+
+
+def test_an_unchanged_candidate_is_not_sent_again(spark, monkeypatch):
+    own = [(1, "games", 5.0, 1), (2, "games", 3.0, 2), (2, "music", 3.0, 2)]
+    own = frame(spark, "user_id bigint, topic string, freq double, src bigint", own)
+    with open_graph(frame(spark, "follow_edges", [(1, 2), (2, 3)])) as graph:
+        senders, send = [], graph.to_followees.send
+
+        def record(values):
+            senders.append(rows_of(values.selectExpr("user_id", "best_0 >= 0", "best_1 >= 0")))
+            return send(values)
+
+        monkeypatch.setattr(graph.to_followees, "send", record)
+        propagation.propagate_topics(graph, own)
+    assert senders[1:] == [[(2, True, None)]]
