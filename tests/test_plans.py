@@ -272,3 +272,11 @@ def test_an_unchanged_candidate_is_not_sent_again(spark, monkeypatch):
         monkeypatch.setattr(graph.to_followees, "send", record)
         propagation.propagate_topics(graph, own)
     assert senders[1:] == [[(2, True, None)]]
+
+
+def test_counting_deals_the_rows_before_a_task_holds_any(tiny_tasks, plan_of):
+    tiny_tasks.conf.set(MAX_TASK_ROWS, "20")
+    counts = structure.graph_counts(ring(tiny_tasks))
+    first_stage = plan_of(counts).rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in first_stage and ", 9)" in first_stage
+    assert rows_of(counts) == [(60, 60)]
