@@ -9,6 +9,7 @@ from rookery.learning.models import Learned, fit_probability, ranking_quality
 from rookery.model import PAIR, TOPICS
 from rookery.operators.structure import relations
 from rookery.plans.checkpoints import pin
+from rookery.plans.settings import MAX_TASK_ROWS, setting
 from rookery.plans.skew import join_both_ends
 
 
@@ -29,9 +30,10 @@ def follow_back_prediction(
     labelled = one_way.join(returns, PAIR, "left").selectExpr(
         *PAIR, f"follower % {hold_out_every} = 0 AS held_out", "returned IS NOT NULL AS returned"
     )
-    pairs = pin(join_both_ends(labelled, pin(user_features(edges, profiles)), skewed_like=edges))
+    pairs = join_both_ends(labelled, pin(user_features(edges, profiles)), skewed_like=edges)
     features = [f"{end}_{name}" for end in PAIR for name in (*LINK_FEATURES, *PROFILE_FEATURES)]
     features.append(" + ".join(f"follower_{topic} * followee_{topic}" for topic in TOPICS))
+    pairs = pin(pairs, rows_per_file=setting(edges.sparkSession, MAX_TASK_ROWS) // len(features))
     model = fit_probability(pairs.where("NOT held_out"), features, "returned")
     scored = pairs.select(*PAIR, "held_out", "returned", model.probability.alias("probability"))
     quality = ranking_quality(scored.where("held_out"), "probability", "returned")
