@@ -295,3 +295,9 @@ def test_a_classifier_reads_small_files_in_tasks_sized_by_their_numbers(tiny_tas
     monkeypatch.setattr(models.LogisticRegression, "fit", record)
     models.fit_probability(pin(rows, rows_per_file=100), ["x"], "y")
     assert tasks[0] >= 6
+
+
+def test_a_private_step_runs_when_the_session_holds_an_application_setting(spark):
+    builder = type(spark).Builder()
+    session = builder.config("spark.task.maxFailures", "7").getOrCreate()
+    assert pin(session.range(3)).count() == 3

@@ -28,7 +28,7 @@ def test_a_run_resumes_after_its_last_whole_round(spark, inputs, paths, tmp_path
     write_text = Files.write_text
 
     def crash_before_round_3_is_complete(files, path, *content):
-        if path.endswith("candidates/commits/000000000003.snapshot"):
+        if path.endswith("candidates/commits/000000000003"):
             raise OSError("lost the connection")
         write_text(files, path, *content)
 
