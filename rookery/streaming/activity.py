@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rookery.model import PAIR
 from rookery.operators.history import follow_sessions, is_complete_event
 from rookery.plans.checkpoints import pin
 from rookery.plans.ordering import top_k_per_group
+from rookery.sources.files import Files
 from rookery.sources.versioned import VersionedTable
 from rookery.streaming.job import StreamJob
 
@@ -135,7 +137,8 @@ class FollowBursts(StreamJob):
 class FollowBacks(StreamJob):
     """Appends a row for each follow and each follow the other way within `hours` after it.
 
-    Follows meet by pair and time slot, so the state of one busy pair is spread over many tasks.
+    Follows meet by pair and time slot, so one busy pair is spread over many tasks. Each batch is
+    joined as a whole, and only the follows that a late event could still meet are kept.
     """
 
     _SCHEMA = (
@@ -145,33 +148,40 @@ class FollowBacks(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str, hours: int = 24):
         super().__init__(spark, path)
-        self._hours = hours
+        self._window = hours * _HOUR
+        self._files = Files(spark)
+        self._recent = VersionedTable(spark, f"{path}/recent_follows", ["event_id"])
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
         follows = timely_events(stream.where("follower != followee"), "follow")
-        first = follows.select("event_id", "follower", "followee", "event_time")
-        back = first.toDF("back_event_id", "back_follower", "back_followee", "back_time")
-        slot = f"(unix_micros({{}}) div {self._hours * _HOUR // _SLOTS_PER_WINDOW})"
-        back = back.withColumn("back_slot", F.expr(slot.format("back_time")))
-        own_slot = slot.format("event_time")
-        slots = f"explode(sequence({own_slot}, {own_slot} + {_SLOTS_PER_WINDOW}))"
-        first = first.withColumn("slot", F.expr(slots))
-        delay = "(unix_micros(back_time) - unix_micros(event_time))"
-        # The interval tells Spark when to forget a follow. It is an hour wider than the exact
-        # limit, because adding a day in local time can come up short when the clocks change.
-        is_return = F.expr(
-            "back_follower = followee AND back_followee = follower AND back_time > event_time"
-            f" AND back_time <= event_time + INTERVAL {self._hours + 1} HOURS"
-            f" AND {delay} <= {self._hours * _HOUR} AND back_slot = slot"
+        timed = follows.selectExpr("event_id", *PAIR, "unix_micros(event_time) AS at")
+        return {"matches": self.each_batch(timed, self._update)}
+
+    def _update(self, follows: DataFrame, version: int) -> None:
+        known = follows.withColumn("is_new", F.lit(True))
+        if version > 1:
+            known = known.union(self._recent.read(version - 1).withColumn("is_new", F.lit(False)))
+        if not self._files.exists(folder := f"{self.path}/matches/{version:012d}"):
+            draft = self._files.draft_of(folder)
+            self._new_matches(known).write.parquet(draft)
+            self._files.publish(draft, folder)
+        latest = known.agg(F.max("at")).scalar()
+        out_of_reach = latest - ((MAX_DELAY_HOURS + 1) * _HOUR + self._window)
+        self._recent.replace(known.where(F.col("at") >= out_of_reach).drop("is_new"), version)
+
+    def _new_matches(self, follows: DataFrame) -> DataFrame:
+        keys, slot = [*PAIR, "slot"], f"(at div {self._window // _SLOTS_PER_WINDOW})"
+        slots = f"explode(sequence({slot}, {slot} + {_SLOTS_PER_WINDOW})) AS slot"
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        first = follows.selectExpr("*", slots).repartition(tasks, *keys)
+        back = follows.selectExpr("*", slot).toDF(
+            "back_event_id", "followee", "follower", "back_at", "back_is_new", "slot"
         )
-        matches = first.join(back, is_return).selectExpr(
-            "event_id",
-            "back_event_id",
-            "follower",
-            "followee",
-            f"{delay} div {_SECOND} AS delay_seconds",
+        is_return = f"back_at - at BETWEEN 1 AND {self._window} AND (is_new OR back_is_new)"
+        return first.join(back, keys).where(is_return).selectExpr(
+            "event_id", "back_event_id", *PAIR, f"(back_at - at) div {_SECOND} AS delay_seconds"
         )
-        return {"matches": self.append_to(matches, "matches")}
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.path}/matches")
+        batches = self.spark.read.schema(self._SCHEMA).option("recursiveFileLookup", True)
+        return batches.parquet(f"{self.path}/matches")

@@ -167,3 +167,16 @@ def test_ingest_writes_each_pair_and_each_bad_line_once(spark, tmp_path):
     assert rows_of(job.replay(frame(spark, "edge_lines", lines), F.col("line_id"), 2)) == [(1, 2)]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
     assert rows_of(quarantine.select("line")) == [("1 3",), ("bad",)]
+
+
+def test_follow_backs_keep_each_recent_follow_once_and_no_old_one(spark, tmp_path):
+    log = [
+        (1, 5, 6, "follow", *[september(1)] * 2),
+        (2, 1, 2, "follow", *[september(10)] * 2),
+        (3, 7, 8, "follow", *[september(13)] * 2),
+    ]
+    late = [(4, 2, 1, "follow", september(11), september(13))]
+    job = FollowBacks(spark, str(tmp_path))
+    assert run_with_a_lost_commit(spark, job, [log, late], "follow_events") == [(2, 4, 1, 2, 86400)]
+    kept = spark.read.parquet(str(max((tmp_path / "recent_follows" / "data").iterdir())))
+    assert rows_of(kept.select("event_id")) == [(2,), (3,), (4,)]
