@@ -7,17 +7,18 @@ from __future__ import annotations
 
 import tempfile
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain, repeat
+from itertools import chain, cycle, repeat
 from operator import methodcaller
 from typing import BinaryIO
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from rookery.llm.batches import release_memory
+from rookery.llm.batches import release_memory, run_starts
 
 # The beginnings of a word that are features, so that unseen inflections are recognised.
 STEM_LENGTHS = range(3, 9)
@@ -26,6 +27,7 @@ _MAX_SCORE = 30.0
 _REMEMBERED_STEPS = 8
 # Fitting passes messages in blocks of whole sequences, small enough for the processor's cache.
 _BLOCK_TOKENS = 1 << 15
+_BLOCK_WORDS = 1 << 12
 # Roughly the variance that a fit leaves per tagged token. It sizes steps and moves no optimum.
 _LEFT_VARIANCE = 0.01
 
@@ -75,10 +77,10 @@ class Examples:
         """How often each word occurs, and the counts of tokens, of tag 1 and of 1 after 1."""
         return self._summed(np.ones(len(self.tags)), self.tags.sum(), self._adjacent())
 
-    def errors(self, by_word: np.ndarray, bias: float, cohesion: float) -> Sums:
+    def errors(self, by_word: Sequence[np.ndarray], bias: float, cohesion: float) -> Sums:
         """The gradient of the loss by each of the arguments, and last the loss itself."""
         opens = self.tokens.opens
-        scores = self.tokens.scores(*by_word[:, self.numbers]) + bias
+        scores = self.tokens.scores(*(weights[self.numbers] for weights in by_word)) + bias
         starts = np.flatnonzero(opens)
         starts = starts[np.diff(starts // _BLOCK_TOKENS, prepend=-1) > 0].tolist()
         ones, pairs, log_partition = np.empty(len(scores)), 0.0, 0.0
@@ -133,37 +135,43 @@ class Tagger:
     def fit(cls, vocabulary: pa.Array, each_shard: EachShard, penalty: float = 0.3) -> Tagger:
         """Maximise the conditional likelihood of the tags, less an L2 penalty.
 
-        Only the weights are held here. The shards turn their tokens into sums per word.
+        Only the weights are held here. The shards turn their tokens into sums per word of the
+        sorted `vocabulary`.
         """
         features = _Features.of(vocabulary)
         n_words = len(vocabulary)
         sections = np.cumsum([features.n_weights, n_words, n_words, 1])
 
-        def summed(measure: Callable[[Examples], Sums]) -> tuple[np.ndarray, np.ndarray]:
-            """Over all shards: the sum per weight of a feature or neighbour, and the totals."""
+        def summed(measure: Callable[[Examples], Sums]) -> tuple[np.ndarray, float]:
+            """Over all shards: the sum per weight, of which two are totals, and the last total."""
             release_memory()
-            by_word, totals = np.zeros((3, n_words)), np.zeros(3)
-            for numbers, sums, some_totals in each_shard(measure):
-                for total, part in zip(by_word, sums):
+            shards = each_shard(measure)
+            by_weight, totals = np.zeros(sections[-1] + 1), np.zeros(3)
+            own, *sides, _, _ = np.split(by_weight, sections)
+            for numbers, sums, some_totals in shards:
+                for total, part in zip((own, *sides), sums):
                     np.add.at(total, numbers, part)
                 totals += some_totals
-            return np.concatenate([features.by_weight(by_word[0]), *by_word[1:]]), totals
+            own[:], by_weight[-2:] = features.by_weight(own[:n_words]), totals[:2]
+            return by_weight, totals[2]
 
         # Weights are searched in units of their curvature, so common words do not slow rare ones.
-        uses, (n_tokens, n_tagged, adjacent) = summed(methodcaller("uses"))
+        uses, adjacent = summed(methodcaller("uses"))
+        n_tokens, n_tagged = uses[-2:]
         uses[:n_words] /= features.private_factors.clip(min=1)
-        uses = np.append(uses * (n_tagged / n_tokens), [n_tagged, adjacent])
+        uses *= n_tagged / n_tokens
+        uses[-2:] = n_tagged, adjacent
         units = np.reciprocal(np.sqrt(penalty + _LEFT_VARIANCE * (uses + 1)), out=uses)
 
-        def loss(scaled: np.ndarray) -> tuple[float, np.ndarray]:
-            weights = scaled * units
+        def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            weights *= units
+            cost = penalty / 2 * weights @ weights
             own, *sides, (bias,), (cohesion,) = np.split(weights, sections)
-            by_word = np.array([features.by_word(own), *sides])
-            gradient, (*shared, value) = summed(methodcaller("errors", by_word, bias, cohesion))
-            gradient = np.append(gradient, shared)
-            gradient += penalty * weights
+            by_word = features.by_word(own), *sides
+            gradient, value = summed(methodcaller("errors", by_word, bias, cohesion))
+            gradient += np.multiply(weights, penalty, out=weights)
             gradient *= units
-            return value + penalty / 2 * weights @ weights, gradient
+            return value + cost, gradient
 
         own, as_previous, as_next, bias, cohesion = np.split(
             units * minimise(loss, sections[-1] + 1), sections
@@ -189,19 +197,24 @@ class _Features:
 
     @classmethod
     def of(cls, vocabulary: pa.Array) -> _Features:
-        per_word = pa.chunked_array(
-            [word_features(x) for x in vocabulary.slice(first, _BLOCK_TOKENS).to_pylist()]
-            for first in range(0, len(vocabulary), _BLOCK_TOKENS)
-        ).combine_chunks()
-        encoded, n_words = per_word.flatten().dictionary_encode(), len(vocabulary)
-        name, word = encoded.indices.to_numpy(), per_word.value_parent_indices().to_numpy()
+        names, name, counts, n_names, n_words = [], [], [], 0, len(vocabulary)
+        for words in _unrelated_blocks(vocabulary):
+            per_word = pa.array(map(word_features, words.to_pylist()))
+            encoded = per_word.flatten().dictionary_encode()
+            names.append(encoded.dictionary)
+            name.append(encoded.indices.to_numpy() + n_names)
+            counts.append(per_word.value_lengths().to_numpy())
+            n_names += len(encoded.dictionary)
+        names, name = pa.concat_arrays(names), np.concatenate(name)
+        release_memory()
         is_shared = np.bincount(name) > 1
+        word = np.arange(n_words, dtype=np.int32).repeat(np.concatenate(counts))
         weight, shared = n_words + np.cumsum(is_shared, dtype=np.int32) - 1, is_shared[name]
         weight[name[~shared]] = word[~shared]
         factors = np.sqrt(np.bincount(word[~shared], minlength=n_words))
         n_weights = n_words + int(is_shared.sum())
         sharing = word[shared], weight[name[shared]]
-        return cls(encoded.dictionary, weight, factors, *sharing, n_weights)
+        return cls(names, weight, factors, *sharing, n_weights)
 
     def by_word(self, weights: np.ndarray) -> np.ndarray:
         n_words = len(self.private_factors)
@@ -218,6 +231,14 @@ class _Features:
         return _notable(self.names, each[self.weight_of_name])
 
 
+def _unrelated_blocks(vocabulary: pa.Array) -> Iterator[pa.Array]:
+    """Cut sorted words where their beginning changes, so that no two blocks share a feature."""
+    heads = pc.utf8_slice_codeunits(vocabulary, 0, STEM_LENGTHS[0] - 1).dictionary_encode()
+    starts = run_starts(heads.indices.to_numpy())
+    starts = starts[run_starts(starts // _BLOCK_WORDS)].tolist()
+    return (vocabulary[at] for at in map(slice, starts, [*starts[1:], None]))
+
+
 def _notable(names: pa.Array, weights: np.ndarray) -> dict[str, float]:
     kept = np.flatnonzero(np.abs(weights) > 0.01)
     return dict(zip(names.take(kept).to_pylist(), weights[kept].tolist()))
@@ -266,54 +287,67 @@ def _iterate(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     return x
 
 
-class _History:
-    """The latest steps and changes of the gradient. They outweigh the model, so lie on disk."""
+class _Vectors:
+    """Named vectors of one size. Together they outweigh the model many times, so lie on disk."""
 
     def __init__(self, file: BinaryIO, size: int):
         self._file = file
-        self._pair = np.empty((2, size))
-        self._entries: deque[tuple[int, float]] = deque()
+        self._size = size
+        self._offsets: dict[Hashable, int] = {}
+
+    def __setitem__(self, name: Hashable, vector: np.ndarray) -> None:
+        self._file.seek(self._offsets.setdefault(name, len(self._offsets) * vector.nbytes))
+        self._file.write(vector)
 
-    def add(self, step: np.ndarray, change: np.ndarray, curvature: float) -> None:
-        is_full = len(self._entries) == _REMEMBERED_STEPS
-        offset = self._entries.popleft()[0] if is_full else len(self._entries) * self._pair.nbytes
-        self._file.seek(offset)
-        self._file.writelines([step, change])
-        self._entries.append((offset, curvature))
+    def __getitem__(self, name: Hashable) -> np.ndarray:
+        return self.read(name, np.empty(self._size))
 
-    def read(self, newest_first: bool) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
-        """Each entry overwrites the arrays of the one before."""
-        for offset, curvature in reversed(self._entries) if newest_first else self._entries:
-            self._file.seek(offset)
-            self._file.readinto(self._pair)
-            yield *self._pair, curvature
+    def read(self, name: Hashable, out: np.ndarray) -> np.ndarray:
+        self._file.seek(self._offsets[name])
+        self._file.readinto(out)
+        return out
 
 
 def minimise(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], size: int, tolerance: float = 1e-5
 ) -> np.ndarray:
-    """L-BFGS from zero on a strictly convex loss, until a step gains under `tolerance` of it."""
-    weights = np.zeros(size)
-    value, gradient = loss(weights)
-    scale = 1 / (1 + np.linalg.norm(gradient))
+    """L-BFGS from zero on a strictly convex loss, until a step gains under `tolerance` of it.
+
+    While `loss` runs, the only vector held in memory is its argument, which it may overwrite.
+    """
+    history: deque[tuple[int, float]] = deque(maxlen=_REMEMBERED_STEPS)
     with tempfile.TemporaryFile() as file:
-        history = _History(file, size)
-        while True:
-            direction, shares = -gradient, []
-            for step, change, curvature in history.read(newest_first=True):
-                shares.append(step @ direction / curvature)
-                direction -= shares[-1] * change
-            direction *= scale
-            for step, change, curvature in history.read(newest_first=False):
-                direction += (shares.pop() - change @ direction / curvature) * step
-            new_value, new_gradient = loss(weights + direction)
-            while new_value > value + 1e-4 * gradient @ direction + 1e-12:
-                direction /= 2
-                new_value, new_gradient = loss(weights + direction)
-            weights += direction
-            change = new_gradient - gradient
-            curvature = direction @ change
+        kept = _Vectors(file, size)
+        kept["weights"] = np.zeros(size)
+        value, kept["gradient"] = loss(kept["weights"])
+        scale = 1 / (1 + np.linalg.norm(kept["gradient"]))
+        for slot in cycle(range(_REMEMBERED_STEPS)):
+            step, change = ("step", slot), ("change", slot)
+            kept[step] = _direction(kept, history, scale)
+            new_value, kept["new gradient"] = loss(kept["weights"] + kept[step])
+            while new_value > value + 1e-4 * kept["gradient"] @ kept[step] + 1e-12:
+                kept[step] /= 2
+                new_value, kept["new gradient"] = loss(kept["weights"] + kept[step])
+            kept["weights"] += kept[step]
+            kept[change] = kept["new gradient"] - kept["gradient"]
+            curvature = kept[step] @ kept[change]
             if value - new_value <= tolerance * abs(new_value) or curvature <= 0:
-                return weights
-            history.add(direction, change, curvature)
-            value, gradient, scale = new_value, new_gradient, curvature / (change @ change)
+                break
+            history.append((slot, curvature))
+            value, kept["gradient"] = new_value, kept["new gradient"]
+            scale = curvature / (kept[change] @ kept[change])
+        return kept["weights"]
+
+
+def _direction(kept: _Vectors, history: Sequence[tuple[int, float]], scale: float) -> np.ndarray:
+    """Downhill, corrected by the remembered steps and the changes of the gradient over them."""
+    direction, shares = -kept["gradient"], []
+    spare = np.empty_like(direction)
+    for slot, curvature in reversed(history):
+        shares.append(kept.read(("step", slot), spare) @ direction / curvature)
+        direction -= np.multiply(kept.read(("change", slot), spare), shares[-1], out=spare)
+    direction *= scale
+    for slot, curvature in history:
+        share = shares.pop() - kept.read(("change", slot), spare) @ direction / curvature
+        direction += np.multiply(kept.read(("step", slot), spare), share, out=spare)
+    return direction

@@ -146,7 +146,7 @@ def fit_tagger(passages: DataFrame, max_passages: int | None = None) -> Tagger:
 
         try:
             rows = shards.mapInArrow(measured, "arrays binary").collect()
-            return (pickle.loads(row.arrays) for row in rows)
+            return (pickle.loads(rows.pop(0).arrays) for _ in range(len(rows)))
         finally:
             sent.destroy()
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from rookery.llm import queries
-from rookery.llm.crf import Tokens, forward_backward
+from rookery.llm.crf import Tokens, forward_backward, minimise
 from rookery.llm.toxicity import drop_toxic, fit_tagger, score_toxicity, tag_words, train_toxicity
 from tests.llm.support import collected, documents, prose, stored
 from tests.support.frames import frame
@@ -82,6 +82,23 @@ def test_the_caller_does_not_hold_the_passages_of_a_fit(spark):
     assert (marginals > 0.5).tolist() == [False, True, False]
 
 
+def test_the_search_holds_one_vector_while_the_loss_is_computed():
+    size, held = 200_000, []
+    slopes = np.linspace(1, 50, size)
+
+    def loss(weights):
+        held.append(tracemalloc.get_traced_memory()[0])
+        return 1 + slopes @ (weights - 1) ** 2 / 2, slopes * (weights - 1)
+
+    tracemalloc.start()
+    try:
+        found = minimise(loss, size)
+    finally:
+        tracemalloc.stop()
+    assert np.allclose(found, 1, atol=1e-3)
+    assert len(held) > 10 and max(held) < 1.5 * slopes.nbytes
+
+
 def test_every_cue_is_tagged(spark):
     insults = [chr(0x4E00 + i) for i in range(10_050)]
     rows = [(i, " ".join(insults), True) for i in range(8)]
