@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rookery.model import PAIR
 from rookery.operators.connectivity import component_labels
+from rookery.operators.structure import neighbour_pairs
+from rookery.plans.block_tasks import Block
+from rookery.plans.blocks import BlockRounds, Blocks
 from rookery.plans.checkpoints import pin
 from rookery.plans.graph import Graph, attach, open_graph
+from rookery.plans.settings import partitions_for
 from rookery.plans.skew import skew_join
 
 # A shortcut costs about as much as this many rounds.
 _ROUNDS_PER_SHORTCUT = 12
+_PACKED_ROUNDS_PER_SHORTCUT = 100
 
 # The largest h such that h neighbours have an estimate of at least h, from a map of their counts.
 _H_INDEX = """aggregate(
@@ -46,6 +54,8 @@ def core_numbers(edges: DataFrame | Graph) -> DataFrame:
     fell = "estimate < previous"
     falls = F.expr(f"count_if({fell}) AS falls")
     with open_graph(edges) as graph:
+        if graph.is_packed:
+            return _packed_core_numbers(graph)
         sizes = graph.to_neighbours.pairs.groupBy(F.col("sender").alias("user_id")).count()
         users = attach(graph.users, sizes).selectExpr(
             "user_id",
@@ -58,11 +68,59 @@ def core_numbers(edges: DataFrame | Graph) -> DataFrame:
             if not state.advance(users, falls)["falls"]:
                 break
             if round_no % _ROUNDS_PER_SHORTCUT == 0:
-                state.advance(_finish_cascades(graph, state.frame))
+                state.advance(_finish_cascades(graph, state.frame, _SLACK))
             users = _lower_estimates(state.frame, graph.to_neighbours.send(state.frame.where(fell)))
     return state.frame.selectExpr("user_id", "int(estimate) AS core_number")
 
 
+def _packed_core_numbers(graph: Graph) -> DataFrame:
+    """The same estimates in blocks, where it is cheaper to count a tally anew than to keep it."""
+    # A core of k has more than k * k / 2 pairs of neighbours.
+    deepest = math.isqrt(2 * graph.num_rows)
+
+    def announce(block: Block, estimate: np.ndarray) -> None:
+        block.keep("estimate", estimate)
+        block.tell_followers("estimate", estimate)
+
+    def begin(block: Block) -> None:
+        announce(block, block.out_degree.clip(max=deepest).astype(np.int32))
+
+    def lower(block: Block) -> None:
+        previous = block.kept("estimate")
+        tallies, sizes = block.followee_tallies("estimate", previous), previous + 1
+        lasts, running = np.cumsum(sizes) - 1, np.cumsum(tallies)
+        firsts = lasts - previous
+        at_least = running[lasts].repeat(sizes) - running + tallies
+        is_held = at_least >= np.arange(len(tallies)) - firsts.repeat(sizes)
+        estimate = np.add.reduceat(is_held, firsts, dtype=np.int32) - 1
+        block.count("falls", np.sum(estimate < previous))
+        block.show(estimate=estimate, previous=previous, slack=tallies[lasts] - previous)
+        announce(block, estimate)
+
+    blocks = _packed_neighbours(graph)
+    rounds = BlockRounds(blocks)
+    rounds.advance(begin)
+    for round_no in count(1):
+        if not rounds.advance(lower, "falls")["falls"]:
+            break
+        if round_no % _PACKED_ROUNDS_PER_SHORTCUT == 0:
+            users = pin(rounds.shown("estimate int, previous int, slack bigint"))
+            lowered = _finish_cascades(graph, users, "slack")
+            rounds = BlockRounds(blocks, lowered.select("user_id", "estimate"))
+            rounds.advance(lambda block: announce(block, *block.given(np.int32)))
+    everybody = attach(graph.users, rounds.shown("estimate int"))
+    return everybody.selectExpr("user_id", "coalesce(estimate, 0) AS core_number")
+
+
+def _packed_neighbours(graph: Graph) -> Blocks:
+    """One link each way between neighbours."""
+    n_rows = 2 * graph.num_rows
+    partitions = partitions_for(graph.spark, n_rows)
+    pairs = pin(neighbour_pairs(graph.edges))
+    both_ways = pairs.selectExpr("stack(2, follower, followee, followee, follower)").toDF(*PAIR)
+    return Blocks(both_ways, n_rows, graph.hot_users("out_degree", "in_degree"), partitions)
+
+
 def _lower_estimates(users: DataFrame, falls: DataFrame) -> DataFrame:
     moves = (
         falls.selectExpr("user_id", "stack(2, previous, -1, estimate, 1) AS (level, moved)")
@@ -78,14 +136,14 @@ def _lower_estimates(users: DataFrame, falls: DataFrame) -> DataFrame:
     return tallied.selectExpr("user_id", f"{lowered} AS estimate", "estimate AS previous", "tally")
 
 
-def _finish_cascades(graph: Graph, users: DataFrame) -> DataFrame:
+def _finish_cascades(graph: Graph, users: DataFrame, slack: str) -> DataFrame:
     """Lower everybody whom the current falls are sure to drag down from the same estimate.
 
     Such a cascade advances one link per round, which is slow along a chain. But a user without
     slack falls as soon as one neighbour of their level does, so connected groups of them fall
     together.
     """
-    fragile = users.where(f"{_SLACK} <= 0").selectExpr(
+    fragile = users.where(f"{slack} <= 0").selectExpr(
         "user_id", "previous", "estimate < previous AS fell"
     )
     sent = graph.to_neighbours.send(fragile.selectExpr("user_id", "previous AS level"))

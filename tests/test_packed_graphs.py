@@ -68,3 +68,15 @@ def test_ranks_settle_in_blocks(packed, row_rounds):
     ranks = settling.pagerank_converged(frame(packed, "follow_edges", EDGES)).ranks
     assert dict(rows_of(ranks)) == pytest.approx(brute_force.settled_ranks(EDGES), rel=1e-3)
     assert not row_rounds
+
+
+def test_core_numbers_send_rows_only_for_shortcuts(packed, row_rounds, monkeypatch):
+    monkeypatch.setattr(cores, "_PACKED_ROUNDS_PER_SHORTCUT", 4)
+    found = cores.core_numbers(frame(packed, "follow_edges", EDGES))
+    assert found.dtypes == [("user_id", "bigint"), ("core_number", "int")]
+    assert dict(rows_of(found)) == brute_force.core_numbers(EDGES)
+    assert row_rounds and all(columns == ["user_id", "level"] for columns in row_rounds)
+
+
+def test_core_numbers_without_any_neighbours(packed):
+    assert rows_of(cores.core_numbers(frame(packed, "follow_edges", [(1, 1)] * 20))) == [(1, 0)]
