@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from rookery.model import DAMPING, INTEREST_THRESHOLD, ITERATIONS, TOPICS
 from rookery.operators.profiles import profile_interests
 from rookery.operators.structure import vertices
+from rookery.plans.block_tasks import Block
 from rookery.plans.checkpoints import State, pin
 from rookery.plans.graph import Graph, Links, attach, degrees, open_graph
 from rookery.plans.seeds import seed_sets
@@ -138,12 +139,78 @@ class PowerIteration:
         return self.ranks
 
 
+class PackedPowerIteration:
+    """`PowerIteration` in blocks, for rankings that differ only in their restart weights.
+
+    `ranks` has `user_id`, `out_degree` and one column per ranking.
+    """
+
+    def __init__(
+        self,
+        graph: Graph,
+        damping: float = DAMPING,
+        rankings: Sequence[Ranking] | None = None,
+        users: DataFrame | None = None,
+        *,
+        resume_from: DataFrame | None = None,
+    ):
+        _check_damping(damping)
+        rankings = rankings or [Ranking.uniform(graph)]
+        self._damping = damping
+        self._columns = [r.column for r in rankings]
+        start = weights = [r.restart_weight for r in rankings]
+        if resume_from is not None:
+            users, start = resume_from, self._columns
+        given = (graph.users if users is None else users).selectExpr(
+            "user_id", *(f"double({x}) AS given_{i}" for i, x in enumerate(weights + start))
+        )
+        self._rounds = graph.block_rounds(given, len(rankings))
+        self._advance(None)
+
+    @property
+    def ranks(self) -> DataFrame:
+        ranks = ", ".join(f"{column} double" for column in self._columns)
+        return self._rounds.shown(f"out_degree bigint, {ranks}")
+
+    def step(self) -> DataFrame:
+        return self.run(1)
+
+    def run(self, iterations: int) -> DataFrame:
+        for _ in range(iterations):
+            self._advance(self._sent)
+        return self.ranks
+
+    def _advance(self, sent: dict[str, float] | None) -> None:
+        """Take in the rank that was `sent`, or at first the given ranks, and send it on."""
+        columns, damping = self._columns, self._damping
+
+        def pass_on(block: Block) -> None:
+            given = block.given(*[float] * 2 * len(columns)) if sent is None else []
+            for i, column in enumerate(columns):
+                if sent is None:
+                    weight, rank = given[i :: len(columns)]
+                else:
+                    weight, restarting = block.kept(column), 1 - damping * min(sent[column], 1)
+                    rank = damping * block.from_followers(column) + weight * restarting
+                block.keep(column, weight)
+                block.show(**{column: rank})
+                block.count(column, rank[block.out_degree > 0].sum())
+                block.to_followees(column, block.shares(rank))
+            block.show(out_degree=block.out_degree)
+
+        self._sent = self._rounds.advance(pass_on, *columns)
+
+
+def power_iteration_for(graph: Graph) -> type[PowerIteration | PackedPowerIteration]:
+    return PackedPowerIteration if graph.is_packed else PowerIteration
+
+
 def pagerank(
     edges: DataFrame | Graph, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """`(user_id, rank)` after exactly `iterations` rounds from a uniform start."""
     with open_graph(edges) as graph:
-        return PowerIteration(graph, damping).run(iterations).select("user_id", "rank")
+        return power_iteration_for(graph)(graph, damping).run(iterations).select("user_id", "rank")
 
 
 def pagerank_trace(

@@ -80,3 +80,12 @@ def test_core_numbers_send_rows_only_for_shortcuts(packed, row_rounds, monkeypat
 
 def test_core_numbers_without_any_neighbours(packed):
     assert rows_of(cores.core_numbers(frame(packed, "follow_edges", [(1, 1)] * 20))) == [(1, 0)]
+
+
+def test_pagerank(check):
+    check(lambda edges, _: ranking.pagerank(edges, iterations=3))
+
+
+def test_packed_ranks_can_be_joined_to_themselves(packed):
+    ranks = ranking.pagerank(frame(packed, "follow_edges", [(1, 2), (2, 1)]), iterations=0)
+    assert rows_of(ranks.join(ranks, "user_id")) == [(1, 0.5, 0.5), (2, 0.5, 0.5)]
