@@ -89,3 +89,7 @@ def test_pagerank(check):
 def test_packed_ranks_can_be_joined_to_themselves(packed):
     ranks = ranking.pagerank(frame(packed, "follow_edges", [(1, 2), (2, 1)]), iterations=0)
     assert rows_of(ranks.join(ranks, "user_id")) == [(1, 0.5, 0.5), (2, 0.5, 0.5)]
+
+
+def test_candidates_spread_until_nothing_changes(check):
+    check(lambda edges, users: propagation.trace_topics(edges, profile_interests(users), None))
