@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rookery.model import ITERATIONS
 from rookery.operators.profiles import profile_interests
 from rookery.operators.propagation import Propagation, number_candidates
-from rookery.operators.ranking import PowerIteration, pagerank
+from rookery.operators.ranking import (
+    PackedPowerIteration,
+    PowerIteration,
+    pagerank,
+    power_iteration_for,
+)
 from rookery.operators.recommendation import pick_recommendation, recommend
 from rookery.plans.checkpoints import pin, scratch_scope
 from rookery.plans.graph import Graph, open_graph
@@ -90,9 +95,9 @@ def resumable_rank_and_recommend(
     with scratch_scope(), open_graph(edges) as graph:
         ranking, propagation = saved.resume(graph, profiles, done)
         for round_no in rounds:
-            ranking.step()
+            ranks = ranking.step()
             propagation.step()
-            saved.save(round_no, ranking, propagation)
+            saved.save(round_no, ranks, propagation)
         if last < iterations:
             return rounds
         drafts = {path: files.draft_of(path) for path in (ranks_path, recommendations_path)}
@@ -128,13 +133,13 @@ class _SavedRun:
 
     def resume(
         self, graph: Graph, profiles: DataFrame, round_no: int
-    ) -> tuple[PowerIteration, Propagation]:
+    ) -> tuple[PowerIteration | PackedPowerIteration, Propagation]:
         self._numbers.replace(number_candidates(graph, profile_interests(profiles)), version=0)
         ranks = self._ranks.read(round_no) if round_no else None
         progress = self._candidates.read(round_no) if round_no else None
-        ranking = PowerIteration(graph, resume_from=ranks)
+        ranking = power_iteration_for(graph)(graph, resume_from=ranks)
         return ranking, Propagation(graph, self._numbers.read(), resume_from=progress)
 
-    def save(self, round_no: int, ranking: PowerIteration, propagation: Propagation) -> None:
-        self._ranks.replace(ranking.ranks, round_no)
+    def save(self, round_no: int, ranks: DataFrame, propagation: Propagation) -> None:
+        self._ranks.replace(ranks, round_no)
         self._candidates.replace(propagation.progress, round_no)

@@ -93,3 +93,14 @@ def test_packed_ranks_can_be_joined_to_themselves(packed):
 
 def test_candidates_spread_until_nothing_changes(check):
     check(lambda edges, users: propagation.trace_topics(edges, profile_interests(users), None))
+
+
+def test_a_stopped_run_resumes(check, tmp_path_factory):
+    def run(edges, profiles):
+        folder = tmp_path_factory.mktemp("run")
+        paths = [str(folder / name) for name in ("state", "ranks", "picks")]
+        resumable_rank_and_recommend(edges, profiles, *paths, iterations=3, stop_after=1)
+        assert resumable_rank_and_recommend(edges, profiles, *paths, iterations=3) == range(2, 4)
+        return read_outputs(edges.sparkSession, *paths[1:])
+
+    check(run)
