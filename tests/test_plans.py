@@ -286,3 +286,11 @@ def test_a_private_step_runs_when_the_session_holds_an_application_setting(spark
     builder = type(spark).Builder()
     session = builder.config("spark.task.maxFailures", "7").getOrCreate()
     assert pin(session.range(3)).count() == 3
+
+
+def test_a_large_split_is_dealt_out_before_its_users_are_counted(tiny_tasks, round_plans):
+    tiny_tasks.conf.set(MAX_TASK_ROWS, "20")
+    with open_graph(ring(tiny_tasks).coalesce(1), message_width=2) as graph:
+        assert rows_of(graph.users) == [(user, 1, 1) for user in range(60)]
+    first_stage = round_plans[0].rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in first_stage and ", 6)" in first_stage
