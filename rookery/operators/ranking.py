@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -305,6 +306,8 @@ def hubs_and_authorities(edges: DataFrame | Graph, iterations: int = ITERATIONS)
     summed = F.expr("sum(score * weight) AS score")
     total = F.expr("coalesce(sum(score), 1D) AS total")
     with open_graph(edges) as graph:
+        if graph.is_packed:
+            return _packed_hubs_and_authorities(graph, iterations)
         hub_state, authority_state = graph.new_state(), graph.new_state()
 
         def pass_on(scores: DataFrame, links: Links, state: State) -> DataFrame:
@@ -320,6 +323,33 @@ def hubs_and_authorities(edges: DataFrame | Graph, iterations: int = ITERATIONS)
     return both.fillna(0.0, ["hub", "authority"])
 
 
+def _packed_hubs_and_authorities(graph: Graph, iterations: int) -> DataFrame:
+    def set_authorities(scale: float, is_last: bool, block: Block) -> None:
+        authority = block.from_followers("hub") / scale
+        block.count("total", authority.sum())
+        block.to_followers("authority", authority)
+        if is_last:
+            block.keep("authority", authority)
+
+    def set_hubs(scale: float, is_last: bool, block: Block) -> None:
+        hub = block.from_followees("authority") / scale
+        block.count("total", hub.sum())
+        if is_last:
+            block.show(hub=hub, authority=block.kept("authority"))
+        else:
+            block.to_followees("hub", hub)
+
+    rounds, totals = graph.block_rounds(), [1.0]
+    rounds.advance(lambda block: block.to_followees("hub", np.ones(block.size)))
+    for round_no in range(1, iterations + 1):
+        for half in (set_authorities, set_hubs):
+            work = partial(half, totals[-1], round_no == iterations)
+            totals.append(rounds.advance(work, "total")["total"] or 1.0)
+    return rounds.shown("hub double, authority double").selectExpr(
+        "user_id", f"hub / {totals[-1]}D AS hub", f"authority / {totals[-2]}D AS authority"
+    )
+
+
 def _check_damping(damping: float) -> None:
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")

@@ -91,6 +91,10 @@ def test_packed_ranks_can_be_joined_to_themselves(packed):
     assert rows_of(ranks.join(ranks, "user_id")) == [(1, 0.5, 0.5), (2, 0.5, 0.5)]
 
 
+def test_hubs_and_authorities(check):
+    check(lambda edges, _: ranking.hubs_and_authorities(edges, iterations=2))
+
+
 def test_candidates_spread_until_nothing_changes(check):
     check(lambda edges, users: propagation.trace_topics(edges, profile_interests(users), None))
 
