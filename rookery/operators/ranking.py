@@ -271,7 +271,7 @@ def seeded_pagerank(
         for sets in seed_sets(graph, seeds, label):
             weights = [f"int(in_set_{i}) / {size}" for i, size in enumerate(sets.sizes)]
             rankings = [Ranking(f"rank_{i}", weight) for i, weight in enumerate(weights)]
-            ranks = PowerIteration(graph, damping, rankings, sets.users).run(iterations)
+            ranks = power_iteration_for(graph)(graph, damping, rankings, sets.users).run(iterations)
             results.append(sets.one_row_each(ranks, "rank"))
     return reduce(DataFrame.unionByName, results)
 

@@ -95,6 +95,10 @@ def test_hubs_and_authorities(check):
     check(lambda edges, _: ranking.hubs_and_authorities(edges, iterations=2))
 
 
+def test_topic_pagerank(check):
+    check(lambda edges, profiles: ranking.topic_pagerank(edges, profiles, iterations=2))
+
+
 def test_candidates_spread_until_nothing_changes(check):
     check(lambda edges, users: propagation.trace_topics(edges, profile_interests(users), None))
 
