@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.model import PAIR
 from rookery.operators.connectivity import component_labels, name_groups
 from rookery.operators.structure import simple_edges
+from rookery.plans.block_tasks import LOWEST, Block
 from rookery.plans.checkpoints import pin
 from rookery.plans.graph import Graph, attach, degrees, open_graph
 from rookery.plans.skew import join_both_ends, skew_join
@@ -82,14 +84,44 @@ def _split_by_marks(graph: Graph, depth: int) -> tuple[DataFrame, DataFrame]:
     if not depth:
         most_paths = F.expr("max_by(user_id, double(in_degree) * out_degree)")
         is_pivot = f"user_id = {graph.users.agg(most_paths).first()[0] or 0}"
-    marks = _spread_lowest_marks(graph, f"if({is_pivot}, {own_mark}, NULL)")
-    pairs = graph.to_followees.pairs.drop("weight").toDF(*PAIR)
-    inside = join_both_ends(pairs, marks.selectExpr("user_id", "struct(down, up) AS part"))
-    inside = pin(inside.where("follower_part = followee_part").select(*PAIR, "follower_part.*"))
-    on_cycle = inside.where("down = up").selectExpr("follower AS user_id", "down").distinct()
+    spread = _spread_packed_marks if graph.is_packed else _spread_lowest_marks
+    marks = spread(graph, f"if({is_pivot}, {own_mark}, NULL)")
+    reached = marks.where(f"down = up AND down != {own_mark}").select("user_id", "down")
     pivots = marks.where(f"down = {own_mark}").selectExpr("down", "user_id AS label")
-    found = skew_join(on_cycle, pivots, "down", skewed_like=inside).drop("down")
-    return found, inside.where("(down = up) IS NOT TRUE").select(*PAIR)
+    # A pivot is on a cycle only if somebody else got their mark both ways.
+    on_cycle = pivots.join(reached.select("down").distinct(), "down", "left_semi")
+    found = skew_join(reached, pivots, "down").drop("down")
+    found = found.union(on_cycle.selectExpr("label AS user_id", "label"))
+    others = marks.where("(down = up) IS NOT TRUE")
+    rest = join_both_ends(graph.edges, others.selectExpr("user_id", "struct(down, up) AS part"))
+    return found, pin(rest.where("follower_part = followee_part").select(*PAIR))
+
+
+def _spread_packed_marks(graph: Graph, own_mark: str) -> DataFrame:
+    """`_spread_lowest_marks` in blocks."""
+
+    def announce(block: Block, marks: np.ndarray, before: np.ndarray | float) -> None:
+        down, up = np.where(marks < before, marks, LOWEST.nothing)
+        block.to_followees("down", down, LOWEST)
+        block.to_followers("up", up, LOWEST)
+        block.count("changes", np.sum(marks < before))
+        block.keep("marks", marks)
+        block.show(down=marks[0], up=marks[1])
+
+    def begin(block: Block) -> None:
+        announce(block, np.array(block.given(np.int64) * 2), LOWEST.nothing)
+
+    def lower(block: Block) -> None:
+        before = block.kept("marks")
+        offers = [block.from_followers("down", LOWEST), block.from_followees("up", LOWEST)]
+        announce(block, np.minimum(before, offers), before)
+
+    own = graph.users.selectExpr("user_id", f"coalesce({own_mark}, {LOWEST.nothing}) AS mark")
+    rounds, work = graph.block_rounds(own, lanes=2), begin
+    while rounds.advance(work, "changes")["changes"]:
+        work = lower
+    marks = (f"nullif({way}, {LOWEST.nothing}) AS {way}" for way in ("down", "up"))
+    return pin(rounds.shown("down bigint, up bigint").selectExpr("user_id", *marks))
 
 
 def _spread_lowest_marks(graph: Graph, own_mark: str) -> DataFrame:

@@ -112,3 +112,11 @@ def test_a_stopped_run_resumes(check, tmp_path_factory):
         return read_outputs(edges.sparkSession, *paths[1:])
 
     check(run)
+
+
+def test_marks_for_strong_components_spread_in_blocks(spark, row_rounds):
+    edges = [*pairwise([1, 2, 3, 1, 4, 2, 5, 6, 7, 5, 8, 6, 9])]
+    session = session_with(spark, {PACKED_GRAPH_ROWS: "0"})
+    found = cycles.strong_components(frame(session, "follow_edges", edges))
+    assert_same_rows(rows_of(found), expected_strong_components(edges))
+    assert row_rounds == [["user_id", "target"]]
