@@ -120,3 +120,15 @@ def test_marks_for_strong_components_spread_in_blocks(spark, row_rounds):
     found = cycles.strong_components(frame(session, "follow_edges", edges))
     assert_same_rows(rows_of(found), expected_strong_components(edges))
     assert row_rounds == [["user_id", "target"]]
+
+
+def test_the_file_job(check, tmp_path_factory):
+    def run(edges, profiles):
+        folder = tmp_path_factory.mktemp("run")
+        paths = [str(folder / name) for name in ("graph", "topics", "ranks", "picks")]
+        sinks.write_edges(edges, paths[0])
+        sinks.write_profiles(profiles, paths[1])
+        rank_and_recommend(edges.sparkSession, *paths, iterations=1)
+        return read_outputs(edges.sparkSession, *paths[2:])
+
+    check(run)
