@@ -132,3 +132,15 @@ def test_the_file_job(check, tmp_path_factory):
         return read_outputs(edges.sparkSession, *paths[2:])
 
     check(run)
+
+
+def test_two_recommendations_share_one_graph(check):
+    def both(edges, profiles):
+        with open_graph(edges) as graph:
+            old, new = graph.side_by_side(
+                lambda: recommend(graph, profiles, 1),
+                lambda: recommend(graph, profiles.where("user_id > 20"), 1),
+            )
+        return old.union(new)
+
+    check(both)
