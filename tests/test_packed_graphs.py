@@ -144,3 +144,14 @@ def test_two_recommendations_share_one_graph(check):
         return old.union(new)
 
     check(both)
+
+
+def test_the_backtest(spark, row_rounds):
+    session = session_with(spark, {PACKED_GRAPH_ROWS: "0"})
+    found = recommendation_backtest(
+        frame(session, "follow_edges", [(1, 2)]),
+        frame(session, "user_topics", [(1, 9.0, 0.0, 0.0), (2, 4.0, 0.0, 0.0)]),
+        frame(session, "follow_events", [(1, 2, 1, "follow", None, None)]),
+    )
+    assert rows_of(found) == [("popular", 0, 0, 0, None), ("topic", 2, 1, 1, 1.0)]
+    assert not row_rounds
