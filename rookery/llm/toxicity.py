@@ -25,6 +25,7 @@ from rookery.llm.crf import STEM_LENGTHS, Examples, Sums, Tagger, Tokens, minimi
 from rookery.llm.frames import with_fields
 from rookery.llm.spans import SPANS, SPANS_DDL, Span
 from rookery.plans.checkpoints import pin
+from rookery.plans.settings import MAX_TASK_ROWS, setting
 
 # A word is a run of letters and digits, in Python's notation and in Java's.
 _WORD = re.compile(r"[^\W_]+")
@@ -32,6 +33,8 @@ _JAVA_WORD = r"[\p{L}\p{N}]+"
 _TAGGED_BYTES = 2 << 20
 _PASSAGE_WORDS = 16
 _SHARD_WORDS = 400_000
+# This many words of a packed shard take the space of one row.
+_WORDS_PER_ROW = 4
 _N_SIGNALS = 3
 # A cue is at least this many times as common in toxic documents as in others.
 _MIN_LIFT = 10
@@ -111,8 +114,10 @@ def fit_tagger(passages: DataFrame, max_passages: int | None = None) -> Tagger:
     It sees all passages. If `max_passages` is given, it sees at most so many with a tag (or with
     `has_cue`, if that column is there) and as many without, drawn by hash.
 
-    The passages stay on the executors. Each step of the fit sends them the weights and gets back
-    sums per word, so the caller's memory grows with the vocabulary only.
+    The passages stay on the executors, packed into shards. While the shards are small, the weights
+    outweigh them, so the search runs beside them and the caller gets only the finished tagger.
+    Beyond that, each step sends the weights out and gets back sums per word, so the caller's memory
+    grows with the vocabulary only. The tagger is the same either way.
     """
     telling = F.col("has_cue") if "has_cue" in passages.columns else F.array_max("tags")
     usable = passages.where("size(words) = size(tags)")
@@ -129,20 +134,38 @@ def fit_tagger(passages: DataFrame, max_passages: int | None = None) -> Tagger:
     if not any_tag:
         return Tagger({}, {}, {}, -math.inf, 0.0)
 
-    context, vocabulary = passages.sparkSession.sparkContext, _vocabulary(usable)
+    vocabulary = _vocabulary(usable)
     # Shards depend on the passages alone, so that the sums round the same way in every run.
     n_shards = math.ceil(n_words / _SHARD_WORDS)
     dealt = usable.repartition(n_shards, draw).sortWithinPartitions(draw).coalesce(n_shards)
-    shards = dealt.mapInArrow(lambda batches: _packed(batches, vocabulary), "arrays binary").cache()
+    shards = dealt.mapInArrow(lambda batches: _packed(batches, vocabulary), "arrays binary")
+    if n_words <= _WORDS_PER_ROW * setting(passages.sparkSession, MAX_TASK_ROWS):
+        return _fit_beside_shards(shards, vocabulary)
+    return _fit_across_shards(shards, vocabulary)
+
+
+def _fit_beside_shards(shards: DataFrame, vocabulary: pa.Array) -> Tagger:
+    def fitted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(_unpacked(batches))
+        tagger = Tagger.fit(vocabulary, lambda measure: map(measure, held))
+        held.clear()
+        release_memory()
+        yield pa.record_batch({"tagger": [pickle.dumps(vars(tagger))]})
+
+    numbered = shards.withColumn("shard", F.spark_partition_id())
+    together = numbered.repartition(1).sortWithinPartitions("shard")
+    (row,) = together.mapInArrow(fitted, "tagger binary").collect()
+    return Tagger(**pickle.loads(row.tagger))
+
+
+def _fit_across_shards(shards: DataFrame, vocabulary: pa.Array) -> Tagger:
+    context, shards = shards.sparkSession.sparkContext, shards.cache()
 
     def each_shard(measure: Callable[[Examples], Sums]) -> Iterator[Sums]:
         sent = context.broadcast(measure)
 
         def measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for arrays in batch["arrays"].to_pylist():
-                    *layout, tags, numbers = pickle.loads(arrays)
-                    yield _as_row(sent.value(Examples(Tokens([], *layout), tags, numbers)))
+            return (_as_row(sent.value(examples)) for examples in _unpacked(batches))
 
         try:
             rows = shards.mapInArrow(measured, "arrays binary").collect()
@@ -177,6 +200,13 @@ def _packed(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator
     release_memory()
 
 
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Examples]:
+    for batch in batches:
+        for arrays in batch["arrays"]:
+            *layout, tags, numbers = pickle.loads(arrays.as_buffer())
+            yield Examples(Tokens([], *layout), tags, numbers)
+
+
 def _as_row(arrays: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     return pa.record_batch({"arrays": [pickle.dumps(arrays)]})
 

@@ -8,10 +8,12 @@ from itertools import product
 import numpy as np
 import pytest
 
-from rookery.llm import queries
+from rookery.llm import queries, toxicity
 from rookery.llm.crf import Tokens, forward_backward, minimise
 from rookery.llm.toxicity import drop_toxic, fit_tagger, score_toxicity, tag_words, train_toxicity
+from rookery.plans.settings import MAX_TASK_ROWS
 from tests.llm.support import collected, documents, prose, stored
+from tests.support.datasets import session_with
 from tests.support.frames import frame
 
 LABELS = "doc_id bigint, toxic bigint"
@@ -82,6 +84,37 @@ def test_the_caller_does_not_hold_the_passages_of_a_fit(spark):
     assert (marginals > 0.5).tolist() == [False, True, False]
 
 
+def passages_of(spark, n_passages: int, n_words: int):
+    words = f"transform(sequence(1, 16), i -> concat('w', pmod(hash(id, i), {n_words})))"
+    return spark.range(n_passages).selectExpr(
+        f"{words} AS words", "transform(words, x -> x LIKE 'w77%') AS tags"
+    )
+
+
+def test_the_caller_does_not_hold_the_weights_of_a_small_fit(spark):
+    n_words = 100_000
+    passages = passages_of(spark, 20_000, n_words)
+    tracemalloc.start()
+    try:
+        tagger = fit_tagger(passages)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    # Three weights per word, and a gradient of the same size.
+    assert peak < 2 * 3 * 8 * n_words
+    marginals = tagger.marginals(Tokens.of([["w1", "w771", "w2"]]))
+    assert (marginals > 0.5).tolist() == [False, True, False]
+
+
+def test_a_fit_too_large_for_a_task_gives_the_same_tagger(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_SHARD_WORDS", 2000)
+    beside = fit_tagger(passages_of(spark, 300, 100))
+    monkeypatch.delattr(toxicity, "_fit_beside_shards")
+    across = fit_tagger(passages_of(session_with(spark, {MAX_TASK_ROWS: "100"}), 300, 100))
+    for name, weights in vars(beside).items():
+        assert getattr(across, name) == pytest.approx(weights, rel=1e-9)
+
+
 def test_the_search_holds_one_vector_while_the_loss_is_computed():
     size, held = 200_000, []
     slopes = np.linspace(1, 50, size)
