@@ -1,18 +1,16 @@
-"""Exact results about two-step neighbourhoods, counted in tiles where the paths arise."""
+"""Exact results about two-step neighbourhoods, counted where the paths arise."""
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rookery.operators.path_counts import Tile
-from rookery.operators.structure import neighbour_pairs, simple_edges, vertices
+from rookery.operators.structure import simple_edges
+from rookery.operators.triangles import triangle_counts
 from rookery.plans.checkpoints import pin
-from rookery.plans.graph import degrees
 from rookery.plans.ordering import top_k_per_group
-from rookery.plans.skew import join_both_ends
 from rookery.plans.tiles import TwoStepPaths
 
 _ENDS = ["start", "end"]
@@ -39,38 +37,7 @@ def friend_of_friend_suggestions(edges: DataFrame, k: int = 10) -> DataFrame:
 
 
 def clustering_coefficients(edges: DataFrame) -> DataFrame:
-    """Per user: their neighbours, the triangles around them, and the share of possible ones.
-
-    Each link points from the user with fewer neighbours to the one with more. That leaves no user
-    more than sqrt(2E) onward links and the largest accounts almost none. A triangle is then exactly
-    one two-step path whose start also links to its end.
-    """
-    pairs = pin(neighbour_pairs(edges))
-    sizes = pin(degrees(pairs).selectExpr("user_id", "out_degree + in_degree AS n_neighbours"))
-    upwards = "follower_n_neighbours <= followee_n_neighbours"
-    pointed = join_both_ends(pairs, sizes).selectExpr(
-        f"if({upwards}, follower, followee) AS follower",
-        f"if({upwards}, followee, follower) AS followee",
-    )
+    """Per user: their neighbours, the triangles around them, and the share of possible ones."""
     possible = "n_neighbours * (n_neighbours - 1D) / 2"
-    return (
-        vertices(edges)
-        .join(sizes, "user_id", "left")
-        .join(_triangles(pin(pointed)), "user_id", "left")
-        .fillna(0, ["n_neighbours", "n_triangles"])
-        .withColumn("coefficient", F.expr(f"coalesce(try_divide(n_triangles, {possible}), 0D)"))
-    )
-
-
-def _triangles(pointed: DataFrame) -> DataFrame:
-    def corners_in_tile(rows: pa.Table) -> pa.Table:
-        tile = Tile(rows)
-        users = np.concatenate([tile.start_ids, rows["via"].to_numpy(), tile.end_ids])
-        counts = np.concatenate(tile.closed_paths())
-        return pa.table({"user_id": users[counts > 0], "n": counts[counts > 0]})
-
-    paths = TwoStepPaths.of(pointed)
-    tiled = paths.tiles.applyInArrow(corners_in_tile, "user_id bigint, n bigint")
-    closed = paths.listed.join(pointed.toDF(*_ENDS), _ENDS, "left_semi")
-    listed = closed.selectExpr("explode(array(start, via, end)) AS user_id", "1L AS n")
-    return tiled.unionByName(listed).groupBy("user_id").agg(F.sum("n").alias("n_triangles"))
+    coefficient = F.expr(f"coalesce(try_divide(n_triangles, {possible}), 0D)")
+    return triangle_counts(edges).withColumn("coefficient", coefficient)

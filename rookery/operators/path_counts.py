@@ -1,11 +1,12 @@
-"""Counting the two-step paths of one tile of `rookery.plans.tiles`, inside its task."""
+"""Counting the two-step paths of one tile or block of users, inside its task."""
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -94,20 +95,6 @@ class Tile:
             kept = order[_counting(np.unique(start[order], return_counts=True)[1]) < k]
             yield pairs[kept], counts[kept]
 
-    def closed_paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """How many paths with a link from start to end each start, each row and each end has."""
-        vias, starts = self._rows_of_starts(~self._is_direct), np.arange(len(self.start_ids))
-        totals = tuple(np.zeros(len(x), np.int64) for x in (starts, self._is_direct, self.end_ids))
-        for part in _parts(self._reach(starts, vias)):
-            start, row = vias.joined(starts[part], starts[part])
-            step, end = self._ends.joined(row, np.arange(len(row)))
-            closed = self._is_linked(starts[part], start[step] * self.width + end)
-            for total, corners in zip(
-                totals, (start[step[closed]], row[step[closed]], end[closed])
-            ):
-                np.add.at(total, corners, 1)
-        return totals
-
     def _rows_of_starts(self, wanted: np.ndarray) -> Lists:
         chosen = wanted[self._row]
         return Lists(self._start[chosen], self._row[chosen], len(self.start_ids))
@@ -125,6 +112,32 @@ class Tile:
         return _look_up(links, np.ones(len(links), np.int64), pairs) > 0
 
 
+def closed_paths(
+    starts: np.ndarray, targets: np.ndarray, onward: Iterable[tuple]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The users of some sorted links, and on how many paths from a start to its target each lies.
+
+    `onward` gives `(vias, sizes, ends)`: some of the targets, and their own links end to end.
+    """
+    ids, places = np.unique(np.append(starts, targets), return_inverse=True)
+    starts, targets = np.split(places, 2)
+    links, index = starts << 32 | targets, pd.Index(ids)
+    starts_of, corners = Lists(targets, starts, len(ids)), np.zeros(len(ids), np.int64)
+    for vias, sizes, ends in onward:
+        vias, ends = ids.searchsorted(vias).repeat(sizes), index.get_indexer(ends)
+        vias, ends = vias[ends >= 0], ends[ends >= 0]
+        # A start must link to both, so it is enough to try those of the one that has fewer.
+        fewer = np.where(starts_of.sizes[vias] <= starts_of.sizes[ends], vias, ends)
+        other = vias + ends - fewer
+        for part in _parts(starts_of.sizes[fewer]):
+            step, start = starts_of.joined(fewer[part], part)
+            wanted = start << 32 | other[step]
+            closed = links.take(links.searchsorted(wanted), mode="clip") == wanted
+            for users in (start[closed], vias[step[closed]], ends[step[closed]]):
+                np.add.at(corners, users, 1)
+    return ids, corners
+
+
 def _numbered(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted distinct ids, and each entry's number among them and its row."""
     ids, numbers = np.unique(pc.list_flatten(lists).to_numpy(), return_inverse=True)

@@ -10,6 +10,7 @@ from rookery.operators import neighbourhoods, path_counts
 from rookery.plans.settings import MAX_TASK_ROWS
 from tests.support import brute_force
 from tests.support.frames import frame, rows_of
+from tests.support.traffic import shuffled_rows
 
 
 def graph_with_hubs() -> list[tuple[int, int]]:
@@ -43,3 +44,20 @@ def test_suggestions_and_triangles_equal_brute_force(spark, monkeypatch, task_ro
     }
     found = neighbourhoods.clustering_coefficients(table).select("user_id", "n_triangles")
     assert dict(rows_of(found)) == triangles
+
+
+def test_triangles_are_counted_across_blocks_without_a_row_per_link(tiny_tasks):
+    tiny_tasks.conf.set(MAX_TASK_ROWS, "1000")
+    lowest, highest = -(2**63), 2**63 - 1
+    edges = graph_with_hubs() + [(lowest, highest), (highest, 0), (0, lowest), (999, 999)] * 3
+    table = frame(tiny_tasks, "follow_edges", [*edges, (998, None), (None, None)])
+    with shuffled_rows(tiny_tasks) as stages:
+        rows = neighbourhoods.clustering_coefficients(table).collect()
+    found = {row.user_id: (row.n_neighbours, row.n_triangles) for row in rows}
+    links = brute_force.neighbours(edges)
+    expected = {
+        user: (len(others), sum(b in links[a] for a, b in combinations(others, 2)))
+        for user, others in links.items()
+    }
+    assert found == expected | dict.fromkeys([998, 999, None], (0, 0))
+    assert 0 < sum(stages) < len(edges) / 4
