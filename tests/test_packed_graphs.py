@@ -3,6 +3,7 @@
 from itertools import pairwise
 from random import Random
 
+import numpy as np
 import pytest
 
 from rookery.jobs.rank_and_recommend import (
@@ -14,6 +15,8 @@ from rookery.learning.backtest import recommendation_backtest
 from rookery.operators import cores, cycles, propagation, ranking, settling
 from rookery.operators.profiles import profile_interests
 from rookery.operators.recommendation import recommend
+from rookery.plans import block_tasks
+from rookery.plans.checkpoints import State
 from rookery.plans.graph import Links, open_graph
 from rookery.plans.settings import PACKED_GRAPH_ROWS
 from rookery.sources import sinks
@@ -146,6 +149,25 @@ def test_two_recommendations_share_one_graph(check):
     check(both)
 
 
+def test_offers_stop_going_to_users_without_the_interest(packed, monkeypatch):
+    offers, advance = [], State.advance
+
+    def record(state, rows, *totals):
+        found = advance(state, rows, *totals)
+        if "news" in found:
+            letters = state.frame.where("name = 'best_0'").collect()
+            values = (block_tasks.unpacked(letter.content)[0] for letter in letters)
+            offers.append(sum(map(np.count_nonzero, values)))
+        return found
+
+    monkeypatch.setattr(State, "advance", record)
+    edges = [(1, 2), (2, 3), *((user, 100 * user + i) for user in (2, 3) for i in range(10))]
+    profiles = [(user, 10.0 - user, 0.0, 0.0) for user in (1, 2, 3)]
+    found = recommend(frame(packed, "follow_edges", edges), frame(packed, "user_topics", profiles))
+    assert rows_of(found.where("post_frequency > 0")) == [(user, 1, 9.0) for user in (1, 2, 3)]
+    assert offers[1:] == [1, 0, 0]
+
+
 def test_the_backtest(spark, row_rounds):
     session = session_with(spark, {PACKED_GRAPH_ROWS: "0"})
     found = recommendation_backtest(
