@@ -17,12 +17,13 @@ from rookery.operators.profiles import profile_interests
 from rookery.operators.recommendation import recommend
 from rookery.plans import block_tasks
 from rookery.plans.checkpoints import State
-from rookery.plans.graph import Links, open_graph
+from rookery.plans.graph import Links, degrees, open_graph
 from rookery.plans.settings import PACKED_GRAPH_ROWS
 from rookery.sources import sinks
 from tests.support import brute_force
 from tests.support.datasets import TINY_TASKS, session_with
 from tests.support.frames import assert_same_rows, frame, rows_of
+from tests.support.traffic import shuffled_rows
 from tests.test_graph_algorithms import expected_strong_components
 
 _random = Random(0)
@@ -177,3 +178,24 @@ def test_the_backtest(spark, row_rounds):
     )
     assert rows_of(found) == [("popular", 0, 0, 0, None), ("topic", 2, 1, 1, 1.0)]
     assert not row_rounds
+
+
+def test_counting_degrees_shuffles_one_row_per_user(packed):
+    edges = packed.range(9000, numPartitions=3).selectExpr(
+        "id % 1000 AS follower", "id * 7 % 1500 - 9 AS followee"
+    )
+    with shuffled_rows(packed) as stages, open_graph(edges) as graph:
+        assert graph.num_users == 1500
+    assert sum(stages) < 1.1 * graph.num_users
+    assert rows_of(graph.users) == rows_of(degrees(edges))
+
+
+@pytest.mark.parametrize("dtype", ["i4", "i8", "f8"])
+def test_packing_loses_no_bit(dtype):
+    noise = np.frombuffer(np.random.default_rng(0).bytes(8000), dtype)
+    ordered = np.sort(noise.view(f"i{noise.itemsize}")).view(dtype)
+    sparse = np.zeros_like(noise)
+    sparse[::7] = noise[::7]
+    arrays = noise, ordered, ordered[[0, -1]].repeat(300), sparse, np.zeros_like(noise), noise[::2]
+    found = block_tasks.unpacked(block_tasks.packed(arrays))
+    assert [(x.dtype, x.tobytes()) for x in found] == [(x.dtype, x.tobytes()) for x in arrays]
