@@ -10,9 +10,13 @@ from rookery.model import PAIR
 from rookery.operators.recommendation import recommend
 from rookery.operators.structure import distinct_edges, follower_counts
 from rookery.plans.checkpoints import pin
-from rookery.plans.ordering import SortedGroups, count_up_to
+from rookery.plans.ordering import SortedGroups, count_up_to, top_k
+from rookery.plans.settings import HOT_KEY_ROWS, setting
 from rookery.plans.skew import skew_join
 
+# The most followed accounts get one bit each in a positive 64-bit number.
+_LEADERS = 62
+
 
 def recommendation_backtest(edges: DataFrame, profiles: DataFrame, events: DataFrame) -> DataFrame:
     """`(method, n_offers, n_new, n_hits, hit_rate)` for the users who have an interest.
@@ -23,29 +27,59 @@ def recommendation_backtest(edges: DataFrame, profiles: DataFrame, events: DataF
     """
     picks = recommend(edges, profiles).where("post_frequency > 0")
     by_topic = pin(picks.select("user_id", "recommended_user").toDF(*PAIR))
-    themselves = by_topic.selectExpr("follower", "follower AS followee")
-    own_edges = skew_join(edges.select(*PAIR), by_topic.select("follower"), "follower", "left_semi")
-    known = pin(distinct_edges(own_edges.union(themselves)))
-
-    # Somebody who knows n accounts finds a new one among the n + 1 most followed.
-    ranked = SortedGroups.of(follower_counts(edges), [], F.desc("count"), "followee")
-    ranking = ranked.with_position("position").rows.select("position", "followee")
-    wanted = count_up_to(known.groupBy("follower").count(), "count + 1", "position")
-    fresh = skew_join(wanted, ranking, "position").join(known, PAIR, "left_anti")
-    by_popularity = fresh.groupBy("follower").agg(
-        F.min_by("followee", "position").alias("followee")
-    )
-
+    others = by_topic.where("follower != followee")
+    followed_already = skew_join(edges.select(*PAIR), others, PAIR, "left_semi").distinct()
+    marked = by_topic.join(followed_already.withColumn("known", F.lit(True)), PAIR, "left")
+    by_popularity = _most_followed_new(edges, by_topic.select("follower"))
     followed = pin(logged_follows(events).select(*PAIR, F.lit(True).alias("followed")))
 
-    def tested(method: str, offers: DataFrame) -> DataFrame:
-        marked = offers.join(known.withColumn("known", F.lit(True)), PAIR, "left")
-        counts = marked.join(followed, PAIR, "left").selectExpr(
+    def tested(method: str, offers: DataFrame, is_new: str) -> DataFrame:
+        counts = offers.join(followed, PAIR, "left").selectExpr(
             f"'{method}' AS method",
             "count(*) AS n_offers",
-            "count_if(known IS NULL) AS n_new",
-            "count_if(known IS NULL AND followed) AS n_hits",
+            f"count_if({is_new}) AS n_new",
+            f"count_if({is_new} AND followed) AS n_hits",
         )
         return counts.withColumn("hit_rate", F.try_divide("n_hits", "n_new"))
 
-    return tested("topic", by_topic).union(tested("popular", by_popularity))
+    topic = tested("topic", marked, "follower != followee AND known IS NULL")
+    return topic.union(tested("popular", by_popularity, "true"))
+
+
+def _most_followed_new(edges: DataFrame, users: DataFrame) -> DataFrame:
+    """Per `follower` of `users`, the most followed `followee` that is new to them, if there is one.
+
+    For nearly everybody that is one of the leading accounts, and only follows of these have to
+    travel. Users who know all of them go on through the whole ranking.
+    """
+    counts = pin(follower_counts(edges))
+    leaders = top_k(counts, _LEADERS, F.desc("count"), "followee")
+    leaders = F.broadcast(pin(leaders.selectExpr("followee", "shiftleft(1L, place - 1) AS bit")))
+    known = edges.select(*PAIR).union(_themselves(users)).join(leaders, "followee")
+    bits = known.selectExpr("follower", "bit", "false AS is_user").union(
+        users.selectExpr("follower", "0L", "true")
+    )
+    lowest_unset = F.expr("~bit_or(bit) & (bit_or(bit) + 1) AS bit")
+    firsts = bits.groupBy("follower").agg(lowest_unset, F.expr("any(is_user) AS is_user"))
+    firsts = pin(firsts.where("is_user").drop("is_user"))
+    offers = firsts.join(leaders, "bit").select(*PAIR)
+    rest = firsts.where(F.col("bit") == 1 << _LEADERS).select("follower")
+    return offers if rest.isEmpty() else offers.union(_first_new_in_ranking(edges, rest, counts))
+
+
+def _first_new_in_ranking(edges: DataFrame, users: DataFrame, counts: DataFrame) -> DataFrame:
+    few = users.count() <= setting(users.sparkSession, HOT_KEY_ROWS)
+    own_edges = skew_join(
+        edges.select(*PAIR), F.broadcast(users) if few else users, "follower", "left_semi"
+    )
+    known = pin(distinct_edges(own_edges.union(_themselves(users))))
+    # Somebody who knows n accounts finds a new one among the n + 1 most followed.
+    ranked = SortedGroups.of(counts, [], F.desc("count"), "followee")
+    ranking = ranked.with_position("position").rows.select("position", "followee")
+    wanted = count_up_to(known.groupBy("follower").count(), "count + 1", "position")
+    fresh = skew_join(wanted, ranking, "position").join(known, PAIR, "left_anti")
+    return fresh.groupBy("follower").agg(F.min_by("followee", "position").alias("followee"))
+
+
+def _themselves(users: DataFrame) -> DataFrame:
+    return users.selectExpr("follower", "follower AS followee")
