@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from rookery.sources import buckets
 from rookery.sources.files import Files
+from rookery.sources.versioned import VersionedTable
 from rookery.streaming.activity import FollowBacks, FollowBursts, TrendingAccounts
 from rookery.streaming.graph_views import (
     LiveFollowerCandidates,
@@ -109,6 +111,20 @@ def test_live_candidates_start_from_the_graph_and_survive_a_crash(spark, tmp_pat
     assert best == [(8, "games", 4.0, 1), (9, "games", 4.0, 1)]
 
 
+def test_live_candidates_store_no_spare_edges_or_unchanged_rows(spark, tmp_path, monkeypatch):
+    spare, pin = [], buckets.pin
+    monkeypatch.setattr(buckets, "pin", lambda rows: spare.extend(rows.columns) or pin(rows))
+    edges = frame(spark, "follow_edges", [(2, 7), (1, 8), (1, 8)])
+    profiles = frame(spark, "user_topics", [(1, 4.0, 0.0, 0.0), (2, 9.0, 0.0, 0.0)])
+    job = LiveFollowerCandidates(spark, str(tmp_path), edges, profiles)
+    flips = [(1, 7, True), (2, 8, True)]
+    job.update(frame(spark, "follower bigint, followee bigint, present boolean", flips), 1)
+    assert rows_of(job.result()) == [(7, "games", 9.0, 2), (8, "games", 9.0, 2)]
+    table = VersionedTable(spark, f"{tmp_path}/candidates", ["user_id", "topic"])
+    assert rows_of(table.upserted(1)) == [(8, "games", 9.0, 2)]
+    assert "follower" not in spare
+
+
 def test_live_ranks_start_from_the_graph_and_survive_a_crash(spark, tmp_path, monkeypatch):
     job = LiveRanks(spark, str(tmp_path), frame(spark, "follow_edges", START))
     assert dict(rows_of(job.result())) == pytest.approx(brute_force.settled_ranks(START), rel=0.01)
