@@ -182,7 +182,11 @@ def _fit_across_shards(shards: DataFrame, vocabulary: pa.Array) -> Tagger:
 
 def _vocabulary(passages: DataFrame) -> pa.Array:
     words = passages.selectExpr("explode(words) AS word").distinct().toArrow()["word"]
-    return pa.array(((x.as_py() or "").lower() for x in words), pa.string()).unique().sort()
+    lowered = [
+        pa.array([(x or "").lower() for x in some.to_pylist()], pa.string())
+        for some in words.chunks
+    ]
+    return pa.chunked_array(lowered, pa.string()).unique().sort()
 
 
 def _packed(batches: Iterable[pa.RecordBatch], vocabulary: pa.Array) -> Iterator[pa.RecordBatch]:
