@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -134,20 +135,20 @@ def fit_tagger(passages: DataFrame, max_passages: int | None = None) -> Tagger:
     if not any_tag:
         return Tagger({}, {}, {}, -math.inf, 0.0)
 
-    vocabulary = _vocabulary(usable)
+    vocabulary = passages.sparkSession.sparkContext.broadcast(_vocabulary(usable))
     # Shards depend on the passages alone, so that the sums round the same way in every run.
     n_shards = math.ceil(n_words / _SHARD_WORDS)
     dealt = usable.repartition(n_shards, draw).sortWithinPartitions(draw).coalesce(n_shards)
-    shards = dealt.mapInArrow(lambda batches: _packed(batches, vocabulary), "arrays binary")
+    shards = dealt.mapInArrow(lambda batches: _packed(batches, vocabulary.value), "arrays binary")
     if n_words <= _WORDS_PER_ROW * setting(passages.sparkSession, MAX_TASK_ROWS):
         return _fit_beside_shards(shards, vocabulary)
     return _fit_across_shards(shards, vocabulary)
 
 
-def _fit_beside_shards(shards: DataFrame, vocabulary: pa.Array) -> Tagger:
+def _fit_beside_shards(shards: DataFrame, vocabulary: Broadcast[pa.Array]) -> Tagger:
     def fitted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(_unpacked(batches))
-        tagger = Tagger.fit(vocabulary, lambda measure: map(measure, held))
+        tagger = Tagger.fit(vocabulary.value, lambda measure: map(measure, held))
         held.clear()
         release_memory()
         yield pa.record_batch({"tagger": [pickle.dumps(vars(tagger))]})
@@ -158,7 +159,7 @@ def _fit_beside_shards(shards: DataFrame, vocabulary: pa.Array) -> Tagger:
     return Tagger(**pickle.loads(row.tagger))
 
 
-def _fit_across_shards(shards: DataFrame, vocabulary: pa.Array) -> Tagger:
+def _fit_across_shards(shards: DataFrame, vocabulary: Broadcast[pa.Array]) -> Tagger:
     context, shards = shards.sparkSession.sparkContext, shards.cache()
 
     def each_shard(measure: Callable[[Examples], Sums]) -> Iterator[Sums]:
@@ -174,7 +175,7 @@ def _fit_across_shards(shards: DataFrame, vocabulary: pa.Array) -> Tagger:
             sent.destroy()
 
     try:
-        return Tagger.fit(vocabulary, each_shard)
+        return Tagger.fit(vocabulary.value, each_shard)
     finally:
         shards.unpersist()
         release_memory()
